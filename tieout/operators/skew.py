@@ -1,0 +1,197 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution cannot split a full outer join, which is the join a comparison needs. So a
+sample of the key columns first finds the hot keys. Each side's rows of a hot key are dealt into
+slices, and every slice of one side meets every slice of the other in a task of its own. The sample
+only decides where rows go: the result is that of the plain join, whatever the sample holds.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tieout.functions.columns import all_of, column, columns, none_null
+from tieout.functions.values import holds_map
+
+SLICE_ROWS_SETTING = "spark.tieout.sliceRows"
+_DEFAULT_SLICE_ROWS = 5_000
+_SAMPLED_ROWS_PER_SLICE = 25
+# Bounds what is collected and broadcast. A key beyond it is joined unsliced, and is lighter than
+# this many others.
+_MAX_HOT_KEYS = 10_000
+_MAX_SLICES_PER_PARTITION = 8
+
+_LEFT_SLICES, _RIGHT_SLICES = "_left_slices", "_right_slices"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """At most ``_MAX_HOT_KEYS`` keys, each with the number of slices it needs on either side."""
+
+    census: pa.Table | None = None
+    schema: T.StructType | None = None
+
+    def __bool__(self) -> bool:
+        return self.census is not None and self.census.num_rows > 0
+
+    def crowded(self) -> "HotKeys":
+        """The complete keys that are hot on both sides, whose pairs far outnumber their rows."""
+        if not self:
+            return self
+        both = (pc.field(_LEFT_SLICES) > 1) & (pc.field(_RIGHT_SLICES) > 1)
+        return HotKeys(self.census.drop_null().filter(both), self.schema)
+
+    def attach(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join ``rows`` to the hot keys without a shuffle; here null equals null."""
+        census = rows.sparkSession.createDataFrame(self.census, self.schema)
+        same_key = all_of(
+            field.eqNullSafe(F.col(f"_hot_{index}")) for index, field in enumerate(columns(keys))
+        )
+        return rows.join(F.broadcast(census), same_key, how)
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others."""
+        return self.attach(rows, keys, "left_semi"), self.attach(rows, keys, "left_anti")
+
+
+NO_HOT_KEYS = HotKeys()
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """About how many rows of one key may stay together."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+
+
+def find_hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> HotKeys:
+    """Sample the key columns for keys that need slicing. Runs one small job.
+
+    Pass None for a right side that is known to have few rows per key.
+    """
+    spark = left.sparkSession
+    names = [f"_hot_{index}" for index in range(len(keys))]
+
+    def key_columns(side: DataFrame, is_left: bool) -> DataFrame:
+        return side.select(*columns(keys), F.lit(is_left)).toDF(*names, "_is_left")
+
+    sides = key_columns(left, True)
+    if right is not None:
+        sides = sides.union(key_columns(right, False))
+    most = _MAX_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def slices(on_side: Column) -> Column:
+        needed = F.ceil(F.count_if(on_side) / _SAMPLED_ROWS_PER_SLICE)
+        return F.greatest(F.lit(1), F.least(needed, F.lit(most))).cast("int")
+
+    load = F.col(_LEFT_SLICES).cast("bigint") * F.col(_RIGHT_SLICES)
+    census = (
+        sides.sample(min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows(spark)), seed=0)
+        .groupBy(*names)
+        .agg(
+            slices(F.col("_is_left")).alias(_LEFT_SLICES),
+            slices(~F.col("_is_left")).alias(_RIGHT_SLICES),
+        )
+        .where(load > 1)
+        .orderBy(load.desc())
+        .limit(_MAX_HOT_KEYS)
+    )
+    return HotKeys(census.toArrow(), census.schema)
+
+
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
+    """``left.join(right, keys, how)`` for inner, left, right and full joins, with hot keys sliced.
+
+    With ``null_safe``, null key fields match each other. Pass ``hot_keys`` to reuse an earlier
+    sample, or ``NO_HOT_KEYS`` to take none. Without hot keys this is a plain join, so bucketed
+    inputs are not shuffled.
+    """
+    if how not in ("inner", "left", "right", "full"):
+        raise ValueError(f"unknown kind of join: {how!r}")
+    hot = find_hot_keys(left, right, keys) if hot_keys is None else hot_keys
+    others = [name for name in [*left.columns, *right.columns] if name not in keys]
+    joined = _join_slices(left, right, keys, how, null_safe, hot)
+    if hot and how != "inner":
+        # A row is only copied because the sample saw partners for it. So a copy that met an empty
+        # slice is not an unpaired row.
+        left_copied, right_copied = F.col("_left_copied"), F.col("_right_copied")
+        paired = left_copied.isNotNull() & right_copied.isNotNull()
+        joined = joined.where(paired | ~F.coalesce(left_copied, right_copied))
+
+    def merged_key(index: int, name: str) -> Column:
+        if how in ("inner", "left"):
+            return column(name)
+        return F.coalesce(column(name), F.col(f"_right_key_{index}")).alias(name)
+
+    return joined.select(*[merged_key(*key) for key in enumerate(keys)], *columns(others))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A balanced join with a ``table`` that has at most a few rows per key."""
+    return balanced_join(rows, table, keys, how, hot_keys=find_hot_keys(rows, None, keys))
+
+
+def rows_with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``. A key holding a null occurs nowhere."""
+    return _filter_by_keys(rows, other, keys, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``other``. A key holding a null occurs nowhere."""
+    return _filter_by_keys(rows, other, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    known = other.select(*columns(keys)).where(none_null(keys)).distinct()
+    hot = find_hot_keys(rows, None, keys)
+    return _join_slices(rows, known, keys, how, False, hot).select(*columns(rows.columns))
+
+
+def _join_slices(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool, hot: HotKeys
+) -> DataFrame:
+    renamed = {name: f"_right_key_{index}" for index, name in enumerate(keys)}
+    conditions = [
+        column(name).eqNullSafe(F.col(other)) if null_safe else column(name) == F.col(other)
+        for name, other in renamed.items()
+    ]
+    if hot:
+        left = _deal(left, keys, hot, "left", "right", null_safe)
+        right = _deal(right, keys, hot, "right", "left", null_safe)
+        conditions.append(F.col("_left_slice") == F.col("_right_meets"))
+        conditions.append(F.col("_left_meets") == F.col("_right_slice"))
+    return left.join(right.withColumnsRenamed(renamed), all_of(conditions), how)
+
+
+def _deal(
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys, side: str, other: str, null_safe: bool
+) -> DataFrame:
+    """Put each row in one slice of its own side, with a copy for each slice of the other side.
+
+    The slice follows from the row's content and input partition, never from its position or a
+    random number. A task that is retried after an executor loss therefore deals the same way, and
+    exact copies stay as spread out as they were in the input.
+    """
+    content = [column(field.name) for field in rows.schema if not holds_map(field.dataType)]
+    own_slices, other_slices = F.col(f"_{side}_slices"), F.col(f"_{other}_slices")
+    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *content), own_slices).cast("int")
+    can_match = F.lit(True) if null_safe else none_null(keys)
+    copies = F.coalesce(F.when(can_match, other_slices), F.lit(1))
+    dealt = hot.attach(rows, keys, "left").select(
+        *columns(rows.columns),
+        F.when(own_slices > 1, scattered).otherwise(0).alias(f"_{side}_slice"),
+        (copies > 1).alias(f"_{side}_copied"),
+        F.sequence(F.lit(0), copies - 1).alias(f"_{side}_meets"),
+    )
+    return dealt.withColumn(f"_{side}_meets", F.explode(f"_{side}_meets"))

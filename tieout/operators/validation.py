@@ -1,0 +1,35 @@
+"""Checking a comparison's column lists before any data is read."""
+
+from collections import Counter
+from collections.abc import Collection, Sequence
+
+
+class InvalidComparison(ValueError):
+    """The key and value columns cannot be used. ``problem`` is a short code for the reason."""
+
+    def __init__(self, problem: str, message: str):
+        super().__init__(message)
+        self.problem = problem
+
+
+def check_columns(
+    keys: Sequence[str] | None, values: Sequence[str] | None, *sides: Collection[str]
+) -> None:
+    """Require two non-empty lists of different names that every side has; case counts."""
+    if isinstance(keys, str) or isinstance(values, str):
+        raise TypeError("key and value columns are lists of names, not single strings")
+    if not keys:
+        raise InvalidComparison("no_keys", "at least one key column is needed")
+    if not values:
+        raise InvalidComparison("no_values", "at least one value column is needed")
+    check_names([*keys, *values], *sides)
+
+
+def check_names(names: Sequence[str], *sides: Collection[str]) -> None:
+    """Require different names that every side has; case counts."""
+    unknown = [name for name in names if any(name not in side for side in sides)]
+    if unknown:
+        raise InvalidComparison("unknown_column", f"not a column of every side: {unknown}")
+    repeated = [name for name, uses in Counter(names).items() if uses > 1]
+    if repeated:
+        raise InvalidComparison("repeated_column", f"listed more than once: {repeated}")
