@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import settings
 from tieout.operators.skew import SLICE_ROWS_SETTING
 from tieout.session import build_session
@@ -30,6 +31,27 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> Path:
+    """The dataset's tables with odd values and heavily repeated keys."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> Path:
+    """The dataset's tables without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request) -> str:
+    """The sample tables, and then the awkward ones with every repeated key treated as hot."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("data_dir") / "sf0.01")
+    request.getfixturevalue("tiny_slices")
+    return str(request.getfixturevalue("awkward_folder"))
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Make keys with a handful of rows hot, and keep small shuffles from being merged."""

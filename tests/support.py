@@ -1,4 +1,4 @@
-"""Helpers for comparing results."""
+"""Helpers for building small tables, stopping jobs and comparing results."""
 
 import math
 from collections import Counter
@@ -8,8 +8,34 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from tieout.sources.store import Step
+from tieout.sources.tables import small_table
+
+table = small_table
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(last_table: str | None = None):
+    """Stop jobs once they have written that table, or any, but before they commit it."""
+    write = Step.write
+
+    def write_and_stop(step, name, rows):
+        written = write(step, name, rows)
+        if last_table in (None, name):
+            raise Stopped
+        return written
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Step, "write", write_and_stop)
+        yield
+
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
@@ -41,9 +67,9 @@ def assert_rows(actual, expected) -> None:
         Counter(rows_of(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows)
         for rows in (actual, expected)
     )
-    extra, lacking = (sorted(rest.elements(), key=_order) for rest in (found - wanted, wanted - found))
-    message = f"{len(extra)} unexpected, e.g. {extra[:3]}; {len(lacking)} lacking, e.g. {lacking[:3]}"
-    assert len(extra) == len(lacking), message
+    extra = sorted((found - wanted).elements(), key=_order)
+    lacking = sorted((wanted - found).elements(), key=_order)
+    assert len(extra) == len(lacking), f"unexpected: {extra[:3]}, lacking: {lacking[:3]}"
     for one, other in zip(extra, lacking):
         assert len(one) == len(other) and all(map(_close, one, other)), f"{one} is not {other}"
 

@@ -81,15 +81,16 @@ def find_hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str])
     sides = key_columns(left, True)
     if right is not None:
         sides = sides.union(key_columns(right, False))
+    sampled_per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows(spark))
     most = _MAX_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def slices(on_side: Column) -> Column:
-        needed = F.ceil(F.count_if(on_side) / _SAMPLED_ROWS_PER_SLICE)
+        needed = F.ceil(F.count_if(on_side) / sampled_per_slice)
         return F.greatest(F.lit(1), F.least(needed, F.lit(most))).cast("int")
 
     load = F.col(_LEFT_SLICES).cast("bigint") * F.col(_RIGHT_SLICES)
     census = (
-        sides.sample(min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows(spark)), seed=0)
+        sides.sample(sampled_per_slice / slice_rows(spark), seed=0)
         .groupBy(*names)
         .agg(
             slices(F.col("_is_left")).alias(_LEFT_SLICES),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import columns, none_null
@@ -20,7 +20,16 @@ class LiveCopy(StreamJob):
     markers, so that an older change which comes late cannot bring a key back.
     """
 
-    compact_after = 20
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        values: Sequence[str],
+        compact_after: int = 20,
+    ):
+        super().__init__(spark, path, keys, values)
+        self.compact_after = compact_after
 
     def load(self, snapshot: DataFrame, recency: Sequence[str] = ()) -> None:
         """Start the copy from the snapshot's latest row per key, unless it has been started."""
@@ -41,6 +50,14 @@ class LiveCopy(StreamJob):
         last_change = F.col("change_id").alias("last_change_id")
         return current.select(*columns([*self.keys, *self.values]), last_change)
 
+    def quarantined_rows(self) -> DataFrame:
+        """The snapshot's rows that were set aside for a null in the key."""
+        return self.store.read("quarantined_rows")
+
+    def quarantined_changes(self) -> DataFrame:
+        """The changes that were set aside for a null in the key."""
+        return self.store.read("quarantined_changes")
+
     def _apply(self, batch: Batch, step: Step) -> None:
         step.write("quarantined_changes", batch.rows.where(~none_null(self.keys)))
         if step.version - max(self.store.versions("base"), default=0) < self.compact_after:
