@@ -18,6 +18,11 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Most tests are over before thorough compilation or concurrent collection would pay.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -54,8 +59,13 @@ def folder(request) -> str:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Make keys with a handful of rows hot, and keep small shuffles from being merged."""
-    tiny = {SLICE_ROWS_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Treat small tables like huge ones: few rows make a key hot, and nothing fits a broadcast."""
+    tiny = {
+        SLICE_ROWS_SETTING: "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
     with settings(spark, tiny):
         yield
 

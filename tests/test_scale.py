@@ -78,6 +78,27 @@ def test_a_crowd_of_ten_billion_pairs_is_counted_without_listing_them(spark):
     assert_rows(largest.select("position", "delta"), [(1, 2 * size - 2), (2, 2 * size - 3)])
 
 
+def test_ten_billion_pairs_of_exact_copies_are_compared_once(spark):
+    size = 100_000
+    old = spark.range(size).selectExpr("1 AS key", "'same words' AS text")
+    new = spark.range(size).selectExpr("1 AS key", "if(id < 2, 'Same', 'same words') AS text")
+    arguments = old, new, ["key"], ["text"]
+    for report in (
+        tieout.diff(*arguments),
+        tieout.wide_diff(*arguments),
+        tieout.changed_rows(*arguments),
+        variants.normalized_diff(*arguments),
+        variants.word_diff(old, new, ["key"], "text"),
+    ):
+        assert_rows(report.groupBy(*report.columns).count().select("count"), [(2 * size,)])
+
+
+def test_a_join_is_sorted_by_its_most_varied_key_column(spark):
+    rows = spark.range(100_000).selectExpr("id % 3 AS account", "id AS ref", "1 AS value")
+    plan = physical_plan(tieout.diff(rows, rows, ["account", "ref"], ["value"]))
+    assert "SortMergeJoin [ref" in plan
+
+
 def test_many_copies_of_one_row_are_unfolded_across_blocks(spark):
     old = spark.range(10).selectExpr("1 AS key", "'a' AS value")
     new = spark.range(150_000).selectExpr("1 AS key", "if(id < 4, 'a', 'b') AS value")
@@ -101,7 +122,7 @@ def test_sliced_windows_equal_plain_ones(spark, any_slicing):
 
 def test_positions_run_through_all_partitions(spark):
     with settings(spark, NO_MERGING):
-        numbered = with_position(spark.range(1000), [F.col("id").desc()])
+        numbered = with_position(spark.range(1000), [-F.col("id")])
         assert numbered.select(F.spark_partition_id()).distinct().count() > 1
         assert rows_of(numbered) == [(1000 - position, position) for position in range(1, 1001)]
 

@@ -15,7 +15,8 @@ from tieout.operators import timeline
 from tieout.operators.multi_source import Copies
 from tieout.operators.variants import latest_diff
 from tieout.plans.dataset import KEY, NIGHTLY_VALUES, nights
-from tieout.sources.scratch import scratch_folder, stage
+from tieout.sources import filesystem
+from tieout.sources.scratch import scratch_folder, short_lived_scratch, stage
 
 DAYS = [date(2025, 3, day) for day in (3, 4, 5, 7)]
 
@@ -123,6 +124,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_short_lived_scratch_removes_only_what_was_made_within(spark):
+    lasting = stage(spark.range(3), "test")
+    with short_lived_scratch(spark):
+        (passing, *_) = stage(spark.range(3), "test").inputFiles()
+        assert filesystem.is_file(spark, passing)
+    assert not filesystem.is_file(spark, passing)
+    assert lasting.count() == stage(lasting, "test").count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

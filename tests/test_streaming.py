@@ -48,6 +48,11 @@ def feed_with_stops(job, source: Path, inbox: Path, open_stream, write=pq.write_
     return job.catch_up(open_stream())
 
 
+@pytest.fixture(autouse=True)
+def tables_count_as_large(monkeypatch):
+    monkeypatch.setattr(stream_job, "NARROW_ABOVE_BYTES_PER_ROW", 0)
+
+
 @pytest.fixture
 def feed_changes(spark, awkward_folder, tmp_path):
     def feed(job):

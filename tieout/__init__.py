@@ -5,7 +5,7 @@ from tieout.operators.diff import diff, diff_views, ordered_diff, preview_diff
 from tieout.operators.rows import changed_rows, missed_rows, new_rows, outer_merge, wide_diff
 from tieout.operators.skew import NO_HOT_KEYS
 from tieout.operators.summaries import difference_counts, verdict
-from tieout.operators.validation import InvalidComparison
+from tieout.validation import InvalidComparison
 
 __all__ = [
     "NO_HOT_KEYS",

@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument(
         "--no-line-breaks",
         action="store_true",
-        help="no field holds a line break, so large files can be read in parallel",
+        help="no field holds a line break, which saves a pass over large files",
     )
     compare.set_defaults(action=_compare)
 

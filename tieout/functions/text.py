@@ -1,8 +1,7 @@
-"""Text measures. Python runs only for the two that Spark lacks: NFC and common subsequences."""
+"""Text forms and measures. Python runs only for common subsequences, which Spark lacks."""
 
 import re
 import sys
-import unicodedata
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -16,23 +15,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WHITE_SPACE = r"[ \t\r\n]+"
 _WORD = re.compile(r"[^ \t\r\n]+")
-# Text made only of characters below the combining marks is in form NFC already.
-_MAYBE_DECOMPOSED = r"[^\x00-\x{2FF}]"
+# From the ICU library, which every Spark 4 installation has on its class path.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
 _WORDS_PER_BLOCK = 8192
 
 
 def composed(text: Column) -> Column:
-    """The text in Unicode form NFC. Only texts that may need it are sent to Python."""
-
-    @F.arrow_udf("string")
-    def to_nfc(texts: pa.Array) -> pa.Array:
-        if texts.null_count == len(texts):
-            return texts
-        forms = [value and unicodedata.normalize("NFC", value) for value in texts.to_pylist()]
-        return pa.array(forms, texts.type)
-
-    # Marked nondeterministic so that a later filter does not make Spark evaluate it twice.
-    return F.coalesce(to_nfc.asNondeterministic()(F.when(text.rlike(_MAYBE_DECOMPOSED), text)), text)
+    """The text in Unicode form NFC, which ASCII text is in already."""
+    in_nfc = F.java_method(F.lit(_NORMALIZER), F.lit("compose"), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), in_nfc).otherwise(text)
 
 
 def normalized(text: Column) -> Column:

@@ -15,9 +15,9 @@ from tieout.operators.pairing import (
     version_order,
 )
 from tieout.operators.rows import unkeyed_diff
-from tieout.operators.validation import check_columns
 from tieout.sources.scratch import stage
 from tieout.sources.store import VersionedStore
+from tieout.validation import check_columns
 
 
 class Baseline:
@@ -41,10 +41,10 @@ class Baseline:
 
     def rows(self) -> DataFrame:
         """The current baseline."""
-        return self._store.read_last("rows")
+        return self._store.read_last("rows").drop("action")
 
     def applied_changes(self) -> DataFrame:
-        """The inserts, updates and deletes of all merges, each with the ``version`` it made."""
+        """The inserts, updates and deletes since the load, each with the ``version`` it made."""
         return self._store.read("changes")
 
     def quarantine(self) -> DataFrame:
@@ -58,29 +58,43 @@ class Baseline:
         A snapshot that brings nothing new adds no version.
         """
         check_columns(self._keys, self._values, snapshot.columns)
-        version = len(self._store.versions())
-        actions = stage(self._actions(self.rows() if version else snapshot.limit(0), snapshot), "merge")
-        rejected = snapshot.where(~none_null(self._keys)).select(*columns([*self._keys, *self._fields]))
-        changes = actions.where("action != 'keep'")
-        if version and changes.isEmpty() and self._is_quarantined(rejected):
-            return actions
-        with self._store.commit(version) as step:
-            step.write("changes", changes.withColumn("version", F.lit(version)))
-            step.write("quarantine", rejected.withColumn("version", F.lit(version)))
-            step.write("rows", actions.where("action != 'delete'").drop("action"))
-        return actions
+        snapshot = snapshot.select(*columns([*self._keys, *self._fields]))
+        rejected = snapshot.where(~none_null(self._keys))
+        if not self._store.versions():
+            loaded = self._changes(snapshot.limit(0), snapshot)
+            return self._commit(loaded, loaded.limit(0), rejected)
+
+        current = self.rows().withColumn("action", F.lit("keep"))
+        changes = stage(self._changes(current, snapshot), "changes")
+        if changes.isEmpty() and self._is_quarantined(rejected):
+            return current
+        # Both sides have one row per key, so this join cannot be skewed.
+        kept = current.join(changes, list(self._keys), "left_anti")
+        rows = self._commit(kept.union(changes.where("action != 'delete'")), changes, rejected)
+        return rows.union(changes.where("action = 'delete'"))
 
-    def _actions(self, current: DataFrame, snapshot: DataFrame) -> DataFrame:
+    def _changes(self, current: DataFrame, snapshot: DataFrame) -> DataFrame:
         sides = {OLD_ROW: (current, self._values), NEW_ROW: (snapshot, self._fields)}
         pairs = greatest_per_key(self._keys, sides)
         action = (
             F.when(F.col(OLD_ROW).isNull(), "insert")
             .when(F.col(NEW_ROW).isNull(), "delete")
             .when(any_of(cell.differs for cell in cells_of(pairs, self._values)), "update")
-            .otherwise("keep")
         )
         after = unpack(NEW_ROW, self._values)
-        return pairs.select(*columns(self._keys), *after, action.alias("action"))
+        changes = pairs.select(*columns(self._keys), *after, action.alias("action"))
+        return changes.where("action IS NOT NULL")
+
+    def _commit(self, rows: DataFrame, changes: DataFrame, rejected: DataFrame) -> DataFrame:
+        version = len(self._store.versions())
+        with self._store.commit(version) as step:
+            stored = step.write_all(
+                rows=rows,
+                changes=changes.withColumn("version", F.lit(version)),
+                quarantine=rejected.withColumn("version", F.lit(version)),
+            )
+        return stored["rows"]
 
     def _is_quarantined(self, rejected: DataFrame) -> bool:
-        return unkeyed_diff(self._store.read_last("quarantine"), rejected, rejected.columns).isEmpty()
+        earlier = self._store.read_last("quarantine")
+        return unkeyed_diff(earlier, rejected, rejected.columns).isEmpty()

@@ -1,39 +1,43 @@
 """Run a list of requested comparisons of two exports, each with its own columns."""
 
-from concurrent.futures import ThreadPoolExecutor
+import logging
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tieout.functions.cells import TYPES
 from tieout.operators.diff import diff
 from tieout.operators.exports import with_nulls
-from tieout.operators.validation import InvalidComparison, check_columns
+from tieout.session import side_by_side
 from tieout.sources import filesystem
 from tieout.sources.csv_files import write_csv_folder
 from tieout.sources.tables import small_table
+from tieout.validation import InvalidComparison, check_columns
 
-_OUTCOME = "spec_id bigint, problem string, new_cells bigint, missed_cells bigint, changed_cells bigint"
+_log = logging.getLogger(__name__)
+
+_OUTCOME = (
+    "spec_id bigint, problem string, new_cells bigint, missed_cells bigint, changed_cells bigint"
+)
 
 
 def run_comparisons(
-    specs: DataFrame, old: DataFrame, new: DataFrame, result_path: str, concurrency: int = 4
+    specs: DataFrame, old: DataFrame, new: DataFrame, result_path: str
 ) -> DataFrame:
     """Write a CSV cell report to ``<result_path>/spec_id=<id>`` for every valid spec.
 
-    ``specs`` is configuration, with ``spec_id``, ``key_columns`` and ``value_columns``. Returns a
-    row per spec: the ``problem`` that made it invalid, or else the counts of its report. A rerun
-    replaces the reports.
+    ``specs`` is configuration, with ``spec_id``, ``key_columns`` and ``value_columns``: each row
+    starts a Spark job. Returns a row per spec with the ``problem`` that made it invalid, or else
+    the counts of its report. A rerun replaces the reports.
     """
     spark = specs.sparkSession
     old, new = with_nulls(old), with_nulls(new)
 
-    @inheritable_thread_target(spark)
     def run(spec: Row) -> tuple:
         try:
             check_columns(spec.key_columns, spec.value_columns, old.columns, new.columns)
         except InvalidComparison as refusal:
+            _log.info("comparison %s is refused: %s", spec.spec_id, refusal)
             return spec.spec_id, refusal.problem, None, None, None
         report = diff(old, new, spec.key_columns, spec.value_columns, layout="type_first")
         written = Observation()
@@ -42,5 +46,4 @@ def run_comparisons(
         write_csv_folder(report.observe(written, *counts), folder)
         return spec.spec_id, None, *(written.get[label] for label in TYPES)
 
-    with ThreadPoolExecutor(concurrency) as pool:
-        return small_table(spark, list(pool.map(run, specs.collect())), _OUTCOME)
+    return small_table(spark, side_by_side(spark, run, specs.collect()), _OUTCOME)

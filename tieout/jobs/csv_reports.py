@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.functions.columns import column, columns
+from tieout.functions.columns import column
 from tieout.functions.fields import MISSING_VALUE_TOKENS, as_number, plain_number
 from tieout.operators.diff import PREVIEW_ROWS, diff, ordered_diff
 from tieout.operators.exports import numeric_columns, with_nulls
-from tieout.operators.validation import check_columns
+from tieout.session import side_by_side
 from tieout.sources import filesystem
 from tieout.sources.csv_files import read_csv, write_csv_file, write_csv_folder
-from tieout.sources.scratch import stage
+from tieout.validation import check_columns
 
 
 @dataclass(frozen=True)
@@ -72,49 +73,37 @@ def compare_csv(
 
     Columns are found by name on each side. ``style`` is a key of ``STYLES`` or a style of your own.
     An earlier report at ``result_path`` is replaced, also a half-written one. Pass
-    ``multiline=False`` if no field holds a line break, so that large files can be split.
+    ``multiline=False`` if no field holds a line break, which saves a pass over large files.
     """
     if not isinstance(style, ReportStyle):
         if style not in STYLES:
             raise ValueError(f"style must be one of {tuple(STYLES)}, not {style!r}")
         style = STYLES[style]
     filesystem.check_apart(spark, result_path, [old_path, new_path])
-    old, new = (read_csv(spark, path, multiline=multiline) for path in (old_path, new_path))
-    check_columns(keys, values, old.columns, new.columns)
-    report = _compare(old, new, keys, values, style)
+    check_columns(keys, values)
+    read = partial(read_csv, spark, names=[*keys, *values], multiline=multiline)
+    old, new = side_by_side(spark, read, [old_path, new_path])
 
-    lines = report.drop("position") if style.ordered else report
-    if style.single_file:
-        write_csv_file(lines, result_path)
-    elif style.ordered:
-        write_csv_folder(lines, result_path)
+    write = write_csv_file if style.single_file else write_csv_folder
+    report = _compare(old, new, keys, values, style)
+    if style.ordered:
+        write(report.drop("position"), result_path)
     else:
-        report = write_report(lines, result_path)
+        report = write(report, result_path)
     if style.preview:
         report.show(PREVIEW_ROWS, truncate=False)
     return report
 
 
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Write a report of CSV fields as a folder of header CSV files and return a scan of it."""
-    write_csv_folder(report, path)
-    written = read_csv(report.sparkSession, path, report.columns)
-    # A key of nulls prints as empty text, which CSV cannot tell from null.
-    return written.fillna("", [f"`{f.name}`" for f in report.schema if not f.nullable])
-
-
 def _compare(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], style: ReportStyle
 ) -> DataFrame:
-    names = [*keys, *values]
-    sides = [with_nulls(side.select(*columns(names)), style.missing_tokens) for side in (old, new)]
-    numeric = numeric_columns(*sides, names) if style.infer_numbers else []
+    sides = [with_nulls(side, style.missing_tokens) for side in (old, new)]
+    numeric = numeric_columns(*sides, [*keys, *values]) if style.infer_numbers else []
     plain = {name: plain_number(column(name)) for name in numeric}
     sides = [side.withColumns(plain) for side in sides]
     options = {"rule": style.rule, "layout": style.layout, "null_safe_keys": style.null_safe_keys}
-    if style.ordered:
-        order = [as_number(column(name)) if name in numeric else column(name) for name in keys]
-        return ordered_diff(*sides, keys, values, key_order=order, **options)
-    report = diff(*sides, keys, values, **options)
-    # One file could only be read back by one task, so the caller gets a parallel copy instead.
-    return stage(report, "report") if style.single_file else report
+    if not style.ordered:
+        return diff(*sides, keys, values, **options)
+    order = [as_number(column(name)) if name in numeric else column(name) for name in keys]
+    return ordered_diff(*sides, keys, values, key_order=order, **options)

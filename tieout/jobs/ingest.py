@@ -1,6 +1,7 @@
 """Loading delivered files and text exports, with a quarantine for what does not fit.
 
-Every job here replaces its earlier output, so a rerun adds no second copies.
+A job parses its input once and sorts the rows into folders ``table=<name>`` as it writes them. Each
+such folder is a Parquet table. A job replaces its earlier output, so a rerun adds no second copies.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,28 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.columns import columns
-from tieout.jobs.csv_reports import write_report
-from tieout.operators.deliveries import BLANK, FILE, OK, parse_lines, read_headers
+from tieout.operators.deliveries import OK, parse_lines
 from tieout.operators.diff import diff
 from tieout.operators.exports import read_typed
 from tieout.operators.pairing import union_all
-from tieout.operators.validation import check_columns, check_names
+from tieout.session import side_by_side
+from tieout.sources.csv_files import write_csv_folder
 from tieout.sources.filesystem import child
-from tieout.sources.scratch import stage
 from tieout.sources.tables import write_table
+from tieout.validation import check_columns, check_names
+
+_TABLE = "table"
 
 
 def ingest_delivery(lines: DataFrame, names: Sequence[str], result_path: str) -> DataFrame:
     """Parse raw lines by their files' headers and return each line's outcome and fields.
 
-    Sound lines go to ``<result_path>/records``. The other non-blank lines, and unusable headers,
-    go to ``<result_path>/quarantine`` with their file, number, raw text and reason.
+    Sound lines go to ``<result_path>/table=records``. The other non-blank lines, and unusable
+    headers, go to ``table=quarantine`` with their raw ``line_text`` and the reason as ``outcome``.
     """
-    parsed = stage(_with_rejected_text(parse_lines(lines, names)), "lines")
-    write_table(_records(parsed), child(result_path, "records"))
-    _quarantine(lines, parsed, names, result_path)
-    return parsed.drop("line_text")
+    is_ok, text = F.col("outcome") == OK, F.col("line_text")
+    table = F.when(is_ok, "records").when(text == "", "blank").otherwise("quarantine")
+    sorted_out = parse_lines(lines, names).withColumns(
+        {_TABLE: table, "line_text": F.when(~is_ok, text)}
+    )
+    stored = write_table(sorted_out, result_path, partition_by=_TABLE)
+    return stored.where("line_number != 1").drop(_TABLE, "line_text")
 
 
 def compare_deliveries(
@@ -38,51 +43,36 @@ def compare_deliveries(
 ) -> DataFrame:
     """Compare the sound records of side old with those of side new, across all their files.
 
-    Writes ``<result_path>/report`` as CSV, and a quarantine like :func:`ingest_delivery`.
+    Writes ``<result_path>/report`` as CSV, and to ``<result_path>/lines`` what
+    :func:`ingest_delivery` writes.
     """
     check_columns(keys, values)
-    names = [*keys, *values]
-    parsed = stage(_with_rejected_text(parse_lines(lines, names)), "lines")
-    _quarantine(lines, parsed, names, result_path)
-    old, new = (_records(parsed).where(F.col("side") == side) for side in ("old", "new"))
+    parsed = ingest_delivery(lines, [*keys, *values], child(result_path, "lines"))
+    records = parsed.where(F.col("outcome") == OK)
+    old, new = (records.where(F.col("side") == side) for side in ("old", "new"))
     report = diff(old, new, keys, values, layout="type_first")
-    return write_report(report, child(result_path, "report"))
-
-
-def _with_rejected_text(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("line_text", F.when(F.col("outcome") != OK, F.col("line_text")))
-
-
-def _records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("outcome") == OK).drop("outcome", "line_text")
-
-
-def _quarantine(lines: DataFrame, parsed: DataFrame, names: Sequence[str], result_path: str) -> None:
-    line = [*FILE, "line_number", "line_text"]
-    bad_lines = parsed.where(~F.col("outcome").isin(OK, BLANK) & (F.col("line_text") != ""))
-    bad_headers = read_headers(lines, names).where(F.col("_places").isNull())
-    rejected = bad_lines.select(*line, F.col("outcome").alias("reason")).union(
-        bad_headers.select(*line, F.lit("bad_header"))
-    )
-    write_table(rejected, child(result_path, "quarantine"))
+    return write_csv_folder(report, child(result_path, "report"))
 
 
 def load_typed(exports: Mapping[str, DataFrame], schema: str, result_path: str) -> DataFrame:
     """Read text exports under one declared ``schema`` and return all rows with ``bad_columns``.
 
-    Per side, the fully readable rows go to ``<result_path>/typed/side=<side>``. The others go to
-    ``<result_path>/quarantine/side=<side>`` with their ``raw`` fields.
+    The fully readable rows go to ``<result_path>/side=<side>/table=typed``. The others go to
+    ``table=quarantine`` beside it, with their ``raw`` fields.
     """
     declared = T.StructType.fromDDL(schema)
     check_names(declared.names, *[export.columns for export in exports.values()])
-    loaded = []
-    for side, export in exports.items():
-        rows, is_readable = read_typed(export, declared), F.col("bad_columns").isNull()
-        tables = {
-            "typed": rows.where(is_readable).select(*columns(declared.names)),
-            "quarantine": rows.where(~is_readable),
-        }
-        for name, table in tables.items():
-            stored = write_table(table, child(result_path, name, f"side={side}"))
-            loaded.append(stored.select(F.lit(side).alias("side"), "*").drop("raw"))
-    return union_all(loaded)
+    is_readable = F.col("bad_columns").isNull()
+
+    def load(side: str) -> DataFrame:
+        rows = read_typed(exports[side], declared).withColumns(
+            {
+                _TABLE: F.when(is_readable, "typed").otherwise("quarantine"),
+                "raw": F.when(~is_readable, F.col("raw")),
+            }
+        )
+        stored = write_table(rows, child(result_path, f"side={side}"), partition_by=_TABLE)
+        return stored.select(F.lit(side).alias("side"), "*").drop(_TABLE, "raw")
+
+    spark = next(iter(exports.values())).sparkSession
+    return union_all(side_by_side(spark, load, exports))

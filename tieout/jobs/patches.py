@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import any_of, columns, none_null
 from tieout.operators.multi_source import Copies, three_way_merge
 from tieout.operators.pairing import OLD_ROW, pack, union_all, version_order
-from tieout.operators.validation import check_columns
 from tieout.operators.variants import latest_diff
 from tieout.sources.filesystem import child
 from tieout.sources.scratch import cached
 from tieout.sources.tables import write_table
+from tieout.validation import check_columns
 
 
 def write_patch(

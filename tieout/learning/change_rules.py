@@ -24,9 +24,9 @@ from tieout.operators.pairing import (
     union_all,
     version_order,
 )
-from tieout.operators.validation import check_columns, check_names
 from tieout.sources.scratch import stage
 from tieout.sources.tables import small_table
+from tieout.validation import check_columns, check_names
 
 _RULE = ["column_name", "effect", "condition"]
 _RULE_SCHEMA = (

@@ -18,10 +18,10 @@ from tieout.functions.columns import column, columns, sum_of
 from tieout.learning.traits import TraitModel, traits_of
 from tieout.operators.pairing import IS_OLD, count_by_side, stack_sides
 from tieout.operators.skew import lookup, rows_with_keys
-from tieout.operators.validation import check_columns
 from tieout.sources.filesystem import child
 from tieout.sources.scratch import stage
 from tieout.sources.tables import write_table
+from tieout.validation import check_columns
 
 _TEST_EVERY = 5
 _PENALTY = 0.3

@@ -10,7 +10,7 @@ from tieout.functions.columns import column, columns, none_null, total
 from tieout.operators.crowds import pairs_and_crowd
 from tieout.operators.pairing import IS_OLD, cells_of, pair_rows, stack_sides, union_all
 from tieout.operators.skew import NO_HOT_KEYS
-from tieout.operators.validation import check_columns
+from tieout.validation import check_columns
 
 
 def amount_bridge(

@@ -11,10 +11,10 @@ from tieout.operators.pairing import (
     OLD_ROW,
     cells_of,
     greatest_per_key,
-    unpack,
+    union_all,
     version_order,
 )
-from tieout.operators.validation import check_columns
+from tieout.validation import check_columns
 
 # The order in which a key's changes take effect.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -45,23 +45,17 @@ def replay_check(
     """
     check_columns(keys, values, old.columns, changes.columns, new.columns)
     fields = version_order(recency, values)
-    states = greatest_per_key(
-        keys,
-        {
-            "_start": (old, fields),
-            "_change": (changes, [*CHANGE_ORDER, "op", *values]),
-            NEW_ROW: (new, fields),
-        },
+    # An old row counts as a change without a time, which any logged change comes after.
+    states = union_all(
+        [
+            old.select(*columns([*keys, *fields])),
+            changes.select(*columns([*keys, *CHANGE_ORDER, "op", *values])),
+        ]
     )
-
-    def values_of(row: str) -> Column:
-        return F.when(F.col(row).isNotNull(), F.struct(*unpack(row, values)))
-
-    expected = F.when(
-        ~is_delete(F.col("_change.op")), F.coalesce(values_of("_change"), values_of("_start"))
-    )
-    pairs = states.withColumn(OLD_ROW, expected)
-    is_expected, is_found = F.col(OLD_ROW).isNotNull(), F.col(NEW_ROW).isNotNull()
+    sides = {OLD_ROW: (states, [*CHANGE_ORDER, "op", *fields]), NEW_ROW: (new, fields)}
+    pairs, expected = greatest_per_key(keys, sides), F.col(OLD_ROW)
+    is_expected = expected.isNotNull() & ~is_delete(expected["op"])
+    is_found = F.col(NEW_ROW).isNotNull()
     differing = F.when(
         is_expected & is_found, names_where({c.name: c.differs for c in cells_of(pairs, values)})
     )
@@ -74,5 +68,5 @@ def replay_check(
         *columns(keys),
         problem.alias("problem"),
         differing.alias("differing_columns"),
-        F.col("_change.change_id").alias("last_change_id"),
+        expected["change_id"].alias("last_change_id"),
     ).where(F.col("problem").isNotNull())

@@ -15,7 +15,7 @@ from tieout.functions.columns import column, columns, total
 from tieout.functions.values import identity_text
 from tieout.operators.pairing import IS_OLD, harmonize, pair_rows, side_counts, stack_sides
 from tieout.operators.skew import HotKeys, balanced_join, find_hot_keys
-from tieout.operators.validation import check_columns
+from tieout.validation import check_columns
 
 PLACE = ["key", "column_name"]
 

@@ -5,62 +5,61 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import all_of
+from tieout.functions.columns import all_of, column, columns
 from tieout.functions.digests import multiset_digest
 from tieout.functions.records import split_fields, unquote, without_byte_order_mark
 from tieout.operators.skew import lookup
 from tieout.sources.scratch import stage
 
 FILE = ["side", "file_name"]
-OK, BLANK = "ok", "blank"
+OK = "ok"
 
 # Line numbers do not repeat within a file, so a page has at most two to this power of lines.
 _PAGE_BITS = 12
 
 
 def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Every line below a header with its ``outcome`` and, if that is ok, the fields ``names``.
+    """Every line with its ``outcome`` and, if that is ok, the fields ``names``.
 
-    Fields are found by each file's own header, which must name every one of them once. The other
-    outcomes, in order of precedence, are bad_header, blank, repeated_header, bad_quoting and
-    wrong_width.
+    Fields are found by each file's own header, which must name every one of them once; such headers
+    are left out. The other outcomes, in order of precedence, are bad_header, blank,
+    repeated_header, bad_quoting and wrong_width.
     """
-    text, written = F.col("line_text"), F.col("_fields")
+    text, written, places = F.col("line_text"), F.col("_fields"), F.col("_places")
     outcome = (
-        F.when(F.col("_places").isNull(), "bad_header")
-        .when(text == "", BLANK)
+        F.when(places.isNull(), "bad_header")
+        .when(text == "", "blank")
         .when(text == F.col("_header"), "repeated_header")
         .when(written.isNull(), "bad_quoting")
         .when(F.size(written) != F.col("_width"), "wrong_width")
         .otherwise(OK)
     )
     is_ok = F.col("outcome") == OK
-    found = [F.when(is_ok, F.get(written, F.col("_places")[index])) for index in range(len(names))]
-    headers = read_headers(lines, names).select(*FILE, "_header", "_width", "_places")
+    found = {name: F.when(is_ok, F.get(written, places[at])) for at, name in enumerate(names)}
+    # Once stored, the headers have a known size, so Spark can broadcast them if they are few.
+    headers = stage(_headers(lines, names), "headers")
     return (
-        lookup(lines.where("line_number != 1"), headers, FILE)
+        lookup(lines, headers, FILE)
+        .where((F.col("line_number") != 1) | places.isNull())
         .withColumn("_fields", split_fields(text))
         .withColumn("outcome", outcome)
-        .select(
-            *FILE,
-            "line_number",
-            "line_text",
-            "outcome",
-            *[unquote(field).alias(name) for field, name in zip(found, names, strict=True)],
-        )
+        .withColumns(found)
+        .withColumns({name: unquote(column(name)) for name in names})
+        .select(*FILE, "line_number", "line_text", "outcome", *columns(names))
     )
 
 
-def read_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The first lines, each with the ``_places`` of ``names`` in it, null if it is unusable."""
     titles = F.col("_titles")
     named_once = all_of(F.size(F.filter(titles, _equals(name))) == 1 for name in names)
     places = F.array(*[(F.array_position(titles, name) - 1).cast("int") for name in names])
     return (
         lines.where("line_number = 1")
-        .withColumn("_header", without_byte_order_mark(F.col("line_text")))
+        .select(*FILE, without_byte_order_mark(F.col("line_text")).alias("_header"))
         .withColumn("_titles", F.transform(split_fields(F.col("_header")), unquote))
         .withColumns({"_width": F.size(titles), "_places": F.when(named_once, places)})
+        .drop("_titles")
     )
 
 

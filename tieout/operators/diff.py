@@ -10,8 +10,8 @@ from tieout.functions.columns import column, columns, key_text
 from tieout.operators.ordering import with_position
 from tieout.operators.pairing import cells_of, pair_rows
 from tieout.operators.rules import ENTRY, RULES, by_cell
-from tieout.operators.skew import HotKeys
-from tieout.operators.validation import check_columns
+from tieout.operators.skew import HotKeys, Sift
+from tieout.validation import check_columns
 
 ENTRY_COLUMNS = ("column_name", "old_value", "new_value", "type")
 PREVIEW_ROWS = 20
@@ -90,7 +90,7 @@ def preview_diff(
 ) -> DataFrame:
     """The first ``size`` lines of :func:`ordered_diff`, found without sorting the whole report."""
     lines = _lines(old, new, keys, values, rule)
-    order = _report_order(columns(keys), values)
+    order = [term.asc_nulls_last() for term in _report_order(columns(keys), values)]
     first = lines.orderBy(*order).limit(size)
     position = F.row_number().over(Window.orderBy(*order))
     return first.select(position.alias("position"), *report_columns(keys, "type_first"))
@@ -120,11 +120,16 @@ def diff_views(
     return diff(resolve(old), resolve(new), keys, values, **options)
 
 
+def differing_cells(values: Sequence[str]) -> Sift:
+    """A sift that turns each pair into a row per differing cell, for :func:`report_columns`."""
+    return lambda pairs: by_cell(pairs, cells_of(pairs, values))
+
+
 def list_differences(
     pairs: DataFrame, leading: Sequence[str], values: Sequence[str], layout: str = "columns"
 ) -> DataFrame:
     """The differing cells of rows that are already paired, after the ``leading`` columns."""
-    return by_cell(pairs, cells_of(pairs, values)).select(*report_columns(leading, layout))
+    return differing_cells(values)(pairs).select(*report_columns(leading, layout))
 
 
 def unpivot_cells(table: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -160,10 +165,18 @@ def _lines(
 ) -> DataFrame:
     if rule not in RULES:
         raise ValueError(f"rule must be one of {tuple(RULES)}, not {rule!r}")
-    pairs = pair_rows(old, new, keys, values, null_safe_keys=null_safe_keys, hot_keys=hot_keys)
-    if value_type == "native":
-        value_type = _shared_type([old, new], values)
-    return RULES[rule](pairs, cells_of(pairs, values, value_type)).select(*columns(keys), ENTRY)
+    check_columns(keys, values, old.columns, new.columns)
+    shown_as = _shared_type([old, new], values) if value_type == "native" else value_type
+    lines = pair_rows(
+        old,
+        new,
+        keys,
+        values,
+        null_safe_keys=null_safe_keys,
+        hot_keys=hot_keys,
+        sift=lambda pairs: RULES[rule](pairs, cells_of(pairs, values, shown_as)),
+    )
+    return lines.select(*columns(keys), ENTRY)
 
 
 def _shared_type(sides: Sequence[DataFrame], values: Sequence[str]) -> str:
@@ -179,11 +192,10 @@ def _report_order(key_order: Sequence[Column], values: Sequence[str]) -> list[Co
     def rank(field: str, listed: Sequence[str]) -> Column:
         return F.array_position(F.lit(list(listed)), entry[field])
 
-    order = [
+    return [
         rank("type", TYPES),
         *key_order,
         rank("column_name", values),
         entry["old_value"],
         entry["new_value"],
     ]
-    return [term.asc_nulls_last() for term in order]

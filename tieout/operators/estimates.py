@@ -13,8 +13,8 @@ from tieout.operators.ordering import with_running_totals
 from tieout.operators.pairing import IS_OLD, cells_of, harmonize, stack_sides, union_all
 from tieout.operators.rules import ENTRY, by_cell
 from tieout.operators.summaries import OUTCOMES, key_outcomes
-from tieout.operators.validation import check_columns, check_names
 from tieout.sources.scratch import stage
+from tieout.validation import check_columns, check_names
 
 # Sketch sizes as powers of two. Their standard errors are about 0.4%.
 _DISTINCT_SKETCH_BITS = 16

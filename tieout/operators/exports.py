@@ -10,7 +10,7 @@ from tieout.functions import fields
 from tieout.functions.columns import column, columns, names_where
 from tieout.operators.pairing import stack_sides, union_all
 from tieout.operators.rows import unkeyed_diff
-from tieout.operators.validation import check_names
+from tieout.validation import check_names
 
 _FIELD_CLASSES = ("empty", "token", "integer", "decimal", "date", "text")
 

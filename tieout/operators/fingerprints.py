@@ -10,7 +10,7 @@ from tieout.functions.digests import multiset_digest
 from tieout.functions.values import identity_text
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, pair_rows
 from tieout.operators.skew import NO_HOT_KEYS
-from tieout.operators.validation import check_columns
+from tieout.validation import check_columns
 
 
 def fingerprint_groups(table: DataFrame, group: Sequence[str], content: Sequence[str]) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, column, columns, key_text, names_where, none_null
 from tieout.operators.pairing import count_by_side, stack_sides, union_all
-from tieout.operators.validation import check_columns, check_names
 from tieout.sources.tables import small_table
+from tieout.validation import check_columns, check_names
 
 _SIDES = ("old", "new")
 

@@ -15,8 +15,8 @@ from tieout.functions.nearest import closest_matches
 from tieout.operators.ordering import with_running_totals
 from tieout.operators.pairing import IS_OLD, side_counts, stack_sides, union_all
 from tieout.operators.skew import lookup
-from tieout.operators.validation import check_columns
 from tieout.sources.scratch import stage
+from tieout.validation import check_columns
 
 MAX_SWEPT_ROWS = 100_000
 

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, column, columns, none_null
 from tieout.operators.pairing import IS_OLD, count_by_side, stack_sides
-from tieout.operators.rows import missed_rows, new_rows
-from tieout.operators.skew import balanced_join
-from tieout.operators.validation import check_names
+from tieout.operators.skew import balanced_join, lookup
 from tieout.sources.scratch import stage
+from tieout.validation import check_columns, check_names
 
 
 def rekeyed_rows(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Value combinations held by exactly one missed key and exactly one new key, with both keys."""
-    leftovers = stack_sides(
-        missed_rows(old, new, keys, values), new_rows(old, new, keys, values), [*keys, *values]
-    ).where(none_null(keys) & any_of(value.isNotNull() for value in columns(values)))
+    check_columns(keys, values, old.columns, new.columns)
+    unpaired = stage(one_sided_keys(old, new, keys).drop(IS_OLD), "keys")
+    has_value = any_of(value.isNotNull() for value in columns(values))
+    rows = stack_sides(old, new, [*keys, *values]).where(has_value)
+    leftovers = lookup(rows, unpaired, keys, "inner")
 
     def only_key(on_side: Column) -> Column:
         key = F.when(on_side, F.struct(*columns(keys)))

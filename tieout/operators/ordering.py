@@ -5,7 +5,6 @@ and what one slice hands on to the next is worked out from one summary row per s
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,21 +12,31 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import all_of, column, columns
 from tieout.operators.skew import HotKeys, find_hot_keys
 from tieout.sources.scratch import checkpoint, stage
+from tieout.sources.tables import small_table
 
-# monotonically_increasing_id() holds the row's index within its partition in this many low bits.
-_ROW_INDEX_BITS = 33
 _SLICE = "_slice"
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """``rows`` sorted by ``order`` and numbered from 1, partitions and all in that order."""
-    ordered = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_INDEX_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start_of = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-    index = F.col(name).bitwiseAND((1 << _ROW_INDEX_BITS) - 1)
-    return ordered.withColumn(name, start_of[partition] + index)
+    """``rows`` sorted by ``order``, ascending with nulls last, and numbered from 1."""
+    # A sort evaluates expressions anew for every comparison, so they are made columns first.
+    terms = {f"_order_{index}": term for index, term in enumerate(order)}
+    ordered = checkpoint(
+        rows.withColumns(terms)
+        .orderBy(*map(F.asc_nulls_last, terms))
+        .drop(*terms)
+        .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    # One row per partition. Within each, the serial numbers have no gaps.
+    ends = ordered.groupBy(_SLICE).agg(F.count("*"), F.max(name)).collect()
+    shifts, rows_so_far = [], 0
+    for index, size, last_serial in sorted(ends):
+        rows_so_far += size
+        shifts.append((index, rows_so_far - last_serial))
+    shifts = small_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift bigint")
+    return ordered.join(F.broadcast(shifts), _SLICE).select(
+        *columns(rows.columns), (F.col(name) + F.col("_shift")).alias(name)
+    )
 
 
 def with_running_totals(

@@ -5,17 +5,17 @@ values in their own types. The struct of an absent side is null, which tells an
 whose values are all null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.cells import Cell
-from tieout.functions.columns import column, columns, none_null
+from tieout.functions.columns import any_of, column, columns, none_null
 from tieout.functions.values import comparable
-from tieout.operators.skew import HotKeys, balanced_join
-from tieout.operators.validation import check_columns
+from tieout.operators.skew import HotKeys, Sift, balanced_join
+from tieout.validation import check_columns
 
 OLD_ROW, NEW_ROW = "_old", "_new"
 IS_OLD = "_is_old"
@@ -50,11 +50,12 @@ def pair_rows(
     *,
     null_safe_keys: bool = False,
     hot_keys: HotKeys | None = None,
+    sift: Sift | None = None,
 ) -> DataFrame:
     """Pair rows with equal keys, repeats in every combination.
 
     ``how`` says which unpaired rows stay, as in a join. A key holding a null pairs with nothing
-    unless ``null_safe_keys`` is set.
+    unless ``null_safe_keys`` is set. See :func:`.skew.balanced_join` for the other options.
     """
     check_columns(keys, values, old.columns, new.columns)
     old, new = harmonize(old, new, keys)
@@ -65,6 +66,7 @@ def pair_rows(
         how,
         null_safe=null_safe_keys,
         hot_keys=hot_keys,
+        sift=sift,
     )
 
 
@@ -139,6 +141,11 @@ def cells_of(
     return [cell(name) for name in values]
 
 
+def with_any_cell(values: Sequence[str], holds: Callable[[Cell], Column]) -> Sift:
+    """A sift that keeps the pairs in which ``holds`` is true of some cell."""
+    return lambda pairs: pairs.where(any_of(map(holds, cells_of(pairs, values, None))))
+
+
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name, with nulls where a table lacks a column."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

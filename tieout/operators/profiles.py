@@ -21,9 +21,9 @@ from tieout.operators.pairing import (
     union_all,
 )
 from tieout.operators.skew import balanced_join
-from tieout.operators.validation import check_names
 from tieout.sources.scratch import stage
 from tieout.sources.tables import small_table
+from tieout.validation import check_names
 
 _ORDERED_TYPES = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
 

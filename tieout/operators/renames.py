@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import column, columns, none_null
-from tieout.operators.diff import list_differences
+from tieout.operators.diff import differing_cells, report_columns
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, harmonize, latest_rows, pack
-from tieout.operators.skew import NO_HOT_KEYS, balanced_join, lookup, slice_rows
-from tieout.operators.validation import check_columns
+from tieout.operators.skew import balanced_join, lookup
 from tieout.sources.scratch import stage
+from tieout.validation import check_columns
 
 
 def final_refs(renames: DataFrame, scope: Sequence[str], recency: Sequence[str]) -> DataFrame:
@@ -30,12 +30,7 @@ def final_refs(renames: DataFrame, scope: Sequence[str], recency: Sequence[str])
             F.col("old_ref").alias("new_ref"),
             F.struct("new_ref", "_ended").alias("_onward"),
         )
-        moving = links.where(~F.col("_ended"))
-        if unfinished > slice_rows(renames.sparkSession):
-            joined = lookup(moving, onward, target)
-        else:
-            joined = balanced_join(moving, onward, target, "left", hot_keys=NO_HOT_KEYS)
-        moved = joined.select(
+        moved = lookup(links.where(~F.col("_ended")), onward, target).select(
             *columns(origin),
             F.coalesce("_onward.new_ref", "new_ref").alias("new_ref"),
             F.coalesce("_onward._ended", F.lit(True)).alias("_ended"),
@@ -74,7 +69,6 @@ def diff_across_renames(
     )
     renamed, new = harmonize(renamed, new, keys)
     leading = [*keys, "original_ref"]
-    pairs = balanced_join(
-        pack(renamed, leading, values, OLD_ROW), pack(new, keys, values, NEW_ROW), keys, "full"
-    )
-    return list_differences(pairs, leading, values)
+    sides = pack(renamed, leading, values, OLD_ROW), pack(new, keys, values, NEW_ROW)
+    lines = balanced_join(*sides, keys, "full", sift=differing_cells(values))
+    return lines.select(*report_columns(leading))

@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.cells import MISSED, NEW, Cell
-from tieout.functions.columns import any_of, columns, names_where
-from tieout.operators.pairing import NEW_ROW, OLD_ROW, cells_of, count_by_side, harmonize, pair_rows
+from tieout.functions.columns import columns, names_where
+from tieout.operators.pairing import (
+    NEW_ROW,
+    OLD_ROW,
+    cells_of,
+    count_by_side,
+    harmonize,
+    pair_rows,
+    with_any_cell,
+)
 from tieout.operators.skew import rows_without_keys
-from tieout.operators.validation import check_columns, check_names
+from tieout.validation import check_columns, check_names
 
 
 def outer_merge(
@@ -40,12 +48,12 @@ def wide_diff(
     null_safe_keys: bool = False,
 ) -> DataFrame:
     """Each differing record with ``<column>_old``, ``<column>_new`` and ``<column>_type``."""
-    pairs = pair_rows(old, new, keys, values, null_safe_keys=null_safe_keys)
-    cells = cells_of(pairs, values, None)
+    differing = with_any_cell(values, lambda cell: cell.differs)
+    pairs = pair_rows(old, new, keys, values, null_safe_keys=null_safe_keys, sift=differing)
     shown = []
-    for cell in cells:
+    for cell in cells_of(pairs, values, None):
         shown += [*_side_by_side(cell), F.when(cell.differs, cell.kind).alias(f"{cell.name}_type")]
-    return pairs.where(any_of(cell.differs for cell in cells)).select(*columns(keys), *shown)
+    return pairs.select(*columns(keys), *shown)
 
 
 def new_rows(
@@ -68,9 +76,10 @@ def changed_rows(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """The pairs in which a value was replaced by another, with the names of those columns."""
-    pairs = pair_rows(old, new, keys, values, "inner")
+    changed = with_any_cell(values, lambda cell: cell.changed)
+    pairs = pair_rows(old, new, keys, values, "inner", sift=changed)
     cells = cells_of(pairs, values, None)
-    return pairs.where(any_of(cell.changed for cell in cells)).select(
+    return pairs.select(
         *columns(keys),
         names_where({cell.name: cell.changed for cell in cells}).alias("changed_columns"),
         *[side for cell in cells for side in _side_by_side(cell)],

@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution cannot split a full outer join, which is the join a comparison needs. So a
-sample of the key columns first finds the hot keys. Each side's rows of a hot key are dealt into
-slices, and every slice of one side meets every slice of the other in a task of its own. The sample
-only decides where rows go: the result is that of the plain join, whatever the sample holds.
+sample of the key columns first finds the hot keys, and only those are salted: each side's rows of
+a hot key are dealt into slices, and every slice of one side meets every slice of the other in a
+task of its own. The sample only decides where rows go. The result is that of the plain join,
+whatever the sample holds.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from tieout.functions.columns import all_of, column, columns, none_null
 from tieout.functions.values import holds_map
+from tieout.session import fits_broadcast, shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.tieout.sliceRows"
 _DEFAULT_SLICE_ROWS = 5_000
@@ -25,26 +27,37 @@ _SAMPLED_ROWS_PER_SLICE = 25
 # this many others.
 _MAX_HOT_KEYS = 10_000
 _MAX_SLICES_PER_PARTITION = 8
+_ORDINARY_KEYS_SEEN = 200
+_NUMBERS_PER_BLOCK = 1 << 16
 
-_LEFT_SLICES, _RIGHT_SLICES = "_left_slices", "_right_slices"
+_LEFT_SLICES, _RIGHT_SLICES, _IS_CROWDED = "_left_slices", "_right_slices", "_is_crowded"
+
+Sift = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``_MAX_HOT_KEYS`` keys, each with the number of slices it needs on either side."""
+    """What a sample of the keys showed.
+
+    Attributes:
+        census: at most ``_MAX_HOT_KEYS`` keys, each with the slices it needs on either side.
+        schema: the Spark types of the census.
+        most_varied: the index of the key column with the most distinct values.
+    """
 
     census: pa.Table | None = None
     schema: T.StructType | None = None
+    most_varied: int = 0
 
     def __bool__(self) -> bool:
         return self.census is not None and self.census.num_rows > 0
 
-    def crowded(self) -> "HotKeys":
-        """The complete keys that are hot on both sides, whose pairs far outnumber their rows."""
+    def crowded(self, null_safe: bool = False) -> "HotKeys":
+        """The keys with so many rows on both sides that their pairs far outnumber their rows."""
         if not self:
             return self
-        both = (pc.field(_LEFT_SLICES) > 1) & (pc.field(_RIGHT_SLICES) > 1)
-        return HotKeys(self.census.drop_null().filter(both), self.schema)
+        matching = self.census if null_safe else self.census.drop_null()
+        return replace(self, census=matching.filter(pc.field(_IS_CROWDED)))
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         """Join ``rows`` to the hot keys without a shuffle; here null equals null."""
@@ -81,26 +94,33 @@ def find_hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str])
     sides = key_columns(left, True)
     if right is not None:
         sides = sides.union(key_columns(right, False))
-    sampled_per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows(spark))
-    most = _MAX_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows(spark))
+    most = _MAX_SLICES_PER_PARTITION * shuffle_partitions(spark)
 
-    def slices(on_side: Column) -> Column:
-        needed = F.ceil(F.count_if(on_side) / sampled_per_slice)
+    def slices(sampled_rows: Column) -> Column:
+        needed = F.ceil(sampled_rows / per_slice)
         return F.greatest(F.lit(1), F.least(needed, F.lit(most))).cast("int")
 
+    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
     load = F.col(_LEFT_SLICES).cast("bigint") * F.col(_RIGHT_SLICES)
-    census = (
-        sides.sample(sampled_per_slice / slice_rows(spark), seed=0)
+    heaviest = (
+        sides.sample(per_slice / slice_rows(spark), seed=0)
         .groupBy(*names)
         .agg(
-            slices(F.col("_is_left")).alias(_LEFT_SLICES),
-            slices(~F.col("_is_left")).alias(_RIGHT_SLICES),
+            slices(lefts).alias(_LEFT_SLICES),
+            slices(rights).alias(_RIGHT_SLICES),
+            (lefts.cast("double") * rights > per_slice**2).alias(_IS_CROWDED),
+            F.array(*map(F.xxhash64, names)).alias("_hashes"),
         )
-        .where(load > 1)
+        .where((load > 1) | (F.monotonically_increasing_id() < _ORDINARY_KEYS_SEEN))
         .orderBy(load.desc())
         .limit(_MAX_HOT_KEYS)
     )
-    return HotKeys(census.toArrow(), census.schema)
+    seen = heaviest.toArrow()
+    variety = [len(set(hashes)) for hashes in zip(*seen["_hashes"].to_pylist())] or [0]
+    is_hot = (pc.field(_LEFT_SLICES) > 1) | (pc.field(_RIGHT_SLICES) > 1)
+    census = seen.drop_columns("_hashes").filter(is_hot)
+    return HotKeys(census, heaviest.drop("_hashes").schema, variety.index(max(variety)))
 
 
 def balanced_join(
@@ -111,36 +131,51 @@ def balanced_join(
     *,
     null_safe: bool = False,
     hot_keys: HotKeys | None = None,
+    sift: Sift | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for inner, left, right and full joins, with hot keys sliced.
 
-    With ``null_safe``, null key fields match each other. Pass ``hot_keys`` to reuse an earlier
-    sample, or ``NO_HOT_KEYS`` to take none. Without hot keys this is a plain join, so bucketed
-    inputs are not shuffled.
+    Without hot keys this is a plain join, so bucketed inputs are not shuffled.
+
+    Args:
+        null_safe: let null key fields match each other.
+        hot_keys: an earlier sample to reuse, or ``NO_HOT_KEYS`` to take none.
+        sift: a row-by-row step, such as a filter, that is applied to the joined rows and keeps
+            their columns. Exact copies under a crowded key go through it once and are multiplied
+            afterwards, so a million copies on each side cost one comparison.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown kind of join: {how!r}")
     hot = find_hot_keys(left, right, keys) if hot_keys is None else hot_keys
-    others = [name for name in [*left.columns, *right.columns] if name not in keys]
-    joined = _join_slices(left, right, keys, how, null_safe, hot)
-    if hot and how != "inner":
-        # A row is only copied because the sample saw partners for it. So a copy that met an empty
-        # slice is not an unpaired row.
-        left_copied, right_copied = F.col("_left_copied"), F.col("_right_copied")
-        paired = left_copied.isNotNull() & right_copied.isNotNull()
-        joined = joined.where(paired | ~F.coalesce(left_copied, right_copied))
-
-    def merged_key(index: int, name: str) -> Column:
-        if how in ("inner", "left"):
-            return column(name)
-        return F.coalesce(column(name), F.col(f"_right_key_{index}")).alias(name)
-
-    return joined.select(*[merged_key(*key) for key in enumerate(keys)], *columns(others))
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A balanced join with a ``table`` that has at most a few rows per key."""
-    return balanced_join(rows, table, keys, how, hot_keys=find_hot_keys(rows, None, keys))
+    if sift is None:
+        return _join(left, right, keys, how, null_safe, hot)
+    crowded = hot.crowded(null_safe)
+    if not crowded:
+        return sift(_join(left, right, keys, how, null_safe, hot))
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias(name))
+
+    (left_crowd, left), (right_crowd, right) = crowded.split(left, keys), crowded.split(right, keys)
+    ordinary = sift(_join(left, right, keys, how, null_safe, hot))
+    versions = counted(left_crowd, "_left_copies"), counted(right_crowd, "_right_copies")
+    kept = sift(_join(*versions, keys, "inner", null_safe, crowded))
+    copies = F.col("_left_copies") * F.col("_right_copies")
+    repeated = unfold(kept, F.lit(1), copies, "_copy", _hashable(kept))
+    return ordinary.union(repeated.select(*columns(ordinary.columns)))
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+) -> DataFrame:
+    """A balanced left or inner join with a ``table`` that has at most a few rows per key."""
+    hot = _hot_keys_facing(rows, table, keys)
+    return balanced_join(rows, table, keys, how, null_safe=null_safe, hot_keys=hot)
 
 
 def rows_with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -153,12 +188,55 @@ def rows_without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
+def unfold(
+    rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[Column]
+) -> DataFrame:
+    """Each row once per number from ``first`` to ``last``, which becomes column ``name``.
+
+    One row may stand for billions, so the numbers are first cut into blocks (``_block``), and the
+    rows are partitioned by ``spread_by`` and block.
+    """
+    size, block = _NUMBERS_PER_BLOCK, F.col("_block")
+    numbers = F.sequence(F.greatest(first, block), F.least(last, block + size - 1))
+    return (
+        rows.withColumn("_block", F.explode(F.sequence(first - first % size, last, F.lit(size))))
+        # An explicit count keeps adaptive execution from merging what is still small.
+        .repartition(shuffle_partitions(rows.sparkSession), *spread_by, block)
+        .withColumn(name, F.explode(numbers))
+    )
+
+
+def _hot_keys_facing(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """If Spark broadcasts the table, the rows stay where they are and no key can be hot."""
+    return NO_HOT_KEYS if fits_broadcast(table) else find_hot_keys(rows, None, keys)
+
+
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     known = other.select(*columns(keys)).where(none_null(keys)).distinct()
-    hot = find_hot_keys(rows, None, keys)
+    hot = _hot_keys_facing(rows, known, keys)
     return _join_slices(rows, known, keys, how, False, hot).select(*columns(rows.columns))
 
 
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool, hot: HotKeys
+) -> DataFrame:
+    others = [name for name in [*left.columns, *right.columns] if name not in keys]
+    joined = _join_slices(left, right, keys, how, null_safe, hot)
+    if hot and how != "inner":
+        # A row is only copied because the sample saw partners for it. So a copy that met an empty
+        # slice is not an unpaired row.
+        left_copied, right_copied = F.col("_left_copied"), F.col("_right_copied")
+        paired = left_copied.isNotNull() & right_copied.isNotNull()
+        joined = joined.where(paired | ~F.coalesce(left_copied, right_copied))
+
+    def merged_key(index: int, name: str) -> Column:
+        if how in ("inner", "left"):
+            return column(name)
+        return F.coalesce(column(name), F.col(f"_right_key_{index}")).alias(name)
+
+    return joined.select(*[merged_key(*key) for key in enumerate(keys)], *columns(others))
+
+
 def _join_slices(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool, hot: HotKeys
 ) -> DataFrame:
@@ -167,6 +245,8 @@ def _join_slices(
         column(name).eqNullSafe(F.col(other)) if null_safe else column(name) == F.col(other)
         for name, other in renamed.items()
     ]
+    # The sorts of a merge join are fastest when their first column settles most comparisons.
+    conditions.insert(0, conditions.pop(hot.most_varied))
     if hot:
         left = _deal(left, keys, hot, "left", "right", null_safe)
         right = _deal(right, keys, hot, "right", "left", null_safe)
@@ -184,15 +264,18 @@ def _deal(
     random number. A task that is retried after an executor loss therefore deals the same way, and
     exact copies stay as spread out as they were in the input.
     """
-    content = [column(field.name) for field in rows.schema if not holds_map(field.dataType)]
     own_slices, other_slices = F.col(f"_{side}_slices"), F.col(f"_{other}_slices")
-    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *content), own_slices).cast("int")
+    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable(rows)), own_slices)
     can_match = F.lit(True) if null_safe else none_null(keys)
     copies = F.coalesce(F.when(can_match, other_slices), F.lit(1))
     dealt = hot.attach(rows, keys, "left").select(
         *columns(rows.columns),
-        F.when(own_slices > 1, scattered).otherwise(0).alias(f"_{side}_slice"),
+        F.when(own_slices > 1, scattered.cast("int")).otherwise(0).alias(f"_{side}_slice"),
         (copies > 1).alias(f"_{side}_copied"),
         F.sequence(F.lit(0), copies - 1).alias(f"_{side}_meets"),
     )
     return dealt.withColumn(f"_{side}_meets", F.explode(f"_{side}_meets"))
+
+
+def _hashable(rows: DataFrame) -> list[Column]:
+    return [column(field.name) for field in rows.schema if not holds_map(field.dataType)]

@@ -19,9 +19,9 @@ from tieout.operators.pairing import (
     union_all,
 )
 from tieout.operators.rules import ENTRY, by_cell
-from tieout.operators.skew import NO_HOT_KEYS, balanced_join, find_hot_keys
-from tieout.operators.validation import check_columns
+from tieout.operators.skew import NO_HOT_KEYS, balanced_join, lookup
 from tieout.sources.scratch import stage
+from tieout.validation import check_columns
 
 EQUAL = "Equal"
 OUTCOMES = (NEW, MISSED, EQUAL, CHANGED)
@@ -100,11 +100,10 @@ def transitions(old: DataFrame, new: DataFrame, keys: Sequence[str], name: str)
     if crowd:
         counts = crowd.value_counts([name])
         moves = moves.union(combine_values(counts, counts).select("old_value", "new_value", "pairs"))
-    table = moves.toDF("old", "new", "pairs").groupBy("old", "new").agg(F.sum("pairs").alias("pairs"))
-    table = stage(table, "transitions")
+    by_move = moves.toDF("old", "new", "pairs").groupBy("old", "new")
+    table = stage(by_move.agg(F.sum("pairs").alias("pairs")), "transitions")
     totals = table.groupBy("old").agg(F.sum("pairs").alias("from_old"))
-    hot = find_hot_keys(table, None, ["old"])
-    return balanced_join(table, totals, ["old"], null_safe=True, hot_keys=hot).select(
+    return lookup(table, totals, ["old"], "inner", null_safe=True).select(
         F.col("old").alias(f"old_{name}"),
         F.col("new").alias(f"new_{name}"),
         "pairs",

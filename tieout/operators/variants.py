@@ -24,10 +24,9 @@ from tieout.operators.pairing import (
     stack_sides,
 )
 from tieout.operators.rules import by_cell
-from tieout.operators.skew import find_hot_keys
-from tieout.operators.validation import check_columns
-
-_OCCURRENCES_PER_BLOCK = 1 << 16
+from tieout.operators.skew import find_hot_keys, unfold
+from tieout.sources.scratch import stage
+from tieout.validation import check_columns
 
 
 def latest_diff(
@@ -60,7 +59,7 @@ def one_to_one_diff(
         .where(surplus != 0)
     )
     numbered = with_running_totals(
-        remaining,
+        stage(remaining, "remaining") if hot else remaining,
         keys,
         [value.asc_nulls_last() for value in columns(values)],
         {"_olds": F.greatest(surplus, F.lit(0)), "_news": F.greatest(-surplus, F.lit(0))},
@@ -68,23 +67,17 @@ def one_to_one_diff(
     )
     last = F.when(surplus > 0, F.col("_olds")).otherwise(F.col("_news"))
     first = last - F.abs(surplus) + 1
-    place = columns(keys)
     if hot:
-        # One row may stand for a great many copies, which are then unfolded by many tasks.
-        size, block = _OCCURRENCES_PER_BLOCK, F.col("_block")
-        blocks = F.sequence(first - first % size, last, F.lit(size))
-        place.append(block)
-        numbered = numbered.withColumn("_block", F.explode(blocks)).repartition(*place)
-        first, last = F.greatest(first, block), F.least(last, block + size - 1)
+        place = [*keys, "_block", "occurrence"]
+        copies = unfold(numbered, first, last, "occurrence", columns(keys))
+    else:
+        place = [*keys, "occurrence"]
+        copies = numbered.withColumn("occurrence", F.explode(F.sequence(first, last)))
 
     row = F.struct(*columns(values))
-    pairs = (
-        numbered.withColumn("occurrence", F.explode(F.sequence(first, last)))
-        .groupBy(*place, "occurrence")
-        .agg(
-            F.max(F.when(surplus > 0, row)).alias(OLD_ROW),
-            F.max(F.when(surplus < 0, row)).alias(NEW_ROW),
-        )
+    pairs = copies.groupBy(*columns(place)).agg(
+        F.max(F.when(surplus > 0, row)).alias(OLD_ROW),
+        F.max(F.when(surplus < 0, row)).alias(NEW_ROW),
     )
     return list_differences(pairs, [*keys, "occurrence"], values)
 
@@ -108,7 +101,7 @@ def tolerant_diff(
 
     NaN counts as null. An infinity equals only itself, and has no gap.
     """
-    pairs = pair_rows(old, new, keys, list(tolerances), "inner")
+    check_columns(keys, list(tolerances), old.columns, new.columns)
 
     def entry(name: str, tolerance: Tolerance) -> Column:
         before = _magnitude(F.col(OLD_ROW)[name], old.schema[name].dataType)
@@ -120,16 +113,18 @@ def tolerant_diff(
         if tolerance.relative:
             beyond &= F.abs(gap) > larger * tolerance.relative
         line = F.struct(
-            F.lit(name).alias("column_name"), cell.kind.alias("type"), gap.cast("double").alias("gap")
+            F.lit(name).alias("column_name"),
+            cell.kind.alias("type"),
+            gap.cast("double").alias("gap"),
         )
         return F.when(F.coalesce(beyond, cell.differs), line)
 
-    entries = F.array(*[entry(name, tolerance) for name, tolerance in tolerances.items()])
-    return (
-        pairs.select(*columns(keys), F.explode(entries).alias("_line"))
-        .where(F.col("_line").isNotNull())
-        .select(*columns(keys), "_line.*")
-    )
+    def beyond_tolerance(pairs: DataFrame) -> DataFrame:
+        entries = F.array(*[entry(name, tolerance) for name, tolerance in tolerances.items()])
+        return pairs.withColumn("_line", F.explode(entries)).where(F.col("_line").isNotNull())
+
+    lines = pair_rows(old, new, keys, list(tolerances), "inner", sift=beyond_tolerance)
+    return lines.select(*columns(keys), "_line.*")
 
 
 def _magnitude(value: Column, data_type: T.DataType) -> Column:
@@ -147,7 +142,7 @@ def _magnitude(value: Column, data_type: T.DataType) -> Column:
         return value.cast("decimal(19,0)")
     if isinstance(data_type, T.DecimalType):
         return value
-    raise TypeError(f"a tolerance needs a number, date or timestamp, not {data_type.simpleString()}")
+    raise TypeError(f"a tolerance needs a number, date or time, not {data_type.simpleString()}")
 
 
 def normalized_diff(
@@ -161,37 +156,39 @@ def normalized_diff(
     texts = {name for name, kind in {*old.dtypes} & {*new.dtypes} if kind == "string"}
 
     def with_normal_keys(side: DataFrame) -> DataFrame:
-        key = [normalized(column(name)).alias(name) if name in texts else column(name) for name in keys]
-        return side.select(*key, *columns(values))
-
-    pairs = pair_rows(with_normal_keys(old), with_normal_keys(new), keys, values)
-    cells = cells_of(pairs, values)
-    # Values that are equal as they stand stay equal, so only the others are normalised.
-    pairs = pairs.where(any_of(cell.differs for cell in cells))
-    forms, loose_cells = {}, []
-    for index, cell in enumerate(cells):
-        if cell.name in texts:
-            forms[f"_old_{index}"] = normalized(F.when(cell.differs, cell.old))
-            forms[f"_new_{index}"] = normalized(F.when(cell.differs, cell.new))
-            cell = replace(cell, old=F.col(f"_old_{index}"), new=F.col(f"_new_{index}"))
-        loose_cells.append(cell)
-    return by_cell(pairs.withColumns(forms), loose_cells).select(*report_columns(keys))
+        key = [normalized(column(name)) if name in texts else column(name) for name in keys]
+        return side.select(*key, *columns(values)).toDF(*keys, *values)
+
+    def differing_forms(pairs: DataFrame) -> DataFrame:
+        cells, forms, loose_cells = cells_of(pairs, values), {}, []
+        for index, cell in enumerate(cells):
+            if cell.name in texts:
+                # Values that are equal as they stand stay equal, so only the others are normalised.
+                forms[f"_old_{index}"] = normalized(F.when(cell.differs, cell.old))
+                forms[f"_new_{index}"] = normalized(F.when(cell.differs, cell.new))
+                cell = replace(cell, old=F.col(f"_old_{index}"), new=F.col(f"_new_{index}"))
+            loose_cells.append(cell)
+        differing = pairs.where(any_of(cell.differs for cell in cells))
+        return by_cell(differing.withColumns(forms), loose_cells)
+
+    sides = with_normal_keys(old), with_normal_keys(new)
+    return pair_rows(*sides, keys, values, sift=differing_forms).select(*report_columns(keys))
 
 
 def word_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """For each pair with two different texts, how many words were kept, removed and added."""
     check_columns(keys, [text], old.columns, new.columns)
-    written = column(text).isNotNull()
-    pairs = pair_rows(old.where(written), new.where(written), keys, [text], "inner")
-    (cell,) = cells_of(pairs, [text])
-    words = F.col("_words")
-    return (
-        pairs.where(cell.changed)
-        .withColumn("_words", word_overlap(cell.old_shown, cell.new_shown))
-        .select(
-            *columns(keys),
-            "_words.*",
-            (words["old_words"] - words["kept_words"]).alias("removed_words"),
-            (words["new_words"] - words["kept_words"]).alias("added_words"),
-        )
+
+    def measure_edits(pairs: DataFrame) -> DataFrame:
+        (cell,) = cells_of(pairs, [text])
+        overlap = word_overlap(cell.old_shown, cell.new_shown)
+        return pairs.where(cell.changed).withColumn("_words", overlap)
+
+    written, words = column(text).isNotNull(), F.col("_words")
+    sides = old.where(written), new.where(written)
+    return pair_rows(*sides, keys, [text], "inner", sift=measure_edits).select(
+        *columns(keys),
+        "_words.*",
+        (words["old_words"] - words["kept_words"]).alias("removed_words"),
+        (words["new_words"] - words["kept_words"]).alias("added_words"),
     )

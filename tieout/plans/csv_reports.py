@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.jobs.configured import run_comparisons
 from tieout.jobs.csv_reports import compare_csv
 from tieout.plans.dataset import KEY, VALUES, as_csv_files, exports
+from tieout.session import side_by_side
 from tieout.sources.filesystem import child
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import read_table
 
 
 def _report(spark: SparkSession, folder: str, style: str) -> DataFrame:
-    old_path, new_path = map(as_csv_files, exports(spark, folder))
+    old_path, new_path = side_by_side(spark, as_csv_files, exports(spark, folder))
     result_path = child(scratch_folder(spark, "report"), "differences.csv")
     return compare_csv(spark, old_path, new_path, KEY, VALUES, result_path, style)
 

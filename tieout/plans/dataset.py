@@ -1,9 +1,12 @@
 """The tables of business document lines (quotes, contracts, invoices, orders) and their columns."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.multi_source import Copies
 from tieout.operators.timeline import Snapshots
+from tieout.session import side_by_side
 from tieout.sources.csv_files import write_csv_folder
 from tieout.sources.filesystem import child
 from tieout.sources.scratch import scratch_folder
@@ -22,18 +25,20 @@ NIGHTLY_VALUES = ("status", "amount")
 _KEY_SCHEMA = "account_id bigint, doc_ref string, line_no int"
 _COPY_VALUES_SCHEMA = "status string, quantity int, amount decimal(18,2)"
 LINE_SCHEMA = f"{_KEY_SCHEMA}, title string, {_COPY_VALUES_SCHEMA}, due_date date"
-CHANGE_SCHEMA = f"change_id bigint, op string, {LINE_SCHEMA}, changed_at timestamp, logged_at timestamp"
+CHANGE_SCHEMA = (
+    f"change_id bigint, op string, {LINE_SCHEMA}, changed_at timestamp, logged_at timestamp"
+)
 COPY_SCHEMA = f"{_KEY_SCHEMA}, source_name string, {_COPY_VALUES_SCHEMA}, seen_at timestamp"
 
 
 def snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The old and the new typed extract."""
-    return read_table(spark, folder, "snapshot_old"), read_table(spark, folder, "snapshot_new")
+    return _both_sides(spark, folder, "snapshot")
 
 
 def exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The old and the new export, every column holding the raw text of a CSV field."""
-    return read_table(spark, folder, "export_old"), read_table(spark, folder, "export_new")
+    return _both_sides(spark, folder, "export")
 
 
 def as_csv_files(export: DataFrame) -> str:
@@ -52,3 +57,9 @@ def source_copies(spark: SparkSession, folder: str) -> Copies:
 def nights(spark: SparkSession, folder: str) -> Snapshots:
     """The full nightly extracts."""
     return Snapshots(read_table(spark, folder, "daily_snapshots"), KEY, NIGHTLY_VALUES)
+
+
+def _both_sides(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+    read = partial(read_table, spark, folder)
+    old, new = side_by_side(spark, read, [f"{name}_old", f"{name}_new"])
+    return old, new

@@ -1,18 +1,59 @@
-"""A Spark session suited to the jobs of this library. Any other session works too."""
+"""The Spark session: suitable defaults, what its settings allow, and actions side by side."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, all generated code is compiled again for every stream.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+_CONCURRENT_ACTIONS = 4
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session; without ``master``, the one given to spark-submit applies."""
+    """Get or create a session; without ``master``, the one given to spark-submit applies.
+
+    The library works with any other session too.
+    """
     builder = SparkSession.builder.appName("tieout").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with, which for a scan is that of its files. Runs no job."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is small enough for Spark to broadcast it in a join of its own accord."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``action`` of each item, a few at a time, so that one job's tail leaves no executor idle."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        # Wrapped per item, so that each thread gets its own copy of the job group and other tags.
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in running]

@@ -2,56 +2,74 @@
 
 import csv
 import io
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tieout.functions.columns import columns
+from tieout.session import estimated_bytes
 from tieout.sources import filesystem
+from tieout.sources.csv_blocks import IrregularCsv, read_in_blocks
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import replacing
+from tieout.validation import check_names
+
+_log = logging.getLogger(__name__)
 
 # Quotes are doubled, a backslash is ordinary text and white space is part of the field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Checking each file's header makes a reordered file an error instead of silently wrong columns.
-_READING = {**_DIALECT, "header": True, "enforceSchema": False}
-
-
-def _text_schema(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+_READING = {**_DIALECT, "multiLine": True, "header": True, "enforceSchema": False}
+# A file is cut into blocks if it has more bytes than this, and more than this many cores' shares.
+_WHOLE_FILE_BYTES = 64 << 20
+_WHOLE_FILE_SHARES = 3
 
 
 def read_csv(
-    spark: SparkSession, path: str, header: Sequence[str] | None = None, *, multiline: bool = True
+    spark: SparkSession, path: str, names: Sequence[str] | None = None, *, multiline: bool = True
 ) -> DataFrame:
     """A CSV file, folder or pattern with every column as text and empty fields as null.
 
-    ``header`` saves looking the column names up. A file whose fields may hold line breaks is read
-    by one task; if none do, ``multiline=False`` lets Spark split large files.
+    Args:
+        names: the columns to keep, which the header must have; by default all.
+        multiline: whether fields may hold line breaks. If so, a file that is too large for one
+            task takes an extra pass to be split, and is parsed right away.
     """
-    schema = _text_schema(header) if header else None
-    return spark.read.options(multiLine=multiline, **_READING).csv(str(path), schema)
+    rows = spark.read.options(**_READING).csv(str(path), multiLine=multiline)
+    names = names or rows.columns
+    check_names(names, rows.columns)
+    if multiline and _has_outsized_file(rows, path):
+        try:
+            return read_in_blocks(spark, path, rows.columns, names)
+        except IrregularCsv as reason:
+            _log.warning("%s, so each file is read by a single task", reason)
+    return rows.select(*columns(names))
 
 
 def stream_csv(
     spark: SparkSession, folder: str, header: Sequence[str], files_per_batch: int | None = None
 ) -> DataFrame:
     """The CSV files of ``folder``, present and future, as a stream of text columns."""
-    reader = spark.readStream.schema(_text_schema(header)).options(multiLine=True, **_READING)
+    reader = spark.readStream.schema(_text_schema(header)).options(**_READING)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(str(folder))
 
 
-def write_csv_folder(rows: DataFrame, path: str) -> None:
-    """Write a folder of header CSV files in place of an earlier one."""
+def write_csv_folder(rows: DataFrame, path: str) -> DataFrame:
+    """Write a folder of header CSV files in place of an earlier one and return a scan of it."""
     replacing(rows, path).options(header=True, **_DIALECT).csv(str(path))
+    return _read_back(rows, path)
 
 
-def write_csv_file(rows: DataFrame, path: str) -> None:
-    """Write one header CSV file in place of an earlier one, keeping the order of ``rows``.
+def write_csv_file(rows: DataFrame, path: str) -> DataFrame:
+    """Write one header CSV file in place of an earlier one and return a scan of its records.
 
-    All tasks write their pieces in parallel, and the finished pieces are then joined.
+    All tasks write their pieces in parallel, and the finished pieces are then joined in the order
+    of ``rows``.
     """
     spark = rows.sparkSession
     if filesystem.is_folder(spark, path):
@@ -63,6 +81,35 @@ def write_csv_file(rows: DataFrame, path: str) -> None:
 
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
-    filesystem.write_text(spark, filesystem.child(folder, "header"), header.getvalue())
-    pieces = [filesystem.child(folder, name) for name in ["header", *parts]]
+    pieces = [filesystem.child(folder, name) for name in ["_header", *parts]]
+    filesystem.write_text(spark, pieces[0], header.getvalue())
     filesystem.join_files(spark, pieces, path)
+    if filesystem.is_file(spark, pieces[0]):
+        # The pieces were not used up, and can be read by many tasks.
+        return _read_back(rows, folder, header=False)
+    return _read_back(rows, path)
+
+
+def _text_schema(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def _read_back(rows: DataFrame, path: str, header: bool = True) -> DataFrame:
+    """The written ``rows`` as text. Empty text stays empty in the columns that cannot be null."""
+    reader = rows.sparkSession.read.options(**_READING)
+    written = reader.csv(str(path), _text_schema(rows.columns), header=header)
+    fields = [
+        (value if field.nullable else F.coalesce(value, F.lit(""))).alias(field.name)
+        for field, value in zip(rows.schema, columns(rows.columns), strict=True)
+    ]
+    return written.select(*fields)
+
+
+def _has_outsized_file(rows: DataFrame, path: str) -> bool:
+    spark, all_bytes = rows.sparkSession, estimated_bytes(rows)
+    share = all_bytes / spark.sparkContext.defaultParallelism
+    limit = max(_WHOLE_FILE_BYTES, _WHOLE_FILE_SHARES * share)
+    if all_bytes <= limit:
+        return False
+    files = spark.read.format("binaryFile").load(str(path))
+    return not files.where(F.col("length") > int(limit)).isEmpty()

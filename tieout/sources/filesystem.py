@@ -1,7 +1,8 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,14 +62,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new, uniquely named folder that goes away when the application ends."""
+def make_folder(spark: SparkSession, parent: str, label: str, *, until_exit: bool = False) -> str:
+    """Create a new, uniquely named folder; ``until_exit`` removes it when the application ends."""
     system, location = _locate(spark, child(parent, f"{label}-{uuid.uuid4().hex}"))
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if until_exit:
+        system.deleteOnExit(location)
     return location.toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new, uniquely named folder that is removed at the end of the block."""
+    folder = make_folder(spark, parent, label)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
     """Refuse an output path that is, holds or lies inside one of the inputs."""
     target = child(_locate(spark, output)[1].toString(), "")

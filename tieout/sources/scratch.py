@@ -4,12 +4,14 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.sources import filesystem
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,7 +26,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    return filesystem.make_temporary_folder(spark, _shared_folder(spark), f"tieout-{label}")
+    if enclosing := _short_lived_folder.get():
+        return filesystem.make_folder(spark, enclosing, label)
+    return filesystem.make_folder(spark, _shared_folder(spark), f"tieout-{label}", until_exit=True)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end.
+
+    A stream or another long-running application would otherwise pile them up.
+    """
+    with filesystem.temporary_folder(spark, _shared_folder(spark), "tieout-step") as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

@@ -6,6 +6,7 @@ leaves the last version intact. Nothing is renamed or deleted, which also suits
 job at a time may write to a store.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,8 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.session import side_by_side
 from tieout.sources import filesystem
 
+_log = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 
 
@@ -32,6 +36,12 @@ class Step:
         rows.write.parquet(folder)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """:meth:`write` several tables side by side."""
+        spark = next(iter(tables.values())).sparkSession
+        scans = side_by_side(spark, lambda name: self.write(name, tables[name]), tables)
+        return dict(zip(tables, scans, strict=True))
+
 
 @dataclass(frozen=True)
 class VersionedStore:
@@ -50,6 +60,7 @@ class VersionedStore:
         step = Step(self.path, version, f"{version:012d}-{uuid.uuid4().hex}")
         yield step
         filesystem.write_text(self.spark, filesystem.child(self.path, _COMMITS, step.label))
+        _log.info("committed version %d of %s", version, self.path)
 
     def read(self, table: str, since: int = 0) -> DataFrame:
         """The rows that the versions from ``since`` on wrote to ``table``."""

@@ -29,24 +29,25 @@ def stream_table(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer that replaces earlier output at ``path``, whole or half-written.
 
     Refuses a path that holds anything else, so that a mistyped result path destroys nothing.
     """
-    spark = rows.sparkSession
-    names = filesystem.list_names(spark, path)
-    if filesystem.is_file(spark, path) or not all(
-        name.startswith(_SPARK_OUTPUT_PREFIXES) for name in names
-    ):
+    spark, writer, expected = rows.sparkSession, rows.write, _SPARK_OUTPUT_PREFIXES
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
+        expected += (f"{partition_by}=",)
+    found = filesystem.list_names(spark, path)
+    if filesystem.is_file(spark, path) or not all(name.startswith(expected) for name in found):
         raise ValueError(f"{path} holds something other than earlier output")
-    return rows.write.mode("overwrite")
+    return writer.mode("overwrite")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store ``rows`` as a Parquet table in place of an earlier one and return a scan of it."""
-    replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    replacing(rows, path, partition_by).parquet(str(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

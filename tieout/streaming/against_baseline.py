@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import columns, none_null
 from tieout.operators.change_log import is_delete, with_deletes_emptied
-from tieout.operators.diff import list_differences
+from tieout.operators.diff import differing_cells, list_differences, report_columns
 from tieout.operators.exports import with_nulls
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, harmonize, pack, pair_rows
 from tieout.operators.skew import balanced_join, lookup, rows_without_keys
-from tieout.operators.validation import check_columns
 from tieout.sources.filesystem import child
 from tieout.sources.store import Step, VersionedStore
 from tieout.streaming.job import Batch, StreamJob
+from tieout.validation import check_columns
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -63,9 +63,12 @@ class ArrivingExportReport(_BaselineJob):
 
     def _apply(self, batch: Batch, step: Step) -> None:
         old = batch.narrow(with_nulls(self.old), self.keys)
-        pairs = pair_rows(old, batch.rows, self.keys, self.values, "right")
-        step.write("report", list_differences(pairs, self.keys, self.values, "type_first"))
-        step.write("keys", batch.rows.select(*columns(self.keys)).where(none_null(self.keys)))
+        differing = differing_cells(self.values)
+        lines = pair_rows(old, batch.rows, self.keys, self.values, "right", sift=differing)
+        step.write_all(
+            report=lines.select(*report_columns(self.keys, "type_first")),
+            keys=batch.rows.select(*columns(self.keys)).where(none_null(self.keys)),
+        )
 
 
 class ChangeReport(_BaselineJob):
@@ -81,13 +84,14 @@ class ChangeReport(_BaselineJob):
     def _apply(self, batch: Batch, step: Step) -> None:
         old, changes = harmonize(batch.narrow(self.old, self.keys), batch.rows, self.keys)
         leading = ["change_id", *self.keys]
-        pairs = balanced_join(
+        lines = balanced_join(
             pack(changes, leading, self.values, NEW_ROW),
             pack(old, self.keys, self.values, OLD_ROW),
             self.keys,
             "left",
+            sift=differing_cells(self.values),
         )
-        step.write("report", list_differences(pairs, leading, self.values))
+        step.write("report", lines.select(*report_columns(leading)))
 
 
 class HourlyDifferences(_BaselineJob):
@@ -110,7 +114,8 @@ class HourlyDifferences(_BaselineJob):
         old = pack(old, self.keys, self.values, "_row")
         changes = pack(changes, [*self.keys, "op", "changed_at", "logged_at"], self.values, "_row")
         for mark, on in (("_has_key", self.keys), ("_has_row", [*self.keys, "_row"])):
-            changes = lookup(changes, old.select(*columns(on), F.lit(True).alias(mark)).distinct(), on)
+            known = old.select(*columns(on), F.lit(True).alias(mark)).distinct()
+            changes = lookup(changes, known, on)
 
         deletes, is_known = is_delete(F.col("op")), F.col("_has_key").isNotNull()
         happened = F.unix_micros("changed_at")
@@ -123,9 +128,8 @@ class HourlyDifferences(_BaselineJob):
             "late_changes": delay > self.late_after // timedelta(microseconds=1),
         }
         hour = F.timestamp_micros(happened - F.pmod(happened, _MICROS_PER_HOUR))
-        counts = changes.select(
-            hour.alias("hour_start"), *[kind.cast("bigint").alias(name) for name, kind in kinds.items()]
-        )
+        ones = [holds.cast("bigint").alias(name) for name, holds in kinds.items()]
+        counts = changes.select(hour.alias("hour_start"), *ones)
         if self.store.versions("hours"):
             counts = counts.union(self.result())
         step.write("hours", counts.groupBy("hour_start").agg(*[F.sum(k).alias(k) for k in kinds]))

@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.columns import columns
+from tieout.session import estimated_bytes
 from tieout.sources.filesystem import child
-from tieout.sources.scratch import cached
+from tieout.sources.scratch import cached, short_lived_scratch, stage
 from tieout.sources.store import Step, VersionedStore
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Repeats are recognised however late they come, so their state is kept off the heap, and a batch
+# saves only what it added. A session's own settings take precedence.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # Up to this many rows, the 8-byte hashes of a batch's keys are broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
+# With fewer stored bytes than this per row of a batch, a table is hardly larger than the batch.
+NARROW_ABOVE_BYTES_PER_ROW = 200
 
 
 @dataclass(frozen=True)
@@ -29,14 +39,15 @@ class Batch:
     def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``table`` with all rows that share a key with the batch, and perhaps others.
 
-        For a small batch this spares a large table the shuffle of the join that follows.
+        For a small batch, a large table is then scanned once and never shuffled.
         """
         same_types = all(table.schema[k].dataType == self.rows.schema[k].dataType for k in keys)
-        if self.size > MAX_BROADCAST_KEYS or not same_types:
+        is_large = estimated_bytes(table) > NARROW_ABOVE_BYTES_PER_ROW * self.size
+        if not (same_types and is_large and self.size <= MAX_BROADCAST_KEYS):
             return table
         key_hash = F.xxhash64(*columns(keys))
         wanted = F.broadcast(self.rows.select(key_hash.alias("_wanted")).distinct())
-        return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+        return stage(table.join(wanted, key_hash == F.col("_wanted"), "left_semi"), "narrowed")
 
 
 class StreamJob(ABC):
@@ -68,14 +79,15 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", child(self.store.path, "_checkpoint"))
         writer = writer.trigger(**trigger) if trigger else writer
         settings = stream.sparkSession.conf
-        if settings.get(_STATE_PROVIDER, None):
-            return writer.start()
-        # Repeats are recognised however late they come, so their state is kept off the heap.
-        settings.set(_STATE_PROVIDER, _ON_DISK_STATE)
+        unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, _STATE_DEFAULTS[name])
         try:
+            # The query takes a copy of the settings as it starts.
             return writer.start()
         finally:
-            settings.unset(_STATE_PROVIDER)
+            for name in unset:
+                settings.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the :meth:`result`."""
@@ -87,7 +99,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
+        with cached(rows), short_lived_scratch(rows.sparkSession):
             # Counting also advances the stream's own state when the batch is then skipped.
             batch, version = Batch(rows, rows.count()), batch_id + 1
             if version not in self.store.versions():

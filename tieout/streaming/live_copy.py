@@ -41,9 +41,9 @@ class LiveCopy(StreamJob):
             "op": F.lit(None).cast("string"),
         }
         rows = latest_rows(snapshot, self.keys, self.values, recency)
+        rejected = snapshot.where(~none_null(self.keys))
         with self.store.commit(0) as step:
-            step.write("base", rows.withColumns(unchanged))
-            step.write("quarantined_rows", snapshot.where(~none_null(self.keys)))
+            step.write_all(base=rows.withColumns(unchanged), quarantined_rows=rejected)
 
     def result(self) -> DataFrame:
         current = self._last_changes(self._layers()).where(~is_delete(F.col("op")))
@@ -59,11 +59,12 @@ class LiveCopy(StreamJob):
         return self.store.read("quarantined_changes")
 
     def _apply(self, batch: Batch, step: Step) -> None:
-        step.write("quarantined_changes", batch.rows.where(~none_null(self.keys)))
+        rejected = batch.rows.where(~none_null(self.keys))
         if step.version - max(self.store.versions("base"), default=0) < self.compact_after:
-            step.write("updates", self._last_changes([batch.rows]))
+            step.write_all(updates=self._last_changes([batch.rows]), quarantined_changes=rejected)
         else:
-            step.write("base", self._last_changes([*self._layers(), batch.rows]))
+            folded = self._last_changes([*self._layers(), batch.rows])
+            step.write_all(base=folded, quarantined_changes=rejected)
 
     def _layers(self) -> list[DataFrame]:
         """The last base, and the updates that came after it."""

@@ -63,11 +63,11 @@ class SourceMatch(StreamJob):
             pairs = self._pair(arrived, arrived.union(earlier)).union(self._pair(earlier, arrived))
         else:
             pairs = self._pair(arrived, arrived)
-        partners = step.write("pairs", pairs).select(
-            *columns(self.keys), F.explode(F.array(OLD_ROW, NEW_ROW)).alias(_COPY)
+        either = F.explode(F.array(OLD_ROW, NEW_ROW)).alias(_COPY)
+        partners = step.write("pairs", pairs).select(*columns(self.keys), either).distinct()
+        step.write_all(
+            unpaired=self._without(arrived, partners), withdrawn=self._without(partners, arrived)
         )
-        step.write("unpaired", self._without(arrived, partners.distinct()))
-        step.write("withdrawn", self._without(partners.distinct(), arrived))
 
     def _pair(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """Join on the key and a time slot, so a busy key's rows only meet their neighbours."""
