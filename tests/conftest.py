@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import settings
-from tieout.operators.skew import SLICE_ROWS_SETTING
+from tests.support import AS_IF_HUGE, settings
 from tieout.session import build_session
 
 
@@ -18,10 +17,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Most tests are over before thorough compilation or concurrent collection would pay.
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -36,6 +32,12 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_folder(data_dir) -> Path:
+    """The sample tables with about ten thousand rows a side."""
+    return data_dir / "sf0.01"
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory) -> Path:
     """The dataset's tables with odd values and heavily repeated keys."""
@@ -51,22 +53,15 @@ def empty_folder(tmp_path_factory) -> Path:
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request) -> str:
     """The sample tables, and then the awkward ones with every repeated key treated as hot."""
-    if request.param == "sample":
-        return str(request.getfixturevalue("data_dir") / "sf0.01")
-    request.getfixturevalue("tiny_slices")
-    return str(request.getfixturevalue("awkward_folder"))
+    if request.param == "awkward":
+        request.getfixturevalue("tiny_slices")
+    return str(request.getfixturevalue(f"{request.param}_folder"))
 
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Treat small tables like huge ones: few rows make a key hot, and nothing fits a broadcast."""
-    tiny = {
-        SLICE_ROWS_SETTING: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, tiny):
+    """Treat small tables like huge, heavily skewed ones."""
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

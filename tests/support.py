@@ -11,11 +11,19 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from tieout.operators.skew import SLICE_ROWS_SETTING
 from tieout.sources.store import Step
 from tieout.sources.tables import small_table
 
 table = small_table
 
+# A handful of rows makes a key hot, nothing fits a broadcast, and shuffles keep several partitions.
+AS_IF_HUGE = {
+    SLICE_ROWS_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""

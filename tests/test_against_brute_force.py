@@ -46,7 +46,8 @@ def test_fingerprints_are_equal_exactly_for_equal_contents(spark, folder):
 
 def test_fingerprints_notice_where_a_value_stands(spark):
     lookalikes = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc")]
-    rows = table(spark, [(n, *row) for n, row in enumerate(lookalikes)], "id int, x string, y string")
+    numbered = [(number, *row) for number, row in enumerate(lookalikes)]
+    rows = table(spark, numbered, "id int, x string, y string")
     marks = fingerprint_groups(rows, ["id"], ["x", "y"]).select("fingerprint")
     assert len(set(rows_of(marks))) == len(lookalikes)
 

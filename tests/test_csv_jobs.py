@@ -8,7 +8,6 @@ import pytest
 
 import tieout
 from tests.support import assert_rows, rows_of, settings, table
-from tieout import cli
 from tieout.jobs import ingest
 from tieout.jobs.configured import run_comparisons
 from tieout.plans.dataset import exports
@@ -93,12 +92,20 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     texts = [" a ", "a\rb", "a\r\nb", "\n", '"', 'a"b', "a\\", '\\",', "#x", "é📎", "NA", None]
     rows = list(product(texts, repeat=2))
     written = table(spark, rows, "a string, b string").toDF('say "a", b', "c.d")
-    write_csv_file(written, str(tmp_path / "texts.csv"))
+    assert_rows(write_csv_file(written, str(tmp_path / "texts.csv")), rows)
     read = read_csv(spark, str(tmp_path / "texts.csv"))
     assert (read.columns, rows_of(read)) == (written.columns, rows)
     assert read_records(tmp_path / "texts.csv") == as_written(written)
 
 
+def test_the_kind_of_line_end_makes_no_difference(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b'id,v\n1,"a\r\nb"\n2,"a\nb"\n3,c\n')
+    (tmp_path / "new.csv").write_bytes(b'id,"v"\r\n1,"a\r\nb"\r\n2,"a\r\nb"\r\n3,c\r\n')
+    old, new, result = (str(tmp_path / name) for name in ("old.csv", "new.csv", "report.csv"))
+    report = tieout.compare_csv(spark, old, new, ["id"], ["v"], result)
+    assert_rows(report, [("Changed", "2", "v", "a\nb", "a\r\nb")])
+
+
 def test_each_valid_spec_leaves_one_complete_report(spark, awkward_folder, tmp_path):
     specs = read_table(spark, str(awkward_folder), "compare_specs")
     for _ in range(2):
@@ -114,7 +121,8 @@ def test_lines_are_numbered_through_the_blocks_of_a_file(spark, tmp_path):
         (tmp_path / name).write_text("\r\n".join(texts) + "\r\n", newline="")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = read_lines(spark, {"old": str(tmp_path)})
-    assert_rows(lines, [("old", name, *line) for name in files for line in enumerate(files[name], 1)])
+    expected = [("old", name, *line) for name in files for line in enumerate(files[name], 1)]
+    assert_rows(lines, expected)
 
 
 def test_delivered_files_are_loaded_quarantined_and_compared(spark, tmp_path):
@@ -127,17 +135,20 @@ def test_delivered_files_are_loaded_quarantined_and_compared(spark, tmp_path):
     lines = read_lines(spark, {side: str(tmp_path / side) for side in ("old", "new")})
     out = tmp_path / "out"
 
-    ingest.ingest_delivery(lines, ["id", "v"], str(out))
-    ingest.compare_deliveries(lines, ["id"], ["v"], str(out))
-    ingest.ingest_delivery(lines, ["id", "v"], str(out))
+    for _ in range(2):
+        ingest.compare_deliveries(lines, ["id"], ["v"], str(out))
+    records, quarantine = (
+        spark.read.parquet(str(out / "lines" / f"table={name}"))
+        for name in ("records", "quarantine")
+    )
 
     assert read_records(out / "report") == [("Changed", "1", "v", "x", "z")]
     assert_rows(
-        spark.read.parquet(str(out / "records")),
+        records.select("side", "file_name", "line_number", "id", "v"),
         [("old", "a.csv", 2, "1", "x"), ("new", "a.csv", 2, "1", "z")],
     )
     assert_rows(
-        spark.read.parquet(str(out / "quarantine")).drop("side"),
+        quarantine.select("file_name", "line_number", "line_text", "outcome"),
         [
             ("a.csv", 4, "2", "wrong_width"),
             ("a.csv", 5, '3,"y', "bad_quoting"),
@@ -152,25 +163,11 @@ def test_typed_load_sets_unreadable_rows_aside(spark, tmp_path):
     export = table(spark, [("01", "7.0"), ("2", "NA"), ("3", "")], "id string, n string")
     for _ in range(2):
         ingest.load_typed({"old": export}, "id int, n int", str(tmp_path))
-    assert_rows(spark.read.parquet(str(tmp_path / "typed")), [(1, 7, "old"), (3, None, "old")])
-    rejected = spark.read.parquet(str(tmp_path / "quarantine")).select("raw.*", "bad_columns")
-    assert_rows(rejected, [("2", "NA", "n")])
+    typed, rejected = (
+        spark.read.parquet(str(tmp_path / "side=old" / f"table={name}"))
+        for name in ("typed", "quarantine")
+    )
+    assert_rows(typed.select("id", "n"), [(1, 7), (3, None)])
+    assert_rows(rejected.select("raw.*", "bad_columns"), [("2", "NA", "n")])
     with pytest.raises(tieout.InvalidComparison):
         ingest.load_typed({"old": export, "new": export.drop("n")}, "id int, n int", str(tmp_path))
-
-
-@pytest.mark.usefixtures("spark")
-def test_command_line_compares_and_refuses(inputs, tmp_path, capsys):
-    command = ["compare", *inputs, str(tmp_path / "report.csv"), "--keys", *KEYS, "--values"]
-    cli.main([*command, *VALUES, "--style", "row_null"])
-    with pytest.raises(SystemExit):
-        cli.main([*command, "extra"])
-    assert "not a column of every side" in capsys.readouterr().err
-    assert (tmp_path / "report.csv").read_text() == ORDERED_REPORT
-
-
-def test_command_line_lists_and_runs_plans(spark, awkward_folder, tmp_path, capsys):
-    cli.main(["plans"])
-    assert "reconciliation_verdict: " in capsys.readouterr().out
-    cli.main(["run", "reconciliation_verdict", str(awkward_folder), "--output", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).first().agrees is False

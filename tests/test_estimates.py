@@ -48,7 +48,9 @@ def test_key_overlap(spark, folder):
 
 
 def test_key_sketches_stay_small_and_accurate_beyond_their_capacity(spark):
-    rows = spark.range(2_000_000).selectExpr("if(id < 1200000, 'a', 'b') AS at", "id % 1500000 AS key")
+    rows = spark.range(2_000_000).selectExpr(
+        "if(id < 1200000, 'a', 'b') AS at", "id % 1500000 AS key"
+    )
     sketches = estimates.key_sketches(rows, ["key"], "at")
     assert all(len(sketch) < 2**20 for _, sketch in rows_of(sketches))
     ((_, _, *found),) = rows_of(estimates.key_overlap(sketches))

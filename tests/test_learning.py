@@ -13,6 +13,7 @@ from tieout.learning.triage import score_report, triage_queue
 from tieout.plans import learned
 from tieout.plans.common_sql import LATEST_PAIRS, differences
 from tieout.plans.dataset import ACCOUNT, VALUES, snapshots
+from tieout.sources.store import VersionedStore
 from tieout.sources.tables import read_table
 
 ONE_SIDED = """(SELECT account_id, doc_ref AS {0}_ref FROM snapshot_{0}
@@ -29,23 +30,23 @@ KNOWN_LINKS = f"""
 
 def test_triage_ranks_held_out_defects_first_and_can_be_reused(spark, data_dir, tmp_path):
     queue = read_table(spark, str(data_dir / "sf0.01"), "review_queue")
-    scores = triage_queue(queue, str(tmp_path / "first"))
+    scores = triage_queue(queue, str(tmp_path))
     by_verdict = defaultdict(list)
     for row in scores.join(queue, "review_id").where("split = 'test'").collect():
         by_verdict[row.verdict].append(row.score)
     wins = [(a > b) + (a == b) / 2 for a in by_verdict["defect"] for b in by_verdict["harmless"]]
     area = sum(wins) / len(wins)
     assert area >= 0.8
-    quality = spark.read.parquet(str(tmp_path / "first" / "quality")).first()
+    quality = VersionedStore(spark, str(tmp_path)).read_last("quality").first()
     assert quality.area_under_roc == pytest.approx(area)
 
-    reused = score_report(queue, TraitModel.load(str(tmp_path / "first" / "model")))
+    reused = score_report(queue, TraitModel.load(spark, str(tmp_path)))
     assert_rows(reused.select("review_id", "score", "predicted"), scores.drop("split"))
 
     # Other verdicts on the held-out rows must not reach the model.
     held_out = F.expr("review_id % 5 = 0 AND verdict IS NOT NULL")
     tampered = queue.withColumn("verdict", F.when(held_out, "defect").otherwise(F.col("verdict")))
-    assert_rows(triage_queue(tampered.repartition(3), str(tmp_path / "second")), scores)
+    assert_rows(triage_queue(tampered.repartition(3), str(tmp_path)), scores)
 
 
 def test_triage_scores_every_odd_row(spark, awkward_folder):
@@ -71,8 +72,9 @@ def test_links_find_held_out_renames_and_can_be_reused(spark, data_dir, tmp_path
     right = sum(row.new_ref in known[row[:2]] for row in tested)
     wrong = sum(row.new_ref is not None for row in tested) - right
     assert len(tested) >= 30 and right >= 0.8 * len(tested) and wrong <= 0.1 * len(tested)
-    assert spark.read.parquet(str(tmp_path / "quality")).first()[:3] == (len(tested), right, wrong)
-    model = TraitModel.load(str(tmp_path / "model"))
+    quality = VersionedStore(spark, str(tmp_path)).read_last("quality").first()
+    assert quality[:3] == (len(tested), right, wrong)
+    model = TraitModel.load(spark, str(tmp_path))
     assert_rows(predict_links(documents, model), links.drop("split"))
 
 
@@ -102,7 +104,8 @@ def test_planted_rules_are_recovered_from_noise(spark):
         "if(id % 5 = 2, date_add(due, 14), due) AS due",
         "if(status = 'sent', 'mailed', status) AS status",
     )
-    found = explain_changes(old, new, ["id"], ["amount", "due", "status"], ["team", "channel", "status"])
+    context = ["team", "channel", "status"]
+    found = explain_changes(old, new, ["id"], ["amount", "due", "status"], context)
     assert_rows(
         found.where("kind = 'rule'").select("rule_id", "column_name", "effect", "condition"),
         [
@@ -111,7 +114,8 @@ def test_planted_rules_are_recovered_from_noise(spark):
             (3, "amount", "times 1.03", "team = team-0 and channel = api"),
         ],
     )
-    assert_rows(found.where("kind = 'unexplained'").select("id"), [(n,) for n in range(1, 3000, 101)])
+    unexplained = found.where("kind = 'unexplained'").select("id")
+    assert_rows(unexplained, [(number,) for number in range(1, 3000, 101)])
 
 
 def test_rules_and_unexplained_cells_add_up_to_the_diff(spark, folder):

@@ -2,10 +2,11 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, settings
 from tieout.plans.catalog import PLANS
 
 
@@ -16,20 +17,33 @@ def expected_sql(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if expected_sql(name)])
-def test_plan_gives_the_expected_rows(spark, folder, name):
-    result = PLANS[name](spark, folder)
+def check_plan(spark, name: str, folder) -> None:
+    result = PLANS[name](spark, str(folder))
     plan = physical_plan(result)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_step not in plan
     assert_matches_sql(result, folder, expected_sql(name))
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_tables(spark, empty_folder, name):
-    result = PLANS[name](spark, str(empty_folder))
-    if statement := expected_sql(name):
-        assert_matches_sql(result, empty_folder, statement)
-    else:
-        fixed_rows = {"approx_column_profile": 10, "sampled_difference_rate": 4}
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checks(request, spark):
+    """The selected plans' checks, under way side by side, since small runs are mostly waiting."""
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if "checks" in test.fixturenames]
+    names = [case["name"] for case in cases if case["checks"] == request.param]
+    with settings(spark, AS_IF_HUGE if request.param == "awkward" else {}):
+        pool = ThreadPoolExecutor(5)
+        yield {name: pool.submit(check_plan, spark, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if expected_sql(name)])
+def test_plan_gives_the_expected_rows(checks, name):
+    checks[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if not expected_sql(name)])
+def test_other_plans_cope_with_empty_tables(spark, empty_folder, name):
+    fixed_rows = {"approx_column_profile": 10, "sampled_difference_rate": 4}
+    assert len(PLANS[name](spark, str(empty_folder)).collect()) == fixed_rows.get(name, 0)

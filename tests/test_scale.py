@@ -16,7 +16,7 @@ NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 @pytest.fixture
 def lopsided(spark):
-    """Keys that are hot on the left, on the right, on both or neither, with and without partners."""
+    """Keys that are hot on the left, the right, both or neither, with and without partners."""
     sizes = {"both": (9, 7), "left": (9, 1), "right": (2, 8), "only_left": (7, 0), None: (5, 6)}
     sizes |= {"only_right": (0, 7), "plain": (1, 1), "single": (1, 0)}
     return [
@@ -108,7 +108,9 @@ def test_many_copies_of_one_row_are_unfolded_across_blocks(spark):
 
 
 def test_sliced_windows_equal_plain_ones(spark, any_slicing):
-    rows = spark.range(200).selectExpr("nullif(if(id < 150, id % 3, id), 0) AS key", "hash(id) AS at")
+    rows = spark.range(200).selectExpr(
+        "nullif(if(id < 150, id % 3, id), 0) AS key", "hash(id) AS at"
+    )
     window = Window.partitionBy("key").orderBy("at")
     assert_rows(
         with_running_totals(rows, ["key"], [F.col("at")], {"sum": F.col("at") % 7}),

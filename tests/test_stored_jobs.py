@@ -23,7 +23,8 @@ DAYS = [date(2025, 3, day) for day in (3, 4, 5, 7)]
 
 def nightly(spark, values: dict[date, str]) -> timeline.Snapshots:
     rows = [(1, day, value) for day, value in values.items()]
-    return timeline.Snapshots(table(spark, rows, "id int, snapshot_date date, v string"), ["id"], ["v"])
+    schema = "id int, snapshot_date date, v string"
+    return timeline.Snapshots(table(spark, rows, schema), ["id"], ["v"])
 
 
 def report_files(folder) -> dict[str, set]:
@@ -33,15 +34,18 @@ def report_files(folder) -> dict[str, set]:
 def test_baseline_survives_a_stop_and_ignores_a_repeated_merge(spark, tmp_path):
     schema = "id int, v string, saved int"
     old = table(spark, [(1, "a", 1), (2, "b", 1), (3, "c", 1), (None, "x", 1)], schema)
-    new = table(spark, [(1, "a", 2), (2, "z", 1), (2, None, 2), (4, "d", 1), (None, "y", 1)], schema)
+    new = table(
+        spark, [(1, "a", 2), (2, "z", 1), (2, None, 2), (4, "d", 1), (None, "y", 1)], schema
+    )
     baseline = Baseline(spark, str(tmp_path), ["id"], ["v"], ["saved"])
-    baseline.merge(old)
+    baseline.load(old)
 
     with stopping_at("rows"), pytest.raises(Stopped):
         baseline.merge(new)
     assert_rows(baseline.rows(), [(1, "a"), (2, "b"), (3, "c")])
 
     baseline.merge(new)
+    baseline.load(old)
     assert_rows(baseline.merge(new).select("action"), [("keep",)] * 3)
     assert_rows(baseline.rows(), [(1, "a"), (2, None), (4, "d")])
     assert_rows(
@@ -54,7 +58,8 @@ def test_baseline_survives_a_stop_and_ignores_a_repeated_merge(spark, tmp_path):
 def test_a_patch_rebuilds_values_of_any_simple_type(spark, tmp_path):
     columns = "AS rows(id, text, rate, flag, at)"
     old = spark.sql(f"FROM VALUES (1, 'a', 0.5D, true, TIMESTAMP'2025-03-01') {columns}")
-    new = spark.sql(f"""FROM VALUES (1, '', 0.1D + 0.2D, NULL, TIMESTAMP'2025-03-01 01:02:03.000004'),
+    new = spark.sql(f"""FROM VALUES
+        (1, '', 0.1D + 0.2D, NULL, TIMESTAMP'2025-03-01 01:02:03.000004'),
         (2, NULL, 1e300D, false, NULL) {columns}""")
     arguments = ["id"], old.columns[1:], [], str(tmp_path)
     write_patch(old, new, *arguments)

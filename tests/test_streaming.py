@@ -124,7 +124,8 @@ def test_source_match_withdraws_rows_that_find_a_partner(spark, store, awkward_f
 
 def test_export_report_is_completed_once_all_files_are_in(spark, store, awkward_folder, tmp_path):
     source, inbox = awkward_folder / "export_new.parquet", tmp_path / "inbox"
-    job = ArrivingExportReport(read_table(spark, str(awkward_folder), "export_old"), store, KEY, VALUES)
+    export = read_table(spark, str(awkward_folder), "export_old")
+    job = ArrivingExportReport(export, store, KEY, VALUES)
     header = pq.read_schema(source).names
     partial = feed_with_stops(
         job, source, inbox, lambda: stream_csv(spark, str(inbox), header), pyarrow.csv.write_csv
@@ -135,6 +136,7 @@ def test_export_report_is_completed_once_all_files_are_in(spark, store, awkward_
 
 def test_a_stream_without_files_gives_an_empty_result(spark, store, tmp_path):
     (tmp_path / "inbox").mkdir()
-    job = ArrivingExportReport(table(spark, [("1", "x")], "id string, v string"), store, ["id"], ["v"])
+    export = table(spark, [("1", "x")], "id string, v string")
+    job = ArrivingExportReport(export, store, ["id"], ["v"])
     assert job.catch_up(stream_csv(spark, str(tmp_path / "inbox"), ["id", "v"])).isEmpty()
     assert_rows(job.finish(), [("Missed", "1", "v", "x", None)])

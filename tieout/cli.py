@@ -1,20 +1,32 @@
-"""The command line: compare two CSV inputs, or run a ready-made plan on a folder of tables."""
+"""The command line: compare two CSV inputs or two tables, or run a ready-made plan."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tieout.jobs.csv_reports import STYLES, compare_csv
+from tieout.operators.diff import diff
+from tieout.operators.rules import RULES
+from tieout.operators.summaries import verdict
 from tieout.plans.catalog import PLANS
 from tieout.session import build_session
+from tieout.sources.csv_files import read_csv
 from tieout.sources.filesystem import check_apart
 from tieout.sources.tables import write_table
 
+_TABLE_FORMATS = ("parquet", "orc", "json", "csv")
+_DISAGREEMENT_STATUS = 3
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Unusable arguments end the program with a message and status 2."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tieout").setLevel(logging.INFO)
     try:
         options.action(options)
     except ValueError as refusal:
@@ -25,12 +37,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tieout", description="Reconcile keyed tables on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    compare = commands.add_parser("compare", help="compare two header CSV files or folders")
-    compare.add_argument("old")
-    compare.add_argument("new")
-    compare.add_argument("result", help="where to write the report; an earlier one is replaced")
-    compare.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
-    compare.add_argument("--values", nargs="+", required=True, metavar="COLUMN")
+    sides = argparse.ArgumentParser(add_help=False)
+    sides.add_argument("old", help="a file, folder or pattern")
+    sides.add_argument("new", help="a file, folder or pattern")
+    sides.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
+    sides.add_argument("--values", nargs="+", required=True, metavar="COLUMN")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("result", help="where to write the report; an earlier one is replaced")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--format", choices=_TABLE_FORMATS, default="parquet")
+
+    compare = commands.add_parser(
+        "compare", parents=[sides, result], help="write a CSV report on two header CSV inputs"
+    )
     compare.add_argument("--style", choices=STYLES, default="cell")
     compare.add_argument(
         "--no-line-breaks",
@@ -39,10 +58,24 @@ def _parser() -> argparse.ArgumentParser:
     )
     compare.set_defaults(action=_compare)
 
+    table_diff = commands.add_parser(
+        "diff", parents=[sides, result, tables], help="write a Parquet report on two tables"
+    )
+    table_diff.add_argument("--rule", choices=RULES, default="cell")
+    table_diff.add_argument("--null-safe-keys", action="store_true", help="let null keys match")
+    table_diff.set_defaults(action=_diff)
+
+    commands.add_parser(
+        "check",
+        parents=[sides, tables],
+        help=f"count the differences of two tables; exits with {_DISAGREEMENT_STATUS} if any",
+    ).set_defaults(action=_check)
+
     run = commands.add_parser("run", help="run a plan on a folder of Parquet tables")
     run.add_argument("plan", choices=PLANS, metavar="plan")
     run.add_argument("folder")
     run.add_argument("--output", help="store the result here as Parquet instead of showing it")
+    run.add_argument("--keep", help="keep the plan's reports and state here, and resume from them")
     run.set_defaults(action=_run)
 
     commands.add_parser("plans", help="list the plans").set_defaults(action=_list_plans)
@@ -62,13 +95,46 @@ def _compare(options: argparse.Namespace) -> None:
     )
 
 
+def _diff(options: argparse.Namespace) -> None:
+    spark = build_session()
+    check_apart(spark, options.result, [options.old, options.new])
+    report = diff(
+        *_read_sides(spark, options),
+        options.keys,
+        options.values,
+        rule=options.rule,
+        null_safe_keys=options.null_safe_keys,
+    )
+    write_table(report, options.result)
+
+
+def _check(options: argparse.Namespace) -> None:
+    counts = verdict(*_read_sides(build_session(), options), options.keys, options.values).first()
+    for name, value in counts.asDict().items():
+        print(f"{name}: {value}")
+    if not counts.agrees:
+        raise SystemExit(_DISAGREEMENT_STATUS)
+
+
+def _read_sides(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    return [
+        read_csv(spark, path) if options.format == "csv" else spark.read.load(path, options.format)
+        for path in (options.old, options.new)
+    ]
+
+
 def _run(options: argparse.Namespace) -> None:
-    spark, plan = build_session(), PLANS[options.plan]
+    plan, keeping = PLANS[options.plan], {"keep": options.keep} if options.keep else {}
+    if keeping and "keep" not in inspect.signature(plan).parameters:
+        raise ValueError(f"{options.plan} writes nothing that could be kept")
+    spark = build_session()
+    for target in filter(None, (options.output, options.keep)):
+        check_apart(spark, target, [options.folder])
+    result = plan(spark, options.folder, **keeping)
     if options.output:
-        check_apart(spark, options.output, [options.folder])
-        write_table(plan(spark, options.folder), options.output)
+        write_table(result, options.output)
     else:
-        plan(spark, options.folder).show(truncate=False)
+        result.show(truncate=False)
 
 
 def _list_plans(_: argparse.Namespace) -> None:

@@ -5,18 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LANES = 2
+_HASHES = 2
+# A hash is summed in three signed parts of this many bits, which 8e12 rows cannot overflow.
+_PART_BITS = 21
 
 
 def multiset_digest(fields: Sequence[Column]) -> Column:
     """Aggregate: 64 hex digits that depend on the group's rows and how often each occurs.
 
-    Two independent 64-bit hashes of each row are summed exactly, so Spark can combine partial
-    results before the shuffle and a group of any size stays a few bytes. This guards against
-    accidents, not against rows crafted to collide.
+    Two independent hashes of each row are summed exactly, so Spark can combine partial results
+    before the shuffle and a group of any size stays a few bytes. This guards against accidents,
+    not against rows crafted to collide.
     """
     # Spark's hash skips nulls, so each field is preceded by whether it is null.
     content = [part for field in fields for part in (field.isNull(), field)]
-    sums = [F.sum(F.xxhash64(F.lit(lane), *content).cast("decimal(28,0)")) for lane in range(_LANES)]
-    parts = [part.cast("string") for part in (F.count("*"), *sums)]
-    return F.sha2(F.concat_ws(":", *parts), 256)
+    sums = [
+        F.sum(F.shiftright(F.shiftleft(F.xxhash64(F.lit(seed), *content), start), 64 - _PART_BITS))
+        for seed in range(_HASHES)
+        for start in (0, _PART_BITS, 2 * _PART_BITS)
+    ]
+    return F.sha2(F.concat_ws(":", *[part.cast("string") for part in (F.count("*"), *sums)]), 256)

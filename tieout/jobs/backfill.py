@@ -1,6 +1,7 @@
 """A cell report per night, each against the night before, built up over any number of runs."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date
 from itertools import batched
 
@@ -40,7 +41,7 @@ def backfill(
     if not snapshots.previous_dates:
         return shape
     stored = spark.read.schema(shape.schema).parquet(str(result_path))
-    return stored.where(F.col(DATE).isin(snapshots.dates[1:])).select(*columns(shape.columns))
+    return replace(snapshots, rows=stored).on(snapshots.dates[1:]).select(*columns(shape.columns))
 
 
 def completed_dates(spark: SparkSession, result_path: str) -> dict[date, date]:
@@ -51,7 +52,9 @@ def completed_dates(spark: SparkSession, result_path: str) -> dict[date, date]:
         for name in filesystem.list_names(spark, folder)
         if not name.startswith(".")
     }
-    return {date.fromisoformat(day): date.fromisoformat(mark) for day, mark in marks.items() if mark}
+    return {
+        date.fromisoformat(day): date.fromisoformat(mark) for day, mark in marks.items() if mark
+    }
 
 
 def _reports(snapshots: Snapshots, compared_with: Mapping[date, date]) -> DataFrame:

@@ -51,19 +51,20 @@ class Baseline:
         """The rows that were set aside for a null in the key, each with its merge's ``version``."""
         return self._store.read("quarantine")
 
+    def load(self, snapshot: DataFrame) -> None:
+        """Start the baseline from the snapshot's latest row per key, unless it has been started."""
+        if not self._store.versions():
+            rejected = self._rejected(snapshot)
+            loaded = self._changes(snapshot.limit(0), snapshot)
+            self._commit(loaded, loaded.limit(0), rejected)
+
     def merge(self, snapshot: DataFrame) -> DataFrame:
-        """Make the baseline equal to the snapshot's latest row per key; the first merge loads it.
+        """Make the loaded baseline equal to the snapshot's latest row per key.
 
         Returns each key's values afterwards and its ``action``: insert, update, delete or keep.
         A snapshot that brings nothing new adds no version.
         """
-        check_columns(self._keys, self._values, snapshot.columns)
-        snapshot = snapshot.select(*columns([*self._keys, *self._fields]))
-        rejected = snapshot.where(~none_null(self._keys))
-        if not self._store.versions():
-            loaded = self._changes(snapshot.limit(0), snapshot)
-            return self._commit(loaded, loaded.limit(0), rejected)
-
+        rejected = self._rejected(snapshot)
         current = self.rows().withColumn("action", F.lit("keep"))
         changes = stage(self._changes(current, snapshot), "changes")
         if changes.isEmpty() and self._is_quarantined(rejected):
@@ -73,6 +74,10 @@ class Baseline:
         rows = self._commit(kept.union(changes.where("action != 'delete'")), changes, rejected)
         return rows.union(changes.where("action = 'delete'"))
 
+    def _rejected(self, snapshot: DataFrame) -> DataFrame:
+        check_columns(self._keys, self._fields, snapshot.columns)
+        return snapshot.where(~none_null(self._keys)).select(*columns([*self._keys, *self._fields]))
+
     def _changes(self, current: DataFrame, snapshot: DataFrame) -> DataFrame:
         sides = {OLD_ROW: (current, self._values), NEW_ROW: (snapshot, self._fields)}
         pairs = greatest_per_key(self._keys, sides)
@@ -86,12 +91,11 @@ class Baseline:
         return changes.where("action IS NOT NULL")
 
     def _commit(self, rows: DataFrame, changes: DataFrame, rejected: DataFrame) -> DataFrame:
-        version = len(self._store.versions())
-        with self._store.commit(version) as step:
+        with self._store.commit() as step:
             stored = step.write_all(
                 rows=rows,
-                changes=changes.withColumn("version", F.lit(version)),
-                quarantine=rejected.withColumn("version", F.lit(version)),
+                changes=changes.withColumn("version", F.lit(step.version)),
+                quarantine=rejected.withColumn("version", F.lit(step.version)),
             )
         return stored["rows"]
 

@@ -10,7 +10,7 @@ from tieout.functions.columns import any_of, columns
 from tieout.operators.diff import diff
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, cells_of, greatest_per_key, unpack
 from tieout.operators.skew import NO_HOT_KEYS
-from tieout.operators.timeline import Snapshots, as_of, versions
+from tieout.operators.timeline import Snapshots, as_of, date_literal, versions
 from tieout.sources.scratch import cached
 from tieout.sources.store import VersionedStore
 
@@ -49,27 +49,27 @@ class History:
 
     def compare(self, old_date: date, new_date: date) -> DataFrame:
         """The cell diff of two dates. Versions that held on both are dropped before the join."""
-        earlier, later = sorted([old_date, new_date])
+        earlier, later = map(date_literal, sorted([old_date, new_date]))
         moved = self.versions().where(
-            (F.col("valid_from") > F.lit(earlier)) | (F.col("valid_to") <= F.lit(later))
+            (F.col("valid_from") > earlier) | (F.col("valid_to") <= later)
         )
         old, new = as_of(moved, old_date), as_of(moved, new_date)
         return diff(old, new, self._keys, self._values, hot_keys=NO_HOT_KEYS)
 
     def _with_night(self, night: DataFrame, day: date) -> DataFrame:
         stored = ["version", "valid_from", "valid_to", *self._values]
-        latest = self._store.read_last("latest")
-        pairs = greatest_per_key(self._keys, {OLD_ROW: (latest, stored), NEW_ROW: (night, self._values)})
+        sides = {OLD_ROW: (self._store.read_last("latest"), stored), NEW_ROW: (night, self._values)}
+        pairs = greatest_per_key(self._keys, sides)
         last, is_present = F.col(OLD_ROW), F.col(NEW_ROW).isNotNull()
         differs = any_of(cell.differs for cell in cells_of(pairs, self._values))
         goes_on = last.isNotNull() & last["valid_to"].isNull() & is_present & ~differs
         starts = is_present & ~goes_on
 
-        valid_to = F.coalesce(last["valid_to"], F.when(~goes_on, F.lit(day)))
+        valid_to = F.coalesce(last["valid_to"], F.when(~goes_on, date_literal(day)))
         updated = last.withField("valid_to", valid_to).withField("_is_latest", ~starts)
         started = F.struct(
             (F.coalesce(last["version"], F.lit(0)) + 1).alias("version"),
-            F.lit(day).alias("valid_from"),
+            date_literal(day).alias("valid_from"),
             F.lit(None).cast("date").alias("valid_to"),
             *unpack(NEW_ROW, self._values),
             F.lit(True).alias("_is_latest"),

@@ -1,7 +1,7 @@
 """Learning from logged renames which new document a missed document became.
 
 Lines are blocked on many combinations of their fields, from all of them down to any three. Each
-block nominates its first and last new line to every old line in it, so the work stays linear even
+block nominates up to two of its new lines to every old line in it, so the work stays linear even
 if a block holds most of a scope. An edited line still finds its counterpart through the blocks
 of the fields that were left alone.
 """
@@ -15,22 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import column, columns, sum_of
-from tieout.learning.traits import TraitModel, traits_of
+from tieout.learning.traits import TraitModel, report_quality, traits_of
 from tieout.operators.pairing import IS_OLD, count_by_side, stack_sides
 from tieout.operators.skew import lookup, rows_with_keys
-from tieout.sources.filesystem import child
 from tieout.sources.scratch import stage
-from tieout.sources.tables import write_table
+from tieout.sources.store import VersionedStore
 from tieout.validation import check_columns
 
 _TEST_EVERY = 5
 _PENALTY = 0.3
 _FEWEST_BLOCK_FIELDS = 3
+_MISSED = ["scope", "old_ref"]
+_LINK = [*_MISSED, "new_ref"]
 
 
 @dataclass(frozen=True)
 class Documents:
-    """Two snapshots of lines. A document is a ``ref`` within a ``scope``; ``fields`` are compared."""
+    """Two snapshots of lines, judged by ``fields``. A document is a ``ref`` within a ``scope``."""
 
     old: DataFrame
     new: DataFrame
@@ -54,14 +55,15 @@ class Documents:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """The nominated ``old_ref`` and ``new_ref`` pairs of each ``scope``, with their ``traits``."""
+        """Each nominated ``old_ref`` and ``new_ref`` of a ``scope``, with their ``traits``."""
         same = [F.expr(f"old.hashes[{at}] = new.hashes[{at}]") for at in range(len(self.fields))]
         agreeing = sum_of(F.coalesce(flag.cast("int"), F.lit(0)) for flag in same)
-        pair = ["scope", "old_ref", "new_ref", "old_lines", "new_lines"]
+        likeness = F.struct(agreeing.alias("count"), F.array(*same).alias("same"))
+        pair = [*_LINK, "old_lines", "new_lines"]
         evidence = (
             self._nominations()
-            .groupBy("scope", "old.ref", "new.ref", "old.lines", "new.lines", "old.hashes")
-            .agg(F.max(F.struct(agreeing.alias("count"), F.array(*same).alias("same"))), F.min("crowd"))
+            .groupBy("scope", "old.ref", "new.ref", "old.lines", "new.lines", "old_line")
+            .agg(F.max(likeness), F.min("crowd"))
             .toDF(*pair, "line", "best", "crowd")
             .groupBy(*pair)
             .agg(
@@ -80,34 +82,49 @@ class Documents:
                 "same_size": F.col("old_lines") == F.col("new_lines"),
             }
         )
-        return stage(evidence.select(*pair[:3], traits.alias("traits")), "candidates")
+        return stage(evidence.select(*_LINK, traits.alias("traits")), "candidates")
 
-    def _nominations(self) -> DataFrame:
+    def _lines(self) -> DataFrame:
+        """The distinct lines of the missed and new documents, with their fields as ``hashes``."""
         hashes = [F.when(field.isNotNull(), F.xxhash64(field)) for field in columns(self.fields)]
         lines = stack_sides(self.old, self.new, [self.scope, self.ref, *self.fields]).select(
             column(self.scope).alias("scope"),
             column(self.ref).alias("ref"),
             F.array(*hashes).alias("hashes"),
         )
-        lines = stage(lookup(lines, self.one_sided, ["scope", "ref"], "inner").distinct(), "lines")
+        lines = lookup(lines, self.one_sided, ["scope", "ref"], "inner").distinct()
+        line = F.xxhash64("ref", F.col("hashes").cast("string"))
+        return stage(lines.withColumn("line", line), "lines")
 
-        width = len(self.fields)
+    def _nominations(self) -> DataFrame:
+        """Each ``old`` line with each ``new`` one nominated to it, and their smallest ``crowd``."""
+        lines, width = self._lines(), len(self.fields)
         sizes = sorted({width, max(width - 1, 1), min(width, _FEWEST_BLOCK_FIELDS)})
-        views = [view for size in sizes for view in combinations(range(width), size)]
-        blocks = [
-            F.expr(f"xxhash64({number}, {', '.join(f'hashes[{at}]' for at in view)})")
-            for number, view in enumerate(views)
-        ]
-        line = F.struct("ref", "lines", "hashes")
-        blocked = lines.withColumn("block", F.explode(F.array(*blocks)))
+        bits = [1 << at for at in range(width)]
+        views = [sum(view) for size in sizes for view in combinations(bits, size)]
+        shown = [F.expr(f"if(getbit(view, {at}) = 1, hashes[{at}], 0)") for at in range(width)]
+        # Only these few numbers are multiplied by the blocks. The lines are attached afterwards.
+        blocked = lines.withColumn("view", F.explode(F.lit(views))).select(
+            IS_OLD, "scope", "line", F.xxhash64(*shown).alias("block")
+        )
+        block = ["block", "scope"]
         nominees = (
             blocked.where(~F.col(IS_OLD))
-            .groupBy("scope", "block")
-            .agg(F.array(F.min(line), F.max(line)).alias("nominees"), F.count("*").alias("crowd"))
+            .groupBy(*block)
+            .agg(F.array(F.min("line"), F.max("line")).alias("two"), F.count("*").alias("crowd"))
+        )
+        nominated = (
+            lookup(blocked.where(IS_OLD), nominees, block)
+            .selectExpr("scope", "line AS old_line", "explode(two) AS new_line", "crowd")
+            .groupBy("scope", "old_line", "new_line")
+            .agg(F.min("crowd").alias("crowd"))
         )
-        seekers = blocked.where(IS_OLD).select("scope", "block", line.alias("old"))
-        nominated = lookup(seekers, nominees, ["scope", "block"], "inner")
-        return nominated.withColumn("new", F.explode(F.array_distinct("nominees")))
+        nominated = stage(nominated, "nominations")
+        for side in ("new", "old"):
+            details = lines.select("scope", "line", F.struct("ref", "lines", "hashes"))
+            on = ["scope", f"{side}_line"]
+            nominated = lookup(nominated, details.toDF(*on, side), on)
+        return nominated
 
 
 def _steps(name: str, measure: Column, thresholds: Sequence[float]) -> dict[str, Column]:
@@ -118,40 +135,45 @@ def _steps(name: str, measure: Column, thresholds: Sequence[float]) -> dict[str,
 def learn_links(documents: Documents, renames: DataFrame, result_path: str) -> DataFrame:
     """Train on the renames that lead from a missed to a new document, and link every missed one.
 
-    A document is held out if its first such ``rename_id`` is a multiple of five. The model goes to
-    ``<result_path>/model`` and its quality on those documents to ``<result_path>/quality``.
+    A document is held out if its first such ``rename_id`` is a multiple of five. The ``model`` and
+    its ``quality`` on those documents become the next version of the store at ``result_path``.
     """
-    old, pair = ["scope", "old_ref"], ["scope", "old_ref", "new_ref"]
-    logged = renames.withColumnRenamed(documents.scope, "scope").groupBy(*pair)
-    known = rows_with_keys(logged.agg(F.min("rename_id").alias("rename_id")), documents.missed(), old)
-    added = documents.one_sided.where(~F.col(IS_OLD)).withColumnRenamed("ref", "new_ref")
-    known = stage(rows_with_keys(known, added, ["scope", "new_ref"]), "links")
+    known = _known_links(documents, renames)
     held_out = F.min("rename_id") % _TEST_EVERY == 0
-    splits = known.groupBy(*old).agg(F.when(held_out, "test").otherwise("train").alias("split"))
-    is_known = F.col("rename_id").isNotNull()
+    splits = known.groupBy(*_MISSED).agg(F.when(held_out, "test").otherwise("train").alias("split"))
+    examples = (
+        rows_with_keys(documents.candidates, splits.where("split = 'train'"), _MISSED)
+        .join(known, _LINK, "left")
+        .withColumn("label", F.col("rename_id").isNotNull())
+    )
+    with VersionedStore(renames.sparkSession, result_path).commit() as step:
+        model = TraitModel.train(examples, _PENALTY, step)
+        links = stage(_best_links(documents, model).join(splits, _MISSED, "left"), "links")
+        report_quality(_quality(links.where("split = 'test'"), known), step)
+    links = links.fillna({"split": "open"}).select(*_MISSED, "split", "new_ref", "score")
+    return links.withColumnRenamed("scope", documents.scope)
 
-    examples = rows_with_keys(documents.candidates, splits.where("split = 'train'"), old)
-    examples = examples.join(known, pair, "left").withColumn("label", is_known)
-    model = TraitModel.train(examples, _PENALTY, child(result_path, "model"))
 
-    links = stage(_best_links(documents, model).join(splits, old, "left"), "links")
-    quality = (
-        links.where("split = 'test'")
-        .join(known, pair, "left")
-        .agg(
-            F.count("*").alias("test_documents"),
-            F.count_if(is_known).alias("right"),
-            F.count_if(~is_known & F.col("new_ref").isNotNull()).alias("wrong"),
-            F.count_if(F.col("new_ref").isNull()).alias("unlinked"),
-        )
+def _known_links(documents: Documents, renames: DataFrame) -> DataFrame:
+    logged = renames.withColumnRenamed(documents.scope, "scope").groupBy(*_LINK)
+    logged = logged.agg(F.min("rename_id").alias("rename_id"))
+    from_missed = rows_with_keys(logged, documents.missed(), _MISSED)
+    added = documents.one_sided.where(~F.col(IS_OLD)).withColumnRenamed("ref", "new_ref")
+    return stage(rows_with_keys(from_missed, added, ["scope", "new_ref"]), "links")
+
+
+def _quality(tested: DataFrame, known: DataFrame) -> DataFrame:
+    is_known, is_linked = F.col("rename_id").isNotNull(), F.col("new_ref").isNotNull()
+    return tested.join(known, _LINK, "left").agg(
+        F.count("*").alias("test_documents"),
+        F.count_if(is_known).alias("right"),
+        F.count_if(is_linked & ~is_known).alias("wrong"),
+        F.count_if(~is_linked).alias("unlinked"),
     )
-    write_table(quality, child(result_path, "quality"))
-    links = links.fillna({"split": "open"}).select(*old, "split", "new_ref", "score")
-    return links.withColumnRenamed("scope", documents.scope)
 
 
 def predict_links(documents: Documents, model: TraitModel) -> DataFrame:
-    """Each missed document with its likeliest ``new_ref`` and its ``score``, if that is 0.5 or more."""
+    """Each missed document with its likeliest ``new_ref``, if its ``score`` is 0.5 or more."""
     return _best_links(documents, model).withColumnRenamed("scope", documents.scope)
 
 
@@ -159,10 +181,10 @@ def _best_links(documents: Documents, model: TraitModel) -> DataFrame:
     best = (
         model.score(documents.candidates)
         .where("score >= 0.5")
-        .groupBy("scope", "old_ref")
+        .groupBy(*_MISSED)
         .agg(
             F.min_by("new_ref", F.struct(-F.col("score"), "new_ref")).alias("new_ref"),
             F.max("score").alias("score"),
         )
     )
-    return documents.missed().join(best, ["scope", "old_ref"], "left")
+    return documents.missed().join(best, _MISSED, "left")

@@ -1,5 +1,6 @@
-"""Logistic regression over *traits*: short texts such as ``amount|factor:2`` that describe a case."""
+"""Logistic regression over *traits*: short texts such as ``kind:filled`` that describe a case."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -7,12 +8,16 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.sources.scratch import stage
+from tieout.sources.store import Step, VersionedStore
 from tieout.sources.tables import small_table
 
+_log = logging.getLogger(__name__)
+
+_MODEL = "model"
 _TRAIT_BUCKETS = 1 << 15
 _EXAMPLES_PER_TASK = 200_000
 # Hides differences in the order of floating-point sums, so that reruns give the same scores.
@@ -21,10 +26,17 @@ _SCORE_DECIMALS = 6
 
 def traits_of(observations: Mapping[str, Column]) -> Column:
     """An array with ``name:value`` for every observation that is not null."""
-    named = [F.concat(F.lit(f"{name}:"), seen.cast("string")) for name, seen in observations.items()]
+    named = [
+        F.concat(F.lit(f"{name}:"), seen.cast("string")) for name, seen in observations.items()
+    ]
     return F.array_compact(F.array(*named))
 
 
+def report_quality(measures: DataFrame, step: Step) -> None:
+    """Store a model's one row of held-out ``measures`` beside it, and log them."""
+    _log.info("quality on held-out cases: %s", step.write("quality", measures).first().asDict())
+
+
 @dataclass(frozen=True)
 class TraitModel:
     """Estimates the chance of a boolean ``label`` from the array column ``traits``."""
@@ -32,8 +44,8 @@ class TraitModel:
     pipeline: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame, penalty: float, path: str) -> "TraitModel":
-        """Fit with an L2 ``penalty`` that counts like that many examples, and save to a new path.
+    def train(cls, examples: DataFrame, penalty: float, step: Step) -> "TraitModel":
+        """Fit with an L2 ``penalty`` that counts like that many examples, and save in ``step``.
 
         Equal examples are counted first, so the iterations run on the few distinct ones. If only
         one label occurs, or none, the model gives every case the same score.
@@ -62,14 +74,14 @@ class TraitModel:
                 weightCol="count", regParam=penalty / (size + 2), standardization=False, tol=1e-4
             ),
         ]
-        Pipeline(stages=stages).fit(weighted).save(str(path))
+        Pipeline(stages=stages).fit(weighted).save(step.folder(_MODEL))
         # A freshly fitted model holds on to its session, which cannot always be sent to executors.
-        return cls.load(path)
+        return cls(PipelineModel.load(step.folder(_MODEL)))
 
     @classmethod
-    def load(cls, path: str) -> "TraitModel":
-        """Read a model that :meth:`train` saved."""
-        return cls(PipelineModel.load(str(path)))
+    def load(cls, spark: SparkSession, result_path: str) -> "TraitModel":
+        """The model of the last complete training run that wrote to ``result_path``."""
+        return cls(PipelineModel.load(VersionedStore(spark, result_path).folders(_MODEL)[-1]))
 
     def score(self, cases: DataFrame) -> DataFrame:
         """``cases`` with ``traits`` replaced by ``score``, from 0 to 1."""

@@ -5,11 +5,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.fields import as_date, as_number
-from tieout.learning.traits import TraitModel, traits_of
+from tieout.learning.traits import TraitModel, report_quality, traits_of
 from tieout.operators.causes import cause_of
-from tieout.sources.filesystem import child
 from tieout.sources.scratch import stage
-from tieout.sources.tables import write_table
+from tieout.sources.store import VersionedStore
 
 DEFECT, HARMLESS = "defect", "harmless"
 _TEST_EVERY = 5
@@ -21,8 +20,8 @@ _CODE = r"\A\p{L}{1,16}\z"
 def triage_queue(queue: DataFrame, result_path: str) -> DataFrame:
     """Train on a review queue and score all its rows, as ``review_id, split, score, predicted``.
 
-    Every fifth ``review_id`` with a verdict is held out. The model goes to ``<result_path>/model``
-    and its quality on the held-out rows to ``<result_path>/quality``.
+    Every fifth ``review_id`` with a verdict is held out. The ``model`` and its ``quality`` on the
+    held-out rows become the next version of the store at ``result_path``.
     """
     split = (
         F.when(~F.coalesce(F.col("verdict").isin(DEFECT, HARMLESS), F.lit(False)), "open")
@@ -33,9 +32,10 @@ def triage_queue(queue: DataFrame, result_path: str) -> DataFrame:
         "review_id", split.alias("split"), "traits", (F.col("verdict") == DEFECT).alias("label")
     )
     cases = stage(cases, "triage")
-    model = TraitModel.train(cases.where("split = 'train'"), _PENALTY, child(result_path, "model"))
-    scored = _with_prediction(model.score(cases))
-    write_table(_quality(scored.where("split = 'test'")), child(result_path, "quality"))
+    with VersionedStore(queue.sparkSession, result_path).commit() as step:
+        model = TraitModel.train(cases.where("split = 'train'"), _PENALTY, step)
+        scored = _with_prediction(model.score(cases))
+        report_quality(_quality(scored.where("split = 'test'")), step)
     return scored.drop("label")
 
 
@@ -49,13 +49,13 @@ def _with_prediction(scored: DataFrame) -> DataFrame:
 
 
 def _quality(tested: DataFrame) -> DataFrame:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
     tallies = tested.groupBy("score", F.col("label").cast("double").alias("label")).count()
     has_both = F.bool_or("label") & ~F.bool_and("label")
     return tested.agg(
         F.count("*").alias("test_rows"),
         F.avg(((F.col("predicted") == DEFECT) == F.col("label")).cast("int")).alias("accuracy"),
-        F.when(has_both, evaluator.evaluate(tallies)).alias("area_under_roc"),
+        F.when(has_both, area.evaluate(tallies)).alias("area_under_roc"),
     )
 
 

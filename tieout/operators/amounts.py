@@ -1,4 +1,4 @@
-"""Following the money: control totals and the largest changes of an amount."""
+"""Following the money: control totals, and the changes of an amount that deserve a look."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.columns import column, columns, none_null, total
+from tieout.functions.columns import any_of, column, columns, key_text, none_null, total
 from tieout.operators.crowds import pairs_and_crowd
-from tieout.operators.pairing import IS_OLD, cells_of, pair_rows, stack_sides, union_all
+from tieout.operators.ordering import with_running_totals
+from tieout.operators.pairing import (
+    IS_OLD,
+    cells_of,
+    pair_latest_rows,
+    pair_rows,
+    stack_sides,
+    union_all,
+)
 from tieout.operators.skew import NO_HOT_KEYS
+from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 
+_POINT_SHIFTS = (10, 100, 1000)
+_DRAW_HEX_DIGITS = 12
+
 
 def amount_bridge(
     old: DataFrame, new: DataFrame, keys: Sequence[str], amount: str, account: str
@@ -57,7 +69,7 @@ def amount_bridge(
 def largest_changes(
     old: DataFrame, new: DataFrame, keys: Sequence[str], amount: str, account: str, size: int = 10
 ) -> DataFrame:
-    """The ``size`` largest distinct changes of ``amount`` per value of the key column ``account``."""
+    """The ``size`` largest distinct changes of ``amount`` per ``account``, a key column."""
     pairs, crowd = pairs_and_crowd(old, new, keys, [amount], "inner")
     if crowd:
         extremes = [_extremes(side, keys, amount, size) for side in (crowd.old, crowd.new)]
@@ -75,6 +87,92 @@ def largest_changes(
     return ranked.select(column(account), "position", *details, "delta")
 
 
+def slips(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], amount: str, recency: Sequence[str]
+) -> DataFrame:
+    """The changes of a decimal ``amount`` between each key's latest rows that look like mistakes.
+
+    ``slip`` is the first that applies of sign_flip, point_shift (by up to three places),
+    swapped_digits (two neighbours) and last_digit (off by the smallest unit).
+    """
+    pairs = pair_latest_rows(old, new, keys, [amount], recency)
+    (cell,) = cells_of(pairs, [amount])
+    changes = pairs.where(cell.changed).select(
+        *columns(keys), cell.old.alias(f"old_{amount}"), cell.new.alias(f"new_{amount}")
+    )
+    before, after = columns(changes.columns[-2:])
+    old_digits, new_digits = (F.replace(one.cast("string"), F.lit(".")) for one in (before, after))
+
+    def swapped_at(place: Column) -> Column:
+        two = F.substr(old_digits, place, F.lit(2))
+        return F.overlay(old_digits, F.reverse(two), place) == new_digits
+
+    shifted = any_of((before * by == after) | (after * by == before) for by in _POINT_SHIFTS)
+    units = new_digits.try_cast("decimal(38,0)") - old_digits.try_cast("decimal(38,0)")
+    slip = (
+        F.when(before == -after, "sign_flip")
+        .when(shifted, "point_shift")
+        .when(F.exists(F.sequence(F.lit(1), F.length(old_digits)), swapped_at), "swapped_digits")
+        .when(F.abs(units) == 1, "last_digit")
+    )
+    return changes.withColumn("slip", slip).where("slip IS NOT NULL")
+
+
+def movements(old: DataFrame, new: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Each complete key's ``movement``, its new rows' sum less its old rows' sum, unless 0."""
+    check_columns(keys, [amount], old.columns, new.columns)
+    signed = F.when(F.col(IS_OLD), -column(amount)).otherwise(column(amount))
+    return (
+        stack_sides(old, new, [*keys, amount])
+        .where(none_null(keys))
+        .groupBy(*columns(keys))
+        .agg(F.sum(signed).alias("movement"))
+        .where("movement != 0")
+    )
+
+
+def offsetting(moved: DataFrame, keys: Sequence[str], account: str) -> DataFrame:
+    """Pair equal and opposite :func:`movements` of an ``account`` one to one, in key order.
+
+    Each row has the key that the ``size`` went from and the key that it went to.
+    """
+    others = [name for name in keys if name != account]
+    key, rises = F.struct(*columns(others)), F.col("_rises")
+    sized = moved.withColumns({"size": F.abs("movement"), "_rises": F.col("movement") > 0})
+    ranked = with_running_totals(
+        stage(sized, "movements"), [account, "size", "_rises"], columns(others), {"_rank": F.lit(1)}
+    )
+    ends = {"from": F.max(F.when(~rises, key)), "to": F.max(F.when(rises, key))}
+    return (
+        ranked.groupBy(column(account), "size", "_rank")
+        .agg(*[end[name].alias(f"{way}_{name}") for way, end in ends.items() for name in others])
+        .dropna()
+        .drop("_rank")
+    )
+
+
+def audit_sample(moved: DataFrame, keys: Sequence[str], size: int, seed: str = "") -> DataFrame:
+    """``size`` of the :func:`movements`, each drawn with a chance in proportion to its size.
+
+    This is priority sampling (Duffield, Lund and Thorup, 2007): adding up ``stands_for`` over the
+    movements found to be wrong estimates the wrong total without bias. The draw is the MD5 of
+    ``seed`` and the key text, so anyone can repeat it.
+    """
+    digits = F.left(F.md5(F.concat(F.lit(seed), key_text(keys))), F.lit(_DRAW_HEX_DIGITS))
+    draw = (F.conv(digits, 16, 10).cast("double") + 1) / 16**_DRAW_HEX_DIGITS
+    weight, order = F.abs("movement").cast("double"), [F.desc("_priority"), *columns(keys)]
+    first = moved.withColumn("_priority", weight / draw).orderBy(*order).limit(size + 1)
+    in_order = Window.orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_left_out = F.nth_value("_priority", size + 1).over(whole)
+    return first.select(
+        F.row_number().over(in_order).alias("position"),
+        *columns(keys),
+        "movement",
+        F.greatest(weight, first_left_out).alias("stands_for"),
+    ).where(F.col("position") <= size)
+
+
 def _extremes(side: DataFrame, keys: Sequence[str], amount: str, size: int) -> DataFrame:
     """Each key's ``size`` lowest and highest amounts: no other can be in its largest changes."""
     amounts = side.select(*columns([*keys, amount])).where(column(amount).isNotNull()).distinct()

@@ -69,9 +69,8 @@ def _crowd_causes(crowd: Crowd, values: Sequence[str]) -> DataFrame:
         .withColumn("cause", cause_of(old, new))
     )
     booked_as = F.when(is_number(old) & is_number(new), "number_change").otherwise("other")
-    moves = F.array(
-        F.struct("cause", "pairs"), F.struct(booked_as.alias("cause"), (-F.col("pairs")).alias("pairs"))
-    )
+    reversal = F.struct(booked_as.alias("cause"), (-F.col("pairs")).alias("pairs"))
+    moves = F.array(F.struct("cause", "pairs"), reversal)
     return booked.union(resembling.select("column_name", F.inline(moves)))
 
 

@@ -38,7 +38,7 @@ class Crowd:
         return Crowd(side(self.old, old), side(self.new, new), self.keys)
 
     def rows(self, values: Sequence[str]) -> DataFrame:
-        """Both sides stacked: ``key``, ``_is_old``, and the values as ``identities`` and ``texts``."""
+        """Both sides as ``key``, ``_is_old``, and the values' ``identities`` and ``texts``."""
         stacked = stack_sides(self.old, self.new, [*self.keys, *values])
         identities = [identity_text(column(name), stacked.schema[name].dataType) for name in values]
         return stacked.select(
@@ -49,7 +49,7 @@ class Crowd:
         )
 
     def value_counts(self, values: Sequence[str]) -> DataFrame:
-        """``old_rows`` and ``new_rows`` per ``key``, ``column_name`` and ``value``, null included."""
+        """``old_rows`` and ``new_rows`` per ``key``, ``column_name`` and ``value``, null too."""
         cells = F.arrays_zip(F.lit(list(values)).alias("column_name"), "identities", "texts")
         return (
             self.rows(values)
@@ -86,7 +86,8 @@ def cell_counts(value_counts: DataFrame) -> DataFrame:
     """Per ``key`` and ``column_name``, how the pairs divide by what happened to the cell.
 
     ``filled``, ``emptied``, ``changed`` and ``unchanged`` count pairs, the last two those with two
-    values; ``old_rows`` and ``new_rows`` count rows, ``old_values`` and ``new_values`` non-null ones.
+    values; ``old_rows`` and ``new_rows`` count rows, and ``old_values`` and ``new_values`` those
+    with a value.
     """
     old_rows, new_rows, has_value = F.col("old_rows"), F.col("new_rows"), F.col("value").isNotNull()
     old_values, new_values = total(F.when(has_value, old_rows)), total(F.when(has_value, new_rows))

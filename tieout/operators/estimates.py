@@ -83,7 +83,7 @@ def sampled_outcomes(
 ) -> DataFrame:
     """The shares of New, Missed, Equal and Changed keys in a sample of the keys.
 
-    A hash of the key decides, so both sides and all reruns sample the same keys, before any shuffle.
+    A hash of the key decides before any shuffle, so both sides and all reruns sample the same keys.
     """
     check_columns(keys, values, old.columns, new.columns)
     old, new = harmonize(old, new, keys)
@@ -204,7 +204,8 @@ def _dates_as_days(side: DataFrame, names: Sequence[str]) -> DataFrame:
         if isinstance(kind, T.DateType):
             measures[name] = F.unix_date(column(name))
         elif isinstance(kind, T.IntegralType):
-            measures[name] = column(name).cast("decimal(19,0)" if kind == T.LongType() else "bigint")
+            wider = "decimal(19,0)" if kind == T.LongType() else "bigint"
+            measures[name] = column(name).cast(wider)
     return side.withColumns(measures)
 
 
@@ -233,10 +234,13 @@ def _merge_quantiles(
         )
     points = union_all(weighted).where("size > 0").groupBy("column_name", "size")
     points = stage(points.agg(F.sum("weight").alias("weight")), "quantiles")
-    changes = ordinary.select("column_name", "changes").union(totals.select("column_name", "changed"))
-    per_column = union_all([changes, points]).groupBy("column_name")
-    per_column = per_column.agg(total("changes").alias("changes"), F.sum("weight").alias("mass"))
-    reached = with_running_totals(points, ["column_name"], [F.col("size")], {"below": F.col("weight")})
+    per_column = (
+        union_all([ordinary, totals.withColumnRenamed("changed", "changes"), points])
+        .groupBy("column_name")
+        .agg(total("changes").alias("changes"), F.sum("weight").alias("mass"))
+    )
+    weight_so_far = {"below": F.col("weight")}
+    reached = with_running_totals(points, ["column_name"], [F.col("size")], weight_so_far)
     found = [
         F.min(F.when(F.col("below") >= F.col("mass") * percentile / 100, F.col("size")))
         for percentile in percentiles

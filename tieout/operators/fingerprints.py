@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import column, columns
 from tieout.functions.digests import multiset_digest
 from tieout.functions.values import identity_text
-from tieout.operators.pairing import NEW_ROW, OLD_ROW, pair_rows
+from tieout.operators.pairing import IS_OLD, NEW_ROW, OLD_ROW, harmonize, pair_rows, stack_sides
 from tieout.operators.skew import NO_HOT_KEYS
+from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 
+# The numbers of the differing buckets are broadcast.
+MAX_BUCKETS = 1 << 22
+
 
 def fingerprint_groups(table: DataFrame, group: Sequence[str], content: Sequence[str]) -> DataFrame:
     """Per group its ``row_count`` and a ``fingerprint`` of its rows' ``content``, in any order."""
@@ -42,3 +46,28 @@ def compare_fingerprints(old: DataFrame, new: DataFrame, group: Sequence[str]) -
         after["fingerprint"].alias("new_fingerprint"),
         verdict.alias("verdict"),
     )
+
+
+def narrow_to_differences(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], buckets: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides less the buckets of keys in which they hold the same rows, null equalling null.
+
+    This pays for tables that are nearly equal, such as a replica and its origin: a further scan
+    spares most rows the shuffle. Choose several times as many ``buckets`` as differing keys.
+    """
+    check_columns(keys, values, old.columns, new.columns)
+    if not 0 < buckets <= MAX_BUCKETS:
+        raise ValueError(f"buckets must be from 1 to {MAX_BUCKETS}, not {buckets}")
+    old, new = harmonize(old, new, keys)
+    names, bucket = [*keys, *values], F.pmod(F.xxhash64(*columns(keys)), buckets)
+    stacked = stack_sides(old, new, names).withColumn("_bucket", bucket)
+    agrees = (F.count("*") == 2) & (F.min("fingerprint") == F.max("fingerprint"))
+    compared = (
+        fingerprint_groups(stacked, ["_bucket", IS_OLD], names)
+        .groupBy("_bucket")
+        .agg(agrees.alias("_agrees"))
+    )
+    differing = F.broadcast(stage(compared.where("NOT _agrees").select("_bucket"), "buckets"))
+    old, new = (side.join(differing, bucket == F.col("_bucket"), "semi") for side in (old, new))
+    return old, new

@@ -134,7 +134,9 @@ def _settle_mirrored_rows(rows: DataFrame) -> DataFrame:
     )
 
     def offer(border: str, rank: Column, rival: str) -> Column:
-        return F.struct(F.col(border).alias("border"), rank.alias("rank"), F.col(rival).alias("rival"))
+        return F.struct(
+            F.col(border).alias("border"), rank.alias("rank"), F.col(rival).alias("rival")
+        )
 
     offers = F.array(
         offer("start", F.col("place") - F.col("start"), "nearest_above"),

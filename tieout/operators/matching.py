@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, column, columns, none_null
-from tieout.operators.pairing import IS_OLD, count_by_side, stack_sides
+from tieout.operators.pairing import IS_OLD, count_by_side, side_counts, stack_sides
 from tieout.operators.skew import balanced_join, lookup
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns, check_names
@@ -39,6 +39,37 @@ def rekeyed_rows(
     )
 
 
+def moved_groups(old: DataFrame, new: DataFrame, scope: str, ref: str, amount: str) -> DataFrame:
+    """Each ``ref`` that vanished from exactly one ``scope`` and appeared in exactly one other.
+
+    Gives both scopes, and the number of rows and their total ``amount`` in either.
+    """
+    check_columns([scope, ref], [amount], old.columns, new.columns)
+    one_sided = (
+        stack_sides(old, new, [scope, ref, amount])
+        .where(none_null([scope, ref]))
+        .groupBy(*columns([scope, ref]))
+        .agg(*side_counts(), F.sum(column(amount)).alias("total"))
+        .where("old_rows = 0 OR new_rows = 0")
+    )
+
+    def only_group(side: str) -> Column:
+        is_there = F.col(f"{side}_rows") > 0
+        group = F.struct(
+            column(scope).alias(f"{side}_{scope}"),
+            f"{side}_rows",
+            F.col("total").alias(f"{side}_total"),
+        )
+        return F.when(F.count_if(is_there) == 1, F.max(F.when(is_there, group))).alias(f"_{side}")
+
+    return (
+        one_sided.groupBy(column(ref))
+        .agg(only_group("old"), only_group("new"))
+        .where(none_null(["_old", "_new"]))
+        .select(column(ref), "_old.*", "_new.*")
+    )
+
+
 def one_sided_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct complete keys that only one side has; ``_is_old`` says which."""
     check_names(keys, old.columns, new.columns)

@@ -57,17 +57,22 @@ def collect_per_source(rows: DataFrame) -> list:
 
 def source_pairs(per_source: DataFrame) -> DataFrame:
     """Every two rows of a table with one row per ``source``, as structs ``a`` before ``b``."""
-    names = sorted(row.source for row in collect_per_source(per_source.select("source")))
-    later = F.filter(F.lit(names).cast("array<string>"), lambda name: name > F.col("source"))
+    later = F.filter(_source_names(per_source, "source"), lambda name: name > F.col("source"))
     firsts = per_source.select(F.struct("*").alias("a"), F.explode(later).alias("source"))
-    return firsts.join(per_source.select(F.struct("*").alias("b"), "source"), "source").drop("source")
+    seconds = per_source.select(F.struct("*").alias("b"), "source")
+    return firsts.join(seconds, "source").drop("source")
+
+
+def _source_names(rows: DataFrame, source: str) -> Column:
+    names = [name for (name,) in collect_per_source(rows.select(column(source)).distinct())]
+    return F.lit(sorted(names)).cast("array<string>")
 
 
 def diff_against_baseline(copies: Copies, baseline: str) -> DataFrame:
     """The cell diff of the ``baseline`` source with each other source, in one join."""
     others = copies.rows.where(column(copies.source) != baseline)
-    names = [name for (name,) in collect_per_source(others.select(column(copies.source)).distinct())]
-    old = copies.of(baseline).withColumn(copies.source, F.explode(F.lit(names).cast("array<string>")))
+    each_other = F.explode(_source_names(others, copies.source))
+    old = copies.of(baseline).withColumn(copies.source, each_other)
     return diff(old, others, [copies.source, *copies.keys], copies.values)
 
 
@@ -93,7 +98,8 @@ def consensus(copies: Copies, preferred: str) -> DataFrame:
 
     def standing(camp: Column) -> Column:
         votes = F.size(F.filter(camps, lambda other: other == camp))
-        return F.struct(votes.alias("votes"), camp.eqNullSafe(preferred_camp), -camp, camp.alias("camp"))
+        is_preferred = camp.eqNullSafe(preferred_camp)
+        return F.struct(votes.alias("votes"), is_preferred, -camp, camp.alias("camp"))
 
     dissenters = F.filter(sources, lambda _, index: camps[index] != winner["camp"])
     chosen = F.col("_ballot.texts")[F.array_position(camps, winner["camp"]) - 1]
@@ -183,6 +189,26 @@ def agreement(copies: Copies) -> DataFrame:
     )
 
 
+def shared_errors(copies: Copies, baseline: str) -> DataFrame:
+    """For two sources, the cells in which both depart from ``baseline``, and do so alike.
+
+    Independent mistakes seldom coincide. A high ``share`` means that one source copies the other or
+    both follow a third, so their votes should not count twice.
+    """
+    own = F.filter("votes", lambda vote: vote["source"] == baseline)
+    wrong = F.filter("votes", lambda vote: vote["camp"] != F.col("baseline_camp"))
+    both, alike = F.sum("cells"), total(F.when(F.col("a.camp") == F.col("b.camp"), F.col("cells")))
+    return (
+        _constellations(copies)
+        .withColumn("baseline_camp", F.get(own, 0)["camp"])
+        .withColumn("a", F.explode(wrong))
+        .withColumn("b", F.explode(wrong))
+        .where("a.source < b.source")
+        .groupBy(F.col("a.source").alias("source_a"), F.col("b.source").alias("source_b"))
+        .agg(both.alias("both_wrong"), alike.alias("wrong_alike"), (alike / both).alias("share"))
+    )
+
+
 def trust(copies: Copies, iterations: int = 10) -> DataFrame:
     """Each source's reliability, from its agreement with other reliable sources.
 

@@ -103,8 +103,8 @@ def distribution_drift(old: DataFrame, new: DataFrame, names: Sequence[str]) ->
     steps = histograms.where(~is_ordered).withColumns(masses)
     if ordered:
         order = [F.col(slot) for slot in slots.values()]
-        cumulated = with_running_totals(histograms.where(is_ordered), ["column_name"], order, masses)
-        steps = steps.unionByName(cumulated)
+        scales = histograms.where(is_ordered)
+        steps = steps.unionByName(with_running_totals(scales, ["column_name"], order, masses))
     gap = F.abs(F.try_divide("old_mass", "old_values") - F.try_divide("new_mass", "new_values"))
     distance = F.when(is_ordered, F.max(gap)).when(F.sum(gap) > 2, 1.0).otherwise(F.sum(gap) / 2)
     # ``sizes`` has one row per column.

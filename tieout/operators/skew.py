@@ -30,7 +30,7 @@ _MAX_SLICES_PER_PARTITION = 8
 _ORDINARY_KEYS_SEEN = 200
 _NUMBERS_PER_BLOCK = 1 << 16
 
-_LEFT_SLICES, _RIGHT_SLICES, _IS_CROWDED = "_left_slices", "_right_slices", "_is_crowded"
+_IS_CROWDED = "_is_crowded"
 
 Sift = Callable[[DataFrame], DataFrame]
 
@@ -101,26 +101,29 @@ def find_hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str])
         needed = F.ceil(sampled_rows / per_slice)
         return F.greatest(F.lit(1), F.least(needed, F.lit(most))).cast("int")
 
-    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
-    load = F.col(_LEFT_SLICES).cast("bigint") * F.col(_RIGHT_SLICES)
+    lefts, rights, one = F.col("lefts"), F.col("rights"), F.lit(1.0)
+    load = F.greatest(lefts, one) * F.greatest(rights, one)
     heaviest = (
         sides.sample(per_slice / slice_rows(spark), seed=0)
         .groupBy(*names)
-        .agg(
-            slices(lefts).alias(_LEFT_SLICES),
-            slices(rights).alias(_RIGHT_SLICES),
-            (lefts.cast("double") * rights > per_slice**2).alias(_IS_CROWDED),
-            F.array(*map(F.xxhash64, names)).alias("_hashes"),
-        )
-        .where((load > 1) | (F.monotonically_increasing_id() < _ORDINARY_KEYS_SEEN))
+        .agg(F.count_if("_is_left").alias("lefts"), F.count_if(~F.col("_is_left")).alias("rights"))
+        # A few ordinary keys come along, to show which key column varies most.
+        .where((load > per_slice) | (F.monotonically_increasing_id() < _ORDINARY_KEYS_SEEN))
         .orderBy(load.desc())
         .limit(_MAX_HOT_KEYS)
+        .select(
+            *names,
+            slices(lefts).alias("_left_slices"),
+            slices(rights).alias("_right_slices"),
+            (F.least(lefts, rights) > 1).alias(_IS_CROWDED),
+            (load > per_slice).alias("is_hot"),
+            F.array(*map(F.xxhash64, names)).alias("hashes"),
+        )
     )
-    seen = heaviest.toArrow()
-    variety = [len(set(hashes)) for hashes in zip(*seen["_hashes"].to_pylist())] or [0]
-    is_hot = (pc.field(_LEFT_SLICES) > 1) | (pc.field(_RIGHT_SLICES) > 1)
-    census = seen.drop_columns("_hashes").filter(is_hot)
-    return HotKeys(census, heaviest.drop("_hashes").schema, variety.index(max(variety)))
+    seen, schema = heaviest.toArrow(), heaviest.drop("is_hot", "hashes").schema
+    variety = [len(set(hashes)) for hashes in zip(*seen["hashes"].to_pylist())] or [0]
+    census = seen.filter(seen["is_hot"]).select(schema.names)
+    return HotKeys(census, schema, variety.index(max(variety)))
 
 
 def balanced_join(

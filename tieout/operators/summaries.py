@@ -31,7 +31,9 @@ OUTCOMES = (NEW, MISSED, EQUAL, CHANGED)
 _MAX_COUNTED_PATTERN_COLUMNS = 12
 
 
-def verdict(old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def verdict(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
     """One row with the row, pair and difference counts needed to sign off a load."""
     pairs, crowd = pairs_and_crowd(old, new, keys, values, "full")
     has_old, has_new = F.col(OLD_ROW).isNotNull(), F.col(NEW_ROW).isNotNull()
@@ -75,7 +77,7 @@ def difference_counts(
     )
     if crowd:
         kinds = {NEW: "filled", MISSED: "emptied", CHANGED: "changed"}
-        by_type = [F.struct(F.lit(label), F.col(name).alias("cells")) for label, name in kinds.items()]
+        by_type = [F.struct(F.lit(label), F.col(kinds[label]).alias("cells")) for label in kinds]
         counted = cell_counts(crowd.value_counts(values))
         tallies = tallies.union(counted.select("key.*", "column_name", F.inline(F.array(*by_type))))
     key = [f"key_{index}" for index in range(len(keys))]
@@ -99,7 +101,8 @@ def transitions(old: DataFrame, new: DataFrame, keys: Sequence[str], name: str)
     moves = pairs.select(cell.old_shown, cell.new_shown, F.lit(1).cast("bigint"))
     if crowd:
         counts = crowd.value_counts([name])
-        moves = moves.union(combine_values(counts, counts).select("old_value", "new_value", "pairs"))
+        combined = combine_values(counts, counts)
+        moves = moves.union(combined.select("old_value", "new_value", "pairs"))
     by_move = moves.toDF("old", "new", "pairs").groupBy("old", "new")
     table = stage(by_move.agg(F.sum("pairs").alias("pairs")), "transitions")
     totals = table.groupBy("old").agg(F.sum("pairs").alias("from_old"))

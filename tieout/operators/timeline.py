@@ -1,15 +1,17 @@
 """What happened to each key over a series of full, dated snapshots."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import column, columns
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, pair_latest_rows, unpack
+from tieout.sources.tables import small_table
 
 DATE = "snapshot_date"
 
@@ -35,12 +37,12 @@ class Snapshots:
         """For every date but the first, the nearest earlier one."""
         return dict(zip(self.dates[1:], self.dates))
 
-    def on(self, dates: Sequence[date]) -> DataFrame:
+    def on(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some dates. A table partitioned by date is read only there."""
-        return self.rows.where(F.col(DATE).isin(list(dates)))
+        return self.rows.where(_is_on(dates))
 
     def pairs(self, compared_with: Mapping[date, date | None]) -> DataFrame:
-        """Pairs per key and ``snapshot_date``: that date's row and the row of the date it maps to."""
+        """Per key and ``snapshot_date``, that date's row paired with its mapped date's row."""
         later = {previous: day for day, previous in compared_with.items() if previous}
         old = self.on(later).withColumn(DATE, map_dates(F.col(DATE), later))
         return pair_latest_rows(old, self.on(compared_with), [DATE, *self.keys], self.values)
@@ -51,6 +53,15 @@ class Snapshots:
         return pairs.where(~F.col(OLD_ROW).eqNullSafe(F.col(NEW_ROW)))
 
 
+def date_literal(day: date) -> Column:
+    """The date as a column. Unlike ``lit``, this also takes years before 1000."""
+    return F.expr(f"DATE'{day.isoformat()}'")
+
+
+def _is_on(dates: Iterable[date]) -> Column:
+    return F.col(DATE).isin([date_literal(day) for day in dates])
+
+
 def map_dates(day: Column, mapping: Mapping[date, date]) -> Column:
     """What ``mapping`` holds for ``day``, or null."""
     sources, targets = (
@@ -83,15 +94,14 @@ def versions(snapshots: Snapshots) -> DataFrame:
 
 def as_of(history: DataFrame, day: date) -> DataFrame:
     """The rows of :func:`versions` that held on ``day``."""
-    ended = F.coalesce(F.col("valid_to") <= F.lit(day), F.lit(False))
-    return history.where((F.col("valid_from") <= F.lit(day)) & ~ended)
+    ended = F.coalesce(F.col("valid_to") <= date_literal(day), F.lit(False))
+    return history.where((F.col("valid_from") <= date_literal(day)) & ~ended)
 
 
 def open_differences(snapshots: Snapshots) -> DataFrame:
     """The cells whose last value differs from that on the first date: since when, and how often."""
-    first, last = (F.lit(pick(snapshots.dates, default=None)).cast("date") for pick in (min, max))
+    last = date_literal(max(snapshots.dates, default=date.min))
     day, key = F.col(DATE), columns(snapshots.keys)
-    baseline = F.max(F.when(day == first, F.col(NEW_ROW))).over(Window.partitionBy(*key))
 
     def summary(name: str) -> Column:
         original, before, after = (F.col(row)[name] for row in ("_baseline", OLD_ROW, NEW_ROW))
@@ -108,14 +118,55 @@ def open_differences(snapshots: Snapshots) -> DataFrame:
         return F.when(~current.eqNullSafe(original), entry)
 
     return (
-        snapshots.events()
-        .withColumn("_baseline", baseline)
+        _events_with_baseline(snapshots)
         .groupBy(*key, "_baseline")
         .agg(F.array(*map(summary, snapshots.values)).alias("_cells"))
         .select(*key, F.inline(F.array_compact("_cells")))
     )
 
 
+def roll_forward(snapshots: Snapshots) -> DataFrame:
+    """Per later date and column, how the number of cells that differ from the first date moved.
+
+    In every row ``open_before + opened - resolved = open_after``.
+    """
+
+    def move(name: str) -> Column:
+        original, before, after = (F.col(row)[name] for row in ("_baseline", OLD_ROW, NEW_ROW))
+        step = before.eqNullSafe(original).cast("int") - after.eqNullSafe(original).cast("int")
+        return step.alias(name)
+
+    later_dates = snapshots.dates[1:]
+    moves = (
+        _events_with_baseline(snapshots)
+        .where(_is_on(later_dates))
+        .unpivot([DATE], [move(name) for name in snapshots.values], "column_name", "step")
+    )
+    quiet = small_table(
+        snapshots.rows.sparkSession,
+        list(product(later_dates, snapshots.values, [0])),
+        f"{DATE} date, column_name string, step int",
+    )
+    open_after = F.sum(F.sum("step")).over(Window.partitionBy("column_name").orderBy(DATE))
+    return (
+        moves.union(quiet)
+        .groupBy(DATE, "column_name")
+        .agg(
+            (open_after - F.sum("step")).alias("open_before"),
+            F.count_if(F.col("step") > 0).alias("opened"),
+            F.count_if(F.col("step") < 0).alias("resolved"),
+            open_after.alias("open_after"),
+        )
+    )
+
+
+def _events_with_baseline(snapshots: Snapshots) -> DataFrame:
+    """The events, each with its key's row on the first date as ``_baseline``."""
+    on_first_date = F.when(_is_on(snapshots.dates[:1]), F.col(NEW_ROW))
+    of_key = Window.partitionBy(*columns(snapshots.keys))
+    return snapshots.events().withColumn("_baseline", F.max(on_first_date).over(of_key))
+
+
 def change_anomalies(snapshots: Snapshots, account: str, spreads: float = 3.0) -> DataFrame:
     """The dates on which far more keys of an account differed than is usual for it.
 

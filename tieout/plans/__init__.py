@@ -1,6 +1,7 @@
 """Ready-made runs for a folder of document-line tables, each a function of ``(spark, folder)``.
 
-A plan binds operators and jobs to the tables and columns described in :mod:`.dataset`. What a plan
-writes goes to scratch space; call the underlying job to keep it. Beside each module, ``*_sql``
-states the expected results in plain DuckDB SQL for the tests.
+A plan binds operators and jobs to the tables and columns described in :mod:`.dataset`. A plan that
+writes reports, state or models puts them in the folder ``keep``, where a later run picks them up.
+Without it they go to scratch space. Beside each module, ``*_sql`` states the expected results in
+DuckDB SQL for the tests.
 """

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans import (
+    amounts,
     csv_reports,
     deliveries,
     estimates,
@@ -23,6 +24,7 @@ _AREAS = (
     csv_reports,
     snapshot_diffs,
     summaries,
+    amounts,
     quality,
     deliveries,
     matching,

@@ -96,7 +96,7 @@ BOTH_SNAPSHOTS = f"""(
     UNION ALL SELECT 'new', {LINE_LIST}, note, updated_at FROM snapshot_new)"""
 EXPORT_PAIRS = pairs(without_empty_fields("export_old"), without_empty_fields("export_new"))
 LATEST_PAIRS = pairs(latest("snapshot_old"), latest("snapshot_new"))
-SIDE_COUNTS = "count(*) FILTER (side = 'old') AS old_rows, count(*) FILTER (side = 'new') AS new_rows"
+SIDE_COUNTS = each("count(*) FILTER (side = '@') AS @_rows", ["old", "new"])
 WHOLE_ROW_TYPE = f"""CASE
     WHEN {each("@_old IS NULL AND @_new IS NOT NULL", separator=" AND ")} THEN 'New'
     WHEN {each("@_old IS NOT NULL AND @_new IS NULL", separator=" AND ")} THEN 'Missed'

@@ -4,55 +4,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.configured import run_comparisons
 from tieout.jobs.csv_reports import compare_csv
-from tieout.plans.dataset import KEY, VALUES, as_csv_files, exports
+from tieout.plans.dataset import KEY, VALUES, exports, result_folder
 from tieout.session import side_by_side
-from tieout.sources.filesystem import child
-from tieout.sources.scratch import scratch_folder
+from tieout.sources.csv_files import write_csv_folder
+from tieout.sources.filesystem import child, temporary_folder
+from tieout.sources.scratch import shared_folder
 from tieout.sources.tables import read_table
 
 
-def _report(spark: SparkSession, folder: str, style: str) -> DataFrame:
-    old_path, new_path = side_by_side(spark, as_csv_files, exports(spark, folder))
-    result_path = child(scratch_folder(spark, "report"), "differences.csv")
-    return compare_csv(spark, old_path, new_path, KEY, VALUES, result_path, style)
-
-
-def csv_cell_report(spark: SparkSession, folder: str) -> DataFrame:
+def csv_cell_report(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """Every filled, emptied and changed field, compared as exact text, in one file."""
-    return _report(spark, folder, "cell")
+    return _report(spark, folder, "cell", keep)
 
 
-def csv_row_null_report(spark: SparkSession, folder: str) -> DataFrame:
+def csv_row_null_report(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """Rows judged by their missing values, with numbers inferred, in one ordered file."""
-    return _report(spark, folder, "row_null")
+    return _report(spark, folder, "row_null", keep)
 
 
-def csv_typed_cell_report(spark: SparkSession, folder: str) -> DataFrame:
+def csv_typed_cell_report(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """Differing cells with numeric columns compared by value, so 7 and 007 agree."""
-    return _report(spark, folder, "typed_cell")
+    return _report(spark, folder, "typed_cell", keep)
 
 
-def csv_key_presence_report(spark: SparkSession, folder: str) -> DataFrame:
+def csv_key_presence_report(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """All cells of keys on one side only, and the changed cells of shared keys."""
-    return _report(spark, folder, "key_presence")
+    return _report(spark, folder, "key_presence", keep)
 
 
-def csv_all_cells_report(spark: SparkSession, folder: str) -> DataFrame:
+def csv_all_cells_report(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """Every cell side by side, equal ones too, labelled by the fate of its row."""
-    return _report(spark, folder, "all_cells")
+    return _report(spark, folder, "all_cells", keep)
 
 
-def csv_changed_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+def csv_changed_rows_report(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """New, missed and changed rows with all their cells, so each change is seen in context."""
-    return _report(spark, folder, "changed_rows")
+    return _report(spark, folder, "changed_rows", keep)
 
 
-def csv_three_branch_report(spark: SparkSession, folder: str) -> DataFrame:
+def csv_three_branch_report(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """Every old row with a whole-row verdict, plus the rows that lack values on either side."""
-    return _report(spark, folder, "three_branch")
+    return _report(spark, folder, "three_branch", keep)
 
 
-def configured_compare_runs(spark: SparkSession, folder: str) -> DataFrame:
+def configured_compare_runs(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """Each comparison that users asked for: why it was refused, or what its report holds."""
     specs = read_table(spark, folder, "compare_specs")
-    return run_comparisons(specs, *exports(spark, folder), scratch_folder(spark, "reports"))
+    return run_comparisons(specs, *exports(spark, folder), result_folder(spark, keep))
+
+
+def _report(spark: SparkSession, folder: str, style: str, keep: str | None) -> DataFrame:
+    """Lay both exports out as header CSV files, fields unchanged, and compare those."""
+    result_path = child(result_folder(spark, keep), f"{style}_report.csv")
+    with temporary_folder(spark, shared_folder(spark), "tieout-exports") as inbox:
+
+        def lay_out(export: str) -> str:
+            write_csv_folder(read_table(spark, folder, export), child(inbox, export))
+            return child(inbox, export)
+
+        old_path, new_path = side_by_side(spark, lay_out, ["export_old", "export_new"])
+        return compare_csv(spark, old_path, new_path, KEY, VALUES, result_path, style)

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.operators.multi_source import Copies
 from tieout.operators.timeline import Snapshots
 from tieout.session import side_by_side
-from tieout.sources.csv_files import write_csv_folder
-from tieout.sources.filesystem import child
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import read_table
 
@@ -41,11 +39,9 @@ def exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return _both_sides(spark, folder, "export")
 
 
-def as_csv_files(export: DataFrame) -> str:
-    """Lay an export out, unchanged, as a scratch folder of header CSV files and return its path."""
-    path = child(scratch_folder(export.sparkSession, "export"), "files")
-    write_csv_folder(export, path)
-    return path
+def result_folder(spark: SparkSession, keep: str | None) -> str:
+    """Where a plan writes: to ``keep``, or else to scratch space that ends with the application."""
+    return keep or scratch_folder(spark, "result")
 
 
 def source_copies(spark: SparkSession, folder: str) -> Copies:

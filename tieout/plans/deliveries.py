@@ -5,21 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.jobs import ingest
 from tieout.operators.deliveries import compare_file_sets
 from tieout.operators.exports import check_export, infer_types
-from tieout.plans.dataset import KEY, LINE, LINE_SCHEMA, VALUES, exports
-from tieout.sources.scratch import scratch_folder
+from tieout.plans.dataset import KEY, LINE, LINE_SCHEMA, VALUES, exports, result_folder
 from tieout.sources.tables import read_table
 
 
-def csv_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def csv_ingest_quarantine(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """Every delivered line with its fields, or with the reason why it was set aside."""
     lines = read_table(spark, folder, "csv_lines")
-    return ingest.ingest_delivery(lines, LINE, scratch_folder(spark, "ingest"))
+    return ingest.ingest_delivery(lines, LINE, result_folder(spark, keep))
 
 
-def csv_delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
+def csv_delivery_diff(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """The cell diff of two delivered folders, despite differing headers and malformed lines."""
     lines = read_table(spark, folder, "csv_lines")
-    return ingest.compare_deliveries(lines, KEY, VALUES, scratch_folder(spark, "delivery"))
+    return ingest.compare_deliveries(lines, KEY, VALUES, result_folder(spark, keep))
 
 
 def file_set_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,10 +34,10 @@ def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     return infer_types({"old": old, "new": new})
 
 
-def csv_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+def csv_typed_load(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """Both exports under the declared schema, each row naming the fields that did not fit."""
     old, new = exports(spark, folder)
-    return ingest.load_typed({"old": old, "new": new}, LINE_SCHEMA, scratch_folder(spark, "load"))
+    return ingest.load_typed({"old": old, "new": new}, LINE_SCHEMA, result_folder(spark, keep))
 
 
 def export_table_check(spark: SparkSession, folder: str) -> DataFrame:

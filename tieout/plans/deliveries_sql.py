@@ -16,7 +16,9 @@ _FIELD = '"(?:[^"]|"")*"|[^",]*'
 _FOUND = "CASE WHEN outcome = 'ok' THEN fields[list_position(titles, '@')] END AS @"
 CSV_INGEST_QUARANTINE = f"""
     WITH texts AS (
-        SELECT *, if(line_number = 1 AND line_text[1] = chr(65279), line_text[2:], line_text) AS text
+        SELECT *,
+               if(line_number = 1 AND line_text[1] = chr(65279), line_text[2:], line_text)
+                   AS text
         FROM csv_lines),
     split AS (
         SELECT *, CASE WHEN regexp_full_match(',' || text, '(,({_FIELD}))+') THEN [

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import estimates
-from tieout.plans.dataset import KEY, LINE, VALUES, snapshots, source_copies
-from tieout.sources.scratch import stage
+from tieout.plans.dataset import KEY, LINE, VALUES, result_folder, snapshots, source_copies
+from tieout.sources.tables import write_table
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,11 +12,13 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.distinct_counts(*snapshots(spark, folder), [*LINE, "note", "updated_at"])
 
 
-def approx_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def approx_source_overlap(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """About how many keys every two sources share, from one stored sketch per source."""
     copies = source_copies(spark, folder)
-    stored = stage(estimates.key_sketches(copies.rows, KEY, copies.source), "sketches")
-    return estimates.key_overlap(stored)
+    sketches = estimates.key_sketches(copies.rows, KEY, copies.source)
+    return estimates.key_overlap(write_table(sketches, result_folder(spark, keep)))
 
 
 def approx_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:

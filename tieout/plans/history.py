@@ -1,30 +1,40 @@
 """Differences over time: baselines, patches, change logs and nightly snapshots."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.backfill import backfill
 from tieout.jobs.baseline import Baseline
 from tieout.jobs.history import History
 from tieout.jobs.patches import apply_patch, write_patch
-from tieout.operators import timeline
+from tieout.operators import provenance, timeline
 from tieout.operators.change_log import replay_check
-from tieout.plans.dataset import ACCOUNT, KEY, NIGHTLY_VALUES, RECENCY, VALUES, nights, snapshots
-from tieout.sources.scratch import scratch_folder
+from tieout.plans.dataset import (
+    ACCOUNT,
+    KEY,
+    NIGHTLY_VALUES,
+    RECENCY,
+    VALUES,
+    nights,
+    result_folder,
+    snapshots,
+)
 from tieout.sources.tables import read_table
 
 
-def baseline_merge(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_merge(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """What merging the new snapshot does to a stored baseline loaded from the old one."""
     old, new = snapshots(spark, folder)
-    baseline = Baseline(spark, scratch_folder(spark, "baseline"), KEY, VALUES, RECENCY)
-    baseline.merge(old)
+    baseline = Baseline(spark, result_folder(spark, keep), KEY, VALUES, RECENCY)
+    baseline.load(old)
     return baseline.merge(new)
 
 
-def report_patch_apply(spark: SparkSession, folder: str) -> DataFrame:
+def report_patch_apply(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """The new snapshot rebuilt from the old one and a stored patch alone."""
     old, new = snapshots(spark, folder)
-    patch_path = scratch_folder(spark, "patch")
+    patch_path = result_folder(spark, keep)
     write_patch(old, new, KEY, VALUES, RECENCY, patch_path)
     return apply_patch(old, KEY, VALUES, RECENCY, patch_path)
 
@@ -35,20 +45,48 @@ def feed_replay_check(spark: SparkSession, folder: str) -> DataFrame:
     return replay_check(old, read_table(spark, folder, "change_feed"), new, KEY, VALUES, RECENCY)
 
 
-def daily_diff_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def difference_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each differing cell with the logged change that caused it, or the finding that none did."""
+    (old, new), changes = snapshots(spark, folder), read_table(spark, folder, "change_feed")
+    return provenance.trace_differences(old, changes, new, KEY, VALUES, RECENCY)
+
+
+def unstamped_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits that left the time of saving or the revision as it was: incremental loads miss them."""
+    stamps = ["updated_at", "revision"]
+    return provenance.unstamped_changes(*snapshots(spark, folder), KEY, VALUES, stamps)
+
+
+def daily_diff_backfill(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """The stored cell reports of every night against the night before."""
-    return backfill(nights(spark, folder), scratch_folder(spark, "backfill"))
+    return backfill(nights(spark, folder), result_folder(spark, keep))
 
 
-def daily_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def daily_history_intervals(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """The stored history of versions: built from the earlier nights, then extended by the last."""
     extracts = nights(spark, folder)
-    history = History(spark, scratch_folder(spark, "history"), KEY, NIGHTLY_VALUES)
+    history = History(spark, result_folder(spark, keep), KEY, NIGHTLY_VALUES)
     history.update(extracts.on(extracts.dates[:-1]))
     history.update(extracts.on(extracts.dates[-1:]))
     return history.versions()
 
 
+def history_date_diff(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
+    """The net differences from the first night to the last, taken from the stored history alone."""
+    extracts = nights(spark, folder)
+    history = History(spark, result_folder(spark, keep), KEY, NIGHTLY_VALUES)
+    history.update(extracts.rows)
+    dates = extracts.dates or [date.min]
+    return history.compare(dates[0], dates[-1])
+
+
+def difference_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Night by night, how many differences from the first night opened and were resolved."""
+    return timeline.roll_forward(nights(spark, folder))
+
+
 def open_difference_ages(spark: SparkSession, folder: str) -> DataFrame:
     """How long each cell has differed from the first night, and how often it started to."""
     return timeline.open_differences(nights(spark, folder))

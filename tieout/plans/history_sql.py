@@ -11,7 +11,7 @@ from tieout.plans.common_sql import (
     latest,
     pairs,
 )
-from tieout.plans.dataset import KEY, NIGHTLY_VALUES
+from tieout.plans.dataset import KEY, NIGHTLY_VALUES, VALUES
 
 _DIFFERS = "@_old IS DISTINCT FROM @_new"
 
@@ -45,6 +45,40 @@ FEED_REPLAY_CHECK = f"""
     FROM compared LEFT JOIN last_changes USING ({KEY_LIST}) WHERE names IS DISTINCT FROM ''
 """
 
+DIFFERENCE_PROVENANCE = f"""
+    WITH states AS (
+        SELECT DISTINCT change_id, changed_at, {KEY_LIST}, {each("if(op = 'delete', NULL, @) AS @")}
+        FROM change_feed
+        UNION ALL SELECT NULL, NULL, {LINE_LIST} FROM {latest("snapshot_old")}),
+    steps AS (
+        SELECT change_id, changed_at, {KEY_LIST}, {each("lag(@) OVER by_time AS @_old, @ AS @_new")}
+        FROM states
+        WINDOW by_time AS (PARTITION BY {KEY_LIST} ORDER BY changed_at NULLS FIRST, change_id)),
+    last_edits AS (
+        SELECT {KEY_LIST}, column_name, change_id, changed_at, new_value AS logged_value,
+               count(*) OVER (PARTITION BY {KEY_LIST}, column_name) AS edits
+        FROM {differences("steps")} WHERE change_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY {KEY_LIST}, column_name ORDER BY changed_at DESC, change_id DESC) = 1)
+    SELECT {KEY_LIST}, column_name, old_value, new_value, type,
+           CASE WHEN change_id IS NULL THEN 'unlogged'
+                WHEN logged_value IS DISTINCT FROM new_value THEN 'contradicted'
+                ELSE 'logged' END AS origin,
+           coalesce(edits, 0) AS edits, change_id, changed_at
+    FROM {differences(LATEST_PAIRS)} LEFT JOIN last_edits USING ({KEY_LIST}, column_name)
+"""
+
+_STAMPS = ["updated_at", "revision"]
+_STAMPED = [latest(f"snapshot_{side}", _STAMPS) for side in ("old", "new")]
+_STALE = "CASE WHEN @_new IS NULL OR @_new <= @_old THEN '@' END"
+UNSTAMPED_CHANGES = f"""
+    SELECT {KEY_LIST},
+           concat_ws(',', {each(f"CASE WHEN {_DIFFERS} THEN '@' END")}) AS differing_columns,
+           concat_ws(',', {each(_STALE, _STAMPS)}) AS stale_stamps
+    FROM {pairs(*_STAMPED, [*_STAMPS, *VALUES], join="INNER")}
+    WHERE differing_columns <> '' AND stale_stamps <> ''
+"""
+
 # Every key on every date, beside what it had on the date before.
 _WITH_STEPS = f"""
     WITH counted AS {latest("daily_snapshots", [], NIGHTLY_VALUES, [*KEY, "snapshot_date"])},
@@ -61,9 +95,10 @@ _WITH_STEPS = f"""
 """
 _IS_EVENT = each(_DIFFERS, ["present", *NIGHTLY_VALUES], " OR ")
 
+_DATED_KEY = f"snapshot_date, previous_date, {KEY_LIST}"
 DAILY_DIFF_BACKFILL = f"""
     {_WITH_STEPS}
-    {keyed_report(differences("steps", NIGHTLY_VALUES), "snapshot_date, previous_date, " + KEY_LIST)}
+    {keyed_report(differences("steps", NIGHTLY_VALUES), _DATED_KEY)}
     WHERE previous_date IS NOT NULL
 """
 
@@ -77,12 +112,35 @@ DAILY_HISTORY_INTERVALS = f"""
     QUALIFY present_new
 """
 
-OPEN_DIFFERENCE_AGES = f"""
+_END_NIGHTS = [
+    f"(FROM counted WHERE snapshot_date = (SELECT {end}(snapshot_date) FROM daily_snapshots))"
+    for end in ("min", "max")
+]
+HISTORY_DATE_DIFF = _WITH_STEPS + keyed_report(
+    differences(pairs(*_END_NIGHTS, NIGHTLY_VALUES), NIGHTLY_VALUES)
+)
+
+_WITH_TRACKED = f"""
     {_WITH_STEPS},
     tracked AS (
         SELECT *, first_value(new_value) OVER (
             PARTITION BY {KEY_LIST}, column_name ORDER BY snapshot_date) AS baseline_value
-        FROM {cells("steps", NIGHTLY_VALUES)}),
+        FROM {cells("steps", NIGHTLY_VALUES)})
+"""
+
+DIFFERENCE_ROLL_FORWARD = f"""
+    {_WITH_TRACKED}
+    SELECT snapshot_date, column_name, count(*) FILTER (was_open) AS open_before,
+           count(*) FILTER (is_open AND NOT was_open) AS opened,
+           count(*) FILTER (was_open AND NOT is_open) AS resolved,
+           count(*) FILTER (is_open) AS open_after
+    FROM (SELECT *, old_value IS DISTINCT FROM baseline_value AS was_open,
+                 new_value IS DISTINCT FROM baseline_value AS is_open FROM tracked)
+    WHERE previous_date IS NOT NULL GROUP BY ALL
+"""
+
+OPEN_DIFFERENCE_AGES = f"""
+    {_WITH_TRACKED},
     opened AS (
         SELECT *, CASE WHEN old_value IS NOT DISTINCT FROM baseline_value
             AND new_value IS DISTINCT FROM baseline_value THEN snapshot_date END AS opened_on
@@ -100,7 +158,8 @@ DAILY_CHANGE_ANOMALIES = f"""
     counts AS (
         SELECT account_id, snapshot_date, count(*) FILTER ({_IS_EVENT}) AS differing_keys
         FROM steps WHERE previous_date IS NOT NULL GROUP BY ALL),
-    centred AS (SELECT *, median(differing_keys) OVER (PARTITION BY account_id) AS usual FROM counts)
+    centred AS (
+        SELECT *, median(differing_keys) OVER (PARTITION BY account_id) AS usual FROM counts)
     SELECT *, median(abs(differing_keys - usual)) OVER (PARTITION BY account_id) AS spread
     FROM centred QUALIFY differing_keys > usual + 3 * greatest(spread, 1)
 """

@@ -5,21 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.learning.change_rules import explain_changes
 from tieout.learning.links import Documents, learn_links
 from tieout.learning.triage import triage_queue
-from tieout.plans.dataset import ACCOUNT, KEY, RECENCY, VALUES, snapshots
-from tieout.sources.scratch import scratch_folder
+from tieout.plans.dataset import ACCOUNT, KEY, RECENCY, VALUES, result_folder, snapshots
 from tieout.sources.tables import read_table
 
 
-def learned_difference_triage(spark: SparkSession, folder: str) -> DataFrame:
+def learned_difference_triage(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """Each queued difference's chance of being a defect, learned from earlier verdicts."""
-    return triage_queue(read_table(spark, folder, "review_queue"), scratch_folder(spark, "triage"))
+    return triage_queue(read_table(spark, folder, "review_queue"), result_folder(spark, keep))
 
 
-def learned_document_links(spark: SparkSession, folder: str) -> DataFrame:
+def learned_document_links(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """The new document that each missed one became, judged by a model of logged renames."""
     documents = Documents(*snapshots(spark, folder), ACCOUNT, "doc_ref", ["line_no", *VALUES])
     renames = read_table(spark, folder, "ref_renames")
-    return learn_links(documents, renames, scratch_folder(spark, "links"))
+    return learn_links(documents, renames, result_folder(spark, keep))
 
 
 def learned_change_rules(spark: SparkSession, folder: str) -> DataFrame:

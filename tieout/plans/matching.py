@@ -12,6 +12,11 @@ def rekeyed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return matching.rekeyed_rows(*snapshots(spark, folder), KEY, VALUES)
 
 
+def moved_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that went from one account to another, with the totals that left and arrived."""
+    return matching.moved_groups(*snapshots(spark, folder), ACCOUNT, "doc_ref", "amount")
+
+
 def near_key_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Missed and new documents of an account whose references differ by a typing slip."""
     return matching.near_key_matches(*snapshots(spark, folder), [ACCOUNT], "doc_ref")

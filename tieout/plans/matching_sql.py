@@ -29,6 +29,16 @@ REKEYED_ROWS = f"""
       ON {each("o.@ IS NOT DISTINCT FROM n.@", separator=" AND ")}
 """
 
+_ONLY_HOLDERS = [
+    f"""(SELECT doc_ref, account_id AS {side}_account_id, count(*) AS {side}_rows,
+                sum(amount)::DECIMAL(28, 2) AS {side}_total
+         FROM snapshot_{side} ANTI JOIN snapshot_{other} USING (account_id, doc_ref)
+         WHERE account_id IS NOT NULL GROUP BY account_id, doc_ref
+         QUALIFY count(*) OVER (PARTITION BY doc_ref) = 1)"""
+    for side, other in _SIDES
+]
+MOVED_DOCUMENTS = f"FROM {_ONLY_HOLDERS[0]} JOIN {_ONLY_HOLDERS[1]} USING (doc_ref)"
+
 _DOCUMENTS = [
     f"""(SELECT *, translate(trim(doc_ref, ' '), '{ascii_lowercase}', '{ascii_uppercase}') AS ref
          FROM (SELECT account_id, doc_ref FROM snapshot_{side}

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.patches import merge_copies
 from tieout.operators import multi_source
-from tieout.plans.dataset import BASELINE_SOURCE, source_copies
-from tieout.sources.scratch import scratch_folder
+from tieout.plans.dataset import BASELINE_SOURCE, result_folder, source_copies
 
 
 def multi_source_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,12 +22,17 @@ def source_consensus(spark: SparkSession, folder: str) -> DataFrame:
     return multi_source.consensus(source_copies(spark, folder), preferred=BASELINE_SOURCE)
 
 
+def shared_source_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources depart from the ledger with the same values, and so are not independent."""
+    return multi_source.shared_errors(source_copies(spark, folder), BASELINE_SOURCE)
+
+
 def source_trust(spark: SparkSession, folder: str) -> DataFrame:
     """How reliable each source is, without taking any of them as the truth."""
     return multi_source.trust(source_copies(spark, folder), iterations=10)
 
 
-def three_way_merge(spark: SparkSession, folder: str) -> DataFrame:
+def three_way_merge(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """The edits of billing and crm merged onto the ledger, with the columns in conflict."""
-    copies, result_path = source_copies(spark, folder), scratch_folder(spark, "merge")
+    copies, result_path = source_copies(spark, folder), result_folder(spark, keep)
     return merge_copies(copies, BASELINE_SOURCE, "billing", "crm", result_path)

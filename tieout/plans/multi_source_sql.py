@@ -53,6 +53,17 @@ SOURCE_CONSENSUS = f"""
     FROM cells JOIN chosen USING ({_CELL}) GROUP BY ALL HAVING voters > votes
 """
 
+SHARED_SOURCE_ERRORS = f"""
+    {_WITH_CELLS},
+    wrong AS (
+        SELECT own.* FROM cells own JOIN cells ledger USING ({_CELL})
+        WHERE ledger.source_name = 'ledger' AND own.value <> ledger.value)
+    SELECT a.source_name AS source_a, b.source_name AS source_b, count(*) AS both_wrong,
+           count(*) FILTER (a.value = b.value) AS wrong_alike, wrong_alike / both_wrong AS share
+    FROM wrong a JOIN wrong b USING ({_CELL}) WHERE a.source_name < b.source_name
+    GROUP BY source_a, source_b
+"""
+
 _TRUST_STEPS = ", ".join(
     f"""trust_{step + 1} AS MATERIALIZED (
         SELECT source_name, count(*) AS votes, avg(support) AS trust

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import fingerprints, key_checks, profiles
-from tieout.plans.dataset import DOCUMENT, KEY, VALUES, snapshots
-from tieout.sources.scratch import stage
+from tieout.plans.dataset import DOCUMENT, KEY, VALUES, result_folder, snapshots
+from tieout.session import side_by_side
+from tieout.sources.filesystem import child
+from tieout.sources.tables import read_table, write_table
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,10 +44,16 @@ def distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.distribution_drift(*snapshots(spark, folder), VALUES)
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+def document_fingerprints(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """Each document's fate, told from a fingerprint table that each side stores on its own."""
-    old, new = (
-        stage(fingerprints.fingerprint_groups(side, DOCUMENT, ["line_no", *VALUES]), "fingerprints")
-        for side in snapshots(spark, folder)
-    )
+    result_path = result_folder(spark, keep)
+
+    def store_fingerprints(snapshot: str) -> DataFrame:
+        lines = read_table(spark, folder, snapshot)
+        printed = fingerprints.fingerprint_groups(lines, DOCUMENT, ["line_no", *VALUES])
+        return write_table(printed, child(result_path, snapshot))
+
+    old, new = side_by_side(spark, store_fingerprints, ["snapshot_old", "snapshot_new"])
     return fingerprints.compare_fingerprints(old, new, DOCUMENT)

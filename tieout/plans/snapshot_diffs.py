@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import diff, rows, variants
+from tieout.operators.fingerprints import narrow_to_differences
 from tieout.operators.skew import NO_HOT_KEYS
 from tieout.operators.variants import Tolerance
 from tieout.plans.dataset import DOCUMENT, KEY, LINE, RECENCY, VALUES, snapshots
@@ -127,6 +128,13 @@ def diff_repeats_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
     return variants.one_to_one_diff(*snapshots(spark, folder), KEY, VALUES)
 
 
+def diff_by_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """The diff of the notes, which are long and seldom edited, shuffling only suspect buckets."""
+    noted = [side.where("note IS NOT NULL") for side in snapshots(spark, folder)]
+    suspects = narrow_to_differences(*noted, KEY, ["note"], buckets=1 << 18)
+    return variants.one_to_one_diff(*suspects, KEY, ["note"])
+
+
 def diff_with_tolerance(spark: SparkSession, folder: str) -> DataFrame:
     """Differences beyond a cent, a billionth of an exchange rate and two seconds of clock noise."""
     return variants.tolerant_diff(*snapshots(spark, folder), KEY, _NOISE)

@@ -1,5 +1,7 @@
 """The expected results of :mod:`.snapshot_diffs`, in DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from tieout.plans.common_sql import (
     BOTH_SNAPSHOTS,
     KEY_LIST,
@@ -15,7 +17,7 @@ from tieout.plans.common_sql import (
     pairs,
     report_order,
 )
-from tieout.plans.dataset import DOCUMENT, KEY
+from tieout.plans.dataset import DOCUMENT, KEY, VALUES
 
 TABLE_CELL_DIFF = keyed_report(differences(pairs()))
 
@@ -105,17 +107,22 @@ DIFF_UNKEYED_ROWS = f"""
 
 DIFF_LATEST_PER_KEY = keyed_report(differences(LATEST_PAIRS))
 
-_UNCANCELLED = [
-    f"""(SELECT *, row_number() OVER (PARTITION BY {KEY_LIST} ORDER BY {each("@ NULLS LAST")})
-                AS occurrence
-         FROM (SELECT {LINE_LIST} FROM snapshot_{side}
-               EXCEPT ALL SELECT {LINE_LIST} FROM snapshot_{other}))"""
-    for side, other in (("old", "new"), ("new", "old"))
-]
-DIFF_REPEATS_ONE_TO_ONE = keyed_report(
-    differences(pairs(*_UNCANCELLED, keys=[*KEY, "occurrence"], equals="IS NOT DISTINCT FROM")),
-    f"{KEY_LIST}, occurrence",
-)
+
+def _one_to_one(values: Sequence[str], wanted: str = "true") -> str:
+    rows = f"SELECT {KEY_LIST}, {each('@', values)} FROM snapshot_%s WHERE {wanted}"
+    uncancelled = [
+        f"""(SELECT *, row_number() OVER (
+                 PARTITION BY {KEY_LIST} ORDER BY {each("@ NULLS LAST", values)}) AS occurrence
+             FROM ({rows % side} EXCEPT ALL {rows % other}))"""
+        for side, other in (("old", "new"), ("new", "old"))
+    ]
+    joined = pairs(*uncancelled, values, [*KEY, "occurrence"], equals="IS NOT DISTINCT FROM")
+    return keyed_report(differences(joined, values), f"{KEY_LIST}, occurrence")
+
+
+DIFF_REPEATS_ONE_TO_ONE = _one_to_one(VALUES)
+
+DIFF_BY_CHECKSUMS = _one_to_one(["note"], "note IS NOT NULL")
 
 _MEASURES = [
     f"""(SELECT {KEY_LIST}, amount, CASE WHEN NOT isnan(fx_rate) THEN fx_rate END AS rate,

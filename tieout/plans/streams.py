@@ -10,11 +10,11 @@ from tieout.plans.dataset import (
     KEY,
     RECENCY,
     VALUES,
-    as_csv_files,
     exports,
+    result_folder,
 )
-from tieout.sources.csv_files import stream_csv
-from tieout.sources.scratch import scratch_folder
+from tieout.sources.csv_files import stream_csv, write_csv_folder
+from tieout.sources.filesystem import child
 from tieout.sources.tables import read_table, stream_table
 from tieout.streaming.against_baseline import ArrivingExportReport, ChangeReport, HourlyDifferences
 from tieout.streaming.audit_trail import AuditTrail
@@ -26,43 +26,53 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "change_feed", CHANGE_SCHEMA)
 
 
-def stream_csv_cell_report(spark: SparkSession, folder: str) -> DataFrame:
+def stream_csv_cell_report(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """The cell report of the exports, built up while the new one's CSV files arrive."""
     old, new = exports(spark, folder)
-    job = ArrivingExportReport(old, scratch_folder(spark, "stream"), KEY, VALUES)
-    job.catch_up(stream_csv(spark, as_csv_files(new), new.columns))
+    result_path = result_folder(spark, keep)
+    inbox = child(result_path, "inbox")
+    job = ArrivingExportReport(old, result_path, KEY, VALUES)
+    if not job.has_started():
+        write_csv_folder(new, inbox)
+    job.catch_up(stream_csv(spark, inbox, new.columns))
     return job.finish()
 
 
-def stream_baseline_diff(spark: SparkSession, folder: str) -> DataFrame:
+def stream_baseline_diff(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """The cells in which each arriving change departs from the old snapshot."""
     old = read_table(spark, folder, "snapshot_old")
-    job = ChangeReport(old, scratch_folder(spark, "stream"), KEY, VALUES)
+    job = ChangeReport(old, result_folder(spark, keep), KEY, VALUES)
     return job.catch_up(_changes(spark, folder))
 
 
-def stream_hourly_differences(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_differences(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """Hour by hour, how the changes depart from the old snapshot and how many came late."""
     old = read_table(spark, folder, "snapshot_old")
-    job = HourlyDifferences(old, scratch_folder(spark, "stream"), KEY, VALUES)
+    job = HourlyDifferences(old, result_folder(spark, keep), KEY, VALUES)
     return job.catch_up(_changes(spark, folder))
 
 
-def stream_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_snapshot_upsert(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """A stored copy of the old snapshot after all upserts and deletes have arrived."""
-    job = LiveCopy(spark, scratch_folder(spark, "stream"), KEY, VALUES)
+    job = LiveCopy(spark, result_folder(spark, keep), KEY, VALUES)
     job.load(read_table(spark, folder, "snapshot_old"), RECENCY)
     return job.catch_up(_changes(spark, folder))
 
 
-def stream_cell_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cell_changes(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """The audit trail of the change log, each change against its key's previous one."""
-    job = AuditTrail(spark, scratch_folder(spark, "stream"), KEY, VALUES)
+    job = AuditTrail(spark, result_folder(spark, keep), KEY, VALUES)
     return job.catch_up(_changes(spark, folder))
 
 
-def stream_source_match(spark: SparkSession, folder: str) -> DataFrame:
+def stream_source_match(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
     """The ledger's and billing's copies matched within an hour, and those left without a match."""
     sources = (BASELINE_SOURCE, "billing")
-    job = SourceMatch(spark, scratch_folder(spark, "stream"), KEY, COPY_VALUES, sources)
+    job = SourceMatch(spark, result_folder(spark, keep), KEY, COPY_VALUES, sources)
     return job.catch_up(stream_table(spark, folder, "source_copies", COPY_SCHEMA))

@@ -68,5 +68,6 @@ STREAM_SOURCE_MATCH = f"""
                 ELSE 'differ' END AS outcome
     FROM (FROM copies WHERE source_name = 'ledger') o
     FULL JOIN (FROM copies WHERE source_name = 'billing') n
-      ON {_SAME_KEY} AND n.seen_at BETWEEN o.seen_at - INTERVAL 1 HOUR AND o.seen_at + INTERVAL 1 HOUR
+      ON {_SAME_KEY}
+     AND n.seen_at BETWEEN o.seen_at - INTERVAL 1 HOUR AND o.seen_at + INTERVAL 1 HOUR
 """

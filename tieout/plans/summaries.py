@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import amounts, causes, summaries
+from tieout.operators import causes, summaries
 from tieout.operators.exports import with_nulls
 from tieout.plans.dataset import ACCOUNT, KEY, VALUES, exports, snapshots
 
@@ -32,16 +32,6 @@ def account_match_rates(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.match_rates(*snapshots(spark, folder), KEY, VALUES, ACCOUNT)
 
 
-def amount_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """The move from the old control total to the new one, by new, missed and changed keys."""
-    return amounts.amount_bridge(*snapshots(spark, folder), KEY, "amount", ACCOUNT)
-
-
-def largest_amount_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's ten largest changes of an amount."""
-    return amounts.largest_changes(*snapshots(spark, folder), KEY, "amount", ACCOUNT, size=10)
-
-
 def change_causes(spark: SparkSession, folder: str) -> DataFrame:
     """The exports' changed fields sorted into formatting noise, truncation and other edits."""
     return causes.change_causes(*map(with_nulls, exports(spark, folder)), KEY, VALUES)

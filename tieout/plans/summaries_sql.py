@@ -59,37 +59,6 @@ ACCOUNT_MATCH_RATES = f"""
     FROM outcomes GROUP BY account_id
 """
 
-_STEPS = ["old_total", "new_amount", "missed_amount", "changed_amount", "new_total"]
-AMOUNT_BRIDGE = f"""
-    WITH marked AS (
-        SELECT *, {COMPLETE_KEY} AND count(DISTINCT side) OVER (PARTITION BY {KEY_LIST}) = 2
-               AS shared
-        FROM {BOTH_SNAPSHOTS}),
-    steps AS (
-        SELECT account_id,
-               if(side = 'old', amount, 0) AS old_total,
-               if(side = 'new' AND NOT shared, amount, 0) AS new_amount,
-               if(side = 'old' AND NOT shared, amount, 0) AS missed_amount,
-               if(shared, if(side = 'new', amount, -amount), 0) AS changed_amount,
-               if(side = 'new', amount, 0) AS new_total
-        FROM marked)
-    SELECT if(grouping(account_id) = 0, 'account', 'total') AS level, account_id,
-           {each("coalesce(sum(@), 0)::DECIMAL(38, 2) AS @", _STEPS)}
-    FROM steps GROUP BY ROLLUP (account_id)
-"""
-
-LARGEST_AMOUNT_CHANGES = f"""
-    WITH changes AS (
-        SELECT DISTINCT {KEY_LIST}, amount_old AS old_amount, amount_new AS new_amount,
-               (amount_new::DECIMAL(20, 2) - amount_old)::DECIMAL(19, 2) AS delta
-        FROM {pairs(join="INNER")} WHERE amount_old <> amount_new)
-    SELECT account_id,
-           row_number() OVER (PARTITION BY account_id
-               ORDER BY abs(delta) DESC, doc_ref, line_no, old_amount, new_amount)::INT AS position,
-           doc_ref, line_no, old_amount, new_amount, delta
-    FROM changes QUALIFY position <= 10
-"""
-
 CHANGE_CAUSES = rf"""
     SELECT column_name, CASE
             WHEN regexp_full_match(old_value, {NUMBER}) AND regexp_full_match(new_value, {NUMBER})

@@ -90,10 +90,10 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = (
         lines.groupBy("path", "start")
         .agg(F.sum("odd").alias("odd"))
-        .withColumn("block", F.monotonically_increasing_id())
         .withColumns(
             {
-                "file": F.min("block").over(in_file),
+                "file": F.xxhash64("path"),
+                "block": F.xxhash64("path", "start"),
                 "odd_in_file": F.sum("odd").over(in_file),
                 "odd_earlier": F.sum("odd").over(in_file.orderBy("start")) - F.col("odd"),
             }

@@ -24,8 +24,8 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 # Checking each file's header makes a reordered file an error instead of silently wrong columns.
 _READING = {**_DIALECT, "multiLine": True, "header": True, "enforceSchema": False}
 # A file is cut into blocks if it has more bytes than this, and more than this many cores' shares.
-_WHOLE_FILE_BYTES = 64 << 20
-_WHOLE_FILE_SHARES = 3
+_WHOLE_FILE_BYTES = 256 << 20
+_WHOLE_FILE_SHARES = 6
 
 
 def read_csv(
@@ -35,13 +35,13 @@ def read_csv(
 
     Args:
         names: the columns to keep, which the header must have; by default all.
-        multiline: whether fields may hold line breaks. If so, a file that is too large for one
-            task takes an extra pass to be split, and is parsed right away.
+        multiline: whether fields may hold line breaks. If so, files that are too large for one task
+            or whose lines end in CRLF are parsed right away by :mod:`.csv_blocks`.
     """
     rows = spark.read.options(**_READING).csv(str(path), multiLine=multiline)
     names = names or rows.columns
     check_names(names, rows.columns)
-    if multiline and _has_outsized_file(rows, path):
+    if multiline and (_has_outsized_file(rows, path) or _has_crlf_line_ends(spark, path)):
         try:
             return read_in_blocks(spark, path, rows.columns, names)
         except IrregularCsv as reason:
@@ -97,7 +97,7 @@ def _text_schema(names: Sequence[str]) -> T.StructType:
 def _read_back(rows: DataFrame, path: str, header: bool = True) -> DataFrame:
     """The written ``rows`` as text. Empty text stays empty in the columns that cannot be null."""
     reader = rows.sparkSession.read.options(**_READING)
-    written = reader.csv(str(path), _text_schema(rows.columns), header=header)
+    written = reader.csv(str(path), _text_schema(rows.columns), header=header, lineSep="\n")
     fields = [
         (value if field.nullable else F.coalesce(value, F.lit(""))).alias(field.name)
         for field, value in zip(rows.schema, columns(rows.columns), strict=True)
@@ -113,3 +113,9 @@ def _has_outsized_file(rows: DataFrame, path: str) -> bool:
         return False
     files = spark.read.format("binaryFile").load(str(path))
     return not files.where(F.col("length") > int(limit)).isEmpty()
+
+
+def _has_crlf_line_ends(spark: SparkSession, path: str) -> bool:
+    """In such files, Spark's own reader would turn a CRLF within a field into a line feed."""
+    first_line = spark.read.text(str(path), lineSep="\n").first()
+    return first_line is not None and first_line.value.endswith("\r")

@@ -28,7 +28,8 @@ def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 
     lines = stage(reduce(DataFrame.union, [read(*entry) for entry in folders.items()]), "lines")
     block = ["side", "file_name", "block"]
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("side", "file_name").orderBy("block"))
+    in_file = Window.partitionBy("side", "file_name").orderBy("block")
+    lines_so_far = F.sum(F.count("*")).over(in_file)
     shifts = lines.groupBy(*block).agg((lines_so_far - F.max("serial")).alias("shift"))
     line_number = (F.col("serial") + F.col("shift")).alias("line_number")
     return lines.join(shifts, block).select("side", "file_name", line_number, "line_text")

@@ -14,7 +14,8 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a local session may do without setting one."""
     folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
@@ -28,7 +29,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
     if enclosing := _short_lived_folder.get():
         return filesystem.make_folder(spark, enclosing, label)
-    return filesystem.make_folder(spark, _shared_folder(spark), f"tieout-{label}", until_exit=True)
+    return filesystem.make_folder(spark, shared_folder(spark), f"tieout-{label}", until_exit=True)
 
 
 @contextmanager
@@ -37,7 +38,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
     A stream or another long-running application would otherwise pile them up.
     """
-    with filesystem.temporary_folder(spark, _shared_folder(spark), "tieout-step") as folder:
+    with filesystem.temporary_folder(spark, shared_folder(spark), "tieout-step") as folder:
         token = _short_lived_folder.set(folder)
         try:
             yield
@@ -57,7 +58,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`stage`, but keeps the partitions and the order of the rows within them."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

@@ -30,11 +30,14 @@ class Step:
     version: int
     label: str
 
+    def folder(self, table: str) -> str:
+        """Where this version's files of ``table`` go."""
+        return filesystem.child(self.path, table, self.label)
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store this version's rows of ``table`` and return a scan of them."""
-        folder = filesystem.child(self.path, table, self.label)
-        rows.write.parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        rows.write.parquet(self.folder(table))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.folder(table))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """:meth:`write` several tables side by side."""
@@ -55,19 +58,25 @@ class VersionedStore:
         return list(self._labels(table))
 
     @contextmanager
-    def commit(self, version: int) -> Iterator[Step]:
-        """Write a version within the block. It becomes visible if the block ends normally."""
+    def commit(self, version: int | None = None) -> Iterator[Step]:
+        """Write a version, by default the next. It becomes visible if the block ends normally."""
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
         step = Step(self.path, version, f"{version:012d}-{uuid.uuid4().hex}")
         yield step
         filesystem.write_text(self.spark, filesystem.child(self.path, _COMMITS, step.label))
         _log.info("committed version %d of %s", version, self.path)
 
-    def read(self, table: str, since: int = 0) -> DataFrame:
-        """The rows that the versions from ``since`` on wrote to ``table``."""
+    def folders(self, table: str, since: int = 0) -> list[str]:
+        """The folders, in order, that the versions from ``since`` on wrote for ``table``."""
         labels = [label for version, label in self._labels(table).items() if version >= since]
         if not labels:
             raise LookupError(f"{self.path} has no committed {table}")
-        return self.spark.read.parquet(*[filesystem.child(self.path, table, at) for at in labels])
+        return [filesystem.child(self.path, table, label) for label in labels]
+
+    def read(self, table: str, since: int = 0) -> DataFrame:
+        """The rows that the versions from ``since`` on wrote to ``table``."""
+        return self.spark.read.parquet(*self.folders(table, since))
 
     def read_last(self, table: str) -> DataFrame:
         """The rows that were last written to ``table``."""

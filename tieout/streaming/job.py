@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.columns import columns
 from tieout.session import estimated_bytes
-from tieout.sources.filesystem import child
+from tieout.sources.filesystem import child, is_folder
 from tieout.sources.scratch import cached, short_lived_scratch, stage
 from tieout.sources.store import Step, VersionedStore
 
@@ -60,6 +60,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
         self.store = VersionedStore(spark, path)
         self.keys, self.values = list(keys), list(values)
+        self._checkpoint = child(path, "_checkpoint")
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -73,10 +74,14 @@ class StreamJob(ABC):
         """The stream as :meth:`_apply` is to see it."""
         return stream
 
+    def has_started(self) -> bool:
+        """Whether a stream has been attached before, so that :meth:`start` would resume."""
+        return is_folder(self.store.spark, self._checkpoint)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self._prepare(stream).writeStream.foreachBatch(self._on_batch)
-        writer = writer.option("checkpointLocation", child(self.store.path, "_checkpoint"))
+        writer = writer.option("checkpointLocation", self._checkpoint)
         writer = writer.trigger(**trigger) if trigger else writer
         settings = stream.sparkSession.conf
         unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]

@@ -36,19 +36,19 @@ class SourceMatch(StreamJob):
         self._reach = within // timedelta(microseconds=1)
 
     def result(self) -> DataFrame:
-        """Each pair or unpaired row with both times and its outcome: agree, differ, <source>_only."""
+        """Each pair or unpaired row with its times and outcome: agree, differ or <source>_only."""
         key, copy = columns(self.keys), F.col(_COPY)
-        pairs = self.store.read("pairs")
+        source, pairs = copy["source_name"], self.store.read("pairs")
         differs = any_of(cell.differs for cell in cells_of(pairs, self.values))
         paired = pairs.select(
             *key,
-            *[F.col(side)["seen_at"].alias(f"{name}_seen_at") for side, name in self._sides.items()],
+            *[F.col(row)["seen_at"].alias(f"{name}_seen_at") for row, name in self._sides.items()],
             F.when(differs, "differ").otherwise("agree").alias("outcome"),
         )
         unpaired = self._without(self.store.read("unpaired"), self.store.read("withdrawn")).select(
             *key,
-            *[F.when(copy["source_name"] == name, copy["seen_at"]) for name in self._sides.values()],
-            F.concat(copy["source_name"], F.lit("_only")),
+            *[F.when(source == name, copy["seen_at"]) for name in self._sides.values()],
+            F.concat(source, F.lit("_only")),
         )
         return paired.union(unpaired)
 
