@@ -1,6 +1,7 @@
 """The jobs that read and write CSV files."""
 
 import csv
+import random
 from itertools import product
 from pathlib import Path
 
@@ -98,6 +99,17 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     assert read_records(tmp_path / "texts.csv") == as_written(written)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_control_characters_are_read_unchanged(spark, tmp_path, line_end):
+    # Made-up fields of the characters that CSV parsers treat specially.
+    draw, alphabet = random.Random(0), 'a",\\\n\r \t\0#\ufeff\uffff\x1a\x85'
+    records = [tuple("".join(draw.choices(alphabet, k=3)) for _ in "xyz") for _ in range(5000)]
+    with (tmp_path / "odd.csv").open("w", newline="", encoding="utf-8") as stream:
+        writer = csv.writer(stream, lineterminator=line_end, quoting=csv.QUOTE_ALL)
+        writer.writerows(["xyz", *records])
+    assert_rows(read_csv(spark, str(tmp_path / "odd.csv")), records)
+
+
 def test_the_kind_of_line_end_makes_no_difference(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes(b'id,v\n1,"a\r\nb"\n2,"a\nb"\n3,c\n')
     (tmp_path / "new.csv").write_bytes(b'id,"v"\r\n1,"a\r\nb"\r\n2,"a\r\nb"\r\n3,c\r\n')

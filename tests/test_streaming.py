@@ -1,6 +1,7 @@
 """Streaming jobs fed in several batches, out of order, and stopped in the middle of one."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.csv
@@ -8,7 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Stopped, assert_matches_sql, assert_rows, stopping_at, table
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    physical_plan,
+    settings,
+    stopping_at,
+    table,
+)
 from tieout.plans import streams_sql
 from tieout.plans.dataset import CHANGE_SCHEMA, COPY_SCHEMA, COPY_VALUES, KEY, RECENCY, VALUES
 from tieout.sources.csv_files import stream_csv
@@ -103,6 +112,20 @@ def test_live_copy_with_compaction(spark, old, store, feed_changes, awkward_fold
     assert job.quarantined_rows().count() == old.where(incomplete).count()
 
 
+def test_few_updates_are_merged_without_shuffling_a_large_base(spark, store, tmp_path):
+    schema = "change_id bigint, changed_at timestamp, op string, id bigint, v bigint"
+    noon = datetime(2025, 3, 1, 12)
+    changes = table(spark, [(1, noon, "delete", 1, None), (2, noon, "upsert", 2, -1)], schema)
+    changes.coalesce(1).write.parquet(str(tmp_path / "inbox.parquet"))
+    job = LiveCopy(spark, store, ["id"], ["v"])
+    job.load(spark.range(20_000).selectExpr("id", "id AS v"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        current = job.catch_up(stream_table(spark, str(tmp_path), "inbox", schema))
+        assert "LeftAnti, BuildRight" in physical_plan(current)
+    assert current.count() == 19_999
+    assert_rows(current.where("id < 3"), [(0, 0, None), (2, -1, 2)])
+
+
 @pytest.mark.usefixtures("any_slicing")
 def test_audit_trail_is_corrected_by_late_changes(spark, store, feed_changes, awkward_folder):
     job = AuditTrail(spark, store, KEY, VALUES)

@@ -7,6 +7,11 @@ from pyspark.sql import types as T
 _MAX_DECIMAL_DIGITS = 38
 _BIGINT_DIGITS = 19
 _EXACT_NUMBERS = (T.IntegralType, T.DecimalType)
+# By default, JSON drops a timestamp's microseconds.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def holds_map(data_type: T.DataType) -> bool:
@@ -29,7 +34,7 @@ def comparable(value: Column, own: T.DataType, other: T.DataType) -> Column:
     if isinstance(other, T.NullType) or own.simpleString() == other.simpleString():
         if isinstance(own, T.MapType) and not holds_map(own.valueType):
             return F.array_sort(F.map_entries(value))
-        return F.to_json(value) if holds_map(own) else value
+        return F.to_json(value, _EXACT_JSON) if holds_map(own) else value
     if isinstance(own, T.IntegralType) and isinstance(other, T.IntegralType):
         return value.cast("bigint")
     if isinstance(own, _EXACT_NUMBERS) and isinstance(other, _EXACT_NUMBERS):
@@ -63,5 +68,5 @@ def identity_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BinaryType):
         return F.hex(value)
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(value)
+        return F.to_json(value, _EXACT_JSON)
     return value.cast("string")

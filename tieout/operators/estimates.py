@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tieout.functions.columns import column, columns, none_null, total
 from tieout.operators.crowds import PLACE, Crowd, cell_counts, combine_values, pairs_and_crowd
-from tieout.operators.multi_source import source_pairs
+from tieout.operators.multi_source import source_names, source_pairs
 from tieout.operators.ordering import with_running_totals
 from tieout.operators.pairing import IS_OLD, cells_of, harmonize, stack_sides, union_all
 from tieout.operators.rules import ENTRY, by_cell
@@ -65,7 +65,7 @@ def key_overlap(sketches: DataFrame) -> DataFrame:
     """For every two of the :func:`key_sketches`, the estimated keys of each and of both."""
     a_keys, b_keys = F.theta_sketch_estimate("a.sketch"), F.theta_sketch_estimate("b.sketch")
     shared = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
-    return source_pairs(sketches).select(
+    return source_pairs(sketches, source_names(sketches, "source")).select(
         F.col("a.source").alias("source_a"),
         F.col("b.source").alias("source_b"),
         a_keys.alias("a_keys"),

@@ -1,7 +1,8 @@
 """Reconciling several systems' copies of the same records."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tieout.operators.diff import diff
 from tieout.operators.pairing import greatest_per_key, latest_rows, union_all, version_order
 from tieout.sources.scratch import stage
 
-# Sources are systems, so they are few. Their names are collected and become part of plans.
+# Sources are systems, so they are few. This bounds all that is collected, per key or overall.
 MAX_SOURCES = 10_000
 
 
@@ -28,13 +29,19 @@ class Copies:
     source: str
     recency: Sequence[str] = ()
 
+    @cached_property
+    def sources(self) -> list[str]:
+        """The names of the sources in order."""
+        return source_names(self.rows, self.source)
+
     def of(self, source: str) -> DataFrame:
         """The rows of one source."""
         return self.rows.where(column(self.source) == source)
 
     def per_key(self) -> DataFrame:
         """Per complete key, the sorted array ``_sources`` and per value column a parallel array."""
-        latest = latest_rows(self.rows, [*self.keys, self.source], self.values, self.recency)
+        known = self.rows.where(column(self.source).isin(self.sources))
+        latest = latest_rows(known, [*self.keys, self.source], self.values, self.recency)
         copies = F.sort_array(F.collect_list(F.struct(*columns([self.source, *self.values]))))
         return (
             latest.groupBy(*columns(self.keys))
@@ -47,32 +54,37 @@ class Copies:
         )
 
 
-def collect_per_source(rows: DataFrame) -> list:
-    """Collect a table with one row per source, failing if it is too large to be one."""
-    collected = rows.take(MAX_SOURCES + 1)
-    if len(collected) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; is this the column that names them?")
-    return collected
+def source_names(rows: DataFrame, source: str) -> list[str]:
+    """The values of the column ``source`` in order."""
+    names = _collect_per_source(rows.select(column(source)).dropna().distinct())
+    return sorted(name for (name,) in names)
 
 
-def source_pairs(per_source: DataFrame) -> DataFrame:
+def source_pairs(per_source: DataFrame, names: Sequence[str]) -> DataFrame:
     """Every two rows of a table with one row per ``source``, as structs ``a`` before ``b``."""
-    later = F.filter(_source_names(per_source, "source"), lambda name: name > F.col("source"))
+    later = F.filter(_array_of(names), lambda name: name > F.col("source"))
     firsts = per_source.select(F.struct("*").alias("a"), F.explode(later).alias("source"))
     seconds = per_source.select(F.struct("*").alias("b"), "source")
     return firsts.join(seconds, "source").drop("source")
 
 
-def _source_names(rows: DataFrame, source: str) -> Column:
-    names = [name for (name,) in collect_per_source(rows.select(column(source)).distinct())]
-    return F.lit(sorted(names)).cast("array<string>")
+def _collect_per_source(rows: DataFrame) -> list:
+    """Collect a table with one row per source, failing if it is too large to be one."""
+    collected = rows.take(MAX_SOURCES + 1)
+    if len(collected) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources; is this the column that names them?")
+    return collected
+
+
+def _array_of(names: Iterable[str]) -> Column:
+    return F.lit(list(names)).cast("array<string>")
 
 
 def diff_against_baseline(copies: Copies, baseline: str) -> DataFrame:
     """The cell diff of the ``baseline`` source with each other source, in one join."""
-    others = copies.rows.where(column(copies.source) != baseline)
-    each_other = F.explode(_source_names(others, copies.source))
+    each_other = F.explode(_array_of(name for name in copies.sources if name != baseline))
     old = copies.of(baseline).withColumn(copies.source, each_other)
+    others = copies.rows.where(column(copies.source) != baseline)
     return diff(old, others, [copies.source, *copies.keys], copies.values)
 
 
@@ -167,7 +179,7 @@ def agreement(copies: Copies) -> DataFrame:
         .groupBy("a.source")
         .agg(F.sum(cells).alias("keys"))
     )
-    every_pair = source_pairs(sizes).select(
+    every_pair = source_pairs(sizes, copies.sources).select(
         *names,
         F.explode(F.lit(list(copies.values))).alias("column_name"),
         F.col("a.keys").alias("a_keys"),
@@ -243,7 +255,7 @@ def trust(copies: Copies, iterations: int = 10) -> DataFrame:
 
     result = iterate({})
     for _ in range(iterations - 1):
-        result = iterate({row.source: row.trust for row in collect_per_source(result)})
+        result = iterate({row.source: row.trust for row in _collect_per_source(result)})
     return result.withColumnRenamed("source", copies.source)
 
 

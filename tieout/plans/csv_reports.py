@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.configured import run_comparisons
 from tieout.jobs.csv_reports import compare_csv
-from tieout.plans.dataset import KEY, VALUES, exports, result_folder
+from tieout.plans.dataset import KEY, VALUES, exports, lay_out_as_csv, result_folder
 from tieout.session import side_by_side
-from tieout.sources.csv_files import write_csv_folder
 from tieout.sources.filesystem import child, temporary_folder
 from tieout.sources.scratch import shared_folder
 from tieout.sources.tables import read_table
@@ -69,8 +68,7 @@ def _report(spark: SparkSession, folder: str, style: str, keep: str | None) -> D
     with temporary_folder(spark, shared_folder(spark), "tieout-exports") as inbox:
 
         def lay_out(export: str) -> str:
-            write_csv_folder(read_table(spark, folder, export), child(inbox, export))
-            return child(inbox, export)
+            return lay_out_as_csv(read_table(spark, folder, export), child(inbox, export))
 
         old_path, new_path = side_by_side(spark, lay_out, ["export_old", "export_new"])
         return compare_csv(spark, old_path, new_path, KEY, VALUES, result_path, style)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.operators.multi_source import Copies
 from tieout.operators.timeline import Snapshots
 from tieout.session import side_by_side
+from tieout.sources.csv_files import write_csv_folder
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import read_table
 
@@ -39,6 +40,13 @@ def exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return _both_sides(spark, folder, "export")
 
 
+def lay_out_as_csv(export: DataFrame, path: str) -> str:
+    """Write an export's fields, unchanged, as header CSV files: at least one file per core."""
+    cores = export.sparkSession.sparkContext.defaultParallelism
+    write_csv_folder(export, path, rows_per_file=export.count() // cores + 1)
+    return path
+
+
 def result_folder(spark: SparkSession, keep: str | None) -> str:
     """Where a plan writes: to ``keep``, or else to scratch space that ends with the application."""
     return keep or scratch_folder(spark, "result")

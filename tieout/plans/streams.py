@@ -11,9 +11,10 @@ from tieout.plans.dataset import (
     RECENCY,
     VALUES,
     exports,
+    lay_out_as_csv,
     result_folder,
 )
-from tieout.sources.csv_files import stream_csv, write_csv_folder
+from tieout.sources.csv_files import stream_csv
 from tieout.sources.filesystem import child
 from tieout.sources.tables import read_table, stream_table
 from tieout.streaming.against_baseline import ArrivingExportReport, ChangeReport, HourlyDifferences
@@ -35,7 +36,7 @@ def stream_csv_cell_report(
     inbox = child(result_path, "inbox")
     job = ArrivingExportReport(old, result_path, KEY, VALUES)
     if not job.has_started():
-        write_csv_folder(new, inbox)
+        lay_out_as_csv(new, inbox)
     job.catch_up(stream_csv(spark, inbox, new.columns))
     return job.finish()
 

@@ -21,8 +21,15 @@ _log = logging.getLogger(__name__)
 
 # Quotes are doubled, a backslash is ordinary text and white space is part of the field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Checking each file's header makes a reordered file an error instead of silently wrong columns.
-_READING = {**_DIALECT, "multiLine": True, "header": True, "enforceSchema": False}
+_READING = {
+    **_DIALECT,
+    "multiLine": True,
+    "header": True,
+    # Checking each file's header makes a reordered file an error instead of silently wrong columns.
+    "enforceSchema": False,
+    # Left unset, this is the NUL character, which then vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 # A file is cut into blocks if it has more bytes than this, and more than this many cores' shares.
 _WHOLE_FILE_BYTES = 256 << 20
 _WHOLE_FILE_SHARES = 6
@@ -59,9 +66,10 @@ def stream_csv(
     return reader.csv(str(folder))
 
 
-def write_csv_folder(rows: DataFrame, path: str) -> DataFrame:
+def write_csv_folder(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
     """Write a folder of header CSV files in place of an earlier one and return a scan of it."""
-    replacing(rows, path).options(header=True, **_DIALECT).csv(str(path))
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    replacing(rows, path).options(header=True, **_DIALECT, **limit).csv(str(path))
     return _read_back(rows, path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import columns, none_null
 from tieout.operators.change_log import CHANGE_ORDER, is_delete
 from tieout.operators.pairing import latest_rows, union_all
+from tieout.session import fits_broadcast
 from tieout.sources.store import Step
 from tieout.streaming.job import Batch, StreamJob
 
@@ -46,7 +47,7 @@ class LiveCopy(StreamJob):
             step.write_all(base=rows.withColumns(unchanged), quarantined_rows=rejected)
 
     def result(self) -> DataFrame:
-        current = self._last_changes(self._layers()).where(~is_delete(F.col("op")))
+        current = self._merged().where(~is_delete(F.col("op")))
         last_change = F.col("change_id").alias("last_change_id")
         return current.select(*columns([*self.keys, *self.values]), last_change)
 
@@ -61,19 +62,27 @@ class LiveCopy(StreamJob):
     def _apply(self, batch: Batch, step: Step) -> None:
         rejected = batch.rows.where(~none_null(self.keys))
         if step.version - max(self.store.versions("base"), default=0) < self.compact_after:
-            step.write_all(updates=self._last_changes([batch.rows]), quarantined_changes=rejected)
+            step.write_all(updates=self._last_changes(batch.rows), quarantined_changes=rejected)
         else:
-            folded = self._last_changes([*self._layers(), batch.rows])
-            step.write_all(base=folded, quarantined_changes=rejected)
+            step.write_all(base=self._merged(batch.rows), quarantined_changes=rejected)
 
-    def _layers(self) -> list[DataFrame]:
-        """The last base, and the updates that came after it."""
-        since = max(self.store.versions("base"), default=0)
-        return [
-            self.store.read(table, since)
-            for table in ("base", "updates")
-            if any(version >= since for version in self.store.versions(table))
-        ]
+    def _merged(self, *arrived: DataFrame) -> DataFrame:
+        """The last base with the updates that came after it, deletes still included."""
+        since = max(self.store.versions("base"), default=-1)
+        layers = list(arrived)
+        if max(self.store.versions("updates"), default=-1) > since:
+            layers.append(self.store.read("updates", since))
+        if since < 0:
+            return self._last_changes(*layers)
+        base = self.store.read("base", since)
+        if not layers:
+            return base
+        touched = union_all(layers).select(*columns(self.keys)).distinct()
+        if fits_broadcast(base) or not fits_broadcast(touched):
+            return self._last_changes(base, *layers)
+        # The bulk of a large base then passes without a shuffle.
+        contested, settled = (base.join(touched, self.keys, how) for how in ("semi", "anti"))
+        return settled.unionByName(self._last_changes(contested, *layers))
 
-    def _last_changes(self, layers: Sequence[DataFrame]) -> DataFrame:
+    def _last_changes(self, *layers: DataFrame) -> DataFrame:
         return latest_rows(union_all(layers), self.keys, [*CHANGE_ORDER, "op", *self.values])

@@ -57,9 +57,10 @@ class SourceMatch(StreamJob):
         return pack(wanted, self.keys, ["source_name", "seen_at", *self.values], _COPY).distinct()
 
     def _apply(self, batch: Batch, step: Step) -> None:
-        arrived = step.write("copies", batch.rows)
+        stored = step.write("copies", batch.rows.withColumn("_seen", _seen_micros()))
+        arrived = stored.drop("_seen")
         if self.store.versions("copies"):
-            earlier = batch.narrow(self.store.read("copies"), self.keys)
+            earlier = batch.narrow(self._copies_within_reach(stored), self.keys)
             pairs = self._pair(arrived, arrived.union(earlier)).union(self._pair(earlier, arrived))
         else:
             pairs = self._pair(arrived, arrived)
@@ -69,10 +70,15 @@ class SourceMatch(StreamJob):
             unpaired=self._without(arrived, partners), withdrawn=self._without(partners, arrived)
         )
 
+    def _copies_within_reach(self, arrived: DataFrame) -> DataFrame:
+        """The earlier copies around the batch's times. Parquet statistics skip the older files."""
+        first, last = (end or 0 for end in arrived.agg(F.min("_seen"), F.max("_seen")).first())
+        is_near = F.col("_seen").between(first - self._reach, last + self._reach)
+        return self.store.read("copies").where(is_near).drop("_seen")
+
     def _pair(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """Join on the key and a time slot, so a busy key's rows only meet their neighbours."""
-        seen = F.unix_micros(F.col(_COPY)["seen_at"])
-        width = 2 * self._reach + 1
+        seen, width = _seen_micros(), 2 * self._reach + 1
 
         def slot(moment: Column) -> Column:
             return moment - F.pmod(moment, width)
@@ -92,3 +98,7 @@ class SourceMatch(StreamJob):
 
     def _without(self, copies: DataFrame, others: DataFrame) -> DataFrame:
         return copies.join(others, [*self.keys, _COPY], "left_anti")
+
+
+def _seen_micros() -> Column:
+    return F.unix_micros(F.col(_COPY)["seen_at"])
