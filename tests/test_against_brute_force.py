@@ -8,6 +8,7 @@ import pytest
 
 from tests.brute_force import greedy_matches, longest_common_subsequence
 from tests.support import assert_rows, rows_of, run_sql, table
+from tieout.operators import leftovers
 from tieout.operators.fingerprints import fingerprint_groups
 from tieout.operators.leftovers import match_leftovers
 from tieout.plans.common_sql import BOTH_SNAPSHOTS, KEY_LIST, LINE_LIST, pairs
@@ -53,12 +54,12 @@ def test_fingerprints_notice_where_a_value_stands(spark):
 
 
 def test_leftovers_are_matched_greedily(spark, folder):
-    leftovers = f"""
+    single_rows = f"""
         FROM (SELECT side, account_id, title, due_date, doc_ref, line_no, amount
               FROM {BOTH_SNAPSHOTS} QUALIFY count(*) OVER (PARTITION BY {KEY_LIST}) = 1)
         WHERE COLUMNS(*) IS NOT NULL"""
     groups = defaultdict(lambda: {"old": {}, "new": {}})
-    for side, *group, ref, line, amount in rows_of(run_sql(folder, leftovers)):
+    for side, *group, ref, line, amount in rows_of(run_sql(folder, single_rows)):
         groups[tuple(group)][side][ref, line] = amount
     expected = [
         (group[0], *old_key, *new_key, gap)
@@ -90,3 +91,19 @@ def test_groups_too_large_for_one_task_give_the_same_matches(spark):
         expected += [(one, other, gap) for gap, one, other in greedy_matches(*sides)]
     sides = [table(spark, rows, "shape string, id int, amount int") for rows in (old, new)]
     assert_rows(match_leftovers(*sides, ["id"], ["shape"], "amount", max_swept_rows=16), expected)
+
+
+def test_a_chain_of_preferences_takes_few_passes(spark, monkeypatch):
+    passes, mirror = [], leftovers._settle_mirrored_rows
+
+    def counted_pass(rows):
+        passes.append(rows)
+        return mirror(rows)
+
+    monkeypatch.setattr(leftovers, "_settle_mirrored_rows", counted_pass)
+    amounts = [{key: key for key in range(first, 200, 2)} for first in (0, 1)]
+    schema = "id int, amount int, shape string"
+    sides = [table(spark, [(*row, "chain") for row in side.items()], schema) for side in amounts]
+    matches = match_leftovers(*sides, ["id"], ["shape"], "amount", max_swept_rows=80)
+    assert_rows(matches, [(one, other, gap) for gap, one, other in greedy_matches(*amounts)])
+    assert len(passes) == 2

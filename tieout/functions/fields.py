@@ -59,7 +59,11 @@ def as_date(field: Column) -> Column:
 def plain_number(field: Column) -> Column:
     """A number field without needless zeros or sign, so that equal values are equal texts."""
     digits = F.regexp_replace(field, _SIGNIFICANT_DIGITS, "$1$2$3")
-    return F.when(field.startswith("-0") & (digits == "-0"), "0").otherwise(digits)
+    return (
+        F.when(field.startswith("-0"), F.when(digits == "-0", "0").otherwise(digits))
+        .when(field.startswith("0") | (field.endswith("0") & field.contains(".")), digits)
+        .otherwise(field)
+    )
 
 
 def read_field(field: Column, data_type: T.DataType) -> Column:

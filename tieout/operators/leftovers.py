@@ -6,6 +6,7 @@ larger one is first shrunk by distributed passes that settle only matches which
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def match_leftovers(
 
 def _match(rows: DataFrame, max_swept_rows: int) -> DataFrame:
     found = []
-    settle = _settle_equal_amounts
+    settle, settle_best_rows = _settle_equal_amounts, partial(_settle_best_rows, max_swept_rows)
     while True:
         large = (
             rows.groupBy("group")
@@ -81,7 +82,8 @@ def _match(rows: DataFrame, max_swept_rows: int) -> DataFrame:
         found += [certain, _sweep(marked.where("is_open IS NULL"))]
         taken = certain.select(F.explode(F.array("old.key", "new.key")).alias("key"))
         rows = stage(still_open.join(taken, "key", "left_anti"), "leftovers")
-        settle = _settle_mirrored_rows
+        has_stalled = settle is _settle_mirrored_rows and certain.count() < max_swept_rows // 4
+        settle = settle_best_rows if has_stalled else _settle_mirrored_rows
 
 
 def _sweep(rows: DataFrame) -> DataFrame:
@@ -118,19 +120,8 @@ def _settle_mirrored_rows(rows: DataFrame) -> DataFrame:
     rows prefer it to the nearest candidate in their other direction. The best candidate of a group
     always qualifies, so every pass makes progress.
     """
-    counted = with_running_totals(
-        rows,
-        ["group"],
-        [F.col("amount"), F.col("key")],
-        {"place": F.lit(1), "olds": F.col(IS_OLD).cast("int")},
-    )
-    others_before = F.when(F.col(IS_OLD), F.col("place") - F.col("olds")).otherwise(F.col("olds"))
-    counted = stage(counted.withColumn("run", others_before), "runs")
     placed = with_running_totals(
-        stage(lookup(counted, _runs(counted), _RUN), "runs"),
-        _RUN,
-        [F.col("amount").desc(), F.col("key")],
-        {"rank_from_top": F.lit(1)},
+        _with_runs(rows), _RUN, [F.col("amount").desc(), F.col("key")], {"rank_from_top": F.lit(1)}
     )
 
     def offer(border: str, rank: Column, rival: str) -> Column:
@@ -156,6 +147,45 @@ def _settle_mirrored_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _settle_best_rows(size: int, rows: DataFrame) -> DataFrame:
+    """Sweep the ``size`` rows of each group that have the best candidates.
+
+    Any candidate that ranks before the last of these lies wholly among them, so up to there the
+    sweep is that of the whole group. This gets through long chains of rows that each prefer their
+    predecessor, of which mirroring would settle one match at a time.
+    """
+
+    def ranking(old: Column, new: Column) -> Column:
+        gap = F.abs(new["amount"] - old["amount"])
+        return F.struct(gap.alias("gap"), old["key"].alias("old"), new["key"].alias("new"))
+
+    def candidate_with(other: Column) -> Column:
+        own = F.struct("amount", "key")
+        ranked = F.when(F.col(IS_OLD), ranking(own, other)).otherwise(ranking(other, own))
+        return F.when(other.isNotNull(), ranked)
+
+    best = F.least(*map(candidate_with, columns(["nearest_below", "nearest_above"])))
+    hopeful = _with_runs(rows).select(*rows.columns, best.alias("best"))
+    ranked = with_running_totals(hopeful, ["group"], [F.col("best")], {"rank": F.lit(1)})
+    leading = stage(ranked.where(F.col("rank") <= size), "leftovers")
+    limits = leading.groupBy("group").agg(F.max("best").alias("limit"))
+    is_certain = ranking(F.col("old"), F.col("new")) < F.col("limit")
+    return _sweep(leading).join(limits, "group").where(is_certain).drop("limit")
+
+
+def _with_runs(rows: DataFrame) -> DataFrame:
+    """Each row with its ``place`` in its group's order of amounts, and the facts of its run."""
+    counted = with_running_totals(
+        rows,
+        ["group"],
+        [F.col("amount"), F.col("key")],
+        {"place": F.lit(1), "olds": F.col(IS_OLD).cast("int")},
+    )
+    others_before = F.when(F.col(IS_OLD), F.col("place") - F.col("olds")).otherwise(F.col("olds"))
+    counted = stage(counted.withColumn("run", others_before), "runs")
+    return stage(lookup(counted, _runs(counted), _RUN), "runs")
+
+
 def _runs(counted: DataFrame) -> DataFrame:
     """Each run with its two borders and the best row beyond either."""
     runs = counted.groupBy(*_RUN).agg(

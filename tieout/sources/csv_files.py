@@ -60,10 +60,8 @@ def stream_csv(
     spark: SparkSession, folder: str, header: Sequence[str], files_per_batch: int | None = None
 ) -> DataFrame:
     """The CSV files of ``folder``, present and future, as a stream of text columns."""
-    reader = spark.readStream.schema(_text_schema(header)).options(**_READING)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(str(folder))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.options(**_READING, **limit).csv(str(folder), _text_schema(header))
 
 
 def write_csv_folder(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:

@@ -19,14 +19,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, schema: str, batch_bytes: int = 64 << 30
+    spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same table as a stream of its files, about ``batch_bytes`` of them per micro-batch."""
+    """The same table as a stream of its files.
+
+    By default a batch takes all waiting files, so a backlog costs one pass over whatever the stream
+    is compared with.
+    """
     path = filesystem.child(folder, f"{name}.parquet")
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the name of a file.
         path = filesystem.child(folder, f"{{{name}.parquet}}")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:

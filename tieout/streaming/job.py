@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.functions.columns import columns
 from tieout.session import estimated_bytes
 from tieout.sources.filesystem import child, is_folder
-from tieout.sources.scratch import cached, short_lived_scratch, stage
+from tieout.sources.scratch import short_lived_scratch, stage
 from tieout.sources.store import Step, VersionedStore
 
 # Repeats are recognised however late they come, so their state is kept off the heap, and a batch
@@ -104,9 +104,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows), short_lived_scratch(rows.sparkSession):
-            # Counting also advances the stream's own state when the batch is then skipped.
-            batch, version = Batch(rows, rows.count()), batch_id + 1
+        with short_lived_scratch(rows.sparkSession):
+            # This also advances the stream's own state when the batch is then skipped.
+            rows, version = stage(rows, "batch"), batch_id + 1
             if version not in self.store.versions():
                 with self.store.commit(version) as step:
-                    self._apply(batch, step)
+                    self._apply(Batch(rows, rows.count()), step)
