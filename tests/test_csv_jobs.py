@@ -16,6 +16,7 @@ from tieout.sources.csv_files import read_csv, write_csv_file
 from tieout.sources.lines import read_lines
 from tieout.sources.tables import read_table
 
+# A worked example: two small exports, and the ordered report that they must give.
 KEYS, VALUES = ["c1", "c2", "c3"], ["c4", "c5"]
 OLD = "c1,c2,c3,c4,c5\n1,A,X,10,20\n2,B,Y,15,25\n3,C,Z,20,30\n"
 NEW = "c5,c4,extra,c3,c2,c1\n22,10,e,X,A,1\n25,17,e,Y,B,2\n40,30,e,W,D,4\n"

@@ -62,6 +62,25 @@ def test_rule_labels_the_right_cells(sides, rule):
     assert_rows(report.select("id", "column_name", F.substring("type", 1, 1)), expected)
 
 
+@pytest.mark.parametrize(
+    "before, after, expected",
+    [
+        ([(None, None)], [("X", 10)], [("text", None, "X", "New"), ("n", None, "10", "New")]),
+        ([("X", 10)], [(None, None)], [("text", "X", None, "Missed"), ("n", "10", None, "Missed")]),
+        ([], [("X", 10)], [("text", None, "X", "New"), ("n", None, "10", "New")]),
+        ([("X", 10)], [], [("text", "X", None, "Missed"), ("n", "10", None, "Missed")]),
+        ([("X", 10)], [("Z", 15)], [("text", "X", "Z", "Changed"), ("n", "10", "15", "Changed")]),
+        ([("Y", 20)], [("Y", 25)], [("n", "20", "25", "Changed")]),
+        ([("Y", 20)], [("Y", 20)], []),
+    ],
+)
+def test_mixed_types_are_reported_under_a_composite_key(spark, before, after, expected):
+    key, schema = (1, "A", 100), "a bigint, b string, c bigint, text string, n bigint"
+    old, new = (table(spark, [key + row for row in rows], schema) for rows in (before, after))
+    report = tieout.diff(old, new, ["a", "b", "c"], ["text", "n"])
+    assert_rows(report, [key + line for line in expected])
+
+
 def test_three_branches_overlap(sides):
     report = tieout.diff(*sides, ["id"], ["a", "b"], rule="three_branch")
     verdicts = report.where("column_name = 'a'").select("id", "type")
@@ -158,6 +177,7 @@ def test_a_key_named_like_a_report_column_needs_a_text_layout(spark):
         ("DATE'2025-03-01'", "'2025-03-01'", "'01/03/2025'"),
         ("array(1, NULL)", "array(1, NULL)", "array(NULL, 1)"),
         ("map('a', 1, 'b', 2)", "map('b', 2, 'a', 1)", "map('a', 1)"),
+        tuple(f"array(map(1, timestamp_micros({micros})))" for micros in (1, 1, 2)),
         ("NULL", "CAST(NULL AS INT)", "1"),
     ],
 )

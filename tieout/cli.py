@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.csv_reports import STYLES, compare_csv
@@ -29,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tieout").setLevel(logging.INFO)
     try:
         options.action(options)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         parser.error(str(refusal))
 
 

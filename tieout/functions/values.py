@@ -57,6 +57,15 @@ def _widened(value: Column, own: T.DecimalType, other: T.DecimalType) -> Column:
     return F.regexp_replace(text, r"\.?0*\z", "") if own.scale else text
 
 
+def identity_number(value: Column, data_type: T.DataType) -> Column | None:
+    """A bigint that is equal exactly when the values are; None if the type has no such form."""
+    if isinstance(data_type, T.IntegralType):
+        return value.cast("bigint")
+    if isinstance(data_type, T.DateType):
+        return F.unix_date(value).cast("bigint")
+    return F.unix_micros(value) if isinstance(data_type, T.TimestampType) else None
+
+
 def identity_text(value: Column, data_type: T.DataType) -> Column:
     """Text that is equal exactly when the values are, so mixed columns can share one grouping."""
     if isinstance(data_type, (T.FloatType, T.DoubleType)):

@@ -1,5 +1,6 @@
 """A cell report per night, each against the night before, built up over any number of runs."""
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import date
@@ -15,6 +16,8 @@ from tieout.sources import filesystem
 from tieout.sources.filesystem import child
 from tieout.sources.tables import write_table
 
+_log = logging.getLogger(__name__)
+
 # A file per date here holds the date it was compared with, and is empty while that is under way.
 _PROGRESS = "_progress"
 
@@ -34,6 +37,7 @@ def backfill(
         for day, previous in snapshots.previous_dates.items()
         if day in redo or complete.get(day) != previous
     ]
+    _log.info("%d of %d dates are to be compared", len(pending), len(snapshots.previous_dates))
     for batch in batched(pending, dates_per_job):
         _write_reports(snapshots, dict(batch), result_path)
 

@@ -1,5 +1,6 @@
 """Compare two CSV files, or folders of them, and write the report as CSV."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,8 @@ from tieout.sources import filesystem
 from tieout.sources.csv_files import read_csv, write_csv_file, write_csv_folder
 from tieout.validation import check_columns
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReportStyle:
@@ -90,6 +93,7 @@ def compare_csv(
         write(report.drop("position"), result_path)
     else:
         report = write(report, result_path)
+    _log.info("wrote the report on %s and %s to %s", old_path, new_path, result_path)
     if style.preview:
         report.show(PREVIEW_ROWS, truncate=False)
     return report
@@ -100,6 +104,8 @@ def _compare(
 ) -> DataFrame:
     sides = [with_nulls(side, style.missing_tokens) for side in (old, new)]
     numeric = numeric_columns(*sides, [*keys, *values]) if style.infer_numbers else []
+    if numeric:
+        _log.info("comparing %s as numbers", numeric)
     plain = {name: plain_number(column(name)) for name in numeric}
     sides = [side.withColumns(plain) for side in sides]
     options = {"rule": style.rule, "layout": style.layout, "null_safe_keys": style.null_safe_keys}

@@ -162,6 +162,7 @@ def audit_sample(moved: DataFrame, keys: Sequence[str], size: int, seed: str = "
     draw = (F.conv(digits, 16, 10).cast("double") + 1) / 16**_DRAW_HEX_DIGITS
     weight, order = F.abs("movement").cast("double"), [F.desc("_priority"), *columns(keys)]
     first = moved.withColumn("_priority", weight / draw).orderBy(*order).limit(size + 1)
+    # The windows see only the rows that the limit leaves.
     in_order = Window.orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_left_out = F.nth_value("_priority", size + 1).over(whole)

@@ -92,6 +92,7 @@ def preview_diff(
     lines = _lines(old, new, keys, values, rule)
     order = [term.asc_nulls_last() for term in _report_order(columns(keys), values)]
     first = lines.orderBy(*order).limit(size)
+    # The window sees only the lines that the limit leaves.
     position = F.row_number().over(Window.orderBy(*order))
     return first.select(position.alias("position"), *report_columns(keys, "type_first"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.functions.columns import column, total
-from tieout.functions.values import comparable, identity_text
+from tieout.functions.values import comparable, identity_number, identity_text
 from tieout.operators.crowds import cell_counts, split_off_crowd
 from tieout.operators.ordering import with_running_totals
 from tieout.operators.pairing import (
@@ -38,12 +38,12 @@ def profile_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     values = (
         _as_cells(old, True)
         .union(_as_cells(new, False))
-        .groupBy("column_name", "value")
+        .groupBy("column_name", "number", "text")
         .agg(*side_counts())
     )
     every_column = small_table(old.sparkSession, [[name] for name in names], "column_name string")
     declared = {side: _by_column_name(types[side]) for side in types}
-    is_null = F.col("value").isNull()
+    is_null = F.col("number").isNull() & F.col("text").isNull()
 
     def per_side(label: str, count_of) -> list[Column]:
         return [
@@ -70,8 +70,16 @@ def profile_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _as_cells(side: DataFrame, is_old: bool) -> DataFrame:
-    texts = [identity_text(column(f.name), f.dataType).alias(f.name) for f in side.schema]
-    return side.unpivot([F.lit(is_old).alias(IS_OLD)], texts, "column_name", "value")
+    """Each cell as a ``number`` where its type allows, which is cheaper to group, else as text."""
+    cells = []
+    for field in side.schema:
+        value = column(field.name)
+        if (number := identity_number(value, field.dataType)) is not None:
+            cells += [F.lit(field.name), number, F.lit(None)]
+        else:
+            cells += [F.lit(field.name), F.lit(None), identity_text(value, field.dataType)]
+    stacked = F.stack(F.lit(len(side.columns)), *cells).alias("column_name", "number", "text")
+    return side.select(F.lit(is_old).alias(IS_OLD), stacked)
 
 
 def _by_column_name(labels: Mapping[str, str]) -> Column:

@@ -7,6 +7,7 @@ task of its own. The sample only decides where rows go. The result is that of th
 whatever the sample holds.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,6 +21,8 @@ from tieout.functions.columns import all_of, column, columns, none_null
 from tieout.functions.values import holds_map
 from tieout.session import fits_broadcast, shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 SLICE_ROWS_SETTING = "spark.tieout.sliceRows"
 _DEFAULT_SLICE_ROWS = 5_000
 _SAMPLED_ROWS_PER_SLICE = 25
@@ -123,6 +126,8 @@ def find_hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str])
     seen, schema = heaviest.toArrow(), heaviest.drop("is_hot", "hashes").schema
     variety = [len(set(hashes)) for hashes in zip(*seen["hashes"].to_pylist())] or [0]
     census = seen.filter(seen["is_hot"]).select(schema.names)
+    if census.num_rows:
+        _log.info("found %d hot values of %s", census.num_rows, list(keys))
     return HotKeys(census, schema, variety.index(max(variety)))
 
 
