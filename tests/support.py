@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from tieout.operators.skew import SLICE_ROWS_SETTING
+from tieout.operators.hot_keys import SLICE_ROWS_SETTING
 from tieout.sources.store import Step
 from tieout.sources.tables import small_table
 

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_rows, rows_of, run_sql, settings
 from tieout.operators import estimates
-from tieout.operators.skew import SLICE_ROWS_SETTING
+from tieout.operators.hot_keys import SLICE_ROWS_SETTING
 from tieout.plans import estimates as plans
 from tieout.plans.common_sql import BOTH_SNAPSHOTS, COMPLETE_KEY, KEY_LIST, differences, pairs
 from tieout.plans.summaries_sql import ACCOUNT_MATCH_RATES

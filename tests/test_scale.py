@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import tieout
 from tests.support import assert_rows, physical_plan, rows_of, settings, table
-from tieout.operators import amounts, causes, skew, summaries, variants
+from tieout.operators import amounts, causes, hot_keys, joins, summaries, variants
 from tieout.operators.ordering import with_position, with_previous, with_running_totals
 from tieout.operators.rules import RULES
 from tieout.plans.dataset import KEY, VALUES, snapshots
@@ -35,23 +35,23 @@ def test_sliced_join_equals_plain_join(lopsided, tiny_slices, how, null_safe):
     left, right = lopsided
     same = left.key.eqNullSafe(right.key) if null_safe else left.key == right.key
     plain = left.join(right, same, how)
-    assert skew.find_hot_keys(left, right, ["key"])
+    assert hot_keys.find_hot_keys(left, right, ["key"])
     assert_rows(
-        skew.balanced_join(left, right, ["key"], how, null_safe=null_safe),
+        joins.balanced_join(left, right, ["key"], how, null_safe=null_safe),
         plain.select(F.coalesce(left.key, right.key), "left_value", "right_value"),
     )
 
 
 def test_sliced_filters_equal_plain_ones(lopsided, tiny_slices):
     left, right = lopsided
-    assert_rows(skew.rows_with_keys(left, right, ["key"]), left.join(right, "key", "left_semi"))
-    assert_rows(skew.rows_without_keys(left, right, ["key"]), left.join(right, "key", "left_anti"))
+    assert_rows(joins.rows_with_keys(left, right, ["key"]), left.join(right, "key", "left_semi"))
+    assert_rows(joins.rows_without_keys(left, right, ["key"]), left.join(right, "key", "left_anti"))
 
 
 def test_keys_beyond_the_broadcast_bound_are_still_joined(lopsided, tiny_slices, monkeypatch):
-    monkeypatch.setattr(skew, "_MAX_HOT_KEYS", 2)
+    monkeypatch.setattr(hot_keys, "_MAX_HOT_KEYS", 2)
     left, right = lopsided
-    assert_rows(skew.balanced_join(left, right, ["key"], "full"), left.join(right, "key", "full"))
+    assert_rows(joins.balanced_join(left, right, ["key"], "full"), left.join(right, "key", "full"))
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
@@ -74,6 +74,8 @@ def test_a_crowd_of_ten_billion_pairs_is_counted_without_listing_them(spark):
     assert_rows(tieout.difference_counts(*arguments), [("amount", "Changed", changed, 1)])
     assert_rows(summaries.change_patterns(*arguments, "key"), [("-", equal, 1), ("C", changed, 1)])
     assert_rows(causes.change_causes(*arguments), [("amount", "number_change", changed)])
+    preview = tieout.preview_diff(*arguments, size=2).select("old_value", "new_value")
+    assert_rows(preview, [("0", "10"), ("0", "100")])
     largest = amounts.largest_changes(old, new, ["key"], "amount", "key", size=2)
     assert_rows(largest.select("position", "delta"), [(1, 2 * size - 2), (2, 2 * size - 3)])
 
@@ -93,6 +95,29 @@ def test_ten_billion_pairs_of_exact_copies_are_compared_once(spark):
         assert_rows(report.groupBy(*report.columns).count().select("count"), [(2 * size,)])
 
 
+@pytest.mark.parametrize("size", [1, 7, 30, 200])
+def test_the_preview_of_a_crowd_starts_its_ordered_report(spark, tiny_slices, size):
+    old = spark.range(9).selectExpr("1 AS key", "nullif(id % 4, 3) * 0.5 AS rate", "5 AS flat")
+    new = spark.range(12).selectExpr("1 AS key", "nullif(id, 3) * 0.50 AS rate", "5 + id AS flat")
+    arguments = old, new, ["key"], ["flat", "rate"]
+    expected = tieout.ordered_diff(*arguments).where(F.col("position") <= size)
+    assert_rows(tieout.preview_diff(*arguments, size), expected)
+
+
+def test_a_lost_shuffle_is_recomputed_alike_although_rows_come_in_another_order(spark):
+    anew_each_time = F.java_method(F.lit("java.lang.Math"), F.lit("random"))
+    old = spark.range(1).selectExpr("1 AS key", "-1 AS value")
+    new = spark.range(60_000).selectExpr("1 AS key", "id AS value")
+    with settings(spark, NO_MERGING):
+        report = tieout.diff(old, new.sortWithinPartitions(anew_each_time), ["key"], ["value"])
+        values = report.select("new_value").rdd
+        first_half = spark.sparkContext.runJob(values, list, range(4))
+        values.cleanShuffleDependencies(blocking=True)
+        second_half = spark.sparkContext.runJob(values, list, range(4, 8))
+    assert first_half and second_half
+    assert sorted(int(value) for (value,) in first_half + second_half) == list(range(60_000))
+
+
 def test_a_join_is_sorted_by_its_most_varied_key_column(spark):
     rows = spark.range(100_000).selectExpr("id % 3 AS account", "id AS ref", "1 AS value")
     plan = physical_plan(tieout.diff(rows, rows, ["account", "ref"], ["value"]))

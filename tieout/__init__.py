@@ -2,8 +2,8 @@
 
 from tieout.jobs.csv_reports import STYLES, ReportStyle, compare_csv
 from tieout.operators.diff import diff, diff_views, ordered_diff, preview_diff
+from tieout.operators.hot_keys import NO_HOT_KEYS
 from tieout.operators.rows import changed_rows, missed_rows, new_rows, outer_merge, wide_diff
-from tieout.operators.skew import NO_HOT_KEYS
 from tieout.operators.summaries import difference_counts, verdict
 from tieout.validation import InvalidComparison
 

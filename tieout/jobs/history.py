@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, columns
 from tieout.operators.diff import diff
+from tieout.operators.hot_keys import NO_HOT_KEYS
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, cells_of, greatest_per_key, unpack
-from tieout.operators.skew import NO_HOT_KEYS
 from tieout.operators.timeline import Snapshots, as_of, date_literal, versions
 from tieout.sources.scratch import cached
 from tieout.sources.store import VersionedStore

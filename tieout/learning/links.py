@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import column, columns, sum_of
 from tieout.learning.traits import TraitModel, report_quality, traits_of
+from tieout.operators.joins import lookup, rows_with_keys
 from tieout.operators.pairing import IS_OLD, count_by_side, stack_sides
-from tieout.operators.skew import lookup, rows_with_keys
 from tieout.sources.scratch import stage
 from tieout.sources.store import VersionedStore
 from tieout.validation import check_columns

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from tieout.functions.columns import any_of, column, columns, key_text, none_null, total
 from tieout.operators.crowds import pairs_and_crowd
-from tieout.operators.ordering import with_running_totals
+from tieout.operators.hot_keys import NO_HOT_KEYS
+from tieout.operators.ordering import first_per_group, with_running_totals
 from tieout.operators.pairing import (
     IS_OLD,
     cells_of,
@@ -17,7 +18,6 @@ from tieout.operators.pairing import (
     stack_sides,
     union_all,
 )
-from tieout.operators.skew import NO_HOT_KEYS
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 
@@ -83,7 +83,7 @@ def largest_changes(
         .distinct()
         .withColumn("delta", column(after) - column(before))
     )
-    ranked = _first_per_group(changes, [account], [F.abs("delta").desc(), *details], size)
+    ranked = first_per_group(changes, [account], [F.abs("delta").desc(), *details], size)
     return ranked.select(column(account), "position", *details, "delta")
 
 
@@ -178,15 +178,7 @@ def _extremes(side: DataFrame, keys: Sequence[str], amount: str, size: int) -> D
     """Each key's ``size`` lowest and highest amounts: no other can be in its largest changes."""
     amounts = side.select(*columns([*keys, amount])).where(column(amount).isNotNull()).distinct()
     ends = [
-        _first_per_group(amounts, keys, [order], size).drop("position")
+        first_per_group(amounts, keys, [order], size).drop("position")
         for order in (column(amount).asc(), column(amount).desc())
     ]
     return union_all(ends).distinct()
-
-
-def _first_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int
-) -> DataFrame:
-    """Spark applies this limit before the shuffle too, so a large group sends few rows."""
-    position = F.row_number().over(Window.partitionBy(*columns(group)).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= size)

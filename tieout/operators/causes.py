@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.cells import CHANGED
-from tieout.functions.columns import total
+from tieout.functions.columns import column, total
 from tieout.functions.fields import as_number, is_number
 from tieout.functions.text import composed, without_white_space
 from tieout.operators.crowds import PLACE, Crowd, combine_values, pairs_and_crowd
 from tieout.operators.pairing import cells_of
 from tieout.operators.rules import ENTRY, by_cell
 from tieout.sources.scratch import stage
+from tieout.validation import check_columns
 
 # The causes that mean "equal once both are brought to this form", in order of precedence.
 _TEXT_FORMS = {"white_space": without_white_space, "letter_case": F.lower, "unicode_form": composed}
@@ -33,6 +34,9 @@ def change_causes(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Per value column and :func:`cause_of`, the number of paired cells with two unequal texts."""
+    check_columns(keys, values, old.columns, new.columns)
+    as_text = {name: column(name).cast("string") for name in values}
+    old, new = old.withColumns(as_text), new.withColumns(as_text)
     pairs, crowd = pairs_and_crowd(old, new, keys, values, "inner")
     changes = by_cell(pairs, cells_of(pairs, values)).select(f"{ENTRY}.*")
     causes = changes.where(F.col("type") == CHANGED).select(

@@ -6,15 +6,16 @@ count therefore pair the ordinary keys and work out the *crowd* by arithmetic.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import column, columns, total
-from tieout.functions.values import identity_text
-from tieout.operators.pairing import IS_OLD, harmonize, pair_rows, side_counts, stack_sides
-from tieout.operators.skew import HotKeys, balanced_join, find_hot_keys
+from tieout.functions.values import comparable, identity_text
+from tieout.operators.hot_keys import HotKeys, find_hot_keys
+from tieout.operators.joins import balanced_join
+from tieout.operators.pairing import IS_OLD, harmonize, pair_rows, side_counts
 from tieout.validation import check_columns
 
 PLACE = ["key", "column_name"]
@@ -39,24 +40,38 @@ class Crowd:
 
     def rows(self, values: Sequence[str]) -> DataFrame:
         """Both sides as ``key``, ``_is_old``, and the values' ``identities`` and ``texts``."""
-        stacked = stack_sides(self.old, self.new, [*self.keys, *values])
-        identities = [identity_text(column(name), stacked.schema[name].dataType) for name in values]
-        return stacked.select(
-            F.struct(*columns(self.keys)).alias("key"),
-            IS_OLD,
-            F.array(*identities).alias("identities"),
-            F.array(*[value.cast("string") for value in columns(values)]).alias("texts"),
-        )
+
+        def side(own: DataFrame, other: DataFrame, is_old: bool) -> DataFrame:
+            compared = [
+                comparable(column(name), own.schema[name].dataType, other.schema[name].dataType)
+                for name in values
+            ]
+            types = [field.dataType for field in own.select(*compared).schema]
+            return own.select(
+                F.struct(*columns(self.keys)).alias("key"),
+                F.lit(is_old).alias(IS_OLD),
+                F.array(*map(identity_text, compared, types)).alias("identities"),
+                F.array(*[value.cast("string") for value in columns(values)]).alias("texts"),
+            )
+
+        return side(self.old, self.new, True).union(side(self.new, self.old, False))
 
     def value_counts(self, values: Sequence[str]) -> DataFrame:
-        """``old_rows`` and ``new_rows`` per ``key``, ``column_name`` and ``value``, null too."""
+        """``old_rows`` and ``new_rows`` per ``key``, ``column_name`` and ``value``, null too.
+
+        ``old_text`` and ``new_text`` are the value as either side prints it.
+        """
         cells = F.arrays_zip(F.lit(list(values)).alias("column_name"), "identities", "texts")
+        is_old, text = F.col(IS_OLD), F.col("texts")
         return (
             self.rows(values)
             .select("key", IS_OLD, F.inline(cells))
-            .groupBy(*PLACE, "identities")
-            .agg(F.min("texts").alias("value"), *side_counts())
-            .drop("identities")
+            .groupBy(*PLACE, F.col("identities").alias("value"))
+            .agg(
+                F.min(F.when(is_old, text)).alias("old_text"),
+                F.min(F.when(~is_old, text)).alias("new_text"),
+                *side_counts(),
+            )
         )
 
 
@@ -109,13 +124,16 @@ def combine_values(
 ) -> DataFrame:
     """Each ``old_value`` with each ``new_value`` of its key and column, and their ``pairs``.
 
-    The inputs are value counts, which the caller keeps few per key.
+    The inputs are value counts, which the caller keeps few per key. Their texts come along.
     """
 
     def side(counts: DataFrame, name: str) -> DataFrame:
         present = counts.where(F.col(f"{name}_rows") > 0)
-        return present.select(*on, F.col("value").alias(f"{name}_value"), f"{name}_rows")
-
-    combined = balanced_join(side(old_counts, "old"), side(new_counts, "new"), on)
-    pairs = F.col("old_rows") * F.col("new_rows")
-    return combined.select(*PLACE, "old_value", "new_value", pairs.alias("pairs"))
+        own = [title for title in counts.columns if title.startswith(f"{name}_")]
+        return present.select(*on, F.col("value").alias(f"{name}_value"), *own)
+
+    sides = side(old_counts, "old"), side(new_counts, "new")
+    hot = replace(find_hot_keys(*sides, on), multiplies=True)
+    combined = balanced_join(*sides, on, hot_keys=hot)
+    extra = [name for name in on if name not in PLACE]
+    return combined.withColumn("pairs", F.col("old_rows") * F.col("new_rows")).drop(*extra)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import all_of, column, columns
 from tieout.functions.digests import multiset_digest
 from tieout.functions.records import split_fields, unquote, without_byte_order_mark
-from tieout.operators.skew import lookup
+from tieout.operators.joins import lookup
 from tieout.sources.scratch import stage
 
 FILE = ["side", "file_name"]

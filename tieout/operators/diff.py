@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.cells import TYPES
+from tieout.functions.cells import TYPES, Cell
 from tieout.functions.columns import column, columns, key_text
-from tieout.operators.ordering import with_position
+from tieout.operators.crowds import PLACE, Crowd, combine_values, pairs_and_crowd
+from tieout.operators.hot_keys import HotKeys
+from tieout.operators.joins import Sift
+from tieout.operators.ordering import first_per_group, with_position
 from tieout.operators.pairing import cells_of, pair_rows
 from tieout.operators.rules import ENTRY, RULES, by_cell
-from tieout.operators.skew import HotKeys, Sift
+from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 
 ENTRY_COLUMNS = ("column_name", "old_value", "new_value", "type")
@@ -84,12 +87,13 @@ def preview_diff(
     new: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
-    *,
-    rule: str = "cell",
     size: int = PREVIEW_ROWS,
 ) -> DataFrame:
-    """The first ``size`` lines of :func:`ordered_diff`, found without sorting the whole report."""
-    lines = _lines(old, new, keys, values, rule)
+    """The first ``size`` lines of the ordered cell diff, found without sorting the whole report."""
+    pairs, crowd = pairs_and_crowd(old, new, keys, values, "full")
+    lines = differing_cells(values)(pairs).select(*columns(keys), ENTRY)
+    if crowd:
+        lines = lines.union(_first_crowd_lines(crowd, values, size))
     order = [term.asc_nulls_last() for term in _report_order(columns(keys), values)]
     first = lines.orderBy(*order).limit(size)
     # The window sees only the lines that the limit leaves.
@@ -180,6 +184,22 @@ def _lines(
     return lines.select(*columns(keys), ENTRY)
 
 
+def _first_crowd_lines(crowd: Crowd, values: Sequence[str], size: int) -> DataFrame:
+    """The lines that a crowd can have among the first ``size``, made from its smallest values."""
+    counts = stage(crowd.value_counts(values), "crowd")
+
+    def smallest(side: str) -> DataFrame:
+        # Null may take one place, and a value that equals its only partner another.
+        present = counts.where(f"{side}_rows > 0")
+        return first_per_group(present, PLACE, [F.asc_nulls_first(f"{side}_text")], size + 2)
+
+    cell = Cell("", *columns(["old_value", "new_value", "old_text", "new_text"]))
+    entry = cell.entry(cell.kind).withField("column_name", F.col("column_name"))
+    repeats = F.array_repeat(entry, F.least("pairs", F.lit(size)).cast("int"))
+    combined = combine_values(smallest("old"), smallest("new"))
+    return combined.where(cell.differs).select("key.*", F.explode(repeats))
+
+
 def _shared_type(sides: Sequence[DataFrame], values: Sequence[str]) -> str:
     types = {side.schema[name].dataType.simpleString() for side in sides for name in values}
     if len(types) > 1:

@@ -161,7 +161,10 @@ def _crowd_replacements(crowd: Crowd, values: Sequence[str]) -> tuple[DataFrame,
     olds = counts.where(F.expr("old_rows * (whole.new_rows - new_rows)") > negligible)
     news = counts.where(F.expr("new_rows * (whole.old_rows - old_rows)") > negligible)
     replacements = combine_values(olds, news).where("old_value IS DISTINCT FROM new_value")
-    return replacements.drop("key"), totals.selectExpr("column_name", "filled + emptied + changed")
+    return (
+        replacements.select("column_name", "old_text", "new_text", "pairs"),
+        totals.selectExpr("column_name", "filled + emptied + changed"),
+    )
 
 
 def change_quantiles(

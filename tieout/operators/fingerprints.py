@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import column, columns
 from tieout.functions.digests import multiset_digest
 from tieout.functions.values import identity_text
+from tieout.operators.hot_keys import NO_HOT_KEYS
 from tieout.operators.pairing import IS_OLD, NEW_ROW, OLD_ROW, harmonize, pair_rows, stack_sides
-from tieout.operators.skew import NO_HOT_KEYS
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 

@@ -1,136 +1,27 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution cannot split a full outer join, which is the join a comparison needs. So a
-sample of the key columns first finds the hot keys, and only those are salted: each side's rows of
-a hot key are dealt into slices, and every slice of one side meets every slice of the other in a
-task of its own. The sample only decides where rows go. The result is that of the plain join,
-whatever the sample holds.
+Adaptive execution cannot split a full outer join, which is the join a comparison needs. So the
+:mod:`.hot_keys` are salted, and only those: each side's rows of a hot key are dealt into slices,
+and every slice of one side meets every slice of the other in a task of its own.
 """
 
-import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tieout.functions.columns import all_of, column, columns, none_null
 from tieout.functions.values import holds_map
+from tieout.operators.hot_keys import NO_HOT_KEYS, HotKeys, find_hot_keys
 from tieout.session import fits_broadcast, shuffle_partitions
 
-_log = logging.getLogger(__name__)
-
-SLICE_ROWS_SETTING = "spark.tieout.sliceRows"
-_DEFAULT_SLICE_ROWS = 5_000
-_SAMPLED_ROWS_PER_SLICE = 25
-# Bounds what is collected and broadcast. A key beyond it is joined unsliced, and is lighter than
-# this many others.
-_MAX_HOT_KEYS = 10_000
-_MAX_SLICES_PER_PARTITION = 8
-_ORDINARY_KEYS_SEEN = 200
 _NUMBERS_PER_BLOCK = 1 << 16
-
-_IS_CROWDED = "_is_crowded"
+# A joined row with more copies than this is unfolded after a shuffle, by several tasks.
+_COPIES_IN_PLACE = 64
 
 Sift = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """What a sample of the keys showed.
-
-    Attributes:
-        census: at most ``_MAX_HOT_KEYS`` keys, each with the slices it needs on either side.
-        schema: the Spark types of the census.
-        most_varied: the index of the key column with the most distinct values.
-    """
-
-    census: pa.Table | None = None
-    schema: T.StructType | None = None
-    most_varied: int = 0
-
-    def __bool__(self) -> bool:
-        return self.census is not None and self.census.num_rows > 0
-
-    def crowded(self, null_safe: bool = False) -> "HotKeys":
-        """The keys with so many rows on both sides that their pairs far outnumber their rows."""
-        if not self:
-            return self
-        matching = self.census if null_safe else self.census.drop_null()
-        return replace(self, census=matching.filter(pc.field(_IS_CROWDED)))
-
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        """Join ``rows`` to the hot keys without a shuffle; here null equals null."""
-        census = rows.sparkSession.createDataFrame(self.census, self.schema)
-        same_key = all_of(
-            field.eqNullSafe(F.col(f"_hot_{index}")) for index, field in enumerate(columns(keys))
-        )
-        return rows.join(F.broadcast(census), same_key, how)
-
-    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows with a hot key, and the others."""
-        return self.attach(rows, keys, "left_semi"), self.attach(rows, keys, "left_anti")
-
-
-NO_HOT_KEYS = HotKeys()
-
-
-def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one key may stay together."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-
-
-def find_hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> HotKeys:
-    """Sample the key columns for keys that need slicing. Runs one small job.
-
-    Pass None for a right side that is known to have few rows per key.
-    """
-    spark = left.sparkSession
-    names = [f"_hot_{index}" for index in range(len(keys))]
-
-    def key_columns(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select(*columns(keys), F.lit(is_left)).toDF(*names, "_is_left")
-
-    sides = key_columns(left, True)
-    if right is not None:
-        sides = sides.union(key_columns(right, False))
-    per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows(spark))
-    most = _MAX_SLICES_PER_PARTITION * shuffle_partitions(spark)
-
-    def slices(sampled_rows: Column) -> Column:
-        needed = F.ceil(sampled_rows / per_slice)
-        return F.greatest(F.lit(1), F.least(needed, F.lit(most))).cast("int")
-
-    lefts, rights, one = F.col("lefts"), F.col("rights"), F.lit(1.0)
-    load = F.greatest(lefts, one) * F.greatest(rights, one)
-    heaviest = (
-        sides.sample(per_slice / slice_rows(spark), seed=0)
-        .groupBy(*names)
-        .agg(F.count_if("_is_left").alias("lefts"), F.count_if(~F.col("_is_left")).alias("rights"))
-        # A few ordinary keys come along, to show which key column varies most.
-        .where((load > per_slice) | (F.monotonically_increasing_id() < _ORDINARY_KEYS_SEEN))
-        .orderBy(load.desc())
-        .limit(_MAX_HOT_KEYS)
-        .select(
-            *names,
-            slices(lefts).alias("_left_slices"),
-            slices(rights).alias("_right_slices"),
-            (F.least(lefts, rights) > 1).alias(_IS_CROWDED),
-            (load > per_slice).alias("is_hot"),
-            F.array(*map(F.xxhash64, names)).alias("hashes"),
-        )
-    )
-    seen, schema = heaviest.toArrow(), heaviest.drop("is_hot", "hashes").schema
-    variety = [len(set(hashes)) for hashes in zip(*seen["hashes"].to_pylist())] or [0]
-    census = seen.filter(seen["is_hot"]).select(schema.names)
-    if census.num_rows:
-        _log.info("found %d hot values of %s", census.num_rows, list(keys))
-    return HotKeys(census, schema, variety.index(max(variety)))
-
-
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -160,17 +51,10 @@ def balanced_join(
     crowded = hot.crowded(null_safe)
     if not crowded:
         return sift(_join(left, right, keys, how, null_safe, hot))
-
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias(name))
-
     (left_crowd, left), (right_crowd, right) = crowded.split(left, keys), crowded.split(right, keys)
     ordinary = sift(_join(left, right, keys, how, null_safe, hot))
-    versions = counted(left_crowd, "_left_copies"), counted(right_crowd, "_right_copies")
-    kept = sift(_join(*versions, keys, "inner", null_safe, crowded))
-    copies = F.col("_left_copies") * F.col("_right_copies")
-    repeated = unfold(kept, F.lit(1), copies, "_copy", _hashable(kept))
-    return ordinary.union(repeated.select(*columns(ordinary.columns)))
+    crowd = _join_crowd(left_crowd, right_crowd, keys, null_safe, crowded, sift)
+    return ordinary.union(crowd.select(*columns(ordinary.columns)))
 
 
 def lookup(
@@ -245,6 +129,28 @@ def _join(
     return joined.select(*[merged_key(*key) for key in enumerate(keys)], *columns(others))
 
 
+def _join_crowd(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    null_safe: bool,
+    hot: HotKeys,
+    sift: Sift,
+) -> DataFrame:
+    """Join and sift the distinct rows, then repeat each result as often as it would have come."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias(name))
+
+    versions = counted(left, "_left_copies"), counted(right, "_right_copies")
+    kept = sift(_join(*versions, keys, "inner", null_safe, hot))
+    once, copies = F.lit(1).cast("bigint"), F.col("_left_copies") * F.col("_right_copies")
+    are_few = copies <= _COPIES_IN_PLACE
+    few = kept.where(are_few).withColumn("_copy", F.explode(F.sequence(once, copies)))
+    many = unfold(kept.where(~are_few), once, copies, "_copy", _hashable(kept))
+    return few.unionByName(many.drop("_block"))
+
+
 def _join_slices(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool, hot: HotKeys
 ) -> DataFrame:
@@ -282,7 +188,12 @@ def _deal(
         (copies > 1).alias(f"_{side}_copied"),
         F.sequence(F.lit(0), copies - 1).alias(f"_{side}_meets"),
     )
-    return dealt.withColumn(f"_{side}_meets", F.explode(f"_{side}_meets"))
+    dealt = dealt.withColumn(f"_{side}_meets", F.explode(f"_{side}_meets"))
+    if not hot.multiplies:
+        return dealt
+    meeting = ["_left_slice", "_left_meets"] if side == "left" else ["_right_meets", "_right_slice"]
+    # An explicit count keeps adaptive execution from merging what is still small.
+    return dealt.repartition(shuffle_partitions(rows.sparkSession), *columns([*keys, *meeting]))
 
 
 def _hashable(rows: DataFrame) -> list[Column]:

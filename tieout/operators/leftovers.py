@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import column, columns, none_null
 from tieout.functions.nearest import closest_matches
+from tieout.operators.joins import lookup
 from tieout.operators.ordering import with_running_totals
 from tieout.operators.pairing import IS_OLD, side_counts, stack_sides, union_all
-from tieout.operators.skew import lookup
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, column, columns, none_null
+from tieout.operators.joins import balanced_join, lookup
 from tieout.operators.pairing import IS_OLD, count_by_side, side_counts, stack_sides
-from tieout.operators.skew import balanced_join, lookup
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns, check_names
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import all_of, column, columns
-from tieout.operators.skew import HotKeys, find_hot_keys
+from tieout.operators.hot_keys import HotKeys, find_hot_keys
 from tieout.sources.scratch import checkpoint, stage
 from tieout.sources.tables import small_table
 
@@ -39,6 +39,17 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str = "positio
     )
 
 
+def first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int
+) -> DataFrame:
+    """Each group's first ``size`` rows with their ``position``.
+
+    Spark applies this limit before the shuffle too, so a large group sends few rows.
+    """
+    position = F.row_number().over(Window.partitionBy(*columns(group)).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= size)
+
+
 def with_running_totals(
     rows: DataFrame,
     group: Sequence[str],

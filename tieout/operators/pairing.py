@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tieout.functions.cells import Cell
 from tieout.functions.columns import any_of, column, columns, none_null
 from tieout.functions.values import comparable
-from tieout.operators.skew import HotKeys, Sift, balanced_join
+from tieout.operators.hot_keys import HotKeys
+from tieout.operators.joins import Sift, balanced_join
 from tieout.validation import check_columns
 
 OLD_ROW, NEW_ROW = "_old", "_new"
@@ -55,7 +56,7 @@ def pair_rows(
     """Pair rows with equal keys, repeats in every combination.
 
     ``how`` says which unpaired rows stay, as in a join. A key holding a null pairs with nothing
-    unless ``null_safe_keys`` is set. See :func:`.skew.balanced_join` for the other options.
+    unless ``null_safe_keys`` is set. See :func:`.joins.balanced_join` for the other options.
     """
     check_columns(keys, values, old.columns, new.columns)
     old, new = harmonize(old, new, keys)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tieout.functions.columns import column, total
 from tieout.functions.values import comparable, identity_number, identity_text
 from tieout.operators.crowds import cell_counts, split_off_crowd
+from tieout.operators.joins import balanced_join
 from tieout.operators.ordering import with_running_totals
 from tieout.operators.pairing import (
     IS_OLD,
@@ -20,7 +21,6 @@ from tieout.operators.pairing import (
     stack_sides,
     union_all,
 )
-from tieout.operators.skew import balanced_join
 from tieout.sources.scratch import stage
 from tieout.sources.tables import small_table
 from tieout.validation import check_names

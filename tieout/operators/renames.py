@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import column, columns, none_null
 from tieout.operators.diff import differing_cells, report_columns
+from tieout.operators.joins import balanced_join, lookup
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, harmonize, latest_rows, pack
-from tieout.operators.skew import balanced_join, lookup
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.cells import MISSED, NEW, Cell
 from tieout.functions.columns import columns, names_where
+from tieout.operators.joins import rows_without_keys
 from tieout.operators.pairing import (
     NEW_ROW,
     OLD_ROW,
@@ -16,7 +17,6 @@ from tieout.operators.pairing import (
     pair_rows,
     with_any_cell,
 )
-from tieout.operators.skew import rows_without_keys
 from tieout.validation import check_columns, check_names
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tieout.functions.cells import CHANGED, MISSED, NEW
 from tieout.functions.columns import column, columns, none_null, sum_of, total
 from tieout.operators.crowds import Crowd, cell_counts, combine_values, pairs_and_crowd
+from tieout.operators.hot_keys import NO_HOT_KEYS
+from tieout.operators.joins import balanced_join, lookup
 from tieout.operators.pairing import (
     NEW_ROW,
     OLD_ROW,
@@ -19,7 +21,6 @@ from tieout.operators.pairing import (
     union_all,
 )
 from tieout.operators.rules import ENTRY, by_cell
-from tieout.operators.skew import NO_HOT_KEYS, balanced_join, lookup
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 
@@ -100,9 +101,9 @@ def transitions(old: DataFrame, new: DataFrame, keys: Sequence[str], name: str)
     (cell,) = cells_of(pairs, [name])
     moves = pairs.select(cell.old_shown, cell.new_shown, F.lit(1).cast("bigint"))
     if crowd:
-        counts = crowd.value_counts([name])
+        counts = stage(crowd.value_counts([name]), "crowd")
         combined = combine_values(counts, counts)
-        moves = moves.union(combined.select("old_value", "new_value", "pairs"))
+        moves = moves.union(combined.select("old_text", "new_text", "pairs"))
     by_move = moves.toDF("old", "new", "pairs").groupBy("old", "new")
     table = stage(by_move.agg(F.sum("pairs").alias("pairs")), "transitions")
     totals = table.groupBy("old").agg(F.sum("pairs").alias("from_old"))

@@ -12,6 +12,8 @@ from tieout.functions.cells import Cell
 from tieout.functions.columns import any_of, column, columns
 from tieout.functions.text import normalized, word_overlap
 from tieout.operators.diff import list_differences, report_columns
+from tieout.operators.hot_keys import find_hot_keys, hot_keys_in, sample_of
+from tieout.operators.joins import unfold
 from tieout.operators.ordering import with_running_totals
 from tieout.operators.pairing import (
     IS_OLD,
@@ -24,7 +26,6 @@ from tieout.operators.pairing import (
     stack_sides,
 )
 from tieout.operators.rules import by_cell
-from tieout.operators.skew import find_hot_keys, unfold
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 
@@ -171,8 +172,11 @@ def normalized_diff(
         differing = pairs.where(any_of(cell.differs for cell in cells))
         return by_cell(differing.withColumns(forms), loose_cells)
 
+    old, new = harmonize(old, new, keys)
+    hot = hot_keys_in(with_normal_keys(sample_of(old)), with_normal_keys(sample_of(new)), keys)
     sides = with_normal_keys(old), with_normal_keys(new)
-    return pair_rows(*sides, keys, values, sift=differing_forms).select(*report_columns(keys))
+    lines = pair_rows(*sides, keys, values, hot_keys=hot, sift=differing_forms)
+    return lines.select(*report_columns(keys))
 
 
 def word_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], text: str) -> DataFrame:

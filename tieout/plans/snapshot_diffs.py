@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import diff, rows, variants
 from tieout.operators.fingerprints import narrow_to_differences
-from tieout.operators.skew import NO_HOT_KEYS
+from tieout.operators.hot_keys import NO_HOT_KEYS
 from tieout.operators.variants import Tolerance
 from tieout.plans.dataset import DOCUMENT, KEY, LINE, RECENCY, VALUES, snapshots
 from tieout.sources.tables import read_table

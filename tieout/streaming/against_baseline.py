@@ -10,8 +10,8 @@ from tieout.functions.columns import columns, none_null
 from tieout.operators.change_log import is_delete, with_deletes_emptied
 from tieout.operators.diff import differing_cells, list_differences, report_columns
 from tieout.operators.exports import with_nulls
+from tieout.operators.joins import balanced_join, lookup, rows_without_keys
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, harmonize, pack, pair_rows
-from tieout.operators.skew import balanced_join, lookup, rows_without_keys
 from tieout.sources.filesystem import child
 from tieout.sources.store import Step, VersionedStore
 from tieout.streaming.job import Batch, StreamJob

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import columns, none_null
 from tieout.operators.change_log import CHANGE_ORDER, with_deletes_emptied
 from tieout.operators.diff import list_differences
+from tieout.operators.joins import lookup
 from tieout.operators.ordering import with_previous
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, pack
-from tieout.operators.skew import lookup
 from tieout.sources.scratch import cached
 from tieout.sources.store import Step
 from tieout.streaming.job import Batch, StreamJob

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, columns
+from tieout.operators.joins import balanced_join
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, cells_of, pack
-from tieout.operators.skew import balanced_join
 from tieout.sources.store import Step
 from tieout.streaming.job import Batch, StreamJob
 
