@@ -111,6 +111,17 @@ def test_control_characters_are_read_unchanged(spark, tmp_path, line_end):
     assert_rows(read_csv(spark, str(tmp_path / "odd.csv")), records)
 
 
+def test_one_stray_field_on_either_side_keeps_a_column_text(spark, tmp_path, any_slicing):
+    header = "doc.id,net sum,code\n"
+    (tmp_path / "old.csv").write_text(header + "01,1.50,7\n" * 4 + "2,0,8\n")
+    (tmp_path / "new.csv").write_text(header + "1,1.5,07\n1.0,2,7\n2,-0,8x\n")
+    old, new, result = (str(tmp_path / name) for name in ("old.csv", "new.csv", "report"))
+    columns = ["doc.id"], ["net sum", "code"]
+    report = tieout.compare_csv(spark, old, new, *columns, result, "typed_cell").drop("type")
+    repeated = [("1", "code", "7", "07"), ("1", "net sum", "1.5", "2")] * 4
+    assert_rows(report, [*repeated, ("2", "code", "8", "8x")])
+
+
 def test_the_kind_of_line_end_makes_no_difference(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes(b'id,v\n1,"a\r\nb"\n2,"a\nb"\n3,c\n')
     (tmp_path / "new.csv").write_bytes(b'id,"v"\r\n1,"a\r\nb"\r\n2,"a\r\nb"\r\n3,c\r\n')

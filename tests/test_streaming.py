@@ -163,3 +163,27 @@ def test_a_stream_without_files_gives_an_empty_result(spark, store, tmp_path):
     job = ArrivingExportReport(export, store, ["id"], ["v"])
     assert job.catch_up(stream_csv(spark, str(tmp_path / "inbox"), ["id", "v"])).isEmpty()
     assert_rows(job.finish(), [("Missed", "1", "v", "x", None)])
+
+
+def test_a_store_that_lost_its_checkpoint_is_not_resumed(spark, store, awkward_folder):
+    job = AuditTrail(spark, store, KEY, VALUES)
+    with job.store.commit(1):
+        pass
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        job.catch_up(stream_table(spark, str(awkward_folder), "change_feed", CHANGE_SCHEMA))
+
+
+def test_a_running_job_takes_files_as_they_arrive(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    export = table(spark, [("1", "x"), ("2", "x")], "id string, v string")
+    job, before = ArrivingExportReport(export, store, ["id"], ["v"]), spark.conf.getAll
+    query = job.start(stream_csv(spark, str(tmp_path / "inbox"), ["id", "v"]))
+    try:
+        for number in (1, 2):
+            (tmp_path / "upload").write_text(f"id,v\n{number},y\n")
+            (tmp_path / "upload").rename(tmp_path / "inbox" / f"{number}.csv")
+            query.processAllAvailable()
+            assert job.result().count() == number
+    finally:
+        query.stop()
+    assert spark.conf.getAll == before

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.columns import column
-from tieout.functions.fields import MISSING_VALUE_TOKENS, as_number, plain_number
+from tieout.functions.fields import MISSING_VALUE_TOKENS, as_number
 from tieout.operators.diff import PREVIEW_ROWS, diff, ordered_diff
-from tieout.operators.exports import numeric_columns, with_nulls
+from tieout.operators.exports import with_nulls, with_plain_numbers
 from tieout.session import side_by_side
 from tieout.sources import filesystem
 from tieout.sources.csv_files import read_csv, write_csv_file, write_csv_folder
@@ -102,14 +102,14 @@ def compare_csv(
 def _compare(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], style: ReportStyle
 ) -> DataFrame:
-    sides = [with_nulls(side, style.missing_tokens) for side in (old, new)]
-    numeric = numeric_columns(*sides, [*keys, *values]) if style.infer_numbers else []
-    if numeric:
-        _log.info("comparing %s as numbers", numeric)
-    plain = {name: plain_number(column(name)) for name in numeric}
-    sides = [side.withColumns(plain) for side in sides]
+    old, new = (with_nulls(side, style.missing_tokens) for side in (old, new))
     options = {"rule": style.rule, "layout": style.layout, "null_safe_keys": style.null_safe_keys}
+    numeric = []
+    if style.infer_numbers:
+        plain = with_plain_numbers(old, new, keys)
+        old, new, numeric, options["hot_keys"] = plain.old, plain.new, plain.numeric, plain.hot_keys
+        _log.info("comparing %s as numbers", numeric)
     if not style.ordered:
-        return diff(*sides, keys, values, **options)
+        return diff(old, new, keys, values, **options)
     order = [as_number(column(name)) if name in numeric else column(name) for name in keys]
-    return ordered_diff(*sides, keys, values, key_order=order, **options)
+    return ordered_diff(old, new, keys, values, key_order=order, **options)

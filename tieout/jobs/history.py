@@ -11,7 +11,7 @@ from tieout.operators.diff import diff
 from tieout.operators.hot_keys import NO_HOT_KEYS
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, cells_of, greatest_per_key, unpack
 from tieout.operators.timeline import Snapshots, as_of, date_literal, versions
-from tieout.sources.scratch import cached
+from tieout.sources.scratch import short_lived_scratch, stage
 from tieout.sources.store import VersionedStore
 
 
@@ -81,6 +81,10 @@ class History:
         )
 
     def _commit(self, rows: DataFrame, day: date | None) -> None:
-        with cached(rows), self._store.commit(day.toordinal() if day else 0) as step:
-            step.write("latest", rows.where("_is_latest").drop("_is_latest"))
-            step.write("superseded", rows.where("NOT _is_latest").drop("_is_latest"))
+        version = day.toordinal() if day else 0
+        with short_lived_scratch(rows.sparkSession), self._store.commit(version) as step:
+            rows = stage(rows, "versions")
+            step.write_all(
+                latest=rows.where("_is_latest").drop("_is_latest"),
+                superseded=rows.where("NOT _is_latest").drop("_is_latest"),
+            )

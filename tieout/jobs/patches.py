@@ -10,7 +10,7 @@ from tieout.operators.multi_source import Copies, three_way_merge
 from tieout.operators.pairing import OLD_ROW, pack, union_all, version_order
 from tieout.operators.variants import latest_diff
 from tieout.sources.filesystem import child
-from tieout.sources.scratch import cached
+from tieout.sources.scratch import short_lived_scratch, stage
 from tieout.sources.tables import write_table
 from tieout.validation import check_columns
 
@@ -64,7 +64,8 @@ def merge_copies(copies: Copies, base: str, left: str, right: str, result_path:
 
     The cells that both copies changed differently go to ``<result_path>/conflicts``.
     """
-    with cached(three_way_merge(copies, base, left, right)) as merged:
+    with short_lived_scratch(copies.rows.sparkSession):
+        merged = stage(three_way_merge(copies, base, left, right), "merge")
         conflicts = merged.select(*columns(copies.keys), F.inline("conflicting_cells"))
         write_table(conflicts, child(result_path, "conflicts"))
         return write_table(merged.drop("conflicting_cells"), child(result_path, "merged"))

@@ -67,6 +67,7 @@ def ordered_diff(
     rule: str = "cell",
     layout: str = "type_first",
     null_safe_keys: bool = False,
+    hot_keys: HotKeys | None = None,
     key_order: Sequence[Column] | None = None,
 ) -> DataFrame:
     """:func:`diff` in report order, each line with its ``position`` from 1.
@@ -74,7 +75,7 @@ def ordered_diff(
     The order is by type (New, Missed, Changed), key, value column as listed, old value and new
     value, with nulls last. ``key_order`` replaces the key columns in it.
     """
-    lines = _lines(old, new, keys, values, rule, null_safe_keys)
+    lines = _lines(old, new, keys, values, rule, null_safe_keys, hot_keys=hot_keys)
     shown = report_columns(keys, layout)
     order = _report_order(key_order or columns(keys), values)
     return with_position(lines, order, "_position").select(

@@ -29,6 +29,8 @@ from tieout.operators.rules import by_cell
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 
+_MICROSECOND = Decimal("0.000001")
+
 
 def latest_diff(
     old: DataFrame,
@@ -133,10 +135,10 @@ def _magnitude(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         return F.when(~F.isnan(value), value)
     if isinstance(data_type, T.TimestampType):
-        return value.cast("decimal(20,6)")
+        return F.unix_micros(value) * _MICROSECOND
     if isinstance(data_type, T.TimestampNTZType):
         micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(data_type), value)
-        return micros * F.lit(Decimal("0.000001"))
+        return micros * _MICROSECOND
     if isinstance(data_type, T.DateType):
         return F.unix_date(value)
     if isinstance(data_type, T.IntegralType):

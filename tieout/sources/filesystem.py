@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 
@@ -119,8 +120,12 @@ def _concat_in_place(spark: SparkSession, system, draft, sources) -> bool:
     if uri.getScheme() != "hdfs" or not all(own.getUri().equals(uri) for own, _ in sources):
         return False
     first, *rest = [piece for _, piece in sources if system.getFileStatus(piece).getLen()]
-    if rest:
-        system.concat(first, _java_array(spark, _hadoop(spark).fs.Path, rest))
+    try:
+        if rest:
+            system.concat(first, _java_array(spark, _hadoop(spark).fs.Path, rest))
+    except IllegalArgumentException:
+        # HDFS refuses within an encryption zone, and leaves the pieces as they were.
+        return False
     system.mkdirs(draft.getParent())
     if not system.rename(first, draft):
         raise OSError(f"could not move {first} to {draft}")

@@ -9,7 +9,7 @@ from tieout.operators.diff import list_differences
 from tieout.operators.joins import lookup
 from tieout.operators.ordering import with_previous
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, pack
-from tieout.sources.scratch import cached
+from tieout.sources.scratch import stage
 from tieout.sources.store import Step
 from tieout.streaming.job import Batch, StreamJob
 
@@ -36,8 +36,8 @@ class AuditTrail(StreamJob):
         stamped = batch.rows.withColumn("_version", F.lit(step.version))
         fields = [*CHANGE_ORDER, "_version", *self.values]
         changes = step.write("changes", pack(stamped, self.keys, fields, NEW_ROW))
-        if self.store.versions("changes"):
-            changes = changes.union(self._neighbours(changes, batch))
+        if has_earlier := bool(self.store.versions("changes")):
+            changes = changes.union(stage(self._neighbours(changes, batch), "neighbours"))
 
         has_arrived = F.col(NEW_ROW)["_version"] == step.version
         follows_arrival = F.col(OLD_ROW)["_version"] == step.version
@@ -48,11 +48,14 @@ class AuditTrail(StreamJob):
             .withColumn("previous_change_id", F.col(OLD_ROW)["change_id"])
             .withColumn("_version", F.lit(step.version))
         )
+        if has_earlier:
+            pairs = stage(pairs, "pairs")
+        corrected = pairs.where(~has_arrived if has_earlier else F.lit(False))
         leading = ["_version", "change_id", "previous_change_id", *self.keys]
-        corrected = pairs.where(~has_arrived).select("change_id", "_version")
-        with cached(pairs):
-            step.write("trail", list_differences(pairs, leading, self.values))
-            step.write("corrections", corrected.toDF("corrected_id", "corrected_in"))
+        step.write_all(
+            trail=list_differences(pairs, leading, self.values),
+            corrections=corrected.selectExpr("change_id corrected_id", "_version corrected_in"),
+        )
 
     def _neighbours(self, arrived: DataFrame, batch: Batch) -> DataFrame:
         """The stored changes after a key's earliest arrival, and the last one before it."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.columns import columns
-from tieout.session import estimated_bytes
+from tieout.session import defaults, estimated_bytes
 from tieout.sources.filesystem import child, is_folder
 from tieout.sources.scratch import short_lived_scratch, stage
 from tieout.sources.store import Step, VersionedStore
@@ -80,19 +80,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        if any(self.store.versions()) and not self.has_started():
+            # Batches would be numbered from the start again, and skipped as already stored.
+            raise RuntimeError(f"{self.store.path} holds batches, but their checkpoint is gone")
         writer = self._prepare(stream).writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", self._checkpoint)
         writer = writer.trigger(**trigger) if trigger else writer
-        settings = stream.sparkSession.conf
-        unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
-        for name in unset:
-            settings.set(name, _STATE_DEFAULTS[name])
-        try:
-            # The query takes a copy of the settings as it starts.
+        # The query takes a copy of the settings as it starts.
+        with defaults(stream.sparkSession, _STATE_DEFAULTS):
             return writer.start()
-        finally:
-            for name in unset:
-                settings.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the :meth:`result`."""
