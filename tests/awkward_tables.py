@@ -141,7 +141,7 @@ def _snapshots(draw: random.Random) -> tuple[list[dict], list[dict]]:
             amount = Decimal(draw.randrange(12))
             side.append(_keyed(draw, (2, f"{prefix}{number}", 1), amount=amount, **same))
     for side, own_key in ((old, (1, "GONE", 0)), (new, (1, "UNASSIGNED", 0))):
-        for key, size in ((HOT_KEY, 25), (own_key, 12), ((None, None, None), 6), ((1, None, 0), 5)):
+        for key, size in ((HOT_KEY, 40), (own_key, 12), ((None, None, None), 6), ((1, None, 0), 5)):
             side += [_keyed(draw, key) for _ in range(size)]
         side += [old[0]] * draw.randint(4, 9)
     new = [row | {name: draw.choice(pool) for name, pool in _NEW_POOLS.items()} for row in new]

@@ -52,7 +52,7 @@ def empty_folder(tmp_path_factory) -> Path:
 
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request) -> str:
-    """The sample tables, and then the awkward ones with every repeated key treated as hot."""
+    """The sample tables, and then the awkward ones with their repeated keys treated as hot."""
     if request.param == "awkward":
         request.getfixturevalue("tiny_slices")
     return str(request.getfixturevalue(f"{request.param}_folder"))

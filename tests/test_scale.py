@@ -9,7 +9,7 @@ from tests.support import assert_rows, physical_plan, rows_of, settings, table
 from tieout.operators import amounts, causes, hot_keys, joins, summaries, variants
 from tieout.operators.ordering import with_position, with_previous, with_running_totals
 from tieout.operators.rules import RULES
-from tieout.plans.dataset import KEY, VALUES, snapshots
+from tieout.plans.dataset import KEY, VALUES, exports, snapshots
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -118,6 +118,26 @@ def test_a_lost_shuffle_is_recomputed_alike_although_rows_come_in_another_order(
     assert sorted(int(value) for (value,) in first_half + second_half) == list(range(60_000))
 
 
+@pytest.mark.parametrize(
+    "lefts, rights, is_hot, is_crowd",
+    [(100, 1, False, False), (3000, 1, True, False), (50, 50, True, False), (200, 200, True, True)],
+)
+def test_keys_are_only_treated_specially_if_it_pays_for_the_tables(
+    spark, tiny_slices, lefts, rights, is_hot, is_crowd
+):
+    sides = [spark.range(10_000).selectExpr(f"if(id < {n}, 0, id) AS key") for n in (lefts, rights)]
+    found = hot_keys.find_hot_keys(*sides, ["key"])
+    assert (bool(found), bool(found.crowded())) == (is_hot, is_crowd)
+
+
+@pytest.mark.parametrize("sides", [snapshots, exports])
+def test_the_awkward_tables_have_crowded_and_other_hot_keys(
+    spark, awkward_folder, tiny_slices, sides
+):
+    found = hot_keys.find_hot_keys(*sides(spark, str(awkward_folder)), KEY)
+    assert 0 < found.crowded().census.num_rows < found.census.drop_null().num_rows
+
+
 def test_a_join_is_sorted_by_its_most_varied_key_column(spark):
     rows = spark.range(100_000).selectExpr("id % 3 AS account", "id AS ref", "1 AS value")
     plan = physical_plan(tieout.diff(rows, rows, ["account", "ref"], ["value"]))

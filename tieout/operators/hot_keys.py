@@ -1,17 +1,19 @@
 """Finding the keys that hold too many rows for one task, from a sample of the key columns.
 
-A key is *hot* if its rows, or the pairs that they make, have to be shared among tasks as *slices*.
-A hot key is *crowded* if it has many rows on both sides, so that its pairs far outnumber its rows.
-The sample only decides where work is done. Results are the same whatever it holds.
+A key is *hot* if its rows, or the pairs that they make, would weigh on one task, and so are shared
+among several as *slices*. A hot key is *crowded* if it has many rows on both sides, so that its
+pairs far outnumber its rows. The sample only decides where and how work is done. Results are the
+same whatever it holds.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +30,8 @@ _SAMPLED_ROWS_PER_SLICE = 25
 _MAX_HOT_KEYS = 10_000
 _MAX_SLICES_PER_PARTITION = 8
 _ORDINARY_KEYS_SEEN = 200
-_IS_CROWDED = "_is_crowded"
+# A crowded key's pairs as a multiple of the rows of both tables; 0 for any other key.
+_CROWDING = "_crowding"
 
 
 @dataclass(frozen=True)
@@ -52,11 +55,16 @@ class HotKeys:
         return self.census is not None and self.census.num_rows > 0
 
     def crowded(self, null_safe: bool = False) -> "HotKeys":
-        """Only the crowded keys. Those holding a null make no pairs, unless ``null_safe``."""
+        """The crowded keys, if their pairs would cost more than scanning the tables for them.
+
+        Keys that hold a null make no pairs, unless ``null_safe``.
+        """
         if not self:
             return self
         matching = self.census if null_safe else self.census.drop_null()
-        return replace(self, census=matching.filter(pc.field(_IS_CROWDED)), multiplies=True)
+        if matching[_CROWDING].to_numpy().sum() <= 1:
+            return NO_HOT_KEYS
+        return replace(self, census=matching.filter(pc.field(_CROWDING) > 0), multiplies=True)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         """Join ``rows`` to the hot keys without a shuffle; here null equals null."""
@@ -74,11 +82,6 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one key may stay together."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-
-
 def find_hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns for keys that need slicing. Runs one small job.
 
@@ -89,49 +92,60 @@ def find_hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str])
 
 def sample_of(rows: DataFrame) -> DataFrame:
     """The share of the rows that :func:`hot_keys_in` expects."""
-    return rows.sample(min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows(rows.sparkSession)), seed=0)
+    return rows.sample(_sampling(rows.sparkSession)[0], seed=0)
 
 
 def hot_keys_in(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> HotKeys:
     """:func:`find_hot_keys` for sides that were sampled before a costly step derived their keys."""
-    spark = left.sparkSession
+    share, per_slice = _sampling(left.sparkSession)
     names = [f"_hot_{index}" for index in range(len(keys))]
-
-    def key_columns(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select(*columns(keys), F.lit(is_left)).toDF(*names, "_is_left")
-
-    sides = key_columns(left, True)
+    sides = left.select(*columns(keys), F.lit(True)).toDF(*names, "is_left")
     if right is not None:
-        sides = sides.union(key_columns(right, False))
-    per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows(spark))
-    most = _MAX_SLICES_PER_PARTITION * shuffle_partitions(spark)
-    lefts, rights, one = F.col("lefts"), F.col("rights"), F.lit(1.0)
-    load, is_crowded = F.greatest(lefts, one) * F.greatest(rights, one), F.least(lefts, rights) > 1
-
-    def slices(sampled_rows: Column) -> Column:
-        # Where two slices multiply, each has to be smaller.
-        needed = F.ceil(sampled_rows / F.when(is_crowded, per_slice**0.5).otherwise(per_slice))
-        return F.greatest(F.lit(1), F.least(needed, F.lit(most))).cast("int")
-
-    heaviest = (
-        sides.groupBy(*names)
-        .agg(F.count_if("_is_left").alias("lefts"), F.count_if(~F.col("_is_left")).alias("rights"))
-        # A few ordinary keys come along, to show which key column varies most.
-        .where((load > per_slice) | (F.monotonically_increasing_id() < _ORDINARY_KEYS_SEEN))
-        .orderBy(load.desc())
-        .limit(_MAX_HOT_KEYS)
-        .select(
-            *names,
-            slices(lefts).alias("_left_slices"),
-            slices(rights).alias("_right_slices"),
-            is_crowded.alias(_IS_CROWDED),
-            (load > per_slice).alias("is_hot"),
-            F.array(*map(F.xxhash64, names)).alias("hashes"),
-        )
-    )
-    seen, schema = heaviest.toArrow(), heaviest.drop("is_hot", "hashes").schema
-    variety = [len(set(hashes)) for hashes in zip(*seen["hashes"].to_pylist())] or [0]
-    census = seen.filter(seen["is_hot"]).select(schema.names)
+        sides = sides.union(right.select(*columns(keys), F.lit(False)))
+    heaviest = _count_heaviest(sides, names, per_slice)
+    counted = heaviest.toArrow()
+    if not counted.num_rows:
+        return NO_HOT_KEYS
+
+    seen, all_rows = counted[1:], counted["lefts"][0].as_py() + counted["rights"][0].as_py()
+    lefts, rights = (seen[side].to_numpy().astype(float) for side in ("lefts", "rights"))
+    # Scaled like the sampled rows. One sampled row may be all that its side has.
+    pairs = np.where(np.minimum(lefts, rights) > 1, lefts * rights / share, 0)
+    most = _MAX_SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    is_hot = (seen["load"].to_numpy() > per_slice) & (lefts + rights + pairs > all_rows / most)
+    # Where two slices multiply, each has to be smaller.
+    size = np.where(pairs > 0, per_slice**0.5, per_slice)
+
+    census, schema = seen.select(names), T.StructType(heaviest.schema.fields[: len(names)])
+    for name, rows in (("_left_slices", lefts), ("_right_slices", rights)):
+        census = census.append_column(name, [np.ceil(rows / size).clip(1, most).astype(np.int32)])
+        schema.add(name, "integer")
+    census = census.append_column(_CROWDING, [pairs / all_rows]).filter(is_hot)
     if census.num_rows:
         _log.info("found %d hot values of %s", census.num_rows, list(keys))
-    return HotKeys(census, schema, variety.index(max(variety)))
+    variety = [len(set(hashes)) for hashes in zip(*seen["hashes"].to_pylist())] or [0]
+    return HotKeys(census, schema.add(_CROWDING, "double"), variety.index(max(variety)))
+
+
+def _sampling(spark: SparkSession) -> tuple[float, int]:
+    """The share of the rows that is sampled, and how many sampled rows make a slice."""
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
+    return per_slice / slice_rows, per_slice
+
+
+def _count_heaviest(sides: DataFrame, names: Sequence[str], per_slice: int) -> DataFrame:
+    """The ``lefts`` and ``rights`` of the whole sample, and then those of its heaviest keys."""
+    is_total, is_left, one = F.col("is_total"), F.col("is_left"), F.lit(1.0)
+    # A few ordinary keys come along, to show which key column varies most.
+    is_example = F.monotonically_increasing_id() < _ORDINARY_KEYS_SEEN
+    return (
+        sides.withColumn("is_total", F.explode(F.lit([False, True])))
+        .groupBy(*[F.when(~is_total, F.col(name)).alias(name) for name in names], is_total)
+        .agg(F.count_if(is_left).alias("lefts"), F.count_if(~is_left).alias("rights"))
+        .withColumn("load", F.greatest("lefts", one) * F.greatest("rights", one))
+        .where(is_total | (F.col("load") > per_slice) | is_example)
+        .orderBy(is_total.desc(), F.desc("load"))
+        .limit(1 + _MAX_HOT_KEYS)
+        .withColumn("hashes", F.array(*map(F.xxhash64, names)))
+    )

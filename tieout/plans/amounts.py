@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import amounts
-from tieout.plans.dataset import ACCOUNT, KEY, RECENCY, snapshots
+from tieout.plans.dataset import ACCOUNT, KEY, RECENCY, VALUES, snapshots
 
 
 def amount_bridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +18,8 @@ def largest_amount_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_slips(spark: SparkSession, folder: str) -> DataFrame:
     """Changed amounts that look like slips: a flipped sign, a shifted point, swapped digits."""
-    return amounts.slips(*snapshots(spark, folder), KEY, "amount", RECENCY)
+    # All values break a tie in time, so that the same row counts as in the other plans.
+    return amounts.slips(*snapshots(spark, folder), KEY, "amount", [*RECENCY, *VALUES])
 
 
 def offsetting_movements(spark: SparkSession, folder: str) -> DataFrame:
