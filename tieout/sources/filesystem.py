@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+_made_folders: set[str] = set()
+
 
 def child(path: str, *names: str) -> str:
     """The path of ``names`` below ``path``."""
@@ -69,7 +71,15 @@ def make_folder(spark: SparkSession, parent: str, label: str, *, until_exit: boo
     system.mkdirs(location)
     if until_exit:
         system.deleteOnExit(location)
-    return location.toString()
+    _made_folders.add(folder := location.toString())
+    return folder
+
+
+def remove_made_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`make_folder` made in this process; any other is a KeyError."""
+    _made_folders.remove(folder)
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
 
 
 @contextmanager
@@ -79,8 +89,7 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
     try:
         yield folder
     finally:
-        system, location = _locate(spark, folder)
-        system.delete(location, True)
+        remove_made_folder(spark, folder)
 
 
 def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,12 +46,29 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(token)
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it."""
-    spark = rows.sparkSession
-    path = filesystem.child(scratch_folder(spark, label), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def stage(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, with Parquet ``options``, and return its scan."""
+    return _store(rows, scratch_folder(rows.sparkSession, label), options)
+
+
+def rolling_stage(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`stage` for loops, which removes each table once the next one is written."""
+    home, made = scratch_folder(spark, label), []
+
+    def next_table(rows: DataFrame) -> DataFrame:
+        made.append(filesystem.make_folder(spark, home, "pass"))
+        table = _store(rows, made[-1], {})
+        if len(made) > 1:
+            filesystem.remove_made_folder(spark, made.pop(0))
+        return table
+
+    return next_table
+
+
+def _store(rows: DataFrame, folder: str, options: dict[str, str]) -> DataFrame:
+    path = filesystem.child(folder, "rows")
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
