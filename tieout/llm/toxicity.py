@@ -5,10 +5,11 @@ approximates that kernel through a few hundred landmark words, so that the machi
 the similarities to them, and a sentence's margin is a sum over its words.
 
 Labelled texts may be single sentences or whole documents. Every sentence of a clean text is clean,
-and the most suspect one of a toxic text is taken to be toxic (Andrews et al., "Support Vector
+and the most suspect ones of a toxic text are taken to be toxic (Andrews et al., "Support Vector
 Machines for Multiple-Instance Learning").
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -30,8 +31,10 @@ THRESHOLD = 0.3
 _SENTENCE_WORDS = 16
 _KERNEL_BYTES = 1 << 12
 _NOMINEES_PER_TEXT = 4
-_SVM_COST = 10.0
-_DISGUISED_COST = 1.0
+_SENTENCES_PER_TEXT = {False: 2, True: 4}
+# The weight of the mean loss against the width of the margin, and a disguised copy's part in it.
+_SVM_COST = 25_000
+_DISGUISED_WEIGHT = 0.1
 _CALIBRATION_COST = 3.0
 
 WordScores = Callable[[pa.Array], np.ndarray]
@@ -39,16 +42,18 @@ WordScores = Callable[[pa.Array], np.ndarray]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, as a weight per landmark, and the logistic curve that reads its margins."""
+    """The machine, with a weight per landmark, and the logistic curve that reads its margins."""
 
     kernel: SubsequenceKernel
     weights: np.ndarray
-    curve: np.ndarray
-    intercept: float
+    bias: float = 0.0
+    slopes: tuple[float, float] = (0.0, 0.0)
+    intercept: float = 0.0
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """What each word adds to the margin of its sentence."""
-        return self.kernel(_plain(words)) @ self.weights.astype(np.float32)
+        # Unlike a matrix product, this rounds a word's sum alike in any batch.
+        return np.einsum("wl,l->w", self.kernel(_plain(words)), self.weights.astype(np.float32))
 
 
 def fit_toxicity(
@@ -75,7 +80,7 @@ def fit_toxicity(
         kernel, suspicion = _landmarks(sample, landmarks) if len(sizes) == 2 else (None, None)
         if kernel is None:
             odds = max(share, 1e-300) / max(1 - share, 1e-300)
-            return ToxicityModel(SubsequenceKernel([]), np.zeros(0), np.zeros(3), np.log(odds))
+            return ToxicityModel(SubsequenceKernel([]), np.zeros(0), intercept=math.log(odds))
         model = _train_machine(sample, kernel, suspicion, passes)
         return _calibrated(model, sample, share)
 
@@ -83,7 +88,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """``docs`` with ``score``, the probability that the text is toxic.
 
-    All sentences of a text are scored, and the two most toxic decide, allowing for its length.
+    All sentences of a text are scored, and the two most toxic decide, however long it is.
     Punctuation within a word is dropped and letters spaced apart are joined. Null and empty texts
     score like one without any suspect word. Every row stays, equal texts score alike, and
     ``score`` replaces a column of that name.
@@ -132,13 +137,13 @@ def _plain(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[\pP\pS\pZ\p{Cf}]", "")
 
 
-def _most_suspect(split: _Sentences, scores: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sentence, text, rank (0 or 1) and summed word score of each text's two highest sentences."""
+def _most_suspect(split: _Sentences, scores: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Sentence, text, rank from 0 and summed word score of each text's highest sentences."""
     sums = np.add.reduceat(scores.astype(float), split.bounds[:-1])
     own = np.searchsorted(split.bounds, split.text_bounds)
     text, rank = batches.owners(own), batches.places(own)
-    chosen = np.lexsort([-sums, text])[rank < 2]
-    return chosen, text[chosen], rank[rank < 2], sums[chosen]
+    chosen = np.lexsort([-sums, text])[rank < most]
+    return chosen, text[chosen], rank[rank < most], sums[chosen]
 
 
 def _remembering(word_scores: WordScores) -> WordScores:
@@ -147,20 +152,18 @@ def _remembering(word_scores: WordScores) -> WordScores:
 
 
 def _evidence(text: Column, model: ToxicityModel) -> Column:
-    """The scores of the two most toxic sentences, or of the only one twice, and the log length."""
+    """The margins of the two most toxic sentences, levelled off so that a glaring one is no more."""
 
-    @F.arrow_udf("highest double, second double, length double")
+    @F.arrow_udf("highest double, second double")
     def evidence(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores_of = _remembering(model.word_scores)
 
         def weigh(texts: pa.Array) -> pa.Array:
-            split = _sentences(texts)
-            _, text, rank, sums = _most_suspect(split, scores_of(split.words))
-            top = np.zeros((2, len(texts)))
-            top[:, text[rank == 0]] = sums[rank == 0]
+            split, top = _sentences(texts), np.zeros((2, len(texts)))
+            _, text, rank, sums = _most_suspect(split, scores_of(split.words), 2)
             top[rank, text] = sums
-            fields = [*top.round(4), np.log1p(np.diff(split.text_bounds))]
-            return pa.StructArray.from_arrays(fields, ["highest", "second", "length"])
+            levelled = np.tanh((top + model.bias) / 2)
+            return pa.StructArray.from_arrays(list(levelled), ["highest", "second"])
 
         for texts in stream:
             yield batches.in_slices(weigh, texts)
@@ -169,9 +172,8 @@ def _evidence(text: Column, model: ToxicityModel) -> Column:
 
 
 def _probability(text: Column, model: ToxicityModel) -> Column:
-    evidence, odds = _evidence(text, model), F.lit(float(model.intercept))
-    for name, weight in zip(("highest", "second", "length"), model.curve.tolist()):
-        odds += evidence[name] * weight
+    evidence, (highest, second) = _evidence(text, model), model.slopes
+    odds = model.intercept + highest * evidence["highest"] + second * evidence["second"]
     return 1 / (1 + F.exp(-odds))
 
 
@@ -215,7 +217,8 @@ def _landmarks(sample: DataFrame, size: int) -> tuple[SubsequenceKernel | None,
     near, strength = SubsequenceKernel(list(insults)), np.float32(list(insults.values()))
 
     def suspicion(part: pa.Array) -> np.ndarray:
-        return (near(_plain(part)) * strength).max(axis=1) ** 4
+        closeness = near(_plain(part))
+        return (closeness * closeness * closeness * strength).max(axis=1)
 
     @F.arrow_udf("float")
     def likeness(part: pa.Array) -> pa.Array:
@@ -241,10 +244,10 @@ def _train_machine(
         similarities, toxic, costs = _labelled_sentences(sample, kernel, word_scores)
         features = np.vstack([similarities @ whitening, hard])
         toxic = np.pad(toxic, (0, len(hard)))
-        costs = np.pad(costs, (0, len(hard)), constant_values=_SVM_COST)
-        weights, bias = fit_linear(features, toxic, costs, squared_hinge)
+        costs = np.pad(costs, (0, len(hard)), constant_values=1)
+        weights, bias = fit_linear(features, toxic, _SVM_COST * costs / costs.sum(), squared_hinge)
         hard = features[~toxic & (features @ weights.astype(np.float32) + bias > -1)]
-        model = ToxicityModel(kernel, whitening @ weights, np.zeros(3), 0.0)
+        model = ToxicityModel(kernel, whitening @ weights, bias)
         word_scores = model.word_scores
     return model
 
@@ -252,31 +255,33 @@ def _train_machine(
 def _labelled_sentences(
     sample: DataFrame, kernel: SubsequenceKernel, word_scores: WordScores
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Similarities to the landmarks, label and cost of at most two sentences per text.
+    """Similarities to the landmarks, label and cost of the few most suspect sentences of each text.
 
-    A clean text gives its two most suspect sentences. A toxic text gives its most suspect one, as
-    it is and with a stray character in every word, which teaches the machine such disguises.
+    A toxic text gives only those at least half as suspect as its worst. Each comes as it is and
+    with a stray character in every word, which teaches the machine such disguises.
     """
 
-    def summed(words: pa.Array, bounds: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(kernel(words), bounds[:-1])
+    def examples(sentences: pa.ListArray, toxic: bool) -> Iterator[pa.RecordBatch]:
+        words = _plain(sentences.flatten())
+        starts = batches.bounds_of(sentences.value_lengths().to_numpy())[:-1]
+        yield _examples(np.add.reduceat(kernel(words), starts), toxic, 1.0)
+        if toxic:
+            halves = [(word, len(word) // 2) for word in words.to_pylist()]
+            disguised = pa.array([f"{word[:at]}*{word[at:]}" for word, at in halves], pa.string())
+            yield _examples(np.add.reduceat(kernel(disguised), starts), toxic, _DISGUISED_WEIGHT)
 
     def describe(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores_of = _remembering(word_scores)
         for batch in stream:
-            for toxic in (False, True):
+            for toxic, most in _SENTENCES_PER_TEXT.items():
                 for texts in batches.slices(batch["text"].filter(pc.equal(batch["label"], toxic))):
                     split = _sentences(texts)
-                    chosen, _, rank, _ = _most_suspect(split, scores_of(split.words))
+                    chosen, _, rank, sums = _most_suspect(split, scores_of(split.words), most)
+                    if toxic:
+                        chosen = chosen[(rank == 0) | (2 * sums > sums[np.arange(len(rank)) - rank])]
                     sentences = pa.ListArray.from_arrays(split.bounds.astype(np.int32), split.words)
-                    wanted = sentences.take(chosen[rank == 0] if toxic else chosen)
-                    for few in batches.slices(wanted, _KERNEL_BYTES // 4):
-                        words = _plain(few.flatten())
-                        bounds = batches.bounds_of(few.value_lengths().to_numpy())
-                        yield _examples(summed(words, bounds), toxic, _SVM_COST)
-                        if toxic:
-                            disguised = pc.utf8_replace_slice(words, 2, 2, "*")
-                            yield _examples(summed(disguised, bounds), toxic, _DISGUISED_COST)
+                    for few in batches.slices(sentences.take(chosen), _KERNEL_BYTES // 4):
+                        yield from examples(few, toxic)
 
     schema = "similarities binary, toxic boolean, cost double"
     found = sample.mapInArrow(describe, schema).toArrow().sort_by("similarities")
@@ -297,5 +302,6 @@ def _calibrated(model: ToxicityModel, sample: DataFrame, share: float) -> Toxici
     toxic = found["label"].to_numpy()
     evidence = np.column_stack([field.to_numpy() for field in found["evidence"].flatten()])
     costs = np.where(toxic, share / max(1, toxic.sum()), (1 - share) / max(1, (~toxic).sum()))
-    curve, intercept = fit_linear(evidence, toxic, _CALIBRATION_COST * len(toxic) * costs, logistic)
-    return replace(model, curve=curve, intercept=intercept)
+    costs *= _CALIBRATION_COST * len(toxic)
+    slopes, intercept = fit_linear(evidence, toxic, costs, logistic)
+    return replace(model, slopes=tuple(slopes.tolist()), intercept=intercept)
