@@ -19,6 +19,8 @@ FEATURES = (
     "in_wordiest_container",
 )
 
+_PARENT_SHARE = 0.7
+
 # Elements by their part in a page.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset(
@@ -27,6 +29,8 @@ _PROSE = frozenset(
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CONTAINERS = _FURNITURE | {*"article body center details div figure main section td".split()}
 _BLOCKS = _HEADINGS | _PROSE | _CONTAINERS
+# The elements, besides a paragraph, that a start tag ends if they are still open.
+_ENDED_BY = {"li": ["li"], "td": ["td", "th"], "th": ["td", "th"], "tr": ["td", "th", "tr"]}
 _UNSEEN = "button|iframe|noscript|script|select|style|svg|template|textarea|title"
 
 # Words in class, id and role attributes that name page furniture, and those that name content.
@@ -78,12 +82,17 @@ def page_blocks(page: str) -> list[tuple[str, list[float]]]:
     free = [block for block in blocks if not block.within.furniture]
     top_mark = max((block.within.mark for block in free), default=0)
     prose = Counter()
-    for block in free:
-        prose[block.within.container] += block.words * (1 - block.link_density)
+    for _, words, link_density, (tag, container, _, _) in free:
+        prose[container] += words * (1 - link_density)
+        if tag == "div":
+            # Several of these side by side serve as paragraphs of the container around them.
+            prose[parents[container]] += _PARENT_SHARE * words * (1 - link_density)
     wordiest = {container for container, _ in prose.most_common(1)}
     for container, parent in parents.items():
         if parent in wordiest:
             wordiest.add(container)
+    # If it takes in the whole page, that container says nothing about a block.
+    stands_out = int(any(block.within.container not in wordiest for block in blocks))
     shallow = [(0, 0), *[(block.words, block.link_density) for block in blocks], (0, 0)]
     return [
         (
@@ -94,8 +103,8 @@ def page_blocks(page: str) -> list[tuple[str, list[float]]]:
                 *shallow[place + 2],
                 (within.tag not in _CONTAINERS) + (within.tag in _HEADINGS) + (within.tag == "h1"),
                 int(bool(within.furniture)),
-                top_mark and (1 if within.mark == top_mark else -1),
-                int(within.container in wordiest),
+                -1 if within.furniture or within.mark < top_mark else min(top_mark, 1),
+                -1 if within.furniture or within.container not in wordiest else stands_out,
             ],
         )
         for place, (text, _, _, within) in enumerate(blocks)
@@ -119,17 +128,17 @@ def _flatten(page: str, parents: dict[int, int]) -> Iterator[_Block]:
             parts, linked = [], 0
             if tag == "hr":
                 continue
-            closed = tag if markup["closing"] else stack[-1].tag
-            implied = closed == "p" or closed == tag and tag in ("li", "dd", "dt", "td", "th")
-            if depth[closed] and (markup["closing"] or implied):
-                while (ended := stack.pop().tag) != closed:
-                    depth[ended] -= 1
-                depth[closed] -= 1
-                in_link = in_link and closed not in _CONTAINERS and closed != "li"
             if not markup["closing"]:
+                while stack[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
+                    depth[stack.pop().tag] -= 1
                 stack.append(_opened(tag, markup, stack[-1]))
                 parents.setdefault(stack[-1].container, stack[-2].container)
                 depth[tag] += 1
+            elif depth[tag]:
+                while (ended := stack.pop().tag) != tag:
+                    depth[ended] -= 1
+                depth[tag] -= 1
+                in_link = in_link and tag not in _CONTAINERS and tag != "li"
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, re.Match | None]]:

@@ -22,12 +22,12 @@ _WRAPPERS = {
     "comments": ('section id="comments"', "comments"),
     "footer": ("footer", "footer"),
 }
-# How a site tells its parts apart: by element, by class, either or neither, not at all, and not
-# even by wrapping them.
-_STYLES = ("elements", "classes", "mixed", "anonymous", "flat")
+# How a site tells its parts apart: by element, by class, mainly its story, only its furniture, not
+# at all, and not even by wrapping them.
+_STYLES = ("elements", "classes", "mixed", "furnished", "anonymous", "flat")
 
 
-def labelled_pages(spark: SparkSession, pages: int = 300, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages: int = 360, seed: int = 0) -> DataFrame:
     """``html`` and ``main_blocks``, the texts of the blocks that belong to the article."""
     chance = Random(seed)
     rows = [_Page(chance, _STYLES[page % len(_STYLES)]).compose() for page in range(pages)]
@@ -81,7 +81,8 @@ class _Page:
         several = range(self.chance.randint(2, 6))
         match part:
             case "masthead":
-                return f"<div>{self.link(1, 3)}</div><div>{self.words(2, 7)}</div>"
+                tag, name = self.chance.choice(["h1", "div"]), self.chance.choice([self.link, self.words])
+                return f"<{tag}>{name(1, 3)}</{tag}><p>{self.words(0, 7)}</p>"
             case "menu":
                 return f"<ul>{''.join(f'<li>{self.link(1, 2)}</li>' for _ in several)}</ul>"
             case "notice":
@@ -93,14 +94,16 @@ class _Page:
                 said = (f"<p>{self.link(1, 2)}</p><p>{self.words(2, 45)}</p>" for _ in several)
                 return f"<h3>{self.words(1, 2)}</h3>" + "".join(f"<div>{own}</div>" for own in said)
             case "footer":
-                return f"<div>{self.words(3, 18)}</div><div>{self.link(2, 8)}</div>"
-        return f"<div>{self.words(2, 16)}</div>"
+                return f"{self.words(2, 25)}<div>{self.link(0, 4)}</div>"
+        return f"<div>{self.words(2, 30)}</div>"
 
     def wrap(self, part: str, inner: str) -> str:
         element, name = _WRAPPERS[part]
         style = self.style
         if style == "mixed":
             style = "elements" if part == "story" else self.chance.choice(["classes", "anonymous"])
+        elif style == "furnished":
+            style = "anonymous" if part == "story" else self.chance.choice(["classes", "elements"])
         opening = {"elements": element, "classes": f'div class="{name}"', "anonymous": "div"}
         if style not in opening:
             return inner

@@ -44,7 +44,7 @@ def fit_block_tree(
     main_column: str = "main_blocks",
     *,
     most_blocks: int = 50_000,
-    depth: int = 9,
+    depth: int = 8,
     leaf_blocks: int = 8,
 ) -> Split | bool:
     """Grow a tree on pages that list the texts of their main blocks; a null list is no label.
