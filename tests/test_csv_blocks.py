@@ -1,63 +1,123 @@
-"""Large CSV files are read in blocks, with the same result as when read whole.
+"""CSV files give the same fields, or the same refusal, whatever their size and line ends.
 
 The file contents here, including the deliberately malformed ones, are made up for the tests.
 """
 
 import csv
+import gzip
 import random
 
 import pytest
 
-from tests.support import assert_rows, settings
-from tieout.sources import csv_files
-from tieout.sources.csv_blocks import IrregularCsv, read_in_blocks
-from tieout.sources.csv_files import read_csv
+from tests.plain_csv import read_plainly
+from tests.support import assert_rows, rows_of, settings
+from tieout.functions.csv_dialect import Damage, parse
+from tieout.sources import csv_blocks
+from tieout.sources.csv_blocks import FILE, file_lines, parse_lines
+from tieout.sources.csv_files import DamagedCsv, read_csv
 
 HEADER = ["id", "a.b", 'say "c"']
 # Some fields look like whole records, and one is longer than a block.
 FIELDS = ["", " x ", "é📎", "a,b", '"', "a\\", "\n", "\r\n", 'x"\n"y', "\n\n1,2,3\n", "long\n" * 200]
-
-
-@pytest.fixture(autouse=True)
-def tiny_blocks(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "_WHOLE_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_files, "_WHOLE_FILE_SHARES", 0)
-    sizes = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "8"}
+DAMAGED = {
+    "undecodable": [b"a,b\n1,caf\xe9\n", "a,b\n1,📎".encode()[:-1]],
+    "too_wide": [b"a,b\n2,a,b\n", b'a,b\n2,"x\ny",\n'],
+    "bad_quoting": [b'a,b\n1,"open\n' + b"2,x\n" * 400, b'a,b\n1,"x"y\n', b'a,b\n1,""x\n'],
+    "unknown_column": [b"a,B\n1,2\n"],
+    "repeated_column": [b"a,b,a\n"],
+    "no_header": [b"\r\n" * 40],
+}
+
+
+@pytest.fixture(params=["whole_files", "tiny_blocks"])
+def any_size(request, spark, monkeypatch):
+    """Run a test once with files that fit a block, and once as if they were huge."""
+    sizes = {}
+    if request.param == "tiny_blocks":
+        monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 12)
+        sizes = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
     with settings(spark, sizes | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         yield
 
 
-@pytest.mark.parametrize("line_end, encoding", [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_records_that_span_lines_and_blocks_come_back_whole(spark, tmp_path, line_end, encoding):
+def scribble(draw: random.Random, records: int) -> bytes:
+    fields = ["", "x", '5" nail', 'y""', '""', '"a,\n"', '"\r\n""\n,"', '"\n\n\n"'] * 12
+    fields += ['"', '"x"y', "1,2", '"""']
+    lines = [",".join(draw.choices(fields, k=draw.randint(1, 2))) for _ in range(records)]
+    header = draw.choice(["a,b", "b,a", '\n\r\n"a",b', 'b,"other\nname",a'])
+    return "".join(line + draw.choice(["\n", "\r\n", "\r"]) for line in [header, *lines]).encode()
+
+
+def test_the_parser_agrees_with_reading_character_by_character():
+    draw = random.Random(0)
+    noise = [b"a,b\n" + bytes(draw.choices(b'"",\n\rx', k=size % 12)) for size in range(4000)]
+    for content in noise + [scribble(draw, 9) for _ in range(500)]:
+        try:
+            found = list(zip(*[own.to_pylist() for own in parse(content + b"\n", ["a", "b"])]))
+        except Damage:
+            found = None
+        assert found == read_plainly(content, ["a", "b"]), content
+
+
+@pytest.mark.usefixtures("any_size")
+def test_each_file_of_a_folder_is_read_or_refused_on_its_own(spark, tmp_path):
+    draw = random.Random(1)
+    contents = [scribble(draw, draw.randrange(30)) for _ in range(80)]
+    problems = {content: problem for problem, own in DAMAGED.items() for content in own}
+    files = {f"{number}.csv": content for number, content in enumerate([*contents, *problems])}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    parsed = parse_lines(file_lines(spark.read, str(tmp_path)), ["a", "b"])
+
+    records, listed = rows_of(parsed.records), rows_of(parsed.files.select(FILE, "path", "problem"))
+    assert len(listed) == parsed.count == len(files)
+    for file, path, problem in listed:
+        content = files[path.rpartition("/")[2]]
+        expected = read_plainly(content, ["a", "b"])
+        assert (problem is None) == (expected is not None)
+        assert problem == problems.get(content, problem)
+        if not problem:
+            assert_rows([record[:2] for record in records if record[2] == file], expected)
+
+
+@pytest.mark.usefixtures("any_size")
+def test_records_that_span_lines_and_blocks_come_back_whole(spark, tmp_path):
     draw, written = random.Random(0), []
     weights = [1 if len(field) > 100 else 8 for field in FIELDS]
-    for name, size in (("large.csv", 300), ("small.csv", 3), ("bare.csv", 0)):
+    styles = [(300, "\n", "utf-8", 1), (200, "\r\n", "utf-8-sig", -1), (0, "\r\n", "utf-8", 1)]
+    for size, line_end, encoding, order in styles:
         records = [(str(number), *draw.choices(FIELDS, weights, k=2)) for number in range(size)]
-        with (tmp_path / name).open("w", newline="", encoding=encoding) as stream:
-            csv.writer(stream, lineterminator=line_end).writerows([HEADER, *records, []])
+        with (tmp_path / f"{size}.csv").open("w", newline="", encoding=encoding) as stream:
+            rows = [row[::order] for row in [HEADER, *records, []]]
+            csv.writer(stream, lineterminator=line_end).writerows(rows)
         written += records
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress((tmp_path / "300.csv").read_bytes()))
 
     rows = read_csv(spark, str(tmp_path), HEADER[::-1])
-    assert len(rows.inputFiles()) > 3
     assert rows.columns == HEADER[::-1]
-    assert_rows(rows, [tuple(field or None for field in record[::-1]) for record in written])
+    expected = [tuple(field or None for field in record[::-1]) for record in written]
+    assert_rows(rows, expected + expected[:300])
 
 
-def test_short_and_long_records_are_read_as_spark_reads_them(spark, tmp_path):
-    (tmp_path / "ragged.csv").write_text('a,b\n1\n2,"x\ny",extra\na,b\n3,""')
-    expected = [("1", None), ("2", "x\ny"), ("a", "b"), ("3", None)]
-    assert_rows(read_csv(spark, str(tmp_path)), expected)
-    assert_rows(spark.read.csv(str(tmp_path), header=True, multiLine=True), expected)
+def test_short_records_lack_fields_and_a_repeated_header_is_a_record(spark, tmp_path):
+    (tmp_path / "ragged.csv").write_bytes(b'a,b\n1\n2,x\r\na,b\n3,""')
+    assert_rows(read_csv(spark, str(tmp_path)), [("1", None), ("2", "x"), ("a", "b"), ("3", None)])
 
 
-@pytest.mark.parametrize("content", ['a,b\n1,5" nail\n2,6" nail\n', 'a,b\n1,"open\n2,x\n', "b,a\n"])
-def test_irregular_files_are_noticed(spark, tmp_path, content):
-    (tmp_path / "irregular.csv").write_text(content)
-    with pytest.raises(IrregularCsv):
-        read_in_blocks(spark, str(tmp_path), ["a", "b"], ["a", "b"])
+@pytest.mark.parametrize(
+    "content, problem", [(b"", "no_header"), (b"a,b\n\xe9", "undecodable"), (b"a,b\n,,", "too_wide")]
+)
+def test_a_damaged_file_is_refused_rather_than_compared(spark, tmp_path, content, problem):
+    (tmp_path / "sound.csv").write_bytes(b"a,b\n1,2\n")
+    (tmp_path / "damaged.csv").write_bytes(content)
+    with pytest.raises(DamagedCsv) as refusal:
+        read_csv(spark, str(tmp_path), ["a", "b"])
+    assert refusal.value.problem == problem
 
 
-def test_a_file_with_stray_quotes_is_read_whole(spark, tmp_path, caplog):
-    (tmp_path / "nails.csv").write_text('a,b\n1,5" nail\n2,6" nail\n')
-    assert_rows(read_csv(spark, str(tmp_path)), [("1", '5" nail'), ("2", '6" nail')])
-    assert "single task" in caplog.text
+def test_a_quote_that_stays_open_does_not_gather_the_rest_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(csv_blocks, "_LONGEST_RECORD", 500)
+    (tmp_path / "open.csv").write_bytes(DAMAGED["bad_quoting"][0])
+    with pytest.raises(DamagedCsv, match="a quote stays open"):
+        read_csv(spark, str(tmp_path), ["a", "b"])

@@ -20,7 +20,8 @@ from tests.support import (
 )
 from tieout.plans import streams_sql
 from tieout.plans.dataset import CHANGE_SCHEMA, COPY_SCHEMA, COPY_VALUES, KEY, RECENCY, VALUES
-from tieout.sources.csv_files import stream_csv
+from tieout.sources import store as store_module
+from tieout.sources.csv_files import DamagedCsv, stream_csv
 from tieout.sources.tables import read_table, stream_table
 from tieout.streaming import job as stream_job
 from tieout.streaming.against_baseline import ArrivingExportReport, ChangeReport, HourlyDifferences
@@ -93,7 +94,7 @@ def test_change_report(old, store, feed_changes, awkward_folder):
 def test_hourly_counts_of_batches_too_large_to_broadcast(
     old, store, feed_changes, awkward_folder, monkeypatch
 ):
-    monkeypatch.setattr(stream_job, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(stream_job, "MAX_BROADCAST_KEYS", 30)
     counts = feed_changes(HourlyDifferences(old, store, KEY, VALUES))
     assert_matches_sql(counts, awkward_folder, streams_sql.STREAM_HOURLY_DIFFERENCES)
 
@@ -104,7 +105,7 @@ def test_live_copy_with_compaction(spark, old, store, feed_changes, awkward_fold
     feed_changes(job)
     job.load(old, RECENCY)
     assert_matches_sql(job.result(), awkward_folder, streams_sql.STREAM_SNAPSHOT_UPSERT)
-    assert job.store.versions("base") == [0, 2]
+    assert job.store.last_version("base") == 2
 
     incomplete = " OR ".join(f"{name} IS NULL" for name in KEY)
     changes = read_table(spark, str(awkward_folder), "change_feed").where(incomplete)
@@ -149,9 +150,8 @@ def test_export_report_is_completed_once_all_files_are_in(spark, store, awkward_
     source, inbox = awkward_folder / "export_new.parquet", tmp_path / "inbox"
     export = read_table(spark, str(awkward_folder), "export_old")
     job = ArrivingExportReport(export, store, KEY, VALUES)
-    header = pq.read_schema(source).names
     partial = feed_with_stops(
-        job, source, inbox, lambda: stream_csv(spark, str(inbox), header), pyarrow.csv.write_csv
+        job, source, inbox, lambda: stream_csv(spark, str(inbox)), pyarrow.csv.write_csv
     )
     assert partial.count() < job.finish().count()
     assert_matches_sql(job.finish(), awkward_folder, streams_sql.STREAM_CSV_CELL_REPORT)
@@ -161,7 +161,7 @@ def test_a_stream_without_files_gives_an_empty_result(spark, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     export = table(spark, [("1", "x")], "id string, v string")
     job = ArrivingExportReport(export, store, ["id"], ["v"])
-    assert job.catch_up(stream_csv(spark, str(tmp_path / "inbox"), ["id", "v"])).isEmpty()
+    assert job.catch_up(stream_csv(spark, str(tmp_path / "inbox"))).isEmpty()
     assert_rows(job.finish(), [("Missed", "1", "v", "x", None)])
 
 
@@ -177,7 +177,7 @@ def test_a_running_job_takes_files_as_they_arrive(spark, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     export = table(spark, [("1", "x"), ("2", "x")], "id string, v string")
     job, before = ArrivingExportReport(export, store, ["id"], ["v"]), spark.conf.getAll
-    query = job.start(stream_csv(spark, str(tmp_path / "inbox"), ["id", "v"]))
+    query = job.start(stream_csv(spark, str(tmp_path / "inbox")))
     try:
         for number in (1, 2):
             (tmp_path / "upload").write_text(f"id,v\n{number},y\n")
@@ -187,3 +187,37 @@ def test_a_running_job_takes_files_as_they_arrive(spark, store, tmp_path):
     finally:
         query.stop()
     assert spark.conf.getAll == before
+
+
+def test_arriving_files_are_read_like_any_others_and_damaged_ones_set_aside(spark, store, tmp_path):
+    # Made-up files; the last is deliberately not UTF-8.
+    files = [b'id,v\r\n1,"a\r\nb"\r\n', b'v,id\n5" nail,2\n', b"id,v\n4,x\n3,caf\xe8\n"]
+    (tmp_path / "inbox").mkdir()
+    for number, content in enumerate(files):
+        (tmp_path / "inbox" / f"{number}.csv").write_bytes(content)
+    export = table(spark, [("1", "a\r\nb"), ("2", '5" nail'), ("3", "café")], "id string, v string")
+    job = ArrivingExportReport(export, store, ["id"], ["v"])
+    assert job.catch_up(stream_csv(spark, str(tmp_path / "inbox"))).isEmpty()
+    assert_rows(job.damaged_files().select("problem"), [("undecodable",)])
+    with pytest.raises(DamagedCsv, match="2.csv"):
+        job.finish()
+    assert_rows(job.finish(despite_damage=True), [("Missed", "3", "v", "café", None)])
+
+
+def test_a_batch_opens_only_the_baseline_buckets_of_its_keys(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 20_000)
+    schema = "change_id bigint, op string, id int, v bigint"
+    changes = table(spark, [(1, "upsert", 7, 0), (2, "delete", 9, None)], schema)
+    changes.coalesce(1).write.parquet(str(tmp_path / "inbox.parquet"))
+    job = ChangeReport(spark.range(30_000).selectExpr("id", "id AS v"), store, ["id"], ["v"])
+    opened, read = [], store_module.VersionedStore.read
+
+    def watched(self, name, hashes=None):
+        rows = read(self, name, hashes)
+        opened.extend(rows.inputFiles() if name == "baseline" else [])
+        return rows
+
+    monkeypatch.setattr(store_module.VersionedStore, "read", watched)
+    report = job.catch_up(stream_table(spark, str(tmp_path), "inbox", schema))
+    assert_rows(report, [(1, 7, "v", "7", "0", "Changed"), (2, 9, "v", "9", None, "Missed")])
+    assert len(opened) <= 2 < 8 <= len(job.store.read("baseline").inputFiles())

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.jobs.csv_reports import STYLES, compare_csv
+from tieout.jobs.csv_reports import DEFAULT_RESULT_PATH, STYLES, compare_csv
 from tieout.operators.diff import diff
 from tieout.operators.rules import RULES
 from tieout.operators.summaries import verdict
@@ -20,6 +20,7 @@ from tieout.sources.tables import write_table
 
 _TABLE_FORMATS = ("parquet", "orc", "json", "csv")
 _DISAGREEMENT_STATUS = 3
+_RESULT_HELP = "where to write the report; an earlier one is replaced"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,25 +44,20 @@ def _parser() -> argparse.ArgumentParser:
     sides.add_argument("new", help="a file, folder or pattern")
     sides.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
     sides.add_argument("--values", nargs="+", required=True, metavar="COLUMN")
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("result", help="where to write the report; an earlier one is replaced")
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--format", choices=_TABLE_FORMATS, default="parquet")
 
     compare = commands.add_parser(
-        "compare", parents=[sides, result], help="write a CSV report on two header CSV inputs"
+        "compare", parents=[sides], help="write a CSV report on two header CSV inputs"
     )
+    compare.add_argument("result", nargs="?", default=DEFAULT_RESULT_PATH, help=_RESULT_HELP)
     compare.add_argument("--style", choices=STYLES, default="cell")
-    compare.add_argument(
-        "--no-line-breaks",
-        action="store_true",
-        help="no field holds a line break, which saves a pass over large files",
-    )
     compare.set_defaults(action=_compare)
 
     table_diff = commands.add_parser(
-        "diff", parents=[sides, result, tables], help="write a Parquet report on two tables"
+        "diff", parents=[sides, tables], help="write a Parquet report on two tables"
     )
+    table_diff.add_argument("result", help=_RESULT_HELP)
     table_diff.add_argument("--rule", choices=RULES, default="cell")
     table_diff.add_argument("--null-safe-keys", action="store_true", help="let null keys match")
     table_diff.set_defaults(action=_diff)
@@ -92,7 +88,6 @@ def _compare(options: argparse.Namespace) -> None:
         options.values,
         options.result,
         options.style,
-        multiline=not options.no_line_breaks,
     )
 
 

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 KEY_SEPARATOR = ", "
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL spells it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots, spaces or back quotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:

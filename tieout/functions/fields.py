@@ -33,6 +33,15 @@ _NUMBER = r"\A-?[0-9]{1,19}(\.[0-9]{1,9})?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 EXACT_NUMBER = T.DecimalType(28, 9)
 
+# The wider spellings of numbers and instants that different exporters write.
+_ANY_NUMBER = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
+_HOUR_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_INSTANT = (
+    r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    rf"(?:[T ]({_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?)(?:Z|([+-]{_HOUR_MINUTE}))?)?\z"
+)
+_WIDE_NUMBER = T.DecimalType(38, 18)
+
 _SIGNIFICANT_DIGITS = r"\A(-?)0*([0-9]+)(?:\.0+|(\.[0-9]*[1-9])0*)?\z"
 
 
@@ -66,6 +75,36 @@ def plain_number(field: Column) -> Column:
     )
 
 
+def decimal_spelling(field: Column) -> Column:
+    """:func:`plain_number` of an integer or a plain decimal; null for any other field."""
+    return F.when(is_number(field), plain_number(field))
+
+
+def number_spelling(field: Column) -> Column:
+    """The same, also for +5, .5 and 1e3; null unless it fits decimal(38,18) without rounding."""
+    whole, fraction, exponent = (F.regexp_extract(field, _ANY_NUMBER, part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    fits = significant - F.length(whole) - shift <= _WIDE_NUMBER.scale
+    digits = field.try_cast(_WIDE_NUMBER).try_cast("string")
+    plain = F.rtrim(F.rtrim(digits, F.lit("0")), F.lit("."))
+    return F.when(field.rlike(_ANY_NUMBER), F.when(significant == 0, "0").when(fits, plain))
+
+
+def boolean_spelling(field: Column) -> Column:
+    """``true`` or ``false`` in any case of A-Z, in lower case; null for any other field."""
+    return F.when(field.rlike(r"(?i)\A(?:true|false)\z"), F.lower(field))
+
+
+def instant_spelling(field: Column) -> Column:
+    """An ISO date or time, in UTC unless it has an offset, as UTC with six decimals; else null."""
+    day, time, offset = (F.regexp_extract(field, _INSTANT, part) for part in (1, 2, 3))
+    ahead = F.when(offset == "", "0:00").otherwise(offset).try_cast("interval hour to minute")
+    moment = F.concat_ws(" ", day, time).try_cast("timestamp_ntz") - ahead
+    padded = F.concat(moment.cast("string"), F.lit("000000"))
+    return F.regexp_replace(padded, r"(:[0-9]{2})\.?([0-9]{6})0*\z", "$1.$2")
+
+
 def read_field(field: Column, data_type: T.DataType) -> Column:
     """The field as ``data_type``; null if it is empty, misspelt or would have to be rounded."""
     if isinstance(data_type, T.DateType):

@@ -6,7 +6,11 @@ from pyspark.sql import types as T
 
 _MAX_DECIMAL_DIGITS = 38
 _BIGINT_DIGITS = 19
+# Numbers of up to this many digits all become different doubles.
+_DOUBLE_DIGITS = 15
 _EXACT_NUMBERS = (T.IntegralType, T.DecimalType)
+_FLOATS = (T.FloatType, T.DoubleType)
+_TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 # By default, JSON drops a timestamp's microseconds.
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -16,18 +20,32 @@ _EXACT_JSON = {
 
 def holds_map(data_type: T.DataType) -> bool:
     """Whether a map occurs anywhere in the type; Spark can neither compare nor hash maps."""
-    if isinstance(data_type, T.ArrayType):
-        return holds_map(data_type.elementType)
-    if isinstance(data_type, T.StructType):
-        return any(holds_map(field.dataType) for field in data_type)
-    return isinstance(data_type, T.MapType)
+    return _holds(data_type, T.MapType)
+
+
+def holds_float(data_type: T.DataType) -> bool:
+    """Whether a floating-point number occurs anywhere in the type."""
+    return _holds(data_type, _FLOATS)
+
+
+def _holds(data_type: T.DataType, kinds: type | tuple[type, ...]) -> bool:
+    match data_type:
+        case T.ArrayType():
+            parts = [data_type.elementType]
+        case T.MapType():
+            parts = [data_type.keyType, data_type.valueType]
+        case T.StructType():
+            parts = [field.dataType for field in data_type]
+        case _:
+            parts = []
+    return isinstance(data_type, kinds) or any(_holds(part, kinds) for part in parts)
 
 
 def comparable(value: Column, own: T.DataType, other: T.DataType) -> Column:
     """``value``, of type ``own``, in a form that can be compared with a value of type ``other``.
 
-    Equal types compare as they are and numbers compare by value. Anything else compares as text,
-    where Spark's own coercion would fail on the first string that is not a number.
+    Equal types compare as they are, numbers by value, and a date as its midnight. Anything else
+    compares as text, where Spark's own coercion would fail on the first string that is not a number.
     """
     if isinstance(own, T.NullType):
         value, own = value.cast(other), other
@@ -40,10 +58,28 @@ def comparable(value: Column, own: T.DataType, other: T.DataType) -> Column:
     if isinstance(own, _EXACT_NUMBERS) and isinstance(other, _EXACT_NUMBERS):
         return _widened(value, _as_decimal(own), _as_decimal(other))
     if isinstance(own, T.NumericType) and isinstance(other, T.NumericType):
-        return value.cast("double")
+        return _beside_float(value, own, other)
+    if isinstance(own, T.DateType) and isinstance(other, _TIMESTAMPS):
+        return value.cast(other)
+    if isinstance(own, _TIMESTAMPS) and isinstance(other, T.DateType):
+        return value
     return value.cast("string")
 
 
+def _beside_float(value: Column, own: T.DataType, other: T.DataType) -> Column:
+    """A double, unless that would merge exact numbers; then text in the exact type's spelling."""
+    exact, double = other if isinstance(own, _FLOATS) else own, value.cast("double")
+    if not isinstance(exact, T.LongType) and getattr(exact, "precision", 0) <= _DOUBLE_DIGITS:
+        return double
+    if exact is own:
+        return value.cast("string")
+    nearest = double.try_cast(exact)
+    same = nearest.cast("double") == double
+    if isinstance(exact, T.LongType):
+        same &= double < 2.0**63
+    return F.when(same, nearest.cast("string")).otherwise(double.cast("string"))
+
+
 def _as_decimal(number: T.DataType) -> T.DecimalType:
     return number if isinstance(number, T.DecimalType) else T.DecimalType(_BIGINT_DIGITS, 0)
 

@@ -74,7 +74,9 @@ def _write_reports(snapshots: Snapshots, compared_with: Mapping[date, date], pat
 
     reports, written = _reports(snapshots, compared_with), Observation()
     days = F.concat_ws(",", F.collect_set(DATE).cast("array<string>"))
-    writer = reports.observe(written, days.alias("days")).write.partitionBy(DATE)
+    # A date then gets as many files as its size needs, not one from every task.
+    by_date = reports.hint("rebalance", DATE)
+    writer = by_date.observe(written, days.alias("days")).write.partitionBy(DATE)
     writer.option("partitionOverwriteMode", "dynamic").parquet(str(path), mode="overwrite")
 
     for day, previous in compared_with.items():

@@ -10,21 +10,25 @@ from tieout.operators.pairing import (
     NEW_ROW,
     OLD_ROW,
     cells_of,
-    greatest_per_key,
+    latest_rows,
+    pack,
     unpack,
     version_order,
 )
 from tieout.operators.rows import unkeyed_diff
-from tieout.sources.scratch import stage
-from tieout.sources.store import VersionedStore
+from tieout.session import shuffle_partitions
+from tieout.sources.buckets import BucketedFolder
+from tieout.sources.store import Step, VersionedStore
 from tieout.validation import check_columns
 
 
 class Baseline:
     """One row per complete key at ``path``, with a record of what every merge did to it.
 
-    A merge writes the new rows, its change set and its quarantine as one version. So a stop midway
-    changes nothing, and the merge can simply be run again.
+    The rows are stored in buckets of their key, so a merge is one join that shuffles only the
+    snapshot. It writes the new rows, its change set and its quarantine as one version: a stop
+    midway changes nothing, and the merge can simply be run again. Earlier copies of the rows expire
+    after ``keep_versions`` merges, as :class:`tieout.sources.store.VersionedStore` describes.
     """
 
     def __init__(
@@ -34,29 +38,30 @@ class Baseline:
         keys: Sequence[str],
         values: Sequence[str],
         recency: Sequence[str] = (),
+        keep_versions: int = 2,
     ):
-        self._store = VersionedStore(spark, path)
-        self._keys, self._values = keys, values
-        self._fields = version_order(recency, values)
+        self.store = VersionedStore(spark, path, {"changes": (), "quarantine": ()}, keep_versions)
+        self._keys, self._values, self._recency = list(keys), values, recency
 
     def rows(self) -> DataFrame:
         """The current baseline."""
-        return self._store.read_last("rows").drop("action")
+        return self._outcomes().where("action != 'delete'").drop("action")
 
     def applied_changes(self) -> DataFrame:
         """The inserts, updates and deletes since the load, each with the ``version`` it made."""
-        return self._store.read("changes")
+        return self.store.read("changes")
 
     def quarantine(self) -> DataFrame:
         """The rows that were set aside for a null in the key, each with its merge's ``version``."""
-        return self._store.read("quarantine")
+        return self.store.read("quarantine")
 
     def load(self, snapshot: DataFrame) -> None:
         """Start the baseline from the snapshot's latest row per key, unless it has been started."""
-        if not self._store.versions():
+        if self.store.last_version() is None:
             rejected = self._rejected(snapshot)
-            loaded = self._changes(snapshot.limit(0), snapshot)
-            self._commit(loaded, loaded.limit(0), rejected)
+            with self.store.commit() as step:
+                rows = self._write(step, self._latest(snapshot).withColumn("action", F.lit("keep")))
+                self._record(step, rows.limit(0), rejected)
 
     def merge(self, snapshot: DataFrame) -> DataFrame:
         """Make the loaded baseline equal to the snapshot's latest row per key.
@@ -64,41 +69,54 @@ class Baseline:
         Returns each key's values afterwards and its ``action``: insert, update, delete or keep.
         A snapshot that brings nothing new adds no version.
         """
-        rejected = self._rejected(snapshot)
-        current = self.rows().withColumn("action", F.lit("keep"))
-        changes = stage(self._changes(current, snapshot), "changes")
-        if changes.isEmpty() and self._is_quarantined(rejected):
-            return current
+        rejected, current = self._rejected(snapshot), self.rows()
+        arrived = pack(self._latest(snapshot), self._keys, self._values, NEW_ROW)
         # Both sides have one row per key, so this join cannot be skewed.
-        kept = current.join(changes, list(self._keys), "left_anti")
-        rows = self._commit(kept.union(changes.where("action != 'delete'")), changes, rejected)
-        return rows.union(changes.where("action = 'delete'"))
-
-    def _rejected(self, snapshot: DataFrame) -> DataFrame:
-        check_columns(self._keys, self._fields, snapshot.columns)
-        return snapshot.where(~none_null(self._keys)).select(*columns([*self._keys, *self._fields]))
-
-    def _changes(self, current: DataFrame, snapshot: DataFrame) -> DataFrame:
-        sides = {OLD_ROW: (current, self._values), NEW_ROW: (snapshot, self._fields)}
-        pairs = greatest_per_key(self._keys, sides)
+        pairs = pack(current, self._keys, self._values, OLD_ROW).join(arrived, self._keys, "full")
         action = (
             F.when(F.col(OLD_ROW).isNull(), "insert")
             .when(F.col(NEW_ROW).isNull(), "delete")
             .when(any_of(cell.differs for cell in cells_of(pairs, self._values)), "update")
+            .otherwise("keep")
+        )
+        after = pairs.select(*columns(self._keys), *unpack(NEW_ROW, self._values), action)
+        with self.store.commit() as step:
+            outcomes = self._write(step, after.toDF(*current.columns, "action"))
+            changes = outcomes.where("action != 'keep'")
+            if changes.isEmpty() and self._is_quarantined(rejected):
+                step.abandon()
+                return current.withColumn("action", F.lit("keep"))
+            self._record(step, changes, rejected)
+        return outcomes
+
+    def _latest(self, snapshot: DataFrame) -> DataFrame:
+        return latest_rows(snapshot, self._keys, self._values, self._recency)
+
+    def _rejected(self, snapshot: DataFrame) -> DataFrame:
+        fields = version_order(self._recency, self._values)
+        check_columns(self._keys, fields, snapshot.columns)
+        return snapshot.where(~none_null(self._keys)).select(*columns([*self._keys, *fields]))
+
+    def _outcomes(self) -> DataFrame:
+        (folder,), notes = self.store.folders("rows"), self.store.notes()
+        layout = notes["schema"], self._keys, notes["buckets"]
+        return BucketedFolder(self.store.spark, folder, *layout).read()
+
+    def _write(self, step: Step, outcomes: DataFrame) -> DataFrame:
+        """The buckets are those that the join has just used, so each task writes one file."""
+        buckets = max(step.notes.get("buckets", 1), shuffle_partitions(self.store.spark))
+        step.notes.update(buckets=buckets, schema=outcomes.schema.toNullable().toDDL())
+        layout = step.notes["schema"], self._keys, buckets
+        stored = BucketedFolder(self.store.spark, step.folder("rows", outcomes.schema), *layout)
+        stored.append(outcomes)
+        return stored.read()
+
+    def _record(self, step: Step, changes: DataFrame, rejected: DataFrame) -> None:
+        step.write_all(
+            changes=changes.withColumn("version", F.lit(step.version)),
+            quarantine=rejected.withColumn("version", F.lit(step.version)),
         )
-        after = unpack(NEW_ROW, self._values)
-        changes = pairs.select(*columns(self._keys), *after, action.alias("action"))
-        return changes.where("action IS NOT NULL")
-
-    def _commit(self, rows: DataFrame, changes: DataFrame, rejected: DataFrame) -> DataFrame:
-        with self._store.commit() as step:
-            stored = step.write_all(
-                rows=rows,
-                changes=changes.withColumn("version", F.lit(step.version)),
-                quarantine=rejected.withColumn("version", F.lit(step.version)),
-            )
-        return stored["rows"]
 
     def _is_quarantined(self, rejected: DataFrame) -> bool:
-        earlier = self._store.read_last("quarantine")
+        earlier = self.quarantine().where(F.col("version") == self.store.last_version())
         return unkeyed_diff(earlier, rejected, rejected.columns).isEmpty()

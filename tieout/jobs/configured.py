@@ -28,21 +28,26 @@ def run_comparisons(
 
     ``specs`` is configuration, with ``spec_id``, ``key_columns`` and ``value_columns``: each row
     starts a Spark job. Returns a row per spec with the ``problem`` that made it invalid, or else
-    the counts of its report. A rerun replaces the reports.
+    the counts of its report. A rerun replaces the reports, and moves that of a spec which has
+    become invalid to ``<result_path>/_retired``, so that it cannot pass for current.
     """
     spark = specs.sparkSession
     old, new = with_nulls(old), with_nulls(new)
 
     def run(spec: Row) -> tuple:
+        folder = filesystem.child(result_path, f"spec_id={spec.spec_id}")
         try:
             check_columns(spec.key_columns, spec.value_columns, old.columns, new.columns)
         except InvalidComparison as refusal:
             _log.info("comparison %s is refused: %s", spec.spec_id, refusal)
+            if filesystem.is_folder(spark, folder):
+                retired = filesystem.child(result_path, "_retired")
+                home = filesystem.make_folder(spark, retired, f"spec-{spec.spec_id}")
+                filesystem.move(spark, folder, filesystem.child(home, "report"))
             return spec.spec_id, refusal.problem, None, None, None
         report = diff(old, new, spec.key_columns, spec.value_columns, layout="type_first")
         written = Observation()
         counts = [F.count_if(F.col("type") == label).alias(label) for label in TYPES]
-        folder = filesystem.child(result_path, f"spec_id={spec.spec_id}")
         write_csv_folder(report.observe(written, *counts), folder)
         return spec.spec_id, None, *(written.get[label] for label in TYPES)
 

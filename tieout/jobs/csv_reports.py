@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.functions import fields
 from tieout.functions.columns import column
-from tieout.functions.fields import MISSING_VALUE_TOKENS, as_number
-from tieout.operators.diff import PREVIEW_ROWS, diff, ordered_diff
-from tieout.operators.exports import with_nulls, with_plain_numbers
+from tieout.operators.diff import PREVIEW_ROWS, diff, sorted_diff
+from tieout.operators.exports import Spelling, shared_spellings, with_nulls
 from tieout.session import side_by_side
 from tieout.sources import filesystem
 from tieout.sources.csv_files import read_csv, write_csv_file, write_csv_folder
@@ -18,6 +18,9 @@ from tieout.validation import check_columns
 
 _log = logging.getLogger(__name__)
 
+DEFAULT_RESULT_PATH = "comparison_results.csv"
+_NUMBERS = (fields.decimal_spelling, fields.number_spelling)
+
 
 @dataclass(frozen=True)
 class ReportStyle:
@@ -26,7 +29,7 @@ class ReportStyle:
     Attributes:
         rule, layout, null_safe_keys: as for :func:`tieout.operators.diff.diff`.
         missing_tokens: fields that mean null, besides empty ones.
-        infer_numbers: compare a column by value, and print it plainly, if it holds only numbers.
+        inferred: compare a column by value, and print it so, if all its fields have such a spelling.
         ordered: put the lines in report order.
         single_file: write one file rather than a folder of files.
         preview: print the first lines.
@@ -36,7 +39,7 @@ class ReportStyle:
     layout: str
     null_safe_keys: bool = False
     missing_tokens: Sequence[str] = ()
-    infer_numbers: bool = False
+    inferred: Sequence[Spelling] = ()
     ordered: bool = False
     single_file: bool = False
     preview: bool = False
@@ -48,12 +51,17 @@ STYLES = {
         "row_null",
         "type_first",
         null_safe_keys=True,
-        missing_tokens=MISSING_VALUE_TOKENS,
-        infer_numbers=True,
+        missing_tokens=fields.MISSING_VALUE_TOKENS,
+        inferred=[fields.decimal_spelling],
         ordered=True,
         single_file=True,
     ),
-    "typed_cell": ReportStyle("cell", "columns", infer_numbers=True),
+    "typed_cell": ReportStyle("cell", "columns", inferred=[fields.decimal_spelling]),
+    "inferred_cell": ReportStyle(
+        "cell",
+        "columns",
+        inferred=[fields.number_spelling, fields.boolean_spelling, fields.instant_spelling],
+    ),
     "key_presence": ReportStyle("key_presence", "type_first", preview=True),
     "all_cells": ReportStyle("all_cells", "key_first", preview=True),
     "changed_rows": ReportStyle("changed_rows", "key_first", preview=True),
@@ -67,16 +75,14 @@ def compare_csv(
     new_path: str,
     keys: Sequence[str],
     values: Sequence[str],
-    result_path: str,
+    result_path: str = DEFAULT_RESULT_PATH,
     style: str | ReportStyle = "cell",
-    *,
-    multiline: bool = True,
 ) -> DataFrame:
     """Write the differences between two header CSV inputs to ``result_path`` and return them.
 
-    Columns are found by name on each side. ``style`` is a key of ``STYLES`` or a style of your own.
-    An earlier report at ``result_path`` is replaced, also a half-written one. Pass
-    ``multiline=False`` if no field holds a line break, which saves a pass over large files.
+    Each file is parsed once, its columns found by name, and a damaged one is refused. ``style`` is a
+    key of ``STYLES`` or a style of your own. An earlier report at ``result_path`` is replaced, also
+    a half-written one.
     """
     if not isinstance(style, ReportStyle):
         if style not in STYLES:
@@ -84,15 +90,14 @@ def compare_csv(
         style = STYLES[style]
     filesystem.check_apart(spark, result_path, [old_path, new_path])
     check_columns(keys, values)
-    read = partial(read_csv, spark, names=[*keys, *values], multiline=multiline)
+    read = partial(read_csv, spark, names=[*keys, *values])
     old, new = side_by_side(spark, read, [old_path, new_path])
 
-    write = write_csv_file if style.single_file else write_csv_folder
     report = _compare(old, new, keys, values, style)
-    if style.ordered:
-        write(report.drop("position"), result_path)
+    if style.single_file:
+        report = write_csv_file(report, result_path, "position" if style.ordered else None)
     else:
-        report = write(report, result_path)
+        report = write_csv_folder(report, result_path)
     _log.info("wrote the report on %s and %s to %s", old_path, new_path, result_path)
     if style.preview:
         report.show(PREVIEW_ROWS, truncate=False)
@@ -102,14 +107,17 @@ def compare_csv(
 def _compare(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], style: ReportStyle
 ) -> DataFrame:
-    old, new = (with_nulls(side, style.missing_tokens) for side in (old, new))
+    if style.missing_tokens:
+        old, new = (with_nulls(side, style.missing_tokens) for side in (old, new))
+    if spellings := shared_spellings(old, new, style.inferred):
+        _log.info("comparing %s by value", list(spellings))
+        respelt = {name: spell(column(name)) for name, spell in spellings.items()}
+        old, new = (side.withColumns(respelt) for side in (old, new))
     options = {"rule": style.rule, "layout": style.layout, "null_safe_keys": style.null_safe_keys}
-    numeric = []
-    if style.infer_numbers:
-        plain = with_plain_numbers(old, new, keys)
-        old, new, numeric, options["hot_keys"] = plain.old, plain.new, plain.numeric, plain.hot_keys
-        _log.info("comparing %s as numbers", numeric)
     if not style.ordered:
         return diff(old, new, keys, values, **options)
-    order = [as_number(column(name)) if name in numeric else column(name) for name in keys]
-    return ordered_diff(old, new, keys, values, key_order=order, **options)
+    order = [
+        column(name).cast("decimal(38,18)") if spellings.get(name) in _NUMBERS else column(name)
+        for name in keys
+    ]
+    return sorted_diff(old, new, keys, values, key_order=order, **options)

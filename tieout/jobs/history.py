@@ -1,6 +1,7 @@
 """A stored history of versions, extended night by night."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,42 +11,47 @@ from tieout.functions.columns import any_of, columns
 from tieout.operators.diff import diff
 from tieout.operators.hot_keys import NO_HOT_KEYS
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, cells_of, greatest_per_key, unpack
-from tieout.operators.timeline import Snapshots, as_of, date_literal, versions
+from tieout.operators.timeline import Snapshots, as_of, date_literal, spliced, versions
 from tieout.sources.scratch import short_lived_scratch, stage
-from tieout.sources.store import VersionedStore
+from tieout.sources.store import Step, VersionedStore
 
 
 class History:
     """The :func:`tieout.operators.timeline.versions` of dated snapshots, stored at ``path``.
 
-    Superseded versions are written once and never read again by an update. Adding a night costs
-    that night plus one row per key, however long the history has grown.
+    Adding a night costs that night plus one row per key, however long the history has grown. Only a
+    night that comes after later ones has the whole history written anew.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
-        self._store = VersionedStore(spark, path)
+        self._store = VersionedStore(spark, path, logs={"superseded": ()})
         self._keys, self._values = keys, values
 
+    def dates(self) -> list[date]:
+        """The dates that the history covers, in order."""
+        return [date.fromisoformat(day) for day in self._store.notes().get("dates", [])]
+
     def last_date(self) -> date | None:
         """The latest date that the history covers."""
-        ordinal = max(self._store.versions(), default=0)
-        return date.fromordinal(ordinal) if ordinal else None
+        return max(self.dates(), default=None)
 
     def update(self, rows: DataFrame) -> None:
-        """Take in the snapshots after :meth:`last_date`; an empty history is built in one go."""
-        snapshots, covered = Snapshots(rows, self._keys, self._values), self.last_date()
-        if covered is None:
-            newest = F.max("version").over(Window.partitionBy(*columns(self._keys)))
-            built = versions(snapshots).withColumn("_is_latest", F.col("version") == newest)
-            self._commit(built, max(snapshots.dates, default=None))
+        """Take in the snapshots of the dates not yet covered, with the result of a full rebuild."""
+        snapshots, covered = Snapshots(rows, self._keys, self._values), self.dates()
+        if not covered:
+            self._rewrite(versions(snapshots), snapshots.dates)
             return
+        if late := [day for day in snapshots.dates if day < covered[-1] and day not in covered]:
+            nights = replace(snapshots, rows=snapshots.on(late))
+            self._rewrite(spliced(self.versions(), covered, nights), late)
         for day in snapshots.dates:
-            if day > covered:
-                self._commit(self._with_night(snapshots.on([day]), day), day)
+            if day > covered[-1]:
+                with self._store.commit() as step:
+                    _write(step, self._with_night(snapshots.on([day]), day), [day])
 
     def versions(self) -> DataFrame:
         """The whole history."""
-        return self._store.read("superseded").unionByName(self._store.read_last("latest"))
+        return self._store.read("superseded").unionByName(self._store.read("latest"))
 
     def compare(self, old_date: date, new_date: date) -> DataFrame:
         """The cell diff of two dates. Versions that held on both are dropped before the join."""
@@ -58,7 +64,7 @@ class History:
 
     def _with_night(self, night: DataFrame, day: date) -> DataFrame:
         stored = ["version", "valid_from", "valid_to", *self._values]
-        sides = {OLD_ROW: (self._store.read_last("latest"), stored), NEW_ROW: (night, self._values)}
+        sides = {OLD_ROW: (self._store.read("latest"), stored), NEW_ROW: (night, self._values)}
         pairs = greatest_per_key(self._keys, sides)
         last, is_present = F.col(OLD_ROW), F.col(NEW_ROW).isNotNull()
         differs = any_of(cell.differs for cell in cells_of(pairs, self._values))
@@ -80,11 +86,18 @@ class History:
             .select(*columns(self._keys), "_version.*")
         )
 
-    def _commit(self, rows: DataFrame, day: date | None) -> None:
-        version = day.toordinal() if day else 0
-        with short_lived_scratch(rows.sparkSession), self._store.commit(version) as step:
-            rows = stage(rows, "versions")
-            step.write_all(
-                latest=rows.where("_is_latest").drop("_is_latest"),
-                superseded=rows.where("NOT _is_latest").drop("_is_latest"),
-            )
+    def _rewrite(self, history: DataFrame, added: Sequence[date]) -> None:
+        newest = F.max("version").over(Window.partitionBy(*columns(self._keys)))
+        with self._store.commit() as step:
+            step.clear("superseded")
+            _write(step, history.withColumn("_is_latest", F.col("version") == newest), added)
+
+
+def _write(step: Step, rows: DataFrame, added: Sequence[date]) -> None:
+    step.notes["dates"] = sorted([*step.notes.get("dates", []), *map(date.isoformat, added)])
+    with short_lived_scratch(rows.sparkSession):
+        rows = stage(rows, "versions")
+        step.write_all(
+            latest=rows.where("_is_latest").drop("_is_latest"),
+            superseded=rows.where("NOT _is_latest").drop("_is_latest"),
+        )

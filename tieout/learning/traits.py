@@ -74,9 +74,9 @@ class TraitModel:
                 weightCol="count", regParam=penalty / (size + 2), standardization=False, tol=1e-4
             ),
         ]
-        Pipeline(stages=stages).fit(weighted).save(step.folder(_MODEL))
+        Pipeline(stages=stages).fit(weighted).save(folder := step.folder(_MODEL))
         # A freshly fitted model holds on to its session, which cannot always be sent to executors.
-        return cls(PipelineModel.load(step.folder(_MODEL)))
+        return cls(PipelineModel.load(folder))
 
     @classmethod
     def load(cls, spark: SparkSession, result_path: str) -> "TraitModel":

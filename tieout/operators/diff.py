@@ -10,7 +10,7 @@ from tieout.functions.columns import column, columns, key_text
 from tieout.operators.crowds import PLACE, Crowd, combine_values, pairs_and_crowd
 from tieout.operators.hot_keys import HotKeys
 from tieout.operators.joins import Sift
-from tieout.operators.ordering import first_per_group, with_position
+from tieout.operators.ordering import first_per_group, in_order, with_position
 from tieout.operators.pairing import cells_of, pair_rows
 from tieout.operators.rules import ENTRY, RULES, by_cell
 from tieout.sources.scratch import stage
@@ -83,6 +83,22 @@ def ordered_diff(
     )
 
 
+def sorted_diff(
+    old: DataFrame,
+    new: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    *,
+    rule: str,
+    layout: str,
+    null_safe_keys: bool,
+    key_order: Sequence[Column],
+) -> DataFrame:
+    """The lines of :func:`ordered_diff` without their positions, for a sink that keeps order."""
+    lines = _lines(old, new, keys, values, rule, null_safe_keys)
+    return in_order(lines, _report_order(key_order, values)).select(*report_columns(keys, layout))
+
+
 def preview_diff(
     old: DataFrame,
     new: DataFrame,

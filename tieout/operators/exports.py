@@ -1,22 +1,22 @@
 """Checks of text exports: what types their fields have, and whether they match their table."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from itertools import compress, product
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.functions import fields
 from tieout.functions.columns import column, columns, names_where
-from tieout.operators.hot_keys import HotKeys, hot_keys_in, sample_of
-from tieout.operators.pairing import IS_OLD, stack_sides, union_all
+from tieout.operators.pairing import stack_sides, union_all
 from tieout.operators.rows import unkeyed_diff
-from tieout.sources.scratch import stage
 from tieout.validation import check_names
 
 _FIELD_CLASSES = ("empty", "token", "integer", "decimal", "date", "text")
 
+Spelling = Callable[[Column], Column]
+
 
 def with_nulls(export: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
     """The export with empty fields, and any of ``tokens``, turned into nulls."""
@@ -25,34 +25,18 @@ def with_nulls(export: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class PlainNumbers:
-    """Two exports whose ``numeric`` columns are spelt plainly, and the hot keys that they have."""
-
-    old: DataFrame
-    new: DataFrame
-    numeric: Sequence[str]
-    hot_keys: HotKeys
-
-
-def with_plain_numbers(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> PlainNumbers:
-    """Respell the text columns whose non-null fields are all numbers, on both sides.
+def shared_spellings(
+    old: DataFrame, new: DataFrame, spellings: Sequence[Spelling]
+) -> dict[str, Spelling]:
+    """For each text column, the first of ``spellings`` that reads all its fields on both sides.
 
-    Parsing text is costly, so the pass that checks every field also samples the keys.
+    A spelling prints equal values alike, and gives null for a field of another kind.
     """
-    verdicts = Observation()
-    checks = [F.bool_and(fields.is_number(column(name))).alias(name) for name in old.columns]
-    checked = stack_sides(old, new, old.columns).observe(verdicts, *checks)
-    sample = stage(sample_of(checked).select(*columns([*keys, IS_OLD])), "keys")
-    numeric = [name for name, is_numeric in verdicts.get.items() if is_numeric]
-
-    def respelt(rows: DataFrame) -> DataFrame:
-        present = [name for name in numeric if name in rows.columns]
-        return rows.withColumns({name: fields.plain_number(column(name)) for name in present})
-
-    sample = respelt(sample)
-    hot_keys = hot_keys_in(sample.where(IS_OLD), sample.where(~F.col(IS_OLD)), keys)
-    return PlainNumbers(respelt(old), respelt(new), numeric, hot_keys)
+    trials = list(product(old.columns, reversed(spellings)))
+    if not trials:
+        return {}
+    reads_all = [F.count(spell(column(name))) == F.count(column(name)) for name, spell in trials]
+    return dict(compress(trials, stack_sides(old, new, old.columns).agg(*reads_all).first()))
 
 
 def infer_types(exports: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,16 +17,21 @@ from tieout.sources.tables import small_table
 _SLICE = "_slice"
 
 
-def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """``rows`` sorted by ``order``, ascending with nulls last, and numbered from 1."""
-    # A sort evaluates expressions anew for every comparison, so they are made columns first.
+def in_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``rows`` sorted by ``order``, ascending with nulls last.
+
+    A sort reads its input twice, and evaluates expressions anew for every comparison. So the rows
+    are computed once, together with the terms of the order.
+    """
     terms = {f"_order_{index}": term for index, term in enumerate(order)}
-    ordered = checkpoint(
-        rows.withColumns(terms)
-        .orderBy(*map(F.asc_nulls_last, terms))
-        .drop(*terms)
-        .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    unsorted = stage(rows.withColumns(terms), "unsorted")
+    return unsorted.orderBy(*map(F.asc_nulls_last, terms)).drop(*terms)
+
+
+def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """``rows`` :func:`in_order`, and numbered from 1."""
+    marks = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ordered = checkpoint(in_order(rows, order).withColumns(marks))
     # One row per partition. Within each, the serial numbers have no gaps.
     ends = ordered.groupBy(_SLICE).agg(F.count("*"), F.max(name)).collect()
     shifts, rows_so_far = [], 0
@@ -73,6 +78,22 @@ def with_running_totals(
     )
 
 
+def with_running_maximum(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], item: Column, name: str
+) -> DataFrame:
+    """Add as ``name`` the group's greatest ``item`` up to and including the row."""
+    return _accumulate(
+        rows,
+        group,
+        order,
+        None,
+        within=lambda window: {name: F.max(item).over(window)},
+        summaries={name: item},
+        merge=F.max,
+        resume=F.greatest,
+    )
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], item: str, name: str, hot_groups: HotKeys | None = None
 ) -> DataFrame:

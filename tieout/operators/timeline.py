@@ -4,13 +4,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import column, columns
-from tieout.operators.pairing import NEW_ROW, OLD_ROW, pair_latest_rows, unpack
+from tieout.functions.columns import column, columns, none_null
+from tieout.operators.hot_keys import find_hot_keys
+from tieout.operators.pairing import NEW_ROW, OLD_ROW, pack, unpack
 from tieout.sources.tables import small_table
 
 DATE = "snapshot_date"
@@ -42,10 +43,31 @@ class Snapshots:
         return self.rows.where(_is_on(dates))
 
     def pairs(self, compared_with: Mapping[date, date | None]) -> DataFrame:
-        """Per key and ``snapshot_date``, that date's row paired with its mapped date's row."""
-        later = {previous: day for day, previous in compared_with.items() if previous}
-        old = self.on(later).withColumn(DATE, map_dates(F.col(DATE), later))
-        return pair_latest_rows(old, self.on(compared_with), [DATE, *self.keys], self.values)
+        """Per key and ``snapshot_date``, that date's row paired with the row of the date before.
+
+        ``compared_with`` names the dates wanted, each with the one before it. The nights are read
+        once and shuffled once, by key, which further windows over a key can reuse.
+        """
+        earlier = {day: previous for day, previous in compared_with.items() if previous}
+        later = {previous: day for day, previous in earlier.items()}
+        day, row = F.col(DATE), F.col(NEW_ROW)
+        in_order = Window.partitionBy(*columns(self.keys)).orderBy(DATE)
+        was_there = F.lag(day).over(in_order) == map_dates(day, earlier)
+        before = F.when(was_there, F.lag(row).over(in_order))
+        gone_on = F.nullif(map_dates(day, later), F.col("_next"))
+        present = F.struct(day, F.col("_before").alias(OLD_ROW), row)
+        vanished = F.struct(gone_on.alias(DATE), row.alias(OLD_ROW), F.lit(None).alias(NEW_ROW))
+        return (
+            one_state_per_date(self.states({*compared_with, *later}), self.keys)
+            .withColumns({"_before": before, "_next": F.lead(day).over(in_order)})
+            .select(*columns(self.keys), F.inline(F.array(present, vanished)))
+            .where(_is_on(compared_with))
+        )
+
+    def states(self, dates: Iterable[date]) -> DataFrame:
+        """The rows of some dates as key, ``snapshot_date`` and one struct of the values."""
+        complete = self.on(dates).where(none_null(self.keys))
+        return pack(complete, [*self.keys, DATE], self.values, NEW_ROW)
 
     def events(self) -> DataFrame:
         """The pairs in which a key appeared, vanished or changed; on the first date all appear."""
@@ -53,6 +75,21 @@ class Snapshots:
         return pairs.where(~F.col(OLD_ROW).eqNullSafe(F.col(NEW_ROW)))
 
 
+def one_state_per_date(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The greatest of each key's states on each date, partitioned by key.
+
+    Only the rows of hot keys, if there are any, are reduced in a shuffle of their own first.
+    """
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns(keys), DATE).agg(F.max(NEW_ROW).alias(NEW_ROW))
+
+    if hot := find_hot_keys(states, None, keys):
+        busy, others = hot.split(states, keys)
+        states = others.union(greatest(busy))
+    return greatest(states.repartition(*columns(keys)))
+
+
 def date_literal(day: date) -> Column:
     """The date as a column. Unlike ``lit``, this also takes years before 1000."""
     return F.expr(f"DATE'{day.isoformat()}'")
@@ -76,26 +113,61 @@ def versions(snapshots: Snapshots) -> DataFrame:
 
     ``valid_to`` is the first date after the run, and null while it lasts.
     """
+    return _numbered(snapshots.events(), snapshots.keys, snapshots.values)
+
+
+def spliced(history: DataFrame, covered: Sequence[date], late: Snapshots) -> DataFrame:
+    """The :func:`versions` of the ``covered`` dates and the ``late`` ones together.
+
+    The nights that ``history`` covers are not needed: a key's state can change only where one of
+    its versions starts or ends, on a late date, or on the date after that.
+    """
+    keys, values, days = late.keys, late.values, sorted({*covered, *late.dates})
+    following = {day: after for day, after in pairwise(days) if day in late.dates}
+    held, nothing = F.struct(*columns(values)), F.lit(None)
+
+    def states(rows: DataFrame, *entries: tuple[Column, Column]) -> DataFrame:
+        listed = [F.struct(day.alias(DATE), state.alias(NEW_ROW)) for day, state in entries]
+        return rows.select(*columns(keys), F.inline(F.array(*listed))).dropna(subset=DATE)
+
+    resumed = [date_literal(day) for day in following.values() if day in covered]
+    known = states(
+        history,
+        (F.col("valid_from"), held),
+        (F.col("valid_to"), nothing),
+        *[(date_literal(day), nothing) for day in late.dates],
+        *[(day, F.when(_holds_on(day), held)) for day in resumed],
+    )
+    day, row = F.col(DATE), F.col(NEW_ROW)
+    added = states(late.states(late.dates), (day, row), (map_dates(day, following), nothing))
+    before = F.lag(row).over(Window.partitionBy(*columns(keys)).orderBy(DATE))
+    events = one_state_per_date(known.union(added), keys).withColumn(OLD_ROW, before)
+    return _numbered(events.where(~F.col(OLD_ROW).eqNullSafe(row)), keys, values)
+
+
+def _numbered(events: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     # A key has at most one event per date, so these windows are small.
-    in_order = Window.partitionBy(*columns(snapshots.keys)).orderBy(DATE)
+    in_order = Window.partitionBy(*columns(keys)).orderBy(DATE)
     return (
-        snapshots.events()
-        .withColumn("valid_to", F.lead(DATE).over(in_order))
+        events.withColumn("valid_to", F.lead(DATE).over(in_order))
         .where(F.col(NEW_ROW).isNotNull())
         .select(
-            *columns(snapshots.keys),
+            *columns(keys),
             F.row_number().over(in_order).alias("version"),
             F.col(DATE).alias("valid_from"),
             "valid_to",
-            *unpack(NEW_ROW, snapshots.values),
+            *unpack(NEW_ROW, values),
         )
     )
 
 
 def as_of(history: DataFrame, day: date) -> DataFrame:
     """The rows of :func:`versions` that held on ``day``."""
-    ended = F.coalesce(F.col("valid_to") <= date_literal(day), F.lit(False))
-    return history.where((F.col("valid_from") <= date_literal(day)) & ~ended)
+    return history.where(_holds_on(date_literal(day)))
+
+
+def _holds_on(day: Column) -> Column:
+    return (F.col("valid_from") <= day) & ~F.coalesce(F.col("valid_to") <= day, F.lit(False))
 
 
 def open_differences(snapshots: Snapshots) -> DataFrame:

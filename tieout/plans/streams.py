@@ -37,7 +37,7 @@ def stream_csv_cell_report(
     job = ArrivingExportReport(old, result_path, KEY, VALUES)
     if not job.has_started():
         lay_out_as_csv(new, inbox)
-    job.catch_up(stream_csv(spark, inbox, new.columns))
+    job.catch_up(stream_csv(spark, inbox))
     return job.finish()
 
 

@@ -1,9 +1,7 @@
 """The Spark session: suitable defaults, what its settings allow, and actions side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +17,6 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 _CONCURRENT_ACTIONS = 4
-_changing_settings = Lock()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -36,20 +33,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, which should be brief, apply those ``settings`` that the session lacks."""
-    with _changing_settings:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -61,6 +44,12 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_scan(table: DataFrame) -> bool:
+    """Whether the table comes from one set of files, so that :func:`estimated_bytes` is close."""
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return leaves.size() == 1 and len(table._jdf.inputFiles()) > 0
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is small enough for Spark to broadcast it in a join of its own accord."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,122 +1,220 @@
-"""Reading one large CSV file with many tasks, although its fields may hold line breaks.
+"""Parsing CSV files of any size with many tasks, although their fields may hold line breaks.
 
-Spark gives such a file to a single task, because a task that starts in the middle cannot know
-whether it is inside quotes. But only a line with an odd number of quotes opens or closes a record
-that spans lines. So a first pass counts these *odd* lines per block of the file. From the number of
-odd lines before it, every line then knows whether it belongs to such a record, and to which.
+Spark reads the files as lines, which each task joins into *blocks*. A file that is one block is
+parsed on the spot. In a longer file a block cannot know whether it starts inside quotes, so it
+notes where its records would end in either case. One row per block then settles which case holds,
+the records that span blocks are sewn together, and every part is parsed under its file's header.
+The parser is always that of :mod:`tieout.functions.csv_dialect`, so size never changes a field.
 """
 
-from collections import Counter
+import sys
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from hashlib import blake2b
+from itertools import groupby
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, DataFrameReader, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
-from tieout.functions.records import split_fields, unquote
+from tieout.functions.csv_dialect import Damage, parse, record_cuts
 from tieout.sources.scratch import stage
 
+# Ship this module's functions with their tasks, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FILE = "_file"
+BLOCK_BYTES = 8 << 20
+# A record longer than this is taken for a quote that was never closed.
+_LONGEST_RECORD = 512 << 20
+_BLOCK = [FILE, "split", "serial"]
+_CUTS = pa.struct({"first": pa.int32(), "last": pa.int32(), "ends_inside": pa.bool_()})
+
+
+@dataclass(frozen=True)
+class ParsedFiles:
+    """What some CSV files hold. A file without any bytes does not appear.
+
+    Attributes:
+        records: the wanted columns, and ``_file``. A damaged file may have some records here.
+        files: ``_file`` and ``path``, with the ``problem`` and its ``detail`` if it is damaged.
+        count: the number of files.
+        has_damage: whether any file has a problem.
+    """
+
+    records: DataFrame
+    files: DataFrame
+    count: int
+    has_damage: bool
+
+
+def file_lines(reader: DataFrameReader | DataStreamReader, path, only=None) -> DataFrame:
+    """The raw lines of the files at ``path``, or ``only`` those so named, for :func:`parse_lines`."""
+    lines, origin = reader.text(path, lineSep="\n"), F.col("_metadata")
+    if only is not None:
+        escaped_name = F.replace(origin["file_name"], F.lit("+"), F.lit("%2B"))
+        lines = lines.where(F.url_decode(escaped_name).isin(list(only)))
+    return lines.select(
+        origin["file_path"].alias("path"),
+        origin["file_block_start"].alias("split"),
+        (origin["file_block_length"] == origin["file_size"]).alias("whole"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
+    )
 
-class IrregularCsv(ValueError):
-    """The files are not strictly quoted, or do not all start with the same one-line header."""
 
+def plain_path(uri: str) -> str:
+    """A file's URI as Hadoop prints its path."""
+    return unquote(uri).replace(":///", ":/", 1)
 
-def read_in_blocks(
-    spark: SparkSession, path: str, header: Sequence[str], names: Sequence[str]
-) -> DataFrame:
-    """The columns ``names`` of the CSV files at ``path``, parsed once into a scratch table."""
-    text, is_header = F.col("text"), F.col("starts_block") & (F.col("start") == 0)
-    starts_inside = F.col("odd_before") % 2 == 1
-    ends_inside = (F.col("odd_before") + F.col("odd")) % 2 == 1
-    is_piece = starts_inside | ends_inside
-    # With the quotes that it lacks, a piece of a record can be checked like a whole one.
-    completed = F.concat(
-        F.when(starts_inside, '"').otherwise(""),
-        F.when(ends_inside, F.concat(text, F.lit('"'))).otherwise(_without_return(text)),
-    )
-    lines = _lines(spark, path).withColumn("fields", split_fields(completed))
-    is_regular = (
-        F.when(F.col("odd_in_file") % 2 == 1, False)
-        .when(is_header, F.transform("fields", unquote).eqNullSafe(F.lit(list(header))))
-        .otherwise(F.col("fields").isNotNull())
+
+def parse_lines(lines: DataFrame, names: Sequence[str]) -> ParsedFiles:
+    """Parse :func:`file_lines` into a scratch table, reading them once.
+
+    Each file is read by its own header, and damage in one affects no other.
+    """
+    fields = [f"field_{index}" for index in range(len(names))]
+    schema = pa.schema(
+        {FILE: pa.int64(), **dict.fromkeys(["path", "problem", "detail", *fields], pa.string())}
+        | {"split": pa.int64(), "serial": pa.int32(), "size": pa.int32(), "data": pa.binary()}
+        | {"outside": _CUTS, "inside": _CUTS}
     )
 
-    def with_named_fields(records: DataFrame) -> DataFrame:
-        places = {f"field_{index}": header.index(name) for index, name in enumerate(names)}
-        found = records.withColumns({name: F.get("fields", at) for name, at in places.items()})
-        return found.withColumns({name: unquote(F.col(name)) for name in places}).drop("fields")
-
-    span, serial = F.floor(F.col("odd_before") / 2), F.monotonically_increasing_id()
-    piece = F.struct("file", span.alias("span"), "start", serial.alias("serial"), text)
-    check = Observation()
-    parsed = (
-        lines.observe(check, F.count_if(~is_regular).alias("irregular"))
-        .where(~is_header & (is_piece | ~text.isin("", "\r")))
-        .select(F.when(is_piece, piece), F.when(~is_piece, F.col("fields")))
-        .toDF("piece", "fields")
+    def staged(rows: DataFrame, task) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        counts = [F.count(name).alias(name) for name in ("path", "problem", "data")]
+        found = rows.mapInArrow(lambda part: task(part, names, schema), from_arrow_schema(schema))
+        return stage(found.observe(seen, *counts), "records"), seen.get
+
+    parsed, seen = staged(lines, partial(_read_lines, block_bytes=BLOCK_BYTES))
+    has_damage = seen["problem"] > 0
+    if seen["data"]:
+        rest, later = staged(_segments(parsed.where("size IS NOT NULL")), _read_segments)
+        parsed, has_damage = parsed.union(rest), has_damage or later["problem"] > 0
+    about_file = F.expr("path IS NOT NULL OR problem IS NOT NULL")
+    records = parsed.where(~about_file & F.col("size").isNull()).select(*fields, FILE)
+    damage = F.min(F.when(F.col("problem").isNotNull(), F.struct("problem", "detail")))
+    files = parsed.where(about_file).groupBy(FILE).agg(F.max("path"), damage.alias("damage"))
+    files = files.toDF(FILE, "path", "damage").select(FILE, "path", "damage.*")
+    return ParsedFiles(records.toDF(*names, FILE), files, seen["path"], has_damage)
+
+
+def _segments(blocks: DataFrame) -> DataFrame:
+    """``header`` and ``text``, a stretch of whole records, for the files of several blocks."""
+    placed = stage(_placed(blocks), "blocks")
+    data, first, last = F.col("data"), F.col("first"), F.col("last")
+    blocks = blocks.select(*_BLOCK, "data").join(placed, _BLOCK)
+    head = F.struct("seam", F.coalesce(F.substring(data, 1, first), data).alias("part"))
+    tail = F.struct((F.col("seam") + 1).alias("seam"), F.substr(data, last + 1).alias("part"))
+    parts = F.sort_array(F.collect_list(F.struct("split", "serial", "part")))["part"]
+    seams = stage(
+        blocks.select(*_BLOCK, "runaway", F.inline(F.array(head, tail)))
+        .where("part IS NOT NULL AND NOT runaway")
+        .groupBy(FILE, "seam")
+        .agg(F.array_join(parts.cast("array<string>"), "").cast("binary").alias("text")),
+        "seams",
     )
-    parsed = stage(with_named_fields(parsed), "records")
-    if check.get["irregular"]:
-        raise IrregularCsv(f"{path} has stray quotes or an unexpected header")
-
-    record = F.array_join(F.sort_array(F.collect_list("piece"))["text"], "\n")
-    spanning = (
-        parsed.where("piece IS NOT NULL")
-        .groupBy("piece.file", "piece.span")
-        .agg(split_fields(_without_return(record)).alias("fields"))
-        .select("fields")
+    headers = seams.where("seam = 0").select(FILE, F.col("text").alias("header"))
+    # The header goes to the narrow table first, so that no file's blocks meet in one task.
+    bodies = blocks.join(placed.select(_BLOCK).join(headers, FILE), _BLOCK)
+    bodies = bodies.where(last > first).withColumn("text", F.substring(data, first + 1, last - first))
+    sewn = seams.withColumn("text", F.when(F.col("seam") > 0, F.col("text")).otherwise(F.lit(b"")))
+    runaways = placed.where("runaway").select(FILE).distinct()
+    return (
+        bodies.select(FILE, "header", "text")
+        .unionByName(sewn.join(headers, FILE).drop("seam"))
+        .unionByName(runaways, allowMissingColumns=True)
     )
-    whole = parsed.where("piece IS NULL").drop("piece")
-    return whole.union(with_named_fields(spanning)).toDF(*names)
 
 
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _placed(blocks: DataFrame) -> DataFrame:
+    """Each block's true ``first`` and ``last`` cut, and the ``seam`` that its start belongs to."""
+    onwards = Window.partitionBy(FILE).orderBy("split", "serial")
+    flip = F.col("outside.ends_inside").cast("int")
+    # A block that ends alike however it starts makes all before it irrelevant.
+    settles = F.col("outside.ends_inside") == F.col("inside.ends_inside")
+    forgotten = F.max(F.when(settles, F.col("flips") - flip).otherwise(0)).over(onwards)
+    starts_inside = F.lag("ends_inside", 1, False).over(onwards)
+    earlier = onwards.rowsBetween(Window.unboundedPreceding, -1)
+    uncut = F.sum(F.when(F.col("first").isNull(), F.col("size")).otherwise(0))
+    return (
+        blocks.withColumn("flips", F.sum(flip).over(onwards))
+        .withColumn("ends_inside", (F.col("flips") - forgotten) % 2 == 1)
+        .withColumn("cuts", F.when(starts_inside, F.col("inside")).otherwise(F.col("outside")))
+        .select(*_BLOCK, "size", "cuts.first", "cuts.last")
+        .withColumn("seam", F.count("first").over(earlier))
+        .withColumn("uncut", uncut.over(Window.partitionBy(FILE, "seam")))
+        .withColumn("runaway", F.max("uncut").over(Window.partitionBy(FILE)) > _LONGEST_RECORD)
+        .drop("size", "uncut")
+    )
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with the number of odd lines before it, and whether it is its block's first."""
-    text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    lines = spark.read.text(str(path), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-        text.alias("text"),
-        (quotes % 2).alias("odd"),
-    )
-    in_file = Window.partitionBy("path")
-    blocks = (
-        lines.groupBy("path", "start")
-        .agg(F.sum("odd").alias("odd"))
-        .withColumns(
-            {
-                "file": F.xxhash64("path"),
-                "block": F.xxhash64("path", "start"),
-                "odd_in_file": F.sum("odd").over(in_file),
-                "odd_earlier": F.sum("odd").over(in_file.orderBy("start")) - F.col("odd"),
-            }
-        )
-        .drop("odd")
-    )
-    # One row per input split, which is no more than Spark itself holds to plan the scan.
-    placed = lines.join(F.broadcast(blocks), ["path", "start"]).drop("path")
-
-    def count_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A running count in reading order, which a window could only give after a shuffle."""
-        odd_so_far = Counter()
-        for batch in batches:
-            block_of, odd = batch["block"].to_numpy(), batch["odd"].to_numpy()
-            odd_before = batch["odd_earlier"].to_numpy() - odd
-            starts_block = np.zeros(len(batch), bool)
-            for block, first in zip(*np.unique(block_of, return_index=True), strict=True):
-                starts_block[first] = block not in odd_so_far
-                running = odd_so_far[block] + np.cumsum(odd[block_of == block])
-                odd_before[block_of == block] += running
-                odd_so_far[block] = running[-1]
-            counted = batch.append_column("odd_before", pa.array(odd_before))
-            yield counted.append_column("starts_block", pa.array(starts_block))
-
-    schema = T.StructType([*placed.schema]).add("odd_before", "long").add("starts_block", "boolean")
-    return placed.mapInArrow(count_within_blocks, schema)
+def _read_lines(
+    batches: Iterator[pa.RecordBatch], names: Sequence[str], schema: pa.Schema, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for (path, split, whole), runs in groupby(_runs(batches, block_bytes), lambda run: run[:3]):
+        file = int.from_bytes(blake2b(path.encode(), digest_size=8).digest(), signed=True)
+        if split == 0:
+            yield _rows(schema, file, path=[plain_path(path)])
+        block, serial = b"", 0
+        for *_, text in runs:
+            if len(block) >= block_bytes:
+                yield _block_row(schema, file, split, serial, block)
+                block, serial = b"", serial + 1
+            block += text
+        if whole and not serial:
+            yield _parsed(schema, file, block, names)
+        else:
+            yield _block_row(schema, file, split, serial, block)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple]:
+    """Path, split, whether that is the whole file, and the bytes of some consecutive lines."""
+    for batch in batches:
+        paths, splits, wholes, lines = batch.columns
+        _, offsets, data = lines.cast(pa.large_binary()).buffers()
+        offsets = np.frombuffer(offsets, np.int64)[: len(lines) + 1]
+        other_file = pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)
+        moves_on = (np.diff(splits) != 0) | (np.diff(offsets[:-1] // block_bytes) != 0)
+        edges = [0, *(np.flatnonzero(other_file | moves_on) + 1).tolist(), len(lines)]
+        for start, stop in zip(edges, edges[1:]):
+            origin = (own[start].as_py() for own in (paths, splits, wholes))
+            yield *origin, data[offsets[start] : offsets[stop]].to_pybytes()
+
+
+def _read_segments(
+    batches: Iterator[pa.RecordBatch], names: Sequence[str], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file, header, text in zip(*batch.to_pydict().values()):
+            if header is None:
+                yield _rows(schema, file, problem=["bad_quoting"], detail=["a quote stays open"])
+            else:
+                yield _parsed(schema, file, header + text, names)
+
+
+def _parsed(schema: pa.Schema, file: int, text: bytes, names: Sequence[str]) -> pa.RecordBatch:
+    try:
+        fields = {f"field_{index}": field for index, field in enumerate(parse(text, names))}
+    except Damage as damage:
+        fields = {"problem": [damage.args[0]], "detail": [damage.args[1]]}
+    return _rows(schema, file, **fields)
+
+
+def _block_row(schema: pa.Schema, file: int, split: int, serial: int, data: bytes) -> pa.RecordBatch:
+    cuts = {"outside": [record_cuts(data, False)], "inside": [record_cuts(data, True)]}
+    return _rows(schema, file, split=[split], serial=[serial], size=[len(data)], data=[data], **cuts)
+
+
+def _rows(schema: pa.Schema, file: int, **given) -> pa.RecordBatch:
+    """Rows of one file with the ``given`` columns, and nulls in the others."""
+    size = len(next(iter(given.values())))
+    given[FILE] = np.full(size, file)
+    columns = [given.get(field.name, pa.nulls(size, field.type)) for field in schema]
+    return pa.record_batch(columns, schema=schema)

@@ -1,127 +1,149 @@
-"""Header CSV files (RFC 4180), read and written without altering any field."""
+"""Header CSV files, read and written without altering any field."""
 
 import csv
 import io
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.functions.columns import columns
-from tieout.session import estimated_bytes
+from tieout.functions.csv_dialect import PROBLEMS, Damage, header_of, record_cuts
 from tieout.sources import filesystem
-from tieout.sources.csv_blocks import IrregularCsv, read_in_blocks
+from tieout.sources.csv_blocks import FILE, file_lines, parse_lines
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import replacing
-from tieout.validation import check_names
-
-_log = logging.getLogger(__name__)
+from tieout.validation import InvalidComparison, check_names
 
 # Quotes are doubled, a backslash is ordinary text and white space is part of the field.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READING = {
-    **_DIALECT,
-    "multiLine": True,
-    "header": True,
-    # Checking each file's header makes a reordered file an error instead of silently wrong columns.
-    "enforceSchema": False,
-    # Left unset, this is the NUL character, which then vanishes from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-}
-# A file is cut into blocks if it has more bytes than this, and more than this many cores' shares.
-_WHOLE_FILE_BYTES = 256 << 20
-_WHOLE_FILE_SHARES = 6
-
-
-def read_csv(
-    spark: SparkSession, path: str, names: Sequence[str] | None = None, *, multiline: bool = True
-) -> DataFrame:
-    """A CSV file, folder or pattern with every column as text and empty fields as null.
-
-    Args:
-        names: the columns to keep, which the header must have; by default all.
-        multiline: whether fields may hold line breaks. If so, files that are too large for one task
-            or whose lines end in CRLF are parsed right away by :mod:`.csv_blocks`.
+_WRITING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left unset, the last of these is the NUL character, which then vanishes from quoted fields.
+_READING_BACK = {**_WRITING, "multiLine": True, "lineSep": "\n", "charToEscapeQuoteEscaping": '"'}
+_HEADER_LINES = 1000
+_DAMAGE_SHOWN = 5
+
+
+class DamagedCsv(InvalidComparison):
+    """A file cannot be read without guessing. ``problem`` is a short code for the reason."""
+
+
+def read_csv(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """A CSV file, folder or pattern, parsed once into a scratch table of text columns.
+
+    Each file's columns are found by its own header; ``names`` defaults to those of the first. The
+    dialect is that of :mod:`tieout.functions.csv_dialect`. A file that is empty, undecodable or
+    wrongly quoted, has a record wider than its header, or lacks a column raises :class:`DamagedCsv`.
+    """
+    lines = file_lines(spark.read, str(path))
+    names = names or _first_header(lines, path)
+    check_names(names)
+    parsed = parse_lines(lines, names)
+    if parsed.has_damage:
+        damaged = parsed.files.dropna(subset="problem").orderBy("path").head(_DAMAGE_SHOWN)
+        found = [f"{file.path}: {PROBLEMS[file.problem]}: {file.detail!r}" for file in damaged]
+        raise DamagedCsv(damaged[0].problem, "; ".join(found))
+    if parsed.count < max(1, len(lines._jdf.inputFiles())):
+        raise DamagedCsv("no_header", f"{path} has no file, or one without any bytes")
+    return parsed.records.drop(FILE)
+
+
+def stream_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The CSV files of ``folder``, present and future, as a stream of raw lines.
+
+    :func:`.csv_blocks.parse_lines` turns each micro-batch into records, just as for a batch job.
     """
-    rows = spark.read.options(**_READING).csv(str(path), multiLine=multiline)
-    names = names or rows.columns
-    check_names(names, rows.columns)
-    if multiline and (_has_outsized_file(rows, path) or _has_crlf_line_ends(spark, path)):
-        try:
-            return read_in_blocks(spark, path, rows.columns, names)
-        except IrregularCsv as reason:
-            _log.warning("%s, so each file is read by a single task", reason)
-    return rows.select(*columns(names))
-
-
-def stream_csv(
-    spark: SparkSession, folder: str, header: Sequence[str], files_per_batch: int | None = None
-) -> DataFrame:
-    """The CSV files of ``folder``, present and future, as a stream of text columns."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(**_READING, **limit).csv(str(folder), _text_schema(header))
+    return file_lines(spark.readStream.options(**limit), str(folder))
 
 
 def write_csv_folder(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
     """Write a folder of header CSV files in place of an earlier one and return a scan of it."""
-    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-    replacing(rows, path).options(header=True, **_DIALECT, **limit).csv(str(path))
+    limit = {} if rows_per_file is None else {"maxRecordsPerFile": rows_per_file}
+    replacing(rows, path).options(header=True, **_WRITING, **limit).csv(str(path))
     return _read_back(rows, path)
 
 
-def write_csv_file(rows: DataFrame, path: str) -> DataFrame:
+def write_csv_file(rows: DataFrame, path: str, position: str | None = None) -> DataFrame:
     """Write one header CSV file in place of an earlier one and return a scan of its records.
 
-    All tasks write their pieces in parallel, and the finished pieces are then joined in the order
-    of ``rows``.
+    All tasks write pieces in parallel, which are then joined in the order of ``rows``: in place if
+    the file system can do so, and else by one task that only copies lines. No byte passes through
+    the process that runs this. With ``position``, the scan has the records' numbers by that name.
     """
     spark = rows.sparkSession
     if filesystem.is_folder(spark, path):
         raise ValueError(f"{path} is a folder, but the report is a single file")
-    folder = filesystem.child(scratch_folder(spark, "csv"), "pieces")
-    rows.write.options(header=False, maxRecordsPerFile=0, **_DIALECT).csv(folder)
+    source = path
+    with filesystem.temporary_folder(spark, filesystem.parent(spark, path), "draft") as draft:
+        whole = filesystem.can_concat(spark, draft) and _joined_in_place(rows, draft)
+        if not whole:
+            source = filesystem.child(scratch_folder(spark, "csv"), "pieces")
+            write_csv_folder(rows, source, rows_per_file=0)
+            whole = _joined_by_a_task(rows, source, draft)
+        filesystem.move(spark, whole, path)
+    return _read_back(rows, source, position)
+
+
+def _joined_in_place(rows: DataFrame, draft: str) -> str | None:
+    spark, folder, header = rows.sparkSession, filesystem.child(draft, "pieces"), io.StringIO()
+    rows.write.options(header=False, maxRecordsPerFile=0, **_WRITING).csv(folder)
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    filesystem.write_text(spark, whole := filesystem.child(folder, "header"), header.getvalue())
+    return whole if filesystem.concat(spark, whole, _part_files(spark, folder)) else None
+
+
+def _joined_by_a_task(rows: DataFrame, pieces: str, draft: str) -> str:
+    spark, folder = rows.sparkSession, filesystem.child(draft, "whole")
+    header_lines = 1 + "".join(rows.columns).count("\n")
+    lines = spark.read.text(pieces, lineSep="\n").select(
+        "value",
+        _piece_number().alias("piece"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    in_piece = Window.partitionBy("piece").orderBy("split", "serial")
+    numbered = lines.coalesce(1).withColumn("line", F.row_number().over(in_piece))
+    wanted = numbered.where((F.col("piece") == 0) | (F.col("line") > header_lines))
+    wanted.select("value").write.options(maxRecordsPerFile=0).text(folder)
+    (whole,) = _part_files(spark, folder)
+    return whole
+
+
+def _part_files(spark: SparkSession, folder: str) -> list[str]:
     parts = [name for name in filesystem.list_names(spark, folder) if name.startswith("part-")]
     parts.sort(key=lambda name: int(name.split("-")[1]))
+    return [filesystem.child(folder, name) for name in parts]
 
-    header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow(rows.columns)
-    pieces = [filesystem.child(folder, name) for name in ["_header", *parts]]
-    filesystem.write_text(spark, pieces[0], header.getvalue())
-    filesystem.join_files(spark, pieces, path)
-    if filesystem.is_file(spark, pieces[0]):
-        # The pieces were not used up, and can be read by many tasks.
-        return _read_back(rows, folder, header=False)
-    return _read_back(rows, path)
 
+def _piece_number() -> Column:
+    digits = F.regexp_extract("_metadata.file_name", r"\Apart-(\d+)-", 1)
+    return F.coalesce(digits.try_cast("bigint"), F.lit(0))
 
-def _text_schema(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
-
-def _read_back(rows: DataFrame, path: str, header: bool = True) -> DataFrame:
+def _read_back(rows: DataFrame, path: str, position: str | None = None) -> DataFrame:
     """The written ``rows`` as text. Empty text stays empty in the columns that cannot be null."""
-    reader = rows.sparkSession.read.options(**_READING)
-    written = reader.csv(str(path), _text_schema(rows.columns), header=header, lineSep="\n")
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in rows.columns])
+    written = rows.sparkSession.read.options(**_READING_BACK).csv(str(path), schema, header=True)
     fields = [
         (value if field.nullable else F.coalesce(value, F.lit(""))).alias(field.name)
         for field, value in zip(rows.schema, columns(rows.columns), strict=True)
     ]
-    return written.select(*fields)
-
-
-def _has_outsized_file(rows: DataFrame, path: str) -> bool:
-    spark, all_bytes = rows.sparkSession, estimated_bytes(rows)
-    share = all_bytes / spark.sparkContext.defaultParallelism
-    limit = max(_WHOLE_FILE_BYTES, _WHOLE_FILE_SHARES * share)
-    if all_bytes <= limit:
-        return False
-    files = spark.read.format("binaryFile").load(str(path))
-    return not files.where(F.col("length") > int(limit)).isEmpty()
-
-
-def _has_crlf_line_ends(spark: SparkSession, path: str) -> bool:
-    """In such files, Spark's own reader would turn a CRLF within a field into a line feed."""
-    first_line = spark.read.text(str(path), lineSep="\n").first()
-    return first_line is not None and first_line.value.endswith("\r")
+    if not position:
+        return written.select(*fields)
+    serial = F.monotonically_increasing_id().alias("_serial")
+    written = written.select(*fields, _piece_number().alias("_piece"), serial)
+    # One row per piece, which is all that this window sees.
+    earlier = F.sum("count").over(Window.orderBy("_piece")) - F.col("count")
+    offsets = written.groupBy("_piece").count().select("_piece", earlier.alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy("_piece").orderBy("_serial"))
+    numbered = written.withColumn("_place", place).join(offsets, "_piece")
+    return numbered.select(F.expr("_earlier + _place").alias(position), *columns(rows.columns))
+
+
+def _first_header(lines: DataFrame, path: str) -> list[str]:
+    start = b"".join(line for (line,) in lines.select("line").head(_HEADER_LINES))
+    try:
+        return list(filter(None, header_of(start[: record_cuts(start, False)["first"]])))
+    except Damage as damage:
+        raise DamagedCsv(damage.args[0], f"{path}: {PROBLEMS[damage.args[0]]}") from None

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
@@ -15,16 +16,27 @@ def child(path: str, *names: str) -> str:
     return "/".join([str(path).rstrip("/"), *names])
 
 
-def _hadoop(spark: SparkSession):
-    return spark._jvm.org.apache.hadoop
+@cache
+def _hadoop_class(jvm, name: str):
+    return getattr(jvm, f"org.apache.hadoop.fs.{name}")
 
 
 def _locate(spark: SparkSession, path: str):
-    location = _hadoop(spark).fs.Path(str(path))
+    location = _hadoop_class(spark._jvm, "Path")(str(path))
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system, system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    return _locate(spark, path)[1].toString()
+
+
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that holds ``path``."""
+    return _locate(spark, path)[1].getParent().toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing file rather than a folder."""
     system, location = _locate(spark, path)
@@ -65,27 +77,38 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_folder(spark: SparkSession, parent: str, label: str, *, until_exit: bool = False) -> str:
+def claim_folder(spark: SparkSession, home: str, label: str) -> str:
+    """A unique name for a folder that this process is about to write."""
+    _made_folders.add(folder := qualified(spark, child(home, f"{label}-{uuid.uuid4().hex}")))
+    return folder
+
+
+def make_folder(spark: SparkSession, home: str, label: str, *, until_exit: bool = False) -> str:
     """Create a new, uniquely named folder; ``until_exit`` removes it when the application ends."""
-    system, location = _locate(spark, child(parent, f"{label}-{uuid.uuid4().hex}"))
+    system, location = _locate(spark, folder := claim_folder(spark, home, label))
     system.mkdirs(location)
     if until_exit:
         system.deleteOnExit(location)
-    _made_folders.add(folder := location.toString())
     return folder
 
 
+def was_made_here(spark: SparkSession, folder: str) -> bool:
+    """Whether this process made or claimed the folder, and so may remove it."""
+    return qualified(spark, folder) in _made_folders
+
+
 def remove_made_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that :func:`make_folder` made in this process; any other is a KeyError."""
-    _made_folders.remove(folder)
+    """Remove a folder that this process made or claimed; any other is a KeyError."""
     system, location = _locate(spark, folder)
+    _made_folders.remove(name := location.toString())
+    _made_folders.difference_update([own for own in list(_made_folders) if own.startswith(name)])
     system.delete(location, True)
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, home: str, label: str) -> Iterator[str]:
     """A new, uniquely named folder that is removed at the end of the block."""
-    folder = make_folder(spark, parent, label)
+    folder = make_folder(spark, home, label)
     try:
         yield folder
     finally:
@@ -94,7 +117,7 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
 
 def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
     """Refuse an output path that is, holds or lies inside one of the inputs."""
-    target = child(_locate(spark, output)[1].toString(), "")
+    target = child(qualified(spark, output), "")
     for pattern in inputs:
         system, location = _locate(spark, pattern)
         for match in system.globStatus(location) or []:
@@ -103,56 +126,43 @@ def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None
                 raise ValueError(f"result path {output} overlaps the input {pattern}")
 
 
-def join_files(spark: SparkSession, pieces: Sequence[str], target: str) -> None:
-    """Make ``target`` the concatenation of ``pieces``, which may be used up.
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename within a file system. Readers see a file that was at ``target``, or the new one."""
+    (system, origin), (_, location) = _locate(spark, source), _locate(spark, target)
+    if system.getUri().getScheme() == "file" and system.isFile(origin):
+        # Leave no checksum file that would make the target unreadable after an edit by hand.
+        checksum, system = system.getChecksumFile(origin), system.getRawFileSystem()
+        system.delete(checksum, False)
+    elif system.exists(location):
+        rename = _hadoop_class(spark._jvm, "Options$Rename")
+        contexts = _hadoop_class(spark._jvm, "FileContext")
+        context = contexts.getFileContext(system.getUri(), system.getConf())
+        context.rename(origin, location, _java_array(spark, rename, [rename.OVERWRITE]))
+        return
+    if not system.rename(origin, location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def can_concat(spark: SparkSession, folder: str) -> bool:
+    """Whether the file system joins files without moving their data, as HDFS does."""
+    system, location = _locate(spark, folder)
+    is_local = system.getUri().getScheme() == "file"
+    return not is_local and system.hasPathCapability(location, "fs.capability.paths.concat")
+
 
-    HDFS joins the pieces without moving data; elsewhere their bytes are streamed. The result is
-    renamed into place, so readers see the earlier file or the whole new one.
-    """
-    hadoop = _hadoop(spark)
+def concat(spark: SparkSession, target: str, pieces: Sequence[str]) -> bool:
+    """Append ``pieces`` to ``target``, using them up; false if the file system declines."""
     system, location = _locate(spark, target)
-    if system.getUri().getScheme() == "file":
-        # Leave no checksum file that would make the report unreadable after an edit by hand.
-        system = system.getRawFileSystem()
-    draft = hadoop.fs.Path(location.getParent(), f".{location.getName()}.{uuid.uuid4().hex}")
-    sources = [_locate(spark, piece) for piece in pieces]
-    if not _concat_in_place(spark, system, draft, sources):
-        _copy_into(hadoop, system.create(draft, True), sources)
-    rename = hadoop.fs.Options.Rename
-    context = hadoop.fs.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(draft, location, _java_array(spark, rename, [rename.OVERWRITE]))
-
-
-def _concat_in_place(spark: SparkSession, system, draft, sources) -> bool:
-    """Relink the blocks of the pieces as ``draft``, if all of them lie on the same HDFS."""
-    uri = system.getUri()
-    if uri.getScheme() != "hdfs" or not all(own.getUri().equals(uri) for own, _ in sources):
-        return False
-    first, *rest = [piece for _, piece in sources if system.getFileStatus(piece).getLen()]
+    sources = [_locate(spark, piece)[1] for piece in pieces]
     try:
-        if rest:
-            system.concat(first, _java_array(spark, _hadoop(spark).fs.Path, rest))
+        if filled := [source for source in sources if system.getFileStatus(source).getLen()]:
+            system.concat(location, _java_array(spark, _hadoop_class(spark._jvm, "Path"), filled))
     except IllegalArgumentException:
         # HDFS refuses within an encryption zone, and leaves the pieces as they were.
         return False
-    system.mkdirs(draft.getParent())
-    if not system.rename(first, draft):
-        raise OSError(f"could not move {first} to {draft}")
     return True
 
 
-def _copy_into(hadoop, output, sources) -> None:
-    try:
-        for system, location in sources:
-            source = system.open(location)
-            try:
-                hadoop.io.IOUtils.copyBytes(source, output, system.getConf(), False)
-            finally:
-                source.close()
-    finally:
-        output.close()
-
-
 def _java_array(spark: SparkSession, item_class, items):
     array = spark.sparkContext._gateway.new_array(item_class, len(items))
     for index, item in enumerate(items):

@@ -1,91 +1,234 @@
 """Parquet tables that a job changes together, in numbered, all-or-nothing steps.
 
-A step writes new folders, ``<table>/<version>-<attempt>``, and then the marker
-``_commits/<version>-<attempt>``. Readers ignore folders without a marker, so a stop at any point
-leaves the last version intact. Nothing is renamed or deleted, which also suits object stores. One
-job at a time may write to a store.
+A step writes new folders and then a manifest that names every folder in use, so a stop at any point
+leaves the last version intact, and finding that version takes no listing. A write replaces its
+table, unless the table is a *log*, to which it adds. A log's folders are merged as they pile up,
+so it has only logarithmically many. A log with a key is kept in buckets of its hash, of which a
+lookup opens just the ones that it needs. One job at a time may write to a store.
 """
 
+import json
 import logging
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tieout.session import side_by_side
+from tieout.functions.columns import columns
+from tieout.session import estimated_bytes, side_by_side
 from tieout.sources import filesystem
+from tieout.sources.filesystem import child
 
 _log = logging.getLogger(__name__)
 
-_COMMITS = "_commits"
+BUCKET_BYTES = 64 << 20
+_MERGED_AT_ONCE = 8
+_MANIFESTS, _POINTER, _BUCKET = "_manifests", "_last_manifest", "in_bucket"
 
 
-@dataclass(frozen=True)
-class Step:
-    """A version that is being written."""
-
-    path: str
-    version: int
-    label: str
-
-    def folder(self, table: str) -> str:
-        """Where this version's files of ``table`` go."""
-        return filesystem.child(self.path, table, self.label)
-
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store this version's rows of ``table`` and return a scan of them."""
-        rows.write.parquet(self.folder(table))
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.folder(table))
-
-    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """:meth:`write` several tables side by side."""
-        spark = next(iter(tables.values())).sparkSession
-        scans = side_by_side(spark, lambda name: self.write(name, tables[name]), tables)
-        return dict(zip(tables, scans, strict=True))
+def key_hash(keys: Sequence[str]) -> Column:
+    """The hash by which a log's rows are put in buckets."""
+    return F.xxhash64(*columns(keys))
 
 
 @dataclass(frozen=True)
 class VersionedStore:
-    """The tables below ``path``."""
+    """The tables below ``path``.
+
+    Attributes:
+        logs: the tables that writes add to, each with the key columns to look it up by, if any.
+        keep_versions: for how many further versions a folder that is no longer needed stays
+            readable. It is then removed if this process wrote it; see :meth:`expired` for the rest.
+    """
 
     spark: SparkSession
     path: str
+    logs: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    keep_versions: int = 4
 
-    def versions(self, table: str = _COMMITS) -> list[int]:
-        """The committed versions in order, or only those that wrote to ``table``."""
-        return list(self._labels(table))
+    def last_version(self, table: str | None = None) -> int | None:
+        """The last committed version, or the last that wrote ``table``; None if there is none."""
+        manifest = self._manifest()
+        return manifest["tables"].get(table, {}).get("version") if table else manifest["version"]
+
+    def notes(self) -> dict:
+        """The small facts that the job has committed along with its tables."""
+        return self._manifest()["notes"]
 
     @contextmanager
-    def commit(self, version: int | None = None) -> Iterator[Step]:
+    def commit(self, version: int | None = None) -> Iterator["Step"]:
         """Write a version, by default the next. It becomes visible if the block ends normally."""
+        manifest = self._manifest()
         if version is None:
-            version = max(self.versions(), default=-1) + 1
-        step = Step(self.path, version, f"{version:012d}-{uuid.uuid4().hex}")
+            version = 0 if manifest["version"] is None else manifest["version"] + 1
+        step = Step(self, manifest | {"number": manifest["number"] + 1, "version": version})
         yield step
-        filesystem.write_text(self.spark, filesystem.child(self.path, _COMMITS, step.label))
-        _log.info("committed version %d of %s", version, self.path)
-
-    def folders(self, table: str, since: int = 0) -> list[str]:
-        """The folders, in order, that the versions from ``since`` on wrote for ``table``."""
-        labels = [label for version, label in self._labels(table).items() if version >= since]
-        if not labels:
+        expired = step.close()
+        if not step.abandoned:
+            self._publish(step.manifest)
+            _log.info("committed version %d of %s", version, self.path)
+        for folder in expired:
+            if filesystem.was_made_here(self.spark, child(self.path, folder)):
+                filesystem.remove_made_folder(self.spark, child(self.path, folder))
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that make up ``table``, oldest first."""
+        return [child(self.path, part["folder"]) for part in self._table(table)["parts"]]
+
+    def schema(self, table: str) -> T.StructType:
+        """The columns of ``table``."""
+        return T.StructType.fromJson(self._table(table)["schema"])
+
+    def read(self, table: str, hashes: DataFrame | None = None) -> DataFrame:
+        """The rows of ``table``; given a column of :func:`key_hash`, only those of their buckets."""
+        parts = self._table(table)["parts"]
+        finest, folders = max(part["buckets"] for part in parts), []
+        wanted = range(finest)
+        if hashes is not None and finest > 1:
+            wanted = hashes.select(F.pmod(hashes[0], finest)).distinct().toArrow()[0].to_pylist()
+        for part in parts:
+            folders += _bucket_folders(self.path, part, wanted)
+        return self.spark.read.schema(self.schema(table)).parquet(*folders)
+
+    def expired(self) -> list[str]:
+        """What earlier runs left and no kept version needs. It may be deleted while no job runs."""
+        manifest = self._manifest()
+        needed = {part["folder"] for own in manifest["tables"].values() for part in own["parts"]}
+        needed |= {*manifest["retired"], child(_MANIFESTS, _manifest_name(manifest["number"]))}
+        return [
+            child(self.path, home, name)
+            for home in sorted({folder.split("/")[0] for folder in needed})
+            for name in filesystem.list_names(self.spark, child(self.path, home))
+            if child(home, name) not in needed
+        ]
+
+    def _table(self, table: str) -> dict:
+        if table not in (tables := self._manifest()["tables"]):
             raise LookupError(f"{self.path} has no committed {table}")
-        return [filesystem.child(self.path, table, label) for label in labels]
-
-    def read(self, table: str, since: int = 0) -> DataFrame:
-        """The rows that the versions from ``since`` on wrote to ``table``."""
-        return self.spark.read.parquet(*self.folders(table, since))
-
-    def read_last(self, table: str) -> DataFrame:
-        """The rows that were last written to ``table``."""
-        return self.read(table, since=max(self.versions(table), default=0))
-
-    def _labels(self, table: str) -> dict[int, str]:
-        committed, written = (
-            filesystem.list_names(self.spark, filesystem.child(self.path, folder))
-            for folder in (_COMMITS, table)
-        )
-        labels = sorted(label for label in {*committed} & {*written} if label[0].isdigit())
-        return {int(label.split("-")[0]): label for label in labels}
+        return tables[table]
+
+    def _manifest(self) -> dict:
+        """The last manifest. The pointer to it may lag or be torn, which only costs a search."""
+        spark, home, number = self.spark, child(self.path, _MANIFESTS), None
+        if filesystem.is_file(spark, pointer := child(self.path, _POINTER)):
+            with suppress(ValueError, Py4JJavaError):
+                number = int(filesystem.read_text(spark, pointer))
+        if number is None:
+            names = filesystem.list_names(spark, home)
+            number = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        while filesystem.is_file(spark, child(home, _manifest_name(number + 1))):
+            number += 1
+        if number:
+            return json.loads(filesystem.read_text(spark, child(home, _manifest_name(number))))
+        if filesystem.is_folder(spark, child(self.path, "_commits")):
+            raise RuntimeError(f"{self.path} was written by tieout 0.1; rebuild it in a new folder")
+        return {"number": 0, "version": None, "tables": {}, "retired": {}, "notes": {}}
+
+    def _publish(self, manifest: dict) -> None:
+        target = child(self.path, _MANIFESTS, _manifest_name(manifest["number"]))
+        filesystem.write_text(self.spark, f"{target}.draft", json.dumps(manifest))
+        filesystem.move(self.spark, f"{target}.draft", target)
+        filesystem.write_text(self.spark, child(self.path, _POINTER), str(manifest["number"]))
+
+
+class Step:
+    """A version that is being written. What is put in ``notes`` is committed with it."""
+
+    def __init__(self, store: VersionedStore, manifest: dict):
+        self.store, self.manifest, self.abandoned = store, manifest, False
+        self.version, self.notes = manifest["version"], manifest["notes"]
+        self._tables, self._written = manifest["tables"], []
+
+    def folder(self, table: str, schema: T.StructType | None = None) -> str:
+        """A new folder for ``table``, for output that :meth:`write` cannot make."""
+        return child(self.store.path, self._add_part(table, schema)["folder"])
+
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store this version's rows of ``table`` and return a scan of them.
+
+        For a log with a key, ``rows`` should be a scan, from whose size the buckets are derived.
+        """
+        return self._store(table, rows, level=0)
+
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """:meth:`write` several tables side by side."""
+        spark = next(iter(tables.values())).sparkSession
+        scans = side_by_side(spark, lambda name: self.write(name, tables[name]), tables)
+        return dict(zip(tables, scans, strict=True))
+
+    def clear(self, table: str) -> None:
+        """Drop all that ``table`` holds so far."""
+        self._retire(self._tables.pop(table, {"parts": []})["parts"])
+
+    def abandon(self) -> None:
+        """End the block without a new version, and remove what it wrote."""
+        self.abandoned = True
+
+    def close(self) -> list[str]:
+        """Merge the folders that have piled up, and return those that nobody needs any more."""
+        if self.abandoned:
+            return self._written
+        for table in self.store.logs.keys() & self._tables.keys():
+            self._merge(table)
+        limit, retired = self.manifest["number"] - self.store.keep_versions, self.manifest["retired"]
+        self.manifest["retired"] = {folder: at for folder, at in retired.items() if at > limit}
+        return [folder for folder, at in retired.items() if at <= limit]
+
+    def _merge(self, table: str) -> None:
+        """Like the digits of a counter, eight folders of one level make one of the next."""
+        parts, schema = self._tables[table]["parts"], self._tables[table]["schema"]
+        while len(parts) >= _MERGED_AT_ONCE and parts[-_MERGED_AT_ONCE]["level"] == parts[-1]["level"]:
+            merged = [parts.pop() for _ in range(_MERGED_AT_ONCE)]
+            self._retire(merged)
+            rows = self._scan(merged, T.StructType.fromJson(schema))
+            files = estimated_bytes(rows) // BUCKET_BYTES + 1
+            self._store(table, rows.coalesce(files), merged[0]["level"] + 1)
+
+    def _store(self, table: str, rows: DataFrame, level: int) -> DataFrame:
+        part, writer = self._add_part(table, rows.schema, level), rows.write
+        folder, keys = child(self.store.path, part["folder"]), self.store.logs.get(table)
+        if keys and (full := estimated_bytes(rows) // BUCKET_BYTES):
+            part["buckets"] = 1 << full.bit_length()
+            dealt = rows.withColumn(_BUCKET, F.pmod(key_hash(keys), part["buckets"]))
+            writer = dealt.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        writer.parquet(folder)
+        if part["buckets"] > 1:
+            made = set(filesystem.list_names(rows.sparkSession, folder))
+            part["empty"] = [own for own in range(part["buckets"]) if f"{_BUCKET}={own}" not in made]
+        return self._scan([part], rows.schema)
+
+    def _scan(self, parts: Sequence[dict], schema: T.StructType) -> DataFrame:
+        path = self.store.path
+        folders = [own for part in parts for own in _bucket_folders(path, part, range(part["buckets"]))]
+        return self.store.spark.read.schema(schema).parquet(*folders)
+
+    def _add_part(self, table: str, schema: T.StructType | None, level: int = 0) -> dict:
+        if table not in self.store.logs:
+            self.clear(table)
+        home = child(self.store.path, table)
+        name = filesystem.claim_folder(self.store.spark, home, f"{self.version:012d}").split("/")[-1]
+        part = {"folder": child(table, name), "level": level, "buckets": 1, "empty": []}
+        entry = self._tables.setdefault(table, {"parts": []})
+        entry.update(version=self.version, schema=schema and schema.jsonValue())
+        entry["parts"].append(part)
+        self._written.append(part["folder"])
+        return part
+
+    def _retire(self, parts: Sequence[dict]) -> None:
+        self.manifest["retired"].update({part["folder"]: self.manifest["number"] for part in parts})
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _bucket_folders(path: str, part: dict, wanted: Sequence[int]) -> list[str]:
+    """Bucket counts are powers of two, so a bucket of a finer part lies within one of a coarser."""
+    if part["buckets"] == 1:
+        return [child(path, part["folder"])]
+    buckets = {bucket % part["buckets"] for bucket in wanted} - set(part["empty"])
+    return [child(path, part["folder"], f"{_BUCKET}={bucket}") for bucket in sorted(buckets)]

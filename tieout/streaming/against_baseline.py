@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.columns import columns, none_null
 from tieout.operators.change_log import is_delete, with_deletes_emptied
@@ -12,8 +13,13 @@ from tieout.operators.diff import differing_cells, list_differences, report_colu
 from tieout.operators.exports import with_nulls
 from tieout.operators.joins import balanced_join, lookup, rows_without_keys
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, harmonize, pack, pair_rows
+from tieout.session import is_scan
+from tieout.sources.csv_blocks import FILE, parse_lines
+from tieout.sources.csv_files import DamagedCsv
 from tieout.sources.filesystem import child
+from tieout.sources.scratch import short_lived_scratch, stage
 from tieout.sources.store import Step, VersionedStore
+from tieout.sources.tables import small_table
 from tieout.streaming.job import Batch, StreamJob
 from tieout.validation import check_columns
 
@@ -21,33 +27,58 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 class _BaselineJob(StreamJob):
+    """On its first start the job stores the old table, in buckets of its key, and keeps to that."""
+
     def __init__(self, old: DataFrame, path: str, keys: Sequence[str], values: Sequence[str]):
         check_columns(keys, values, old.columns)
-        super().__init__(old.sparkSession, path, keys, values)
+        logs = {"baseline": list(keys), "report": (), "keys": (), "damaged": ()}
+        super().__init__(old.sparkSession, path, keys, values, logs)
         self.old = old.select(*columns([*keys, *values]))
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        if self.store.last_version() is None:
+            with short_lived_scratch(self.store.spark), self.store.commit(0) as step:
+                step.write("baseline", self.old if is_scan(self.old) else stage(self.old, "old"))
+        return super().start(stream, **trigger)
+
 
 class ArrivingExportReport(_BaselineJob):
-    """The cell report of a text export against a new one whose files are still arriving.
+    """The cell report of a text export against a new one whose CSV files are still arriving.
 
-    Each batch adds the differences of its rows. Which old rows have no partner is only known when
-    the delivery is complete, so :meth:`finish` adds those.
+    The stream comes from :func:`tieout.sources.csv_files.stream_csv`, and its files must have the
+    key and value columns, which are read as text. Each batch adds the differences of its rows, and
+    sets damaged files aside whole. Which old rows have no partner is only known when the delivery
+    is complete, so :meth:`finish` adds those.
     """
 
+    def __init__(self, old: DataFrame, path: str, keys: Sequence[str], values: Sequence[str]):
+        super().__init__(with_nulls(old), path, keys, values)
+
     def result(self) -> DataFrame:
         """The report so far, with the unpaired old rows if nothing has arrived since the finish."""
         report = self.store.read("report")
-        if self._closings.versions()[-1:] == self.store.versions()[-1:]:
-            return report.union(self._closings.read_last("report"))
+        if self._closings.last_version() == self.store.last_version():
+            return report.union(self._closings.read("report"))
         return report
 
-    def finish(self) -> DataFrame:
-        """Declare the delivery complete and return the whole report. Repeating this is harmless."""
-        arrived = self.store.read("keys")
-        version = self.store.versions()[-1]
-        if version not in self._closings.versions():
-            unpaired = rows_without_keys(with_nulls(self.old), arrived, self.keys)
-            pairs = pack(unpaired, self.keys, self.values, OLD_ROW)
+    def damaged_files(self) -> DataFrame:
+        """The ``path`` of each file that was set aside, with its ``problem`` and ``detail``."""
+        if self._has("damaged"):
+            return self.store.read("damaged")
+        return small_table(self.store.spark, [], "path string, problem string, detail string")
+
+    def finish(self, *, despite_damage: bool = False) -> DataFrame:
+        """Declare the delivery complete and return the whole report. Repeating this is harmless.
+
+        The rows of a damaged file would look missed, so this refuses unless ``despite_damage``,
+        which is for when such files have been delivered again.
+        """
+        if self._has("damaged") and not despite_damage:
+            path, problem, _ = self.damaged_files().first()
+            raise DamagedCsv(problem, f"{path} was set aside: {problem}")
+        old, arrived = self.store.read("baseline"), self.store.read("keys")
+        if (version := self.store.last_version()) != self._closings.last_version():
+            pairs = pack(rows_without_keys(old, arrived, self.keys), self.keys, self.values, OLD_ROW)
             pairs = pairs.withColumn(NEW_ROW, F.lit(None).cast(pairs.schema[OLD_ROW].dataType))
             with self._closings.commit(version) as step:
                 step.write("report", list_differences(pairs, self.keys, self.values, "type_first"))
@@ -57,13 +88,16 @@ class ArrivingExportReport(_BaselineJob):
     def _closings(self) -> VersionedStore:
         return VersionedStore(self.store.spark, child(self.store.path, "unpaired"))
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        check_columns(self.keys, self.values, stream.columns)
-        return with_nulls(stream.select(*columns(self.old.columns)))
+    def _receive(self, rows: DataFrame, step: Step) -> DataFrame:
+        parsed = parse_lines(rows, self.old.columns)
+        if not parsed.has_damage:
+            return parsed.records.drop(FILE)
+        damaged = stage(parsed.files.dropna(subset="problem"), "files")
+        step.write("damaged", damaged.drop(FILE))
+        return stage(rows_without_keys(parsed.records, damaged, [FILE]).drop(FILE), "batch")
 
     def _apply(self, batch: Batch, step: Step) -> None:
-        old = batch.narrow(with_nulls(self.old), self.keys)
-        differing = differing_cells(self.values)
+        old, differing = batch.narrow(self.store, "baseline"), differing_cells(self.values)
         lines = pair_rows(old, batch.rows, self.keys, self.values, "right", sift=differing)
         step.write_all(
             report=lines.select(*report_columns(self.keys, "type_first")),
@@ -77,12 +111,12 @@ class ChangeReport(_BaselineJob):
     def result(self) -> DataFrame:
         return self.store.read("report")
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        needed = stream.select("change_id", "op", *columns(self.old.columns))
-        return with_deletes_emptied(needed, self.values).dropDuplicates(["change_id"])
+    def _receive(self, rows: DataFrame, step: Step) -> DataFrame:
+        needed = rows.select("change_id", "op", *columns(self.old.columns))
+        return self._unseen(with_deletes_emptied(needed, self.values), F.col("change_id"), step)
 
     def _apply(self, batch: Batch, step: Step) -> None:
-        old, changes = harmonize(batch.narrow(self.old, self.keys), batch.rows, self.keys)
+        old, changes = harmonize(batch.narrow(self.store, "baseline"), batch.rows, self.keys)
         leading = ["change_id", *self.keys]
         lines = balanced_join(
             pack(changes, leading, self.values, NEW_ROW),
@@ -104,13 +138,13 @@ class HourlyDifferences(_BaselineJob):
     late_after = timedelta(hours=1)
 
     def result(self) -> DataFrame:
-        return self.store.read_last("hours")
+        return self.store.read("hours")
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["change_id"])
+    def _receive(self, rows: DataFrame, step: Step) -> DataFrame:
+        return self._unseen(rows, F.col("change_id"), step)
 
     def _apply(self, batch: Batch, step: Step) -> None:
-        old, changes = harmonize(batch.narrow(self.old, self.keys), batch.rows, self.old.columns)
+        old, changes = harmonize(batch.narrow(self.store, "baseline"), batch.rows, self.old.columns)
         old = pack(old, self.keys, self.values, "_row")
         changes = pack(changes, [*self.keys, "op", "changed_at", "logged_at"], self.values, "_row")
         for mark, on in (("_has_key", self.keys), ("_has_row", [*self.keys, "_row"])):
@@ -130,6 +164,6 @@ class HourlyDifferences(_BaselineJob):
         hour = F.timestamp_micros(happened - F.pmod(happened, _MICROS_PER_HOUR))
         ones = [holds.cast("bigint").alias(name) for name, holds in kinds.items()]
         counts = changes.select(hour.alias("hour_start"), *ones)
-        if self.store.versions("hours"):
+        if self._has("hours"):
             counts = counts.union(self.result())
         step.write("hours", counts.groupBy("hour_start").agg(*[F.sum(k).alias(k) for k in kinds]))

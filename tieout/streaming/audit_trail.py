@@ -1,6 +1,8 @@
 """A cell-level audit trail from a log of whole-row changes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import columns, none_null
@@ -22,21 +24,25 @@ class AuditTrail(StreamJob):
     in a table, not in per-key state, so that a very busy key is shared among many tasks.
     """
 
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
+        logs = {"changes": list(keys), "trail": (), "corrections": ()}
+        super().__init__(spark, path, keys, values, logs)
+
     def result(self) -> DataFrame:
         corrections = self.store.read("corrections")
         is_voided = F.expr("change_id = corrected_id AND _version < corrected_in")
         return self.store.read("trail").join(corrections, is_voided, "left_anti").drop("_version")
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        changes = with_deletes_emptied(stream.where(none_null(self.keys)), self.values)
+    def _receive(self, rows: DataFrame, step: Step) -> DataFrame:
+        changes = with_deletes_emptied(rows.where(none_null(self.keys)), self.values)
         needed = columns([*CHANGE_ORDER, *self.keys, *self.values])
-        return changes.select(*needed).dropDuplicates(["change_id"])
+        return self._unseen(changes.select(*needed), F.col("change_id"), step)
 
     def _apply(self, batch: Batch, step: Step) -> None:
         stamped = batch.rows.withColumn("_version", F.lit(step.version))
         fields = [*CHANGE_ORDER, "_version", *self.values]
         changes = step.write("changes", pack(stamped, self.keys, fields, NEW_ROW))
-        if has_earlier := bool(self.store.versions("changes")):
+        if has_earlier := self._has("changes"):
             changes = changes.union(stage(self._neighbours(changes, batch), "neighbours"))
 
         has_arrived = F.col(NEW_ROW)["_version"] == step.version
@@ -61,7 +67,7 @@ class AuditTrail(StreamJob):
         """The stored changes after a key's earliest arrival, and the last one before it."""
         key = columns(self.keys)
         earliest = arrived.groupBy(*key).agg(F.min(NEW_ROW).alias("_earliest"))
-        stored = batch.narrow(self.store.read("changes"), self.keys)
+        stored = batch.narrow(self.store, "changes")
         stored = lookup(stored, earliest, self.keys, "inner")
         is_later = F.col(NEW_ROW) > F.col("_earliest")
         last_before = stored.where(~is_later).groupBy(*key).agg(F.max(NEW_ROW))

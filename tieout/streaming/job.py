@@ -1,64 +1,78 @@
 """What all streaming jobs share: micro-batches committed exactly once to a versioned store."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.functions.columns import columns
-from tieout.session import defaults, estimated_bytes
+from tieout.functions.columns import column
+from tieout.operators.pairing import union_all
+from tieout.session import estimated_bytes
 from tieout.sources.filesystem import child, is_folder
 from tieout.sources.scratch import short_lived_scratch, stage
-from tieout.sources.store import Step, VersionedStore
-
-# Repeats are recognised however late they come, so their state is kept off the heap, and a batch
-# saves only what it added. A session's own settings take precedence.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# Up to this many rows, the 8-byte hashes of a batch's keys are broadcast.
+from tieout.sources.store import Step, VersionedStore, key_hash
+
+# The 8-byte hashes of about this many of a batch's keys are broadcast at a time.
 MAX_BROADCAST_KEYS = 2_000_000
 # With fewer stored bytes than this per row of a batch, a table is hardly larger than the batch.
 NARROW_ABOVE_BYTES_PER_ROW = 200
+_SEEN, _IDENTITY = "seen", "_identity"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one micro-batch, and how many there are."""
+    """The rows of one micro-batch, as a scan of a scratch table."""
 
     rows: DataFrame
-    size: int
 
-    def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``table`` with all rows that share a key with the batch, and perhaps others.
+    @cached_property
+    def size(self) -> int:
+        """The number of rows."""
+        return self.rows.count()
+
+    def narrow(self, store: VersionedStore, table: str) -> DataFrame:
+        """The rows of a keyed log that share their key with the batch, and perhaps others.
 
-        For a small batch, a large table is then scanned once and never shuffled.
+        Only the buckets of the batch's keys are opened, and they are filtered where they lie. What
+        goes on to a shuffle is thus in proportion to the batch, however large the log has grown.
         """
-        same_types = all(table.schema[k].dataType == self.rows.schema[k].dataType for k in keys)
-        is_large = estimated_bytes(table) > NARROW_ABOVE_BYTES_PER_ROW * self.size
-        if not (same_types and is_large and self.size <= MAX_BROADCAST_KEYS):
-            return table
-        key_hash = F.xxhash64(*columns(keys))
-        wanted = F.broadcast(self.rows.select(key_hash.alias("_wanted")).distinct())
-        return stage(table.join(wanted, key_hash == F.col("_wanted"), "left_semi"), "narrowed")
+        keys, types = store.logs[table], store.schema(table)
+        alike = [column(name).try_cast(types[name].dataType).alias(name) for name in keys]
+        hashes = self.rows.select(*alike).select(key_hash(keys).alias("_wanted"))
+        # A power of two, so that each slice of a large batch has buckets of its own.
+        slices, found = 1 << (self.size // MAX_BROADCAST_KEYS).bit_length(), []
+        for number in range(slices):
+            wanted = hashes.where(F.pmod("_wanted", slices) == number)
+            stored = store.read(table, wanted)
+            if slices == 1 and estimated_bytes(stored) <= NARROW_ABOVE_BYTES_PER_ROW * self.size:
+                return stored
+            same_key = key_hash(keys) == F.col("_wanted")
+            matching = stored.join(F.broadcast(wanted.distinct()), same_key, "left_semi")
+            found.append(stage(matching, "narrowed"))
+        return union_all(found)
 
 
 class StreamJob(ABC):
-    """A job that folds a stream into the tables at ``path``.
+    """A job that folds a stream into the tables at ``path``, of which ``logs`` keep growing.
 
     Each micro-batch becomes one version of the store. After a stop Spark replays the unfinished
     batch, which is skipped if its version had been committed, so no row is lost or repeated.
+    Repeats are recognised however late they come, by a log of what was seen; Spark holds no state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
-        self.store = VersionedStore(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        values: Sequence[str],
+        logs: Mapping[str, Sequence[str]],
+    ):
+        self.store = VersionedStore(spark, path, {**logs, _SEEN: [_IDENTITY]})
         self.keys, self.values = list(keys), list(values)
         self._checkpoint = child(path, "_checkpoint")
 
@@ -70,9 +84,21 @@ class StreamJob(ABC):
     def _apply(self, batch: Batch, step: Step) -> None:
         """Write what one batch adds to the store."""
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        """The stream as :meth:`_apply` is to see it."""
-        return stream
+    def _receive(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Read a micro-batch once, into a scratch table that :meth:`_apply` is to see."""
+        return stage(rows, "batch")
+
+    def _unseen(self, rows: DataFrame, identity: Column, step: Step) -> DataFrame:
+        """A way to :meth:`_receive` one row of each ``identity`` that no earlier batch had."""
+        fresh = stage(rows.withColumn(_IDENTITY, identity).dropDuplicates([_IDENTITY]), "batch")
+        if self._has(_SEEN):
+            earlier = Batch(fresh).narrow(self.store, _SEEN)
+            fresh = stage(fresh.join(earlier, _IDENTITY, "left_anti"), "batch")
+        step.write(_SEEN, fresh.select(_IDENTITY))
+        return fresh.drop(_IDENTITY)
+
+    def _has(self, table: str) -> bool:
+        return self.store.last_version(table) is not None
 
     def has_started(self) -> bool:
         """Whether a stream has been attached before, so that :meth:`start` would resume."""
@@ -80,29 +106,24 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        if any(self.store.versions()) and not self.has_started():
+        if self.store.last_version() and not self.has_started():
             # Batches would be numbered from the start again, and skipped as already stored.
             raise RuntimeError(f"{self.store.path} holds batches, but their checkpoint is gone")
-        writer = self._prepare(stream).writeStream.foreachBatch(self._on_batch)
+        writer = stream.writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", self._checkpoint)
-        writer = writer.trigger(**trigger) if trigger else writer
-        # The query takes a copy of the settings as it starts.
-        with defaults(stream.sparkSession, _STATE_DEFAULTS):
-            return writer.start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the :meth:`result`."""
         self.start(stream, availableNow=True).awaitTermination()
-        if not self.store.versions():
-            nothing = self.store.spark.createDataFrame([], self._prepare(stream).schema)
-            with self.store.commit(0) as step:
-                self._apply(Batch(nothing, 0), step)
+        if not self.store.last_version():
+            self._commit(self.store.spark.createDataFrame([], stream.schema), 0)
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(rows.sparkSession):
-            # This also advances the stream's own state when the batch is then skipped.
-            rows, version = stage(rows, "batch"), batch_id + 1
-            if version not in self.store.versions():
-                with self.store.commit(version) as step:
-                    self._apply(Batch(rows, rows.count()), step)
+        if batch_id >= (self.store.last_version() or 0):
+            self._commit(rows, batch_id + 1)
+
+    def _commit(self, rows: DataFrame, version: int) -> None:
+        with short_lived_scratch(rows.sparkSession), self.store.commit(version) as step:
+            self._apply(Batch(self._receive(rows, step)), step)

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import columns, none_null
 from tieout.operators.change_log import CHANGE_ORDER, is_delete
 from tieout.operators.pairing import latest_rows, union_all
-from tieout.session import fits_broadcast
+from tieout.session import estimated_bytes, fits_broadcast
 from tieout.sources.store import Step
 from tieout.streaming.job import Batch, StreamJob
 
+_UPDATED_SHARE = 0.1
+
 
 class LiveCopy(StreamJob):
     """One row per complete key, with the values of the key's last change.
 
     A batch stores only its own last change per key, so it costs the same however large the table
-    is. Every ``compact_after`` batches these are folded into the base rows. Deletes are kept as
-    markers, so that an older change which comes late cannot bring a key back.
+    is. These are folded into the base rows once they are a tenth of them, and at most every
+    ``compact_after`` batches. Deletes are kept as markers, so that an older change which comes late
+    cannot bring a key back.
     """
 
     def __init__(
@@ -29,12 +32,12 @@ class LiveCopy(StreamJob):
         values: Sequence[str],
         compact_after: int = 20,
     ):
-        super().__init__(spark, path, keys, values)
+        super().__init__(spark, path, keys, values, {"updates": (), "quarantined_changes": ()})
         self.compact_after = compact_after
 
     def load(self, snapshot: DataFrame, recency: Sequence[str] = ()) -> None:
         """Start the copy from the snapshot's latest row per key, unless it has been started."""
-        if self.store.versions():
+        if self.store.last_version() is not None:
             return
         unchanged = {
             "changed_at": F.lit(None).cast("timestamp"),
@@ -61,20 +64,30 @@ class LiveCopy(StreamJob):
 
     def _apply(self, batch: Batch, step: Step) -> None:
         rejected = batch.rows.where(~none_null(self.keys))
-        if step.version - max(self.store.versions("base"), default=0) < self.compact_after:
-            step.write_all(updates=self._last_changes(batch.rows), quarantined_changes=rejected)
-        else:
+        if self._is_due(batch, step):
             step.write_all(base=self._merged(batch.rows), quarantined_changes=rejected)
+            step.clear("updates")
+        else:
+            step.write_all(updates=self._last_changes(batch.rows), quarantined_changes=rejected)
+
+    def _is_due(self, batch: Batch, step: Step) -> bool:
+        """Rewriting the base waits until the updates are a share of it, so each pays a fixed cost."""
+        if step.version - (self.store.last_version("base") or 0) < self.compact_after:
+            return False
+        base, updates = (
+            estimated_bytes(self.store.read(table)) if self._has(table) else 0
+            for table in ("base", "updates")
+        )
+        return updates + estimated_bytes(batch.rows) >= _UPDATED_SHARE * base
 
     def _merged(self, *arrived: DataFrame) -> DataFrame:
-        """The last base with the updates that came after it, deletes still included."""
-        since = max(self.store.versions("base"), default=-1)
+        """The base with the updates that came after it, deletes still included."""
         layers = list(arrived)
-        if max(self.store.versions("updates"), default=-1) > since:
-            layers.append(self.store.read("updates", since))
-        if since < 0:
+        if self._has("updates"):
+            layers.append(self.store.read("updates"))
+        if not self._has("base"):
             return self._last_changes(*layers)
-        base = self.store.read("base", since)
+        base = self.store.read("base")
         if not layers:
             return base
         touched = union_all(layers).select(*columns(self.keys)).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, columns
+from tieout.functions.values import identity_text
 from tieout.operators.joins import balanced_join
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, cells_of, pack
 from tieout.sources.store import Step
@@ -31,7 +32,8 @@ class SourceMatch(StreamJob):
         sources: tuple[str, str],
         within: timedelta = timedelta(hours=1),
     ):
-        super().__init__(spark, path, keys, values)
+        logs = {"copies": list(keys), "pairs": (), "unpaired": (), "withdrawn": ()}
+        super().__init__(spark, path, keys, values, logs)
         self._sides = dict(zip((OLD_ROW, NEW_ROW), sources, strict=True))
         self._reach = within // timedelta(microseconds=1)
 
@@ -52,15 +54,17 @@ class SourceMatch(StreamJob):
         )
         return paired.union(unpaired)
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        wanted = stream.where(F.col("source_name").isin(*self._sides.values()))
-        return pack(wanted, self.keys, ["source_name", "seen_at", *self.values], _COPY).distinct()
+    def _receive(self, rows: DataFrame, step: Step) -> DataFrame:
+        wanted = rows.where(F.col("source_name").isin(*self._sides.values()))
+        copies = pack(wanted, self.keys, ["source_name", "seen_at", *self.values], _COPY)
+        content = identity_text(F.struct(*columns(copies.columns)), copies.schema)
+        return self._unseen(copies, F.unhex(F.sha2(content, 256)), step)
 
     def _apply(self, batch: Batch, step: Step) -> None:
         stored = step.write("copies", batch.rows.withColumn("_seen", _seen_micros()))
         arrived = stored.drop("_seen")
-        if self.store.versions("copies"):
-            earlier = batch.narrow(self._copies_within_reach(stored), self.keys)
+        if self._has("copies"):
+            earlier = self._within_reach(batch.narrow(self.store, "copies"), stored)
             pairs = self._pair(arrived, arrived.union(earlier)).union(self._pair(earlier, arrived))
         else:
             pairs = self._pair(arrived, arrived)
@@ -70,11 +74,11 @@ class SourceMatch(StreamJob):
             unpaired=self._without(arrived, partners), withdrawn=self._without(partners, arrived)
         )
 
-    def _copies_within_reach(self, arrived: DataFrame) -> DataFrame:
-        """The earlier copies around the batch's times. Parquet statistics skip the older files."""
+    def _within_reach(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The earlier copies around the batch's times."""
         first, last = (end or 0 for end in arrived.agg(F.min("_seen"), F.max("_seen")).first())
         is_near = F.col("_seen").between(first - self._reach, last + self._reach)
-        return self.store.read("copies").where(is_near).drop("_seen")
+        return earlier.where(is_near).drop("_seen")
 
     def _pair(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """Join on the key and a time slot, so a busy key's rows only meet their neighbours."""
