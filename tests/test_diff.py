@@ -172,6 +172,11 @@ def test_a_key_named_like_a_report_column_needs_a_text_layout(spark):
         ("120", "'120'", "'CC-120'"),
         ("120", "'120'", "'0120'"),
         ("3", "3.0D", "3.5D"),
+        ("9007199254740992D", "9007199254740992L", "9007199254740993L"),
+        ("9007199254740992D", "9007199254740992.00BD", "9007199254740992.01BD"),
+        ("0L", "-0.0D", "DOUBLE('NaN')"),
+        ("DATE'2025-03-01'", "TIMESTAMP'2025-03-01'", "TIMESTAMP'2025-03-01 00:00:00.000001'"),
+        ("TIMESTAMP_NTZ'2025-03-01'", "DATE'2025-03-01'", "DATE'2025-03-02'"),
         ("CAST(10 AS DECIMAL(38,0))", "CAST(10 AS DECIMAL(38,30))", f"10.{'0' * 29}1BD"),
         ("DOUBLE('NaN')", "DOUBLE('NaN')", "0D"),
         ("DATE'2025-03-01'", "'2025-03-01'", "'01/03/2025'"),

@@ -1,6 +1,7 @@
 """Learned models: accuracy on held-out data, reuse after saving, and odd input."""
 
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def test_triage_ranks_held_out_defects_first_and_can_be_reused(spark, data_dir,
     wins = [(a > b) + (a == b) / 2 for a in by_verdict["defect"] for b in by_verdict["harmless"]]
     area = sum(wins) / len(wins)
     assert area >= 0.8
-    quality = VersionedStore(spark, str(tmp_path)).read_last("quality").first()
+    quality = VersionedStore(spark, str(tmp_path)).read("quality").first()
     assert quality.area_under_roc == pytest.approx(area)
 
     reused = score_report(queue, TraitModel.load(spark, str(tmp_path)))
@@ -72,7 +73,7 @@ def test_links_find_held_out_renames_and_can_be_reused(spark, data_dir, tmp_path
     right = sum(row.new_ref in known[row[:2]] for row in tested)
     wrong = sum(row.new_ref is not None for row in tested) - right
     assert len(tested) >= 30 and right >= 0.8 * len(tested) and wrong <= 0.1 * len(tested)
-    quality = VersionedStore(spark, str(tmp_path)).read_last("quality").first()
+    quality = VersionedStore(spark, str(tmp_path)).read("quality").first()
     assert quality[:3] == (len(tested), right, wrong)
     model = TraitModel.load(spark, str(tmp_path))
     assert_rows(predict_links(documents, model), links.drop("split"))
@@ -88,6 +89,19 @@ def test_links_cover_every_odd_missed_document(spark, awkward_folder):
         assert score is None if new_ref is None else (account, new_ref) in added and score >= 0.5
 
 
+def test_documents_made_of_shared_catalogue_lines_find_their_partner(spark):
+    lines = [(n, *line) for n, own in enumerate(product(range(6), repeat=3)) for line in enumerate(own)]
+    lines = table(spark, lines, "number int, line int, item int")
+    fields = ["line", "item", "item * 3 AS price", "item % 2 AS unit"]
+    old = lines.selectExpr("1 AS account", "'old' || number AS ref", *fields, "'sent' AS status")
+    edited = "if(number % 2 = 0, 'sent', 'paid') AS status"
+    new = lines.selectExpr("1 AS account", "'new' || number AS ref", *fields, edited)
+    candidates = Documents(old, new, "account", "ref", old.columns[2:]).candidates
+    found = set(rows_of(candidates.select("old_ref", "new_ref")))
+    assert found >= {(f"old{number}", f"new{number}") for number in range(216)}
+    assert len(found) < 216**2 / 4
+
+
 def test_planted_rules_are_recovered_from_noise(spark):
     old = spark.range(3000).selectExpr(
         "id",
@@ -119,9 +133,9 @@ def test_planted_rules_are_recovered_from_noise(spark):
 
 
 def test_rules_and_unexplained_cells_add_up_to_the_diff(spark, folder):
-    shared = f"SELECT count(*) FROM {differences(LATEST_PAIRS)} WHERE in_old AND in_new"
+    every = f"SELECT column_name, count(*) FROM {differences(LATEST_PAIRS)} GROUP BY ALL"
     found = learned.learned_change_rules(spark, folder)
-    assert_rows(found.agg(F.sum("cells")), run_sql(folder, shared))
+    assert_rows(found.groupBy("column_name").agg(F.sum("cells")), run_sql(folder, every))
 
 
 def test_a_few_scattered_edits_give_no_rule(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import tieout
 from tests.support import assert_rows, physical_plan, rows_of, settings, table
 from tieout.operators import amounts, causes, hot_keys, joins, summaries, variants
+from tieout.operators.fingerprints import narrow_to_differences
 from tieout.operators.ordering import with_position, with_previous, with_running_totals
 from tieout.operators.rules import RULES
 from tieout.plans.dataset import KEY, VALUES, exports, snapshots
@@ -193,3 +194,33 @@ def test_bucketed_tables_are_compared_without_a_shuffle(spark, tmp_path):
         assert "Exchange" not in physical_plan(tieout.diff(stored, stored, ["key"], ["value"]))
     finally:
         spark.sql("DROP TABLE bucketed")
+
+
+def test_a_sample_of_other_tables_loses_no_rows(lopsided, tiny_slices):
+    old, new = (side.toDF("key", "value") for side in lopsided)
+    earlier = hot_keys.find_hot_keys(old, new, ["key"])
+    sides = old.where("key <> 'left'"), new.where("key NOT IN ('right', 'both')")
+    plain = tieout.diff(*sides, ["key"], ["value"], hot_keys=tieout.NO_HOT_KEYS)
+    assert_rows(tieout.diff(*sides, ["key"], ["value"], hot_keys=earlier), plain)
+
+
+def test_negative_zero_prints_alike_under_a_crowded_key(spark, any_slicing):
+    old = spark.range(12).selectExpr("1 AS key", "if(id < 9, -0.0D, 0.0D) AS rate")
+    new = spark.range(10).selectExpr("1 AS key", "1.0D AS rate")
+    printed = tieout.diff(old, new, ["key"], ["rate"]).groupBy("old_value").count()
+    assert_rows(printed, [("-0.0", 90), ("0.0", 30)])
+
+
+def test_the_patterns_of_many_columns_are_counted_without_listing_copies(spark):
+    size, names = 100_000, [f"v{number}" for number in range(40)]
+    old = spark.range(size).selectExpr("1 AS key", *[f"0 AS {name}" for name in names])
+    new = spark.range(size).selectExpr("1 AS key", *[f"sign(id % 4) AS {name}" for name in names])
+    expected = [("-" * 40, size**2 // 4, 1), ("C" * 40, 3 * size**2 // 4, 1)]
+    assert_rows(summaries.change_patterns(old, new, ["key"], names, "key"), expected)
+
+
+def test_checksums_leave_just_the_differing_keys_however_many_they_are(spark):
+    old = spark.range(900_000).selectExpr("id AS key", "0 AS value")
+    new = spark.range(900_000).selectExpr("id AS key", "int(id % 3 = 0) AS value")
+    sides = narrow_to_differences(old, new, ["key"], ["value"])
+    assert [side.count() for side in sides] == [300_000] * 2

@@ -17,11 +17,16 @@ def multiset_digest(fields: Sequence[Column]) -> Column:
     before the shuffle and a group of any size stays a few bytes. This guards against accidents,
     not against rows crafted to collide.
     """
+    sums = [F.count("*"), *map(F.sum, digest_parts(fields))]
+    return F.sha2(F.concat_ws(":", *[part.cast("string") for part in sums]), 256)
+
+
+def digest_parts(fields: Sequence[Column]) -> list[Column]:
+    """The small numbers that a row adds to the sums of :func:`multiset_digest`."""
     # Spark's hash skips nulls, so each field is preceded by whether it is null.
     content = [part for field in fields for part in (field.isNull(), field)]
-    sums = [
-        F.sum(F.shiftright(F.shiftleft(F.xxhash64(F.lit(seed), *content), start), 64 - _PART_BITS))
+    return [
+        F.shiftright(F.shiftleft(F.xxhash64(F.lit(seed), *content), start), 64 - _PART_BITS)
         for seed in range(_HASHES)
         for start in (0, _PART_BITS, 2 * _PART_BITS)
     ]
-    return F.sha2(F.concat_ws(":", *[part.cast("string") for part in (F.count("*"), *sums)]), 256)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tieout.functions.cells import Cell
 from tieout.functions.columns import any_of, columns
 from tieout.functions.fields import plain_number
+from tieout.operators.joins import lookup, rows_with_keys
 from tieout.operators.pairing import (
     NEW_ROW,
     OLD_ROW,
@@ -50,16 +51,20 @@ def explain_changes(
     """Rules for the differences of shared keys (``kind`` rule), and each cell left unexplained.
 
     Conditions test the ``context`` columns, as they were before where the old side has them. A rule
-    must hold for most rows of its segment, and explain ``min_share`` of the differing cells. Over
-    all rows of the result, ``cells`` adds up to the differing cells of each key's latest rows.
+    must hold for most shared keys of its segment, and explain ``min_share`` of their differing
+    cells. No edit explains a key that only one side has, so its cells are listed with that as their
+    ``condition``. Over all rows of the result, ``cells`` adds up to the diff of the latest rows.
     """
     pairs = stage(_describe(old, new, keys, values, context, recency), "changes")
-    cells = pairs.select(*columns(keys), "_context", F.inline("_changes"))
-    fewest = max(_FEWEST_CELLS, min_share * cells.count())
-    candidates = _candidates(pairs, cells, len(context), fewest)
-    rules = _pick_rules(cells, candidates, len(context), fewest, max_rules)
-
-    unexplained = cells.where(~_explained(rules, len(context))).select(
+    cells = pairs.select(*columns(keys), "_context", "_one_sided", F.inline("_changes"))
+    is_shared = F.col("_one_sided").isNull()
+    edits = cells.where(is_shared)
+    fewest = max(_FEWEST_CELLS, min_share * edits.count())
+    candidates = _candidates(pairs.where(is_shared), edits, len(context), fewest)
+    rules = _pick_rules(edits, candidates, len(context), fewest, max_rules)
+
+    unexplained = cells.where(~(is_shared & _explained(rules, len(context)))).select(
+        F.col("_one_sided").alias("condition"),
         F.lit("unexplained").alias("kind"),
         F.lit(1).cast("bigint").alias("cells"),
         "column_name",
@@ -79,7 +84,7 @@ def _describe(
     context: Sequence[str],
     recency: Sequence[str],
 ) -> DataFrame:
-    """Each shared key with the conditions it meets and its changed cells."""
+    """Each key with the conditions it meets and its differing cells."""
     check_columns(keys, values, old.columns, new.columns)
     check_names(context, [*old.columns, *new.columns])
     old, new = harmonize(old, new, [*keys, *values])
@@ -88,7 +93,8 @@ def _describe(
         row: (side, version_order(recency, [*values, *(n for n in context if holder[n] == row)]))
         for row, side in ((OLD_ROW, old), (NEW_ROW, new))
     }
-    pairs = greatest_per_key(keys, sides).dropna(subset=[OLD_ROW, NEW_ROW])
+    pairs = greatest_per_key(keys, sides)
+    fate = F.when(F.col(OLD_ROW).isNull(), "new key").when(F.col(NEW_ROW).isNull(), "missed key")
 
     def condition(name: str) -> Column:
         value = F.col(holder[name])[name].cast("string")
@@ -100,6 +106,7 @@ def _describe(
 
     return pairs.select(
         *columns(keys),
+        fate.alias("_one_sided"),
         F.array(*map(condition, context)).cast("array<string>").alias("_context"),
         F.array_compact(F.array(*map(change, cells_of(pairs, values)))).alias("_changes"),
     )
@@ -137,26 +144,20 @@ def _segments(width: int) -> Column:
 
 
 def _candidates(pairs: DataFrame, cells: DataFrame, width: int, fewest: float) -> DataFrame:
-    """The rules with at least ``fewest`` hits that hold for most of their ``segment_rows``.
-
-    A cell has a few effects and segments, and ``fewest`` is a fixed share of all cells. That bounds
-    the number of frequent effects and of rules, so both can be broadcast.
-    """
+    """The rules with at least ``fewest`` hits that hold for most of their ``segment_rows``."""
     effect = _RULE[:2]
     suggested = cells.select("column_name", F.explode("effects").alias("effect"), "_context")
     frequent = suggested.groupBy(*effect).count().where(F.col("count") >= fewest)
     hits = (
-        suggested.join(F.broadcast(frequent), effect, "left_semi")
+        rows_with_keys(suggested, stage(frequent, "effects"), effect)
         .withColumn("condition", F.explode(_segments(width)))
         .groupBy(*_RULE)
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") >= fewest)
     )
+    segments = pairs.groupBy("_context").count().withColumn("condition", F.explode(_segments(width)))
     candidates = (
-        pairs.groupBy("_context")
-        .count()
-        .withColumn("condition", F.explode(_segments(width)))
-        .join(F.broadcast(hits), "condition")
+        lookup(segments, stage(hits, "rules"), ["condition"], "inner")
         .groupBy(*_RULE, "hits")
         .agg(F.sum("count").alias("segment_rows"))
         .where("2 * hits > segment_rows")
@@ -169,8 +170,7 @@ def _pick_rules(
 ) -> list[Row]:
     """Repeatedly the candidate that gains most on the cells that earlier picks left unexplained."""
     covered = (
-        cells.withColumn("effect", F.explode("effects"))
-        .join(F.broadcast(candidates), _RULE[:2])
+        lookup(cells.withColumn("effect", F.explode("effects")), candidates, _RULE[:2], "inner")
         .where(F.array_contains(_segments(width), F.col("condition")))
         .groupBy(*candidates.columns, "effects", "_context")
         .count()

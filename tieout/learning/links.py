@@ -1,15 +1,16 @@
 """Learning from logged renames which new document a missed document became.
 
-Lines are blocked on many combinations of their fields, from all of them down to any three. Each
-block nominates up to two of its new lines to every old line in it, so the work stays linear even
-if a block holds most of a scope. An edited line still finds its counterpart through the blocks
-of the fields that were left alone.
+Lines are blocked on many combinations of their fields, from all of them down to any three, so an
+edited line still finds its counterpart through the fields that were left alone. A block nominates
+all its new lines to all its old ones. A crowded block is first split by keys of whole documents:
+MinHash bands and a fingerprint of their lines. Equal documents stand in for each other, so the
+finest of these parts is never crowded, and no scope is ever paired in full.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import combinations
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import column, columns, sum_of
 from tieout.learning.traits import TraitModel, report_quality, traits_of
 from tieout.operators.joins import lookup, rows_with_keys
-from tieout.operators.pairing import IS_OLD, count_by_side, stack_sides
+from tieout.operators.pairing import IS_OLD, count_by_side, side_counts, stack_sides
 from tieout.sources.scratch import stage
 from tieout.sources.store import VersionedStore
 from tieout.validation import check_columns
@@ -25,6 +26,9 @@ from tieout.validation import check_columns
 _TEST_EVERY = 5
 _PENALTY = 0.3
 _FEWEST_BLOCK_FIELDS = 3
+# A block with more new lines than this is split.
+_CROWD = 6
+_BANDS, _HASHES_PER_BAND = 3, 2
 _MISSED = ["scope", "old_ref"]
 _LINK = [*_MISSED, "new_ref"]
 
@@ -85,7 +89,10 @@ class Documents:
         return stage(evidence.select(*_LINK, traits.alias("traits")), "candidates")
 
     def _lines(self) -> DataFrame:
-        """The distinct lines of the missed and new documents, with their fields as ``hashes``."""
+        """The distinct lines of the missed and new documents, with their fields as ``hashes``.
+
+        No model could tell apart new documents with the same lines, so the first stands for all.
+        """
         hashes = [F.when(field.isNotNull(), F.xxhash64(field)) for field in columns(self.fields)]
         lines = stack_sides(self.old, self.new, [self.scope, self.ref, *self.fields]).select(
             column(self.scope).alias("scope"),
@@ -93,8 +100,15 @@ class Documents:
             F.array(*hashes).alias("hashes"),
         )
         lines = lookup(lines, self.one_sided, ["scope", "ref"], "inner").distinct()
-        line = F.xxhash64("ref", F.col("hashes").cast("string"))
-        return stage(lines.withColumn("line", line), "lines")
+        content = F.col("hashes").cast("string")
+        lines = stage(lines.withColumn("line", F.xxhash64("ref", content)), "lines")
+        standing = (
+            lines.groupBy("scope", "ref", IS_OLD, "lines")
+            .agg(F.bit_xor(F.xxhash64(content)).alias("content"))
+            .groupBy("scope", F.when(F.col(IS_OLD), F.col("ref")), "lines", "content")
+            .agg(F.min("ref").alias("ref"))
+        )
+        return stage(rows_with_keys(lines, standing, ["scope", "ref"]), "lines")
 
     def _nominations(self) -> DataFrame:
         """Each ``old`` line with each ``new`` one nominated to it, and their smallest ``crowd``."""
@@ -105,20 +119,19 @@ class Documents:
         shown = [F.expr(f"if(getbit(view, {at}) = 1, hashes[{at}], 0)") for at in range(width)]
         # Only these few numbers are multiplied by the blocks. The lines are attached afterwards.
         blocked = lines.withColumn("view", F.explode(F.lit(views))).select(
-            IS_OLD, "scope", "line", F.xxhash64(*shown).alias("block")
+            IS_OLD, "scope", "ref", "view", "line", F.xxhash64(*shown).alias("block")
         )
-        block = ["block", "scope"]
-        nominees = (
-            blocked.where(~F.col(IS_OLD))
-            .groupBy(*block)
-            .agg(F.array(F.min("line"), F.max("line")).alias("two"), F.count("*").alias("crowd"))
-        )
-        nominated = (
-            lookup(blocked.where(IS_OLD), nominees, block)
-            .selectExpr("scope", "line AS old_line", "explode(two) AS new_line", "crowd")
-            .groupBy("scope", "old_line", "new_line")
-            .agg(F.min("crowd").alias("crowd"))
+        plain, crowded = _nominate(blocked)
+        document = ["scope", "ref", "view"]
+        marks = blocked.groupBy(*document).agg(_document_keys().alias("marks"))
+        parts = (
+            lookup(stage(crowded, "crowded"), marks, document)
+            .withColumn("mark", F.explode("marks"))
+            .select(IS_OLD, "scope", "line", F.xxhash64("block", "mark").alias("block"))
         )
+        finer, _ = _nominate(stage(parts, "parts"))
+        nominated = plain.union(finer).groupBy("scope", "old_line", "new_line")
+        nominated = nominated.agg(F.min("crowd").alias("crowd"))
         nominated = stage(nominated, "nominations")
         for side in ("new", "old"):
             details = lines.select("scope", "line", F.struct("ref", "lines", "hashes"))
@@ -127,6 +140,25 @@ class Documents:
         return nominated
 
 
+def _nominate(blocked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The old and new lines that share an uncrowded block, and the rows of the crowded blocks."""
+    block, is_old = ["block", "scope"], F.col(IS_OLD)
+    sizes = blocked.groupBy(*block).agg(*side_counts()).where("old_rows > 0 AND new_rows > 0")
+    sizes = stage(sizes.select(*block, F.col("new_rows").alias("crowd")), "blocks")
+    sized = stage(lookup(blocked, sizes, block, "inner"), "blocks")
+    few = sized.where(F.col("crowd") <= _CROWD)
+    olds = few.where(is_old).select(*block, "crowd", F.col("line").alias("old_line"))
+    news = few.where(~is_old).select(*block, F.col("line").alias("new_line"))
+    return lookup(olds, news, block, "inner"), sized.where(F.col("crowd") > _CROWD)
+
+
+def _document_keys() -> Column:
+    """Aggregate: a fingerprint of a document's blocks, and MinHash bands that outlast a few edits."""
+    least = [F.min(F.xxhash64("block", F.lit(seed))) for seed in range(_BANDS * _HASHES_PER_BAND)]
+    fingerprint = F.sum(F.col("block").cast("decimal(20,0)"))
+    return F.array(*[F.xxhash64(*key) for key in [[fingerprint], *batched(least, _HASHES_PER_BAND)]])
+
+
 def _steps(name: str, measure: Column, thresholds: Sequence[float]) -> dict[str, Column]:
     """One trait per threshold reached, so that neighbouring values share what is learned."""
     return {f"{name}>={step}": F.when(measure >= step, True) for step in thresholds}

@@ -80,7 +80,7 @@ def split_off_crowd(
 ) -> tuple[DataFrame, DataFrame, HotKeys, Crowd | None]:
     """Both sides without their crowd, the hot keys to join them with, and the crowd if any."""
     old, new = harmonize(old, new, keys)
-    hot = find_hot_keys(old, new, keys)
+    hot = find_hot_keys(old, new, keys).current()
     crowded = hot.crowded()
     if not crowded:
         return old, new, hot, None
@@ -133,7 +133,7 @@ def combine_values(
         return present.select(*on, F.col("value").alias(f"{name}_value"), *own)
 
     sides = side(old_counts, "old"), side(new_counts, "new")
-    hot = replace(find_hot_keys(*sides, on), multiplies=True)
+    hot = replace(find_hot_keys(*sides, on).current(), multiplies=True)
     combined = balanced_join(*sides, on, hot_keys=hot)
     extra = [name for name in on if name not in PLACE]
     return combined.withColumn("pairs", F.col("old_rows") * F.col("new_rows")).drop(*extra)

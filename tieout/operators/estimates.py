@@ -180,6 +180,9 @@ def change_quantiles(
     """
     check_columns(keys, values, old.columns, new.columns)
     old, new = harmonize(_dates_as_days(old, values), _dates_as_days(new, values), values)
+    # Numbers without a common exact type were made text.
+    loose = {name: column(name).cast("double") for name in values if (name, "string") in old.dtypes}
+    old, new = old.withColumns(loose), new.withColumns(loose)
     pairs, crowd = pairs_and_crowd(old, new, keys, values, "inner")
     gaps = [F.abs(c.new - c.old).cast("double").alias(c.name) for c in cells_of(pairs, values)]
     sizes = pairs.unpivot([], gaps, "column_name", "size").where("size > 0")

@@ -5,17 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import column, columns
-from tieout.functions.digests import multiset_digest
+from tieout.functions.columns import any_of, column, columns
+from tieout.functions.digests import digest_parts, multiset_digest
 from tieout.functions.values import identity_text
 from tieout.operators.hot_keys import NO_HOT_KEYS
+from tieout.operators.joins import rows_with_keys
 from tieout.operators.pairing import IS_OLD, NEW_ROW, OLD_ROW, harmonize, pair_rows, stack_sides
 from tieout.sources.scratch import stage
 from tieout.validation import check_columns
 
-# The numbers of the differing buckets are broadcast.
-MAX_BUCKETS = 1 << 22
-
 
 def fingerprint_groups(table: DataFrame, group: Sequence[str], content: Sequence[str]) -> DataFrame:
     """Per group its ``row_count`` and a ``fingerprint`` of its rows' ``content``, in any order."""
@@ -49,25 +47,22 @@ def compare_fingerprints(old: DataFrame, new: DataFrame, group: Sequence[str]) -
 
 
 def narrow_to_differences(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], buckets: int
+    old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides less the buckets of keys in which they hold the same rows, null equalling null.
+    """Both sides less the keys under which they hold the same rows, null equalling null.
 
-    This pays for tables that are nearly equal, such as a replica and its origin: a further scan
-    spares most rows the shuffle. Choose several times as many ``buckets`` as differing keys.
+    This pays for wide tables that are nearly equal, such as a replica and its origin. Only a hash
+    and a fingerprint are shuffled for each key, and just the differing keys' rows are kept, however
+    many there are. Spark broadcasts their hashes if they fit ``autoBroadcastJoinThreshold``.
     """
     check_columns(keys, values, old.columns, new.columns)
-    if not 0 < buckets <= MAX_BUCKETS:
-        raise ValueError(f"buckets must be from 1 to {MAX_BUCKETS}, not {buckets}")
-    old, new = harmonize(old, new, keys)
-    names, bucket = [*keys, *values], F.pmod(F.xxhash64(*columns(keys)), buckets)
-    stacked = stack_sides(old, new, names).withColumn("_bucket", bucket)
-    agrees = (F.count("*") == 2) & (F.min("fingerprint") == F.max("fingerprint"))
-    compared = (
-        fingerprint_groups(stacked, ["_bucket", IS_OLD], names)
-        .groupBy("_bucket")
-        .agg(agrees.alias("_agrees"))
-    )
-    differing = F.broadcast(stage(compared.where("NOT _agrees").select("_bucket"), "buckets"))
-    old, new = (side.join(differing, bucket == F.col("_bucket"), "semi") for side in (old, new))
+    key_hash, names = F.xxhash64(*columns(keys)), [*keys, *values]
+    old, new = (side.withColumn("_hash", key_hash) for side in harmonize(old, new, keys))
+    stacked = stack_sides(old, new, ["_hash", *names])
+    texts = [identity_text(column(name), stacked.schema[name].dataType) for name in names]
+    sign = F.when(F.col(IS_OLD), 1).otherwise(-1)
+    differs = any_of(F.sum(sign * part) != 0 for part in [F.lit(1), *digest_parts(texts)])
+    compared = stacked.groupBy("_hash").agg(differs.alias("_differs"))
+    differing = stage(compared.where("_differs").select("_hash"), "hashes")
+    old, new = (rows_with_keys(side, differing, ["_hash"]).drop("_hash") for side in (old, new))
     return old, new

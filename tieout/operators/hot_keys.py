@@ -44,12 +44,14 @@ class HotKeys:
         most_varied: the index of the key column with the most distinct values.
         multiplies: whether the join has few rows that make many pairs, and so needs more tasks than
             its size suggests.
+        is_current: whether the tables to be joined are known to hold the rows that were sampled.
     """
 
     census: pa.Table | None = None
     schema: T.StructType | None = None
     most_varied: int = 0
     multiplies: bool = False
+    is_current: bool = False
 
     def __bool__(self) -> bool:
         return self.census is not None and self.census.num_rows > 0
@@ -66,6 +68,27 @@ class HotKeys:
             return NO_HOT_KEYS
         return replace(self, census=matching.filter(pc.field(_CROWDING) > 0), multiplies=True)
 
+    def current(self) -> "HotKeys":
+        """The same sample, vouched for by a caller who has just taken it of the tables to join."""
+        return replace(self, is_current=True)
+
+    def confirmed(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """The sample less the keys that have vanished from a side on which slicing counts on them.
+
+        A sample that is not :meth:`current` may be of other tables, so this scans the key columns.
+        """
+        if self.is_current or not self:
+            return self
+        sides = left.select(*columns(keys), F.lit(True).alias("_is_left"))
+        sides = sides.union(right.select(*columns(keys), F.lit(False)))
+        seen = self.attach(sides, keys, "inner").groupBy(*self.schema.names)
+        seen = seen.agg(F.max("_is_left").alias("_on_left"), F.min("_is_left").alias("_only_left"))
+        holds = F.expr(
+            f"(_on_left OR _left_slices = 1 AND {_CROWDING} = 0)"
+            f" AND (NOT _only_left OR _right_slices = 1 AND {_CROWDING} = 0)"
+        )
+        return replace(self, census=seen.where(holds).select(self.schema.names).toArrow()).current()
+
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         """Join ``rows`` to the hot keys without a shuffle; here null equals null."""
         census = rows.sparkSession.createDataFrame(self.census, self.schema)

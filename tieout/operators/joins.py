@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import all_of, column, columns, none_null
-from tieout.functions.values import holds_map
+from tieout.functions.values import holds_float, holds_map, identity_text
 from tieout.operators.hot_keys import NO_HOT_KEYS, HotKeys, find_hot_keys
 from tieout.session import fits_broadcast, shuffle_partitions
 
@@ -45,7 +45,8 @@ def balanced_join(
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown kind of join: {how!r}")
-    hot = find_hot_keys(left, right, keys) if hot_keys is None else hot_keys
+    sides = left, right, keys
+    hot = find_hot_keys(*sides) if hot_keys is None else hot_keys.confirmed(*sides)
     if sift is None:
         return _join(left, right, keys, how, null_safe, hot)
     crowded = hot.crowded(null_safe)
@@ -100,7 +101,7 @@ def unfold(
 
 def _hot_keys_facing(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> HotKeys:
     """If Spark broadcasts the table, the rows stay where they are and no key can be hot."""
-    return NO_HOT_KEYS if fits_broadcast(table) else find_hot_keys(rows, None, keys)
+    return NO_HOT_KEYS if fits_broadcast(table) else find_hot_keys(rows, None, keys).current()
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -140,7 +141,12 @@ def _join_crowd(
     """Join and sift the distinct rows, then repeat each result as often as it would have come."""
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias(name))
+        if not holds_float(rows.schema):
+            return rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias(name))
+        # Grouping on the values themselves would turn -0.0 into 0.0.
+        row = F.struct(*columns(rows.columns))
+        copies = rows.groupBy(identity_text(row, rows.schema))
+        return copies.agg(F.first(row).alias("row"), F.count("*").alias(name)).select("row.*", name)
 
     versions = counted(left, "_left_copies"), counted(right, "_right_copies")
     kept = sift(_join(*versions, keys, "inner", null_safe, hot))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import column, columns, none_null
 from tieout.functions.nearest import closest_matches
 from tieout.operators.joins import lookup
-from tieout.operators.ordering import with_running_totals
+from tieout.operators.ordering import with_running_maximum, with_running_totals
 from tieout.operators.pairing import IS_OLD, side_counts, stack_sides, union_all
-from tieout.sources.scratch import stage
+from tieout.sources.filesystem import child
+from tieout.sources.scratch import rolling_stage, scratch_folder, short_lived_scratch, stage
+from tieout.sources.tables import write_table
 from tieout.validation import check_columns
 
 MAX_SWEPT_ROWS = 100_000
@@ -65,8 +67,11 @@ def match_leftovers(
 
 
 def _match(rows: DataFrame, max_swept_rows: int) -> DataFrame:
-    found = []
-    settle, settle_best_rows = _settle_equal_amounts, partial(_settle_best_rows, max_swept_rows)
+    spark, found = rows.sparkSession, []
+    results, next_rows = scratch_folder(spark, "matches"), rolling_stage(spark, "leftovers")
+    # A way of settling gives way to the next when it stalls.
+    ways = [_settle_mirrored_rows, _settle_chains, partial(_settle_best_rows, max_swept_rows)]
+    settle = _settle_equal_amounts
     while True:
         large = (
             rows.groupBy("group")
@@ -76,14 +81,16 @@ def _match(rows: DataFrame, max_swept_rows: int) -> DataFrame:
         )
         if large.isEmpty():
             return union_all([*found, _sweep(rows)])
-        marked = stage(lookup(rows, large, ["group"]), "leftovers")
-        still_open = marked.where("is_open").drop("is_open")
-        certain = stage(settle(still_open), "matches")
-        found += [certain, _sweep(marked.where("is_open IS NULL"))]
-        taken = certain.select(F.explode(F.array("old.key", "new.key")).alias("key"))
-        rows = stage(still_open.join(taken, "key", "left_anti"), "leftovers")
-        has_stalled = settle is _settle_mirrored_rows and certain.count() < max_swept_rows // 4
-        settle = settle_best_rows if has_stalled else _settle_mirrored_rows
+        with short_lived_scratch(spark):
+            marked = stage(lookup(rows, large, ["group"]), "leftovers")
+            still_open = marked.where("is_open").drop("is_open")
+            certain = stage(settle(still_open), "matches")
+            settled = union_all([certain, _sweep(marked.where("is_open IS NULL"))])
+            found.append(write_table(settled, child(results, str(len(found)))))
+            taken = certain.select(F.explode(F.array("old.key", "new.key")).alias("key"))
+            rows = next_rows(still_open.join(taken, "key", "left_anti"))
+            has_stalled = settle in ways[:-1] and certain.count() < max_swept_rows // 4
+        settle = ways[ways.index(settle) + 1 if has_stalled else 0]
 
 
 def _sweep(rows: DataFrame) -> DataFrame:
@@ -136,10 +143,7 @@ def _settle_mirrored_rows(rows: DataFrame) -> DataFrame:
     mirrored = _couples(placed.select("*", F.inline(offers)), ["group", "border", "rank"], "rival")
 
     def prefers(row: Column, partner: Column) -> Column:
-        def appeal(other: Column) -> Column:
-            return F.struct(F.abs(other["amount"] - row["amount"]), other["key"])
-
-        return row["rival"].isNull() | (appeal(partner) < appeal(row["rival"]))
+        return row["rival"].isNull() | (_appeal(row, partner) < _appeal(row, row["rival"]))
 
     old, new = F.col("old"), F.col("new")
     return mirrored.where(prefers(old, new) & prefers(new, old)).select(
@@ -147,12 +151,72 @@ def _settle_mirrored_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _settle_chains(rows: DataFrame) -> DataFrame:
+    """Match along chains in which each couple only waits for its rival to be taken.
+
+    Take the two nearest rows across a border. Say one of them prefers its rival, a run of a single
+    row, but prefers its partner to all that lies beyond. Then the couple is certain as soon as the
+    rival's own couple, two borders away, is. A running maximum carries that along any length.
+    """
+    place = [F.col("amount"), F.col("key")]
+    runs = _with_runs(rows).groupBy(*_RUN, "start", "end", "nearest_below", "nearest_above")
+    runs = runs.agg(
+        F.min(F.struct(*place)).alias("lowest"),
+        F.min_by(F.struct(*place), F.struct(-place[0], "key")).alias("highest"),
+    )
+    runs = stage(runs, "runs")
+    runs = stage(with_running_totals(runs, ["group"], [F.col("start")], {"n": F.lit(1)}), "runs")
+
+    def view(shift: int, near: str, far: str) -> Column:
+        run = F.struct(F.col(near).alias("row"), F.col(far).alias("beyond"), F.expr("end - start size"))
+        return F.struct((F.col("n") + shift).alias("border"), F.lit(shift).alias("at"), run.alias("run"))
+
+    views = {"under": 1, "low": 0, "high": -1, "over": -2}
+    sides = {True: ("highest", "nearest_below"), False: ("lowest", "nearest_above")}
+    borders = (
+        runs.select("group", F.inline(F.array(*[view(at, *sides[at >= 0]) for at in views.values()])))
+        .groupBy("group", "border")
+        .agg(*[F.max(F.when(F.col("at") == at, F.col("run"))).alias(n) for n, at in views.items()])
+        .dropna(subset=["low", "high"])
+    )
+
+    def stance(own: str, partner: str, rival: str) -> Column:
+        """0 if the row prefers its partner, 1 if it waits for its rival to be taken, else null."""
+        row, rivals = F.col(own)["row"], F.col(rival)
+        wanted = _appeal(row, F.col(partner)["row"])
+        comes_next = (rivals["size"] == 1) & (wanted["gap"] <= _appeal(row, rivals["beyond"])["gap"])
+        return F.when(rivals.isNull() | (wanted < _appeal(row, rivals["row"])), 0).when(comes_next, 1)
+
+    below, above = F.col("below"), F.col("above")
+    couples = borders.select(
+        "group",
+        "border",
+        (F.col("border") % 2).alias("parity"),
+        F.array("low.row.key", "high.row.key").alias("keys"),
+        stance("low", "high", "under").alias("below"),
+        stance("high", "low", "over").alias("above"),
+    )
+    is_certain = (below + above).eqNullSafe(0).cast("int")
+    for name, sign, waits in (("upwards", 1, below > above), ("downwards", -1, above > below)):
+        onwards = sign * F.col("border")
+        head = F.when(~waits.eqNullSafe(True), 2 * onwards + is_certain)
+        couples = stage(couples, "couples")
+        couples = with_running_maximum(couples, ["group", "parity"], [onwards], head, name)
+    certain = couples.where((F.pmod("upwards", 2) == 1) | (F.pmod("downwards", 2) == 1))
+    seats = certain.select("border", F.explode("keys").alias("key"))
+    return _couples(rows.join(seats, "key"), ["group", "border"])
+
+
+def _appeal(row: Column, other: Column) -> Column:
+    """How ``row`` ranks ``other`` as a partner; less is better."""
+    return F.struct(F.abs(other["amount"] - row["amount"]).alias("gap"), other["key"].alias("key"))
+
+
 def _settle_best_rows(size: int, rows: DataFrame) -> DataFrame:
     """Sweep the ``size`` rows of each group that have the best candidates.
 
     Any candidate that ranks before the last of these lies wholly among them, so up to there the
-    sweep is that of the whole group. This gets through long chains of rows that each prefer their
-    predecessor, of which mirroring would settle one match at a time.
+    sweep is that of the whole group. This makes headway whatever the amounts are.
     """
 
     def ranking(old: Column, new: Column) -> Column:

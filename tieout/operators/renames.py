@@ -9,7 +9,7 @@ from tieout.functions.columns import column, columns, none_null
 from tieout.operators.diff import differing_cells, report_columns
 from tieout.operators.joins import balanced_join, lookup
 from tieout.operators.pairing import NEW_ROW, OLD_ROW, harmonize, latest_rows, pack
-from tieout.sources.scratch import stage
+from tieout.sources.scratch import rolling_stage
 from tieout.validation import check_columns
 
 
@@ -23,7 +23,14 @@ def final_refs(renames: DataFrame, scope: Sequence[str], recency: Sequence[str])
     origin, target = [*scope, "old_ref"], [*scope, "new_ref"]
     usable = renames.where(none_null(["new_ref", *recency]))
     links = latest_rows(usable, origin, ["new_ref"], recency).withColumn("_ended", F.lit(False))
-    links, unfinished = _stage_links(links)
+    next_links = rolling_stage(renames.sparkSession, "renames")
+
+    def stage_links(rows: DataFrame) -> tuple[DataFrame, int]:
+        seen = Observation()
+        staged = next_links(rows.observe(seen, F.count_if(~F.col("_ended")).alias("open")))
+        return staged, seen.get["open"]
+
+    links, unfinished = stage_links(links)
     while unfinished:
         onward = links.select(
             *columns(scope),
@@ -35,7 +42,7 @@ def final_refs(renames: DataFrame, scope: Sequence[str], recency: Sequence[str])
             F.coalesce("_onward.new_ref", "new_ref").alias("new_ref"),
             F.coalesce("_onward._ended", F.lit(True)).alias("_ended"),
         )
-        links, left = _stage_links(moved.unionByName(links.where("_ended")))
+        links, left = stage_links(moved.unionByName(links.where("_ended")))
         if left == unfinished:
             # A chain with an end would have finished at least one more reference.
             break
@@ -43,12 +50,6 @@ def final_refs(renames: DataFrame, scope: Sequence[str], recency: Sequence[str])
     return links.where("_ended").select(*columns(origin), F.col("new_ref").alias("final_ref"))
 
 
-def _stage_links(links: DataFrame) -> tuple[DataFrame, int]:
-    seen = Observation()
-    staged = stage(links.observe(seen, F.count_if(~F.col("_ended")).alias("open")), "renames")
-    return staged, seen.get["open"]
-
-
 def diff_across_renames(
     old: DataFrame,
     new: DataFrame,

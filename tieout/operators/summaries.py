@@ -15,7 +15,6 @@ from tieout.operators.pairing import (
     OLD_ROW,
     cells_of,
     count_by_side,
-    pair_rows,
     side_counts,
     stack_sides,
     union_all,
@@ -27,10 +26,6 @@ from tieout.validation import check_columns
 EQUAL = "Equal"
 OUTCOMES = (NEW, MISSED, EQUAL, CHANGED)
 
-# Counting a crowd's patterns costs two to the power of the columns per row, so beyond this many
-# columns its pairs are listed like any others.
-_MAX_COUNTED_PATTERN_COLUMNS = 12
-
 
 def verdict(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]
@@ -123,10 +118,7 @@ def change_patterns(
     A pattern has a letter per value column: N if filled, M if emptied, C if changed, else a hyphen.
     ``account`` is one of the key columns.
     """
-    if len(values) <= _MAX_COUNTED_PATTERN_COLUMNS:
-        pairs, crowd = pairs_and_crowd(old, new, keys, values, "inner")
-    else:
-        pairs, crowd = pair_rows(old, new, keys, values, "inner"), None
+    pairs, crowd = pairs_and_crowd(old, new, keys, values, "inner")
     letters = [
         _letter(cell.old.isNotNull(), cell.new.isNotNull(), ~cell.differs)
         for cell in cells_of(pairs, values)
@@ -152,7 +144,31 @@ def _letter(has_old: Column, has_new: Column, equal: Column) -> Column:
 
 
 def _crowd_patterns(crowd: Crowd, values: Sequence[str]) -> DataFrame:
-    """``pairs`` per ``key`` and ``pattern``, by inclusion and exclusion over sets of columns.
+    """``pairs`` per ``key`` and ``pattern``, from each key's distinct versions and their counts.
+
+    Both ways are exact, and each key takes the one that makes fewer rows.
+    """
+    versions = stage(crowd.rows(values).groupBy("key", "identities").agg(*side_counts()), "versions")
+    couples = F.count_if(F.col("old_rows") > 0).cast("double") * F.count_if(F.col("new_rows") > 0)
+    is_varied = F.log2(couples / F.count("*")) > len(values)
+    varied = stage(versions.groupBy("key").agg(is_varied.alias("varied")).where("varied"), "keys")
+    few = versions.join(varied, "key", "left_anti")
+    paired = _paired_patterns(few.withColumnRenamed("identities", "value"), len(values))
+    if varied.isEmpty():
+        return paired
+    return paired.union(_counted_patterns(versions.join(varied, "key", "left_semi"), values))
+
+
+def _paired_patterns(versions: DataFrame, width: int) -> DataFrame:
+    """Each old version with each new one, weighted by their copies."""
+    sides = [(F.col("old_value")[index], F.col("new_value")[index]) for index in range(width)]
+    letters = [_letter(old.isNotNull(), new.isNotNull(), old.eqNullSafe(new)) for old, new in sides]
+    combined = combine_values(versions, versions, ["key"])
+    return combined.select("key", F.concat(*letters).alias("pattern"), "pairs")
+
+
+def _counted_patterns(versions: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The same without pairing any versions, by inclusion and exclusion over sets of columns.
 
     Grouping on a set of columns counts the pairs that are equal in *at least* those. Alternating
     sums over the supersets of a set then leave the pairs that are equal in *exactly* those.
@@ -171,10 +187,7 @@ def _crowd_patterns(crowd: Crowd, values: Sequence[str]) -> DataFrame:
     filled = sum_of(field.isNotNull().cast("int") * bit for field, bit in zip(fields, bits))
     shown = F.array(*[F.when(has("shared", bit), field) for field, bit in zip(fields, bits)])
     groups = stage(
-        crowd.rows(values)
-        .groupBy("key", "identities")
-        .agg(*side_counts())
-        .withColumn("filled", filled)
+        versions.withColumn("filled", filled)
         .withColumn("shared", subsets("filled"))
         .groupBy("key", "shared", shown.alias("shown"), "filled")
         .agg(F.sum("old_rows").alias("old_rows"), F.sum("new_rows").alias("new_rows")),

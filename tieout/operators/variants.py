@@ -177,7 +177,7 @@ def normalized_diff(
     old, new = harmonize(old, new, keys)
     hot = hot_keys_in(with_normal_keys(sample_of(old)), with_normal_keys(sample_of(new)), keys)
     sides = with_normal_keys(old), with_normal_keys(new)
-    lines = pair_rows(*sides, keys, values, hot_keys=hot, sift=differing_forms)
+    lines = pair_rows(*sides, keys, values, hot_keys=hot.current(), sift=differing_forms)
     return lines.select(*report_columns(keys))
 
 
