@@ -13,7 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tieout.plans.dataset import KEY, LINE, VALUES
+from tieout.plans.dataset import KEY, LINE, PAYMENT_KEY, PAYMENT_VALUES, VALUES
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 HOT_KEY = (1, "HOT", 0)
@@ -46,6 +46,9 @@ SCHEMAS = {
     | dict.fromkeys(["column_name", "old_value", "new_value", "verdict"], _TEXT),
     "compare_specs": {"spec_id": _LONG}
     | dict.fromkeys(["key_columns", "value_columns"], pa.list_(_TEXT)),
+    "rebilled_lines": {**_KEY, "side": _TEXT, **_VALUES},
+    "payments_old": dict.fromkeys([*PAYMENT_KEY, *PAYMENT_VALUES], _TEXT),
+    "payments_new": dict.fromkeys([*reversed(PAYMENT_VALUES), *PAYMENT_KEY], _TEXT),
 }
 
 _POOLS = {
@@ -110,6 +113,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "form_snapshots": _forms(draw),
         "review_queue": _review_queue(draw),
         "compare_specs": _specs(),
+        "rebilled_lines": _rebilled_lines(draw),
+        "payments_old": _payments(draw),
+        "payments_new": [*_payments(draw), {"approved": "yes", "batch_code": "1e-19"}],
     }
 
 
@@ -281,3 +287,30 @@ def _specs() -> list[dict]:
     return [
         dict(zip(SCHEMAS["compare_specs"], (number, *spec))) for number, spec in enumerate(lists)
     ]
+
+
+def _rebilled_lines(draw: random.Random) -> list[dict]:
+    amounts = [*map(Decimal, "0 1 1 2 3 5 6 10 -1 -4 0.01 9999999999999999.99".split()), None]
+    rows = [
+        _keyed(draw, (account, ref, line), side=draw.choice(["old", "new", "new", "other"]))
+        | {"amount": draw.choice(amounts)}
+        for account in (1, 2, None)
+        for ref in _POOLS["doc_ref"]
+        for line in [None, *range(-1, draw.randrange(16))]
+    ]
+    return _with_copies(draw, rows)
+
+
+def _payments(draw: random.Random) -> list[dict]:
+    pools = {
+        "payment_id": ["9007199254740993", "+9007199254740993", "9007199254740992", "07", "7e0"],
+        "amount": ["1000.00", "+1E+03", "1000.", "-0", "0e999999999999", "9" * 20, "-1.5e19"],
+        "fee_rate": [".500000", "5e-1", "2.5e-5", "1e-18", "1000e-21", f"0.5{'0' * 50}"],
+        "settled": ["true", "TRUE", "False"],
+        "booked_at": ["2025-03-30 02:07:48", "2025-03-30T07:37:48.000+05:30", "0001-01-01"]
+        + ["2025-03-30T02:07:48.00001Z", "2025-03-30 01:37:48-00:30", "2025-03-29 02:08:48-23:59"],
+        "value_date": ["2025-03-06", "2025-03-06 00:00:00", "2025-02-30"],
+        "batch_code": ["0211", "211", "12E3", "12000"],
+        "approved": ["true", "TRUE"],
+    }
+    return [{name: draw.choice([*pool, "", None]) for name, pool in pools.items()} for _ in range(60)]

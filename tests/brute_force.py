@@ -1,5 +1,9 @@
 """Slow, obvious versions of the results that SQL cannot state."""
 
+import re
+from datetime import UTC, datetime
+from decimal import Context, Decimal
+
 from collections.abc import Mapping, Sequence
 from itertools import product
 
@@ -22,3 +26,29 @@ def greedy_matches(old: Mapping, new: Mapping) -> list[tuple]:
             free_new.remove(other)
             matches.append((gap, one, other))
     return matches
+
+
+def _as_number(field: str) -> str | None:
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", field):
+        return None
+    value = (Decimal(field) or Decimal(0)).normalize(Context(prec=200))
+    return f"{value:f}" if value.adjusted() < 20 and value.as_tuple().exponent >= -18 else None
+
+
+def _as_boolean(field: str) -> str | None:
+    return field.lower() if field.lower() in ("true", "false") else None
+
+
+def _as_instant(field: str) -> str | None:
+    if not re.fullmatch(r"....-..-..([T ]..:..:..(\.\d{1,6})?(Z|[+-]..:..)?)?", field):
+        return None
+    try:
+        moment = datetime.fromisoformat(field)
+    except ValueError:
+        return None
+    moment = moment.astimezone(UTC) if moment.tzinfo else moment
+    return moment.replace(tzinfo=None).isoformat(" ", "microseconds")
+
+
+# How a field of each kind is printed; None for a field of another kind.
+SPELLINGS = (_as_number, _as_boolean, _as_instant)

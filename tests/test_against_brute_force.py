@@ -3,16 +3,21 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import pytest
 
-from tests.brute_force import greedy_matches, longest_common_subsequence
+from tests.brute_force import SPELLINGS, greedy_matches, longest_common_subsequence
 from tests.support import assert_rows, rows_of, run_sql, table
 from tieout.operators import leftovers
 from tieout.operators.fingerprints import fingerprint_groups
 from tieout.operators.leftovers import match_leftovers
-from tieout.plans.common_sql import BOTH_SNAPSHOTS, KEY_LIST, LINE_LIST, pairs
-from tieout.plans.matching import leftover_matching
+from tieout.operators.splits import match_splits
+from tieout.plans.common_sql import BOTH_SNAPSHOTS, KEY_LIST, LINE_LIST, latest, pairs
+from tieout.plans.csv_reports import csv_full_inference_report
+from tieout.plans.dataset import KEY, NIGHTLY_VALUES, PAYMENT_KEY, PAYMENT_VALUES
+from tieout.plans.history import nightly_load_gate
+from tieout.plans.matching import leftover_matching, split_line_matching
 from tieout.plans.quality import document_fingerprints
 from tieout.plans.snapshot_diffs import diff_long_text
 
@@ -93,7 +98,7 @@ def test_groups_too_large_for_one_task_give_the_same_matches(spark):
     assert_rows(match_leftovers(*sides, ["id"], ["shape"], "amount", max_swept_rows=16), expected)
 
 
-def test_a_chain_of_preferences_takes_few_passes(spark, monkeypatch):
+def test_long_chains_of_preferences_take_few_passes(spark, monkeypatch):
     passes, mirror = [], leftovers._settle_mirrored_rows
 
     def counted_pass(rows):
@@ -101,9 +106,92 @@ def test_a_chain_of_preferences_takes_few_passes(spark, monkeypatch):
         return mirror(rows)
 
     monkeypatch.setattr(leftovers, "_settle_mirrored_rows", counted_pass)
-    amounts = [{key: key for key in range(first, 200, 2)} for first in (0, 1)]
-    schema = "id int, amount int, shape string"
-    sides = [table(spark, [(*row, "chain") for row in side.items()], schema) for side in amounts]
-    matches = match_leftovers(*sides, ["id"], ["shape"], "amount", max_swept_rows=80)
-    assert_rows(matches, [(one, other, gap) for gap, one, other in greedy_matches(*amounts)])
-    assert len(passes) == 2
+    chains = {
+        "rising": {place: place for place in range(400)},
+        "falling": {2000 - place: place for place in range(401)},
+        "widening": {3000 + place: place * place for place in range(300)},
+    }
+    rows, expected = ([], []), []
+    for shape, amounts in chains.items():
+        sides = [dict(list(amounts.items())[first::2]) for first in (0, 1)]
+        for own, side in zip(rows, sides):
+            own += [(*row, shape) for row in side.items()]
+        expected += [(one, other, gap) for gap, one, other in greedy_matches(*sides)]
+    sides = [table(spark, own, "id int, amount int, shape string") for own in rows]
+    assert_rows(match_leftovers(*sides, ["id"], ["shape"], "amount", max_swept_rows=20), expected)
+    assert len(passes) == 1
+
+
+def test_splits_and_merges_are_matched_in_the_order_of_their_rank(spark, folder):
+    single_rows = f"""
+        FROM (SELECT {KEY_LIST}, side, amount FROM rebilled_lines WHERE side IN ('old', 'new')
+              QUALIFY count(*) OVER (PARTITION BY {KEY_LIST}) = 1 AND amount <> 0)
+        WHERE COLUMNS(*) IS NOT NULL ORDER BY line_no"""
+    documents, expected = defaultdict(lambda: {"old": {}, "new": {}}), []
+    for account, ref, line, side, amount in rows_of(run_sql(folder, single_rows)):
+        documents[account, ref][side][line] = amount
+    for document, sides in documents.items():
+        old, new = sides.values()
+        candidates = [
+            (size, is_merge, whole, lines)
+            for is_merge, (wholes, parts) in enumerate([(old, new), (new, old)])
+            for size in range(2, len(parts) + 1 if wholes else 0)
+            for lines in combinations(parts, size)
+            for whole in wholes
+            if wholes[whole] == sum(map(parts.get, lines))
+        ]
+        amounts, used = old | new, set()
+        for size, is_merge, whole, lines in sorted(candidates):
+            if used.isdisjoint([whole, *lines]):
+                used.update([whole, *lines])
+                head = *document, "merge" if is_merge else "split", whole, amounts[whole]
+                expected += [(*head, line, amounts[line], size) for line in lines]
+    assert expected
+    assert_rows(split_line_matching(spark, folder), expected)
+
+
+def test_a_document_beyond_the_search_limits_is_reported_as_undecided(spark):
+    lines = {"long": [1] * 40, "hard": range(2, 50, 2), "easy": [100, 201]}
+    new = [(name, line, amount) for name in lines for line, amount in enumerate(lines[name], 1)]
+    schema = "name string, line int, amount int"
+    sides = table(spark, [(name, 0, 301) for name in lines], schema), table(spark, new, schema)
+    found = match_splits(*sides, ["name"], "line", "amount", most_lines=30, most_steps=500)
+    expected = [("long", "undecided"), ("hard", "undecided"), ("easy", "split"), ("easy", "split")]
+    assert_rows(found.select("name", "kind"), expected)
+
+
+def test_each_night_is_judged_against_the_last_accepted_one(spark, data_dir):
+    folder, nightly = str(data_dir / "sf0.001"), defaultdict(dict)
+    counted = latest("daily_snapshots", [], NIGHTLY_VALUES, [*KEY, "snapshot_date"])
+    for *key, day, status, amount in rows_of(run_sql(folder, f"FROM {counted}")):
+        nightly[day][tuple(key)] = status, amount
+    expected, baseline = [], None
+    for day, night in sorted(nightly.items()):
+        old = nightly.get(baseline, {})
+        equal, shared = len(old.items() & night.items()), len(old.keys() & night.keys())
+        counts = len(night) - shared, len(old) - shared, shared - equal, equal
+        accepted = baseline is None or 4 * equal >= 3 * sum(counts)
+        expected.append((day, baseline, *counts, accepted))
+        baseline = day if accepted else baseline
+    assert_rows(nightly_load_gate(spark, folder), expected)
+
+
+def test_payments_are_compared_under_the_types_that_all_their_fields_share(spark, folder):
+    names = [*PAYMENT_KEY, *PAYMENT_VALUES]
+    old, new = (run_sql(folder, f"FROM payments_{side}").to_pylist() for side in ("old", "new"))
+    for name in names:
+        fields = {row[name] for row in old + new} - {"", None}
+        spell = next(spell for spell in (*SPELLINGS, str) if all(map(spell, fields)))
+        for row in old + new:
+            row[name] = spell(row[name]) if row[name] else None
+    groups = defaultdict(lambda: ([], []))
+    for side, rows in enumerate((old, new)):
+        for row in rows:
+            groups[row["payment_id"] or object()][side].append(row)
+    expected = []
+    for olds, news in groups.values():
+        for one, other, name in product(olds or [{}], news or [{}], PAYMENT_VALUES):
+            if (before := one.get(name)) != (after := other.get(name)):
+                kind = "New" if before is None else "Missed" if after is None else "Changed"
+                expected.append(((one or other)["payment_id"], name, before, after, kind))
+    assert_rows(csv_full_inference_report(spark, folder), expected)

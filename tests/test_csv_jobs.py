@@ -11,6 +11,7 @@ import tieout
 from tests.support import assert_rows, rows_of, settings, table
 from tieout.jobs import ingest
 from tieout.jobs.configured import run_comparisons
+from tieout.jobs.file_pairs import compare_file_pairs
 from tieout.plans.dataset import exports
 from tieout.sources.csv_files import read_csv, write_csv_file
 from tieout.sources.lines import read_lines
@@ -29,7 +30,7 @@ Changed,"1, A, X",c5,20,22
 Changed,"2, B, Y",c4,15,17
 """
 REPORT_LINES = {"cell": 6, "row_null": 6, "typed_cell": 6, "key_presence": 6}
-REPORT_LINES |= {"all_cells": 8, "changed_rows": 8, "three_branch": 10}
+REPORT_LINES |= {"all_cells": 8, "changed_rows": 8, "three_branch": 10, "inferred_cell": 6}
 
 
 @pytest.fixture
@@ -195,3 +196,39 @@ def test_typed_load_sets_unreadable_rows_aside(spark, tmp_path):
     assert_rows(rejected.select("raw.*", "bad_columns"), [("2", "NA", "n")])
     with pytest.raises(tieout.InvalidComparison):
         ingest.load_typed({"old": export, "new": export.drop("n")}, "id int, n int", str(tmp_path))
+
+
+def test_a_spec_that_turns_invalid_leaves_no_report(spark, tmp_path):
+    sides = [table(spark, [("1", value)], "id string, v string") for value in "ab"]
+    schema = "spec_id bigint, key_columns array<string>, value_columns array<string>"
+    for keys in (["id"], ["gone"]):
+        run_comparisons(table(spark, [(1, keys, ["v"])], schema), *sides, str(tmp_path))
+        assert (tmp_path / "spec_id=1").exists() == (keys == ["id"])
+
+
+def test_a_single_file_keeps_the_order_of_many_pieces(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 13).selectExpr("'\ufeff' || id AS `two\nlines`", "'a\nb' AS v")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        numbered = write_csv_file(rows, str(tmp_path / "new" / "report.csv"), "position")
+    assert read_records(tmp_path / "new" / "report.csv") == rows_of(rows)
+    assert_rows(numbered, [(position, *row) for position, row in enumerate(rows_of(rows), 1)])
+
+
+def test_pairs_of_files_are_compared_unless_one_is_damaged(spark, tmp_path):
+    # Made-up files, some deliberately damaged.
+    files = {"a b+%.csv": b"id,v\n1,x\n,y\n", "b.csv": b'v,id\r\n"x\r\n",1', "empty.csv": b""}
+    files |= {"wide.csv": b"id,v\n1,x,y\n", "unlisted.csv": b'"'}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    a, b, empty, wide, _ = (str(tmp_path / name) for name in files)
+    pairs = [(1, a, b), (2, a, a), (3, wide, empty), (4, None, b), (5, a, f"{tmp_path}/no/file.csv")]
+    pairs = table(spark, pairs, "pair_id bigint, old_path string, new_path string")
+    report = compare_file_pairs(pairs, ["id"], ["v"], str(tmp_path / "out"), pairs_per_job=4)
+    compared = [(1, "Changed", "1", "v", "x", "x\r\n"), (1, "Missed", "", "v", "y", None)]
+    compared += [(2, "Missed", "", "v", "y", None), (2, "New", "", "v", None, "y")]
+    assert_rows(report, compared + [(pair, "Refused", *[None] * 4) for pair in (3, 4, 5)])
+    assert_rows(
+        [(pair, side, why) for pair, side, _, why, _ in read_records(tmp_path / "out" / "refusals")],
+        [("3", "old", "too_wide"), ("3", "new", "no_header"), ("4", "old", "absent"), ("5", "new", "absent")],
+    )
+    assert compare_file_pairs(pairs.limit(0), ["id"], ["v"], str(tmp_path / "out")).isEmpty()

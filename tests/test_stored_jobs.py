@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import Stopped, assert_rows, stopping_at, table
+from tests.support import Stopped, assert_rows, physical_plan, settings, stopping_at, table
 from tieout.jobs import backfill as backfill_job
 from tieout.jobs.backfill import backfill, completed_dates
 from tieout.jobs.baseline import Baseline
 from tieout.jobs.history import History
+from tieout.jobs.load_gate import LoadGate
 from tieout.jobs.patches import apply_patch, merge_copies, write_patch
 from tieout.operators import timeline
 from tieout.operators.multi_source import Copies
@@ -40,7 +41,7 @@ def test_baseline_survives_a_stop_and_ignores_a_repeated_merge(spark, tmp_path):
     baseline = Baseline(spark, str(tmp_path), ["id"], ["v"], ["saved"])
     baseline.load(old)
 
-    with stopping_at("rows"), pytest.raises(Stopped):
+    with stopping_at("changes"), pytest.raises(Stopped):
         baseline.merge(new)
     assert_rows(baseline.rows(), [(1, "a"), (2, "b"), (3, "c")])
 
@@ -142,3 +143,61 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_nights_that_come_late_leave_the_history_of_a_rebuild(spark, awkward_folder, tmp_path):
+    extracts = nights(spark, str(awkward_folder))
+    history, days = History(spark, str(tmp_path), KEY, NIGHTLY_VALUES), extracts.dates
+    for arriving in ([days[1], days[5]], [days[3]], days):
+        history.update(extracts.on(arriving))
+    assert history.dates() == days
+    assert_rows(history.versions(), timeline.versions(extracts))
+
+
+def test_nightly_changes_take_one_scan_and_one_shuffle(spark, data_dir):
+    extracts = nights(spark, str(data_dir / "sf0.001"))
+    for result in (extracts.events(), timeline.versions(extracts), timeline.open_differences(extracts)):
+        plan = physical_plan(result)
+        assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_a_small_report_is_one_file_however_many_tasks_made_it(spark, data_dir, tmp_path):
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        backfill(nights(spark, str(data_dir / "sf0.001")), str(tmp_path))
+    assert {len(files) for files in report_files(tmp_path).values()} == {1}
+
+
+def test_a_merge_does_not_shuffle_the_baseline_and_old_copies_expire(spark, tmp_path):
+    baseline = Baseline(spark, str(tmp_path), ["id"], ["v"], keep_versions=1)
+    baseline.load(spark.range(500).selectExpr("id", "0 AS v"))
+    for value in (1, 2, 3):
+        baseline.merge(spark.range(value, 500).selectExpr("id", f"{value} AS v"))
+    assert_rows(baseline.rows(), [(key, 3) for key in range(3, 500)])
+    assert "Exchange" not in physical_plan(baseline.rows().join(baseline.rows(), "id", "full"))
+    assert len(baseline.rows().inputFiles()) <= 8 and len(list((tmp_path / "rows").iterdir())) == 2
+
+
+def test_the_gate_holds_a_faulty_night_back_and_survives_a_stop(spark, tmp_path):
+    nightly_values = dict(zip(DAYS, ["aaaa", "baaa", "xxaa", "baa"]))
+    rows = [(key, day, v) for day, own in nightly_values.items() for key, v in enumerate(own)]
+    rows = table(spark, [*rows, (None, DAYS[2], "q")], "id int, snapshot_date date, v string")
+    gate = LoadGate(spark, str(tmp_path), ["id"], ["v"], allowed_share=0.25)
+    gate.update(rows.where(rows.snapshot_date < DAYS[3]))
+    with stopping_at("published"), pytest.raises(Stopped):
+        gate.update(rows)
+    assert_rows(gate.published(), list(enumerate("baaa")))
+    assert_rows(
+        gate.update(rows),
+        [
+            (DAYS[0], None, 4, 0, 0, 0, True),
+            (DAYS[1], DAYS[0], 0, 0, 1, 3, True),
+            (DAYS[2], DAYS[1], 0, 0, 2, 2, False),
+            (DAYS[3], DAYS[1], 0, 1, 0, 3, True),
+        ],
+    )
+    assert_rows(gate.published(), list(enumerate("baa")))
+    assert_rows(gate.held_back().select("id", "old_value", "new_value"), [(0, "b", "x"), (1, "a", "x")])
+    assert_rows(gate.quarantine().select("v"), [("q",)])
+    with pytest.raises(ValueError, match="comes after"):
+        gate.update(table(spark, [(1, date(2025, 3, 6), "a")], rows.schema.toDDL()))

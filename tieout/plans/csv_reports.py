@@ -1,10 +1,20 @@
 """The two exports compared as CSV files, in each report style."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.configured import run_comparisons
 from tieout.jobs.csv_reports import compare_csv
-from tieout.plans.dataset import KEY, VALUES, exports, lay_out_as_csv, result_folder
+from tieout.plans.dataset import (
+    KEY,
+    PAYMENT_KEY,
+    PAYMENT_VALUES,
+    VALUES,
+    exports,
+    lay_out_as_csv,
+    result_folder,
+)
 from tieout.session import side_by_side
 from tieout.sources.filesystem import child, temporary_folder
 from tieout.sources.scratch import shared_folder
@@ -54,6 +64,13 @@ def csv_three_branch_report(
     return _report(spark, folder, "three_branch", keep)
 
 
+def csv_full_inference_report(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
+    """Two exporters' lists of payments, with numbers, booleans and instants compared by value."""
+    return _report(spark, folder, "inferred_cell", keep, "payments", PAYMENT_KEY, PAYMENT_VALUES)
+
+
 def configured_compare_runs(
     spark: SparkSession, folder: str, *, keep: str | None = None
 ) -> DataFrame:
@@ -62,7 +79,15 @@ def configured_compare_runs(
     return run_comparisons(specs, *exports(spark, folder), result_folder(spark, keep))
 
 
-def _report(spark: SparkSession, folder: str, style: str, keep: str | None) -> DataFrame:
+def _report(
+    spark: SparkSession,
+    folder: str,
+    style: str,
+    keep: str | None,
+    table: str = "export",
+    keys: Sequence[str] = KEY,
+    values: Sequence[str] = VALUES,
+) -> DataFrame:
     """Lay both exports out as header CSV files, fields unchanged, and compare those."""
     result_path = child(result_folder(spark, keep), f"{style}_report.csv")
     with temporary_folder(spark, shared_folder(spark), "tieout-exports") as inbox:
@@ -70,5 +95,5 @@ def _report(spark: SparkSession, folder: str, style: str, keep: str | None) -> D
         def lay_out(export: str) -> str:
             return lay_out_as_csv(read_table(spark, folder, export), child(inbox, export))
 
-        old_path, new_path = side_by_side(spark, lay_out, ["export_old", "export_new"])
-        return compare_csv(spark, old_path, new_path, KEY, VALUES, result_path, style)
+        old_path, new_path = side_by_side(spark, lay_out, [f"{table}_old", f"{table}_new"])
+        return compare_csv(spark, old_path, new_path, keys, values, result_path, style)

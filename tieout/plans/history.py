@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.jobs.backfill import backfill
 from tieout.jobs.baseline import Baseline
 from tieout.jobs.history import History
+from tieout.jobs.load_gate import LoadGate
 from tieout.jobs.patches import apply_patch, write_patch
 from tieout.operators import provenance, timeline
 from tieout.operators.change_log import replay_check
@@ -95,3 +96,9 @@ def open_difference_ages(spark: SparkSession, folder: str) -> DataFrame:
 def daily_change_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The nights on which an account had far more differences than is usual for it."""
     return timeline.change_anomalies(nights(spark, folder), ACCOUNT)
+
+
+def nightly_load_gate(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
+    """Which nights are published: those within a quarter of the keys of the last accepted one."""
+    gate = LoadGate(spark, result_folder(spark, keep), KEY, NIGHTLY_VALUES, allowed_share=0.25)
+    return gate.update(nights(spark, folder).rows)

@@ -1,9 +1,13 @@
 """Recognising missed and new records as the same record under another key."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tieout.operators import leftovers, matching, renames
-from tieout.plans.dataset import ACCOUNT, KEY, VALUES, snapshots
+from tieout.jobs.tiers import Tier, reconcile_in_tiers
+from tieout.operators import leftovers, matching, renames, splits
+from tieout.plans.dataset import ACCOUNT, DOCUMENT, KEY, LINE, VALUES, result_folder, snapshots
 from tieout.sources.tables import read_table
 
 
@@ -33,3 +37,28 @@ def diff_across_renames(spark: SparkSession, folder: str) -> DataFrame:
     log = read_table(spark, folder, "ref_renames")
     endings = renames.final_refs(log, [ACCOUNT], recency=["renamed_at", "rename_id"])
     return renames.diff_across_renames(*snapshots(spark, folder), KEY, VALUES, "doc_ref", endings)
+
+
+def split_line_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that were split into several when billed anew, or merged, found by their amounts."""
+    lines = read_table(spark, folder, "rebilled_lines")
+    old, new = lines.where("side = 'old'"), lines.where("side = 'new'")
+    return splits.match_splits(old, new, DOCUMENT, "line_no", "amount")
+
+
+def tiered_reconciliation(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
+    """Every record of the snapshots once: matched by the strictest of five rules, or left over."""
+    cleaned_ref = F.translate(F.trim("doc_ref"), ascii_lowercase, ascii_uppercase)
+    tiers = [
+        Tier("identical", LINE, nulls_agree=True),
+        Tier("same_key", KEY),
+        Tier("cleaned_key", [ACCOUNT, cleaned_ref, "line_no"]),
+        Tier("same_reference", ["doc_ref", "line_no"]),
+        Tier("same_content", [ACCOUNT, "title", "amount", "due_date"]),
+    ]
+    outcomes = reconcile_in_tiers(*snapshots(spark, folder), LINE, tiers, result_folder(spark, keep))
+    old, new = (
+        [F.col(side)[name].alias(f"{side}_{name}") for name in (*KEY, "amount")]
+        for side in ("old", "new")
+    )
+    return outcomes.select("outcome", *old, "old_rows", *new, "new_rows")

@@ -3,6 +3,7 @@
 from string import ascii_lowercase, ascii_uppercase
 
 from tieout.plans.common_sql import (
+    BOTH_SNAPSHOTS,
     COMPLETE_KEY,
     KEY_LIST,
     LINE_LIST,
@@ -12,7 +13,7 @@ from tieout.plans.common_sql import (
     keyed_report,
     pairs,
 )
-from tieout.plans.dataset import KEY, VALUES
+from tieout.plans.dataset import KEY, LINE, VALUES
 
 _SIDES = (("old", "new"), ("new", "old"))
 
@@ -75,3 +76,36 @@ DIFF_ACROSS_RENAMES = f"""
         FROM snapshot_old LEFT JOIN endings USING (account_id, doc_ref))
     {keyed_report(differences(_RENAMED_PAIRS), f"{KEY_LIST}, was_old AS original_ref")}
 """
+
+_CLEANED_REF = f"translate(trim(doc_ref, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+_TIERS = {
+    "identical": LINE,
+    "same_key": KEY,
+    "cleaned_key": ["account_id", _CLEANED_REF, "line_no"],
+    "same_reference": ["doc_ref", "line_no"],
+    "same_content": ["account_id", "title", "amount", "due_date"],
+}
+_AFTER_TIERS = [
+    f"""after_{number + 1} AS (
+        SELECT * REPLACE (CASE WHEN found IS NULL
+            AND ({number} = 0 OR {each("@ IS NOT NULL", fields, " AND ")})
+            AND count(*) OVER alike = 2 AND min(side) OVER alike <> max(side) OVER alike
+            THEN {{'tier': '{tier}', 'id': min(id) OVER alike}} ELSE found END AS found)
+        FROM after_{number} WINDOW alike AS (PARTITION BY found, {each("@", fields)}))"""
+    for number, (tier, fields) in enumerate(_TIERS.items())
+]
+_SHOWN = [
+    f"""{each(f"max(@) FILTER (side = '{side}') AS {side}_@", [*KEY, "amount"])},
+        max(if(side = '{side}', copies, 0)) AS {side}_rows"""
+    for side, _ in _SIDES
+]
+TIERED_RECONCILIATION = f"""
+    WITH after_0 AS (
+        SELECT side, {LINE_LIST}, count(*) AS copies, row_number() OVER () AS id,
+               NULL::STRUCT(tier VARCHAR, id BIGINT) AS found
+        FROM {BOTH_SNAPSHOTS} GROUP BY side, {LINE_LIST}),
+    {", ".join(_AFTER_TIERS)}
+    SELECT coalesce(max(found.tier), if(max(side) = 'old', 'missed', 'new')) AS outcome,
+           {", ".join(_SHOWN)}
+    FROM after_{len(_TIERS)} GROUP BY coalesce(found.id, id)
+"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.jobs import integrity
 from tieout.operators import fingerprints, key_checks, profiles
 from tieout.plans.dataset import DOCUMENT, KEY, VALUES, result_folder, snapshots
 from tieout.session import side_by_side
@@ -57,3 +58,15 @@ def document_fingerprints(
 
     old, new = side_by_side(spark, store_fingerprints, ["snapshot_old", "snapshot_new"])
     return fingerprints.compare_fingerprints(old, new, DOCUMENT)
+
+
+def integrity_regressions(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
+    """Each document's faults before and after the load: introduced, inherited or repaired."""
+    rules = {
+        "line_gap": integrity.numbering_gaps("line_no"),
+        "repeated_line": integrity.repeats("line_no"),
+        "no_amount": integrity.nulls("amount"),
+        "mixed_status": integrity.mixed("status"),
+    }
+    old, new = snapshots(spark, folder)
+    return integrity.find_regressions(old, new, DOCUMENT, rules, result_folder(spark, keep))

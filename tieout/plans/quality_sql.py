@@ -104,3 +104,22 @@ DISTRIBUTION_DRIFT = " UNION ALL ".join(
         (_drift("max(gap)", "sum(%s) OVER (ORDER BY @)"), ["quantity", "amount", "due_date"]),
     )
 )
+
+_FAULTS = [
+    f"""(SELECT account_id, doc_ref,
+                unnest(['line_gap', 'repeated_line', 'no_amount', 'mixed_status']) AS rule,
+                unnest([greatest(max(line_no), 0) - count(DISTINCT line_no) FILTER (line_no > 0),
+                        count(line_no) - count(DISTINCT line_no),
+                        count(*) - count(amount),
+                        greatest(count(DISTINCT status) - 1, 0)]) AS {side}_faults
+         FROM snapshot_{side} WHERE account_id IS NOT NULL AND doc_ref IS NOT NULL
+         GROUP BY account_id, doc_ref)"""
+    for side in ("old", "new")
+]
+INTEGRITY_REGRESSIONS = f"""
+    SELECT *, CASE WHEN old_faults IS NULL THEN 'new_document'
+        WHEN new_faults IS NULL THEN 'missed_document' WHEN old_faults = 0 THEN 'introduced'
+        WHEN new_faults = 0 THEN 'repaired' ELSE 'inherited' END AS verdict
+    FROM {_FAULTS[0]} FULL JOIN {_FAULTS[1]} USING (account_id, doc_ref, rule)
+    WHERE old_faults > 0 OR new_faults > 0
+"""
