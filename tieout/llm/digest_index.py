@@ -1,9 +1,6 @@
 """Exact deduplication against a persistent index of the digests of all texts seen so far."""
 
 import string
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +9,7 @@ from tieout.functions.columns import column
 from tieout.llm.rows import attach, one_per_group, row_key
 from tieout.session import shuffle_partitions
 from tieout.sources import filesystem
+from tieout.sources.buckets import BucketedFolder
 from tieout.sources.scratch import stage
 
 
@@ -38,6 +36,8 @@ class DigestIndex:
         if not filesystem.is_file(spark, layout):
             filesystem.write_text(spark, layout, str(buckets or shuffle_partitions(spark)))
         self.buckets = int(filesystem.read_text(spark, layout))
+        schema = "digest binary, keep_id bigint"
+        self._files = BucketedFolder(spark, self.path, schema, ["digest"], self.buckets)
 
     def add(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -65,11 +65,10 @@ class DigestIndex:
             ),
             "groups",
         )
-        with self.table() as index:
-            self.unseen(groups, index).select("digest", "largest_id").write.insertInto(index)
-            indexed = groups.join(self.spark.table(index).hint("merge"), "digest")
-            alone = (F.col("group_size") == 1) & F.col("keep_id").eqNullSafe(F.col("largest_id"))
-            copied = stage(indexed.where(~alone), "copied")
+        self._files.append(self.unseen(groups).select("digest", "largest_id"))
+        indexed = groups.join(self._files.read().hint("merge"), "digest")
+        alone = (F.col("group_size") == 1) & F.col("keep_id").eqNullSafe(F.col("largest_id"))
+        copied = stage(indexed.where(~alone), "copied")
         keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
         return attach(rows, copied, "digest", "group_size").select(
             "doc_id",
@@ -87,30 +86,13 @@ class DigestIndex:
         kept = self.add(docs, id_column, text_column).where("kept")
         return one_per_group(docs, kept, "digest", id_column, text_column)
 
-    def unseen(self, digests: DataFrame, index: str) -> DataFrame:
-        """The rows whose ``digest`` is not in the :meth:`table` named ``index``."""
+    def unseen(self, digests: DataFrame) -> DataFrame:
+        """The rows whose ``digest`` is not in the index, partitioned like its buckets."""
         spread = digests.repartition(self.buckets, "digest")
-        return spread.join(self.spark.table(index).hint("merge"), "digest", "left_anti")
+        return spread.join(self._files.read().hint("merge"), "digest", "left_anti")
 
     def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
         """A copy at ``path`` with one file per bucket, for when deliveries have left many."""
         copy = DigestIndex(self.spark, path, buckets or self.buckets)
-        with self.table() as source, copy.table() as target:
-            copy.unseen(self.spark.table(source), target).write.insertInto(target)
+        copy._files.append(copy.unseen(self._files.read()))
         return copy
-
-    @contextmanager
-    def table(self) -> Iterator[str]:
-        """A name under which Spark knows the files as a bucketed table within the block."""
-        name = f"digest_index_{uuid.uuid4().hex}"
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{location}'"
-        )
-        try:
-            yield name
-        finally:
-            # The table is external: this forgets the name and leaves the files.
-            self.spark.sql(f"DROP TABLE {name}")
