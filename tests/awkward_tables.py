@@ -313,4 +313,4 @@ def _payments(draw: random.Random) -> list[dict]:
         "batch_code": ["0211", "211", "12E3", "12000"],
         "approved": ["true", "TRUE"],
     }
-    return [{name: draw.choice([*pool, "", None]) for name, pool in pools.items()} for _ in range(60)]
+    return [{name: draw.choice([*pools[name], "", None]) for name in pools} for _ in range(60)]

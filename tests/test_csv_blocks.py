@@ -35,7 +35,8 @@ def any_size(request, spark, monkeypatch):
     sizes = {}
     if request.param == "tiny_blocks":
         monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 12)
-        sizes = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
+        sizes["spark.sql.files.maxPartitionBytes"] = "1500"
+        sizes["spark.sql.files.openCostInBytes"] = "1"
     with settings(spark, sizes | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         yield
 
@@ -105,7 +106,8 @@ def test_short_records_lack_fields_and_a_repeated_header_is_a_record(spark, tmp_
 
 
 @pytest.mark.parametrize(
-    "content, problem", [(b"", "no_header"), (b"a,b\n\xe9", "undecodable"), (b"a,b\n,,", "too_wide")]
+    "content, problem",
+    [(b"", "no_header"), (b"a,b\n\xe9", "undecodable"), (b"a,b\n,,", "too_wide")],
 )
 def test_a_damaged_file_is_refused_rather_than_compared(spark, tmp_path, content, problem):
     (tmp_path / "sound.csv").write_bytes(b"a,b\n1,2\n")

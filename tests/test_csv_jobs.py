@@ -221,14 +221,13 @@ def test_pairs_of_files_are_compared_unless_one_is_damaged(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     a, b, empty, wide, _ = (str(tmp_path / name) for name in files)
-    pairs = [(1, a, b), (2, a, a), (3, wide, empty), (4, None, b), (5, a, f"{tmp_path}/no/file.csv")]
+    pairs = [(1, a, b), (2, a, a), (3, wide, empty), (4, None, b), (5, a, f"{tmp_path}/no/f.csv")]
     pairs = table(spark, pairs, "pair_id bigint, old_path string, new_path string")
     report = compare_file_pairs(pairs, ["id"], ["v"], str(tmp_path / "out"), pairs_per_job=4)
     compared = [(1, "Changed", "1", "v", "x", "x\r\n"), (1, "Missed", "", "v", "y", None)]
     compared += [(2, "Missed", "", "v", "y", None), (2, "New", "", "v", None, "y")]
     assert_rows(report, compared + [(pair, "Refused", *[None] * 4) for pair in (3, 4, 5)])
-    assert_rows(
-        [(pair, side, why) for pair, side, _, why, _ in read_records(tmp_path / "out" / "refusals")],
-        [("3", "old", "too_wide"), ("3", "new", "no_header"), ("4", "old", "absent"), ("5", "new", "absent")],
-    )
+    refusals = read_records(tmp_path / "out" / "refusals")
+    reasons = sorted(f"{pair} {side} {why}" for pair, side, _, why, _ in refusals)
+    assert reasons == ["3 new no_header", "3 old too_wide", "4 old absent", "5 new absent"]
     assert compare_file_pairs(pairs.limit(0), ["id"], ["v"], str(tmp_path / "out")).isEmpty()

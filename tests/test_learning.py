@@ -90,7 +90,8 @@ def test_links_cover_every_odd_missed_document(spark, awkward_folder):
 
 
 def test_documents_made_of_shared_catalogue_lines_find_their_partner(spark):
-    lines = [(n, *line) for n, own in enumerate(product(range(6), repeat=3)) for line in enumerate(own)]
+    contents = enumerate(product(range(6), repeat=3))
+    lines = [(number, *line) for number, items in contents for line in enumerate(items)]
     lines = table(spark, lines, "number int, line int, item int")
     fields = ["line", "item", "item * 3 AS price", "item % 2 AS unit"]
     old = lines.selectExpr("1 AS account", "'old' || number AS ref", *fields, "'sent' AS status")

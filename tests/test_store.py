@@ -55,7 +55,7 @@ def test_a_log_keeps_few_folders_and_finds_rows_by_bucket(spark, tmp_path, monke
     assert len(near.inputFiles()) < len(store.read("log").inputFiles())
 
 
-def test_what_an_earlier_run_wrote_is_listed_as_expired_but_never_removed(spark, tmp_path, monkeypatch):
+def test_folders_of_an_earlier_run_are_listed_as_expired_but_stay(spark, tmp_path, monkeypatch):
     store = VersionedStore(spark, str(tmp_path), keep_versions=0)
     with store.commit() as step:
         step.write("rows", spark.range(1))

@@ -156,8 +156,8 @@ def test_nights_that_come_late_leave_the_history_of_a_rebuild(spark, awkward_fol
 
 def test_nightly_changes_take_one_scan_and_one_shuffle(spark, data_dir):
     extracts = nights(spark, str(data_dir / "sf0.001"))
-    for result in (extracts.events(), timeline.versions(extracts), timeline.open_differences(extracts)):
-        plan = physical_plan(result)
+    for derive in (timeline.Snapshots.events, timeline.versions, timeline.open_differences):
+        plan = physical_plan(derive(extracts))
         assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
@@ -197,7 +197,8 @@ def test_the_gate_holds_a_faulty_night_back_and_survives_a_stop(spark, tmp_path)
         ],
     )
     assert_rows(gate.published(), list(enumerate("baa")))
-    assert_rows(gate.held_back().select("id", "old_value", "new_value"), [(0, "b", "x"), (1, "a", "x")])
+    held_back = gate.held_back().select("id", "old_value", "new_value")
+    assert_rows(held_back, [(0, "b", "x"), (1, "a", "x")])
     assert_rows(gate.quarantine().select("v"), [("q",)])
     with pytest.raises(ValueError, match="comes after"):
         gate.update(table(spark, [(1, date(2025, 3, 6), "a")], rows.schema.toDDL()))

@@ -23,12 +23,13 @@ def line(number: int = 1, ref: str = "A", **fields) -> dict:
 
 
 def copies(number: int, **statuses: str | None) -> list[dict]:
-    return [line(number, source_name=name, status=own, seen_at=START) for name, own in statuses.items()]
+    return [line(number, source_name=own, status=statuses[own], seen_at=START) for own in statuses]
 
 
 def nights(number: int, statuses: str) -> list[dict]:
     """A key's status on each of the days; a space where the key is absent."""
-    return [line(number, snapshot_date=d, status=own) for d, own in zip(DAYS, statuses) if own != " "]
+    present = [(day, status) for day, status in zip(DAYS, statuses) if status != " "]
+    return [line(number, snapshot_date=day, status=status) for day, status in present]
 
 
 def test_an_outvoted_source_loses_half_its_odds_in_every_pass(run):
@@ -116,7 +117,8 @@ def test_drift_is_the_widest_gap_for_numbers_and_half_the_summed_gaps_for_text(r
 
 def test_each_record_is_matched_by_the_strictest_tier_that_is_unambiguous(run):
     content = {"title": "t", "amount": Decimal(5), "due_date": DAYS[0]}
-    old = [line(1), line(1), line(2, status="a"), line(3, " a "), line(4), line(5, **content), line(6)]
+    old = [line(1), line(1), line(2, status="a"), line(3, " a "), line(4), line(5, **content)]
+    old += [line(6)]
     new = [line(1), line(2, status="b"), line(3), line(4, account_id=2), line(5, "B", **content)]
     new += [line(6, status="x"), line(6, status="y")]
     found = run("tiered_reconciliation", snapshot_old=old, snapshot_new=new)

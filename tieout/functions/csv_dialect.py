@@ -61,7 +61,7 @@ def scan(data: np.ndarray, starts_inside: bool = False) -> Scan:
 
 
 def record_cuts(block: bytes, starts_inside: bool) -> dict:
-    """Where the ``first`` and the ``last`` record end in a block, if any does; and its last state."""
+    """Where a block's ``first`` and ``last`` record end, if any does, and its last state."""
     data = np.frombuffer(block, np.uint8)
     separators, _, ends_inside = scan(data, starts_inside)
     blank = len(block) - len(block.lstrip(b"\r\n"))
@@ -76,7 +76,7 @@ def header_of(text: bytes) -> list[str | None]:
 
 
 def parse(text: bytes, names: Sequence[str]) -> list[pa.Array]:
-    """The columns ``names`` of a header and whole records; :class:`Damage` if they are not sound."""
+    """The columns ``names`` of a header and whole records, or else :class:`Damage`."""
     records = _Records(text)
     header = records.header()
     for name in names:

@@ -58,7 +58,7 @@ def match_sums(old: Sequence, new: Sequence, most_steps: int) -> Iterator[Match]
 
 
 def _search(parts: dict, steps: Iterator[int]):
-    """A function that gives the first ``size`` parts from ``start`` on that add up to ``target``."""
+    """A search for the first ``size`` parts from ``start`` on that add up to ``target``."""
     indices, amounts = list(parts), list(parts.values())
     ascending, least = [], [[0]]
     for amount in reversed(amounts):

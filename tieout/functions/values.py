@@ -45,7 +45,7 @@ def comparable(value: Column, own: T.DataType, other: T.DataType) -> Column:
     """``value``, of type ``own``, in a form that can be compared with a value of type ``other``.
 
     Equal types compare as they are, numbers by value, and a date as its midnight. Anything else
-    compares as text, where Spark's own coercion would fail on the first string that is not a number.
+    compares as text, where Spark's own coercion would fail on the first string that is no number.
     """
     if isinstance(own, T.NullType):
         value, own = value.cast(other), other

@@ -29,7 +29,7 @@ class ReportStyle:
     Attributes:
         rule, layout, null_safe_keys: as for :func:`tieout.operators.diff.diff`.
         missing_tokens: fields that mean null, besides empty ones.
-        inferred: compare a column by value, and print it so, if all its fields have such a spelling.
+        inferred: compare and print a column by value if one of these spellings reads all of it.
         ordered: put the lines in report order.
         single_file: write one file rather than a folder of files.
         preview: print the first lines.
@@ -80,9 +80,9 @@ def compare_csv(
 ) -> DataFrame:
     """Write the differences between two header CSV inputs to ``result_path`` and return them.
 
-    Each file is parsed once, its columns found by name, and a damaged one is refused. ``style`` is a
-    key of ``STYLES`` or a style of your own. An earlier report at ``result_path`` is replaced, also
-    a half-written one.
+    Each file is parsed once, its columns found by name, and a damaged one is refused. ``style`` is
+    a key of ``STYLES`` or a style of your own. An earlier report at ``result_path`` is replaced,
+    also a half-written one.
     """
     if not isinstance(style, ReportStyle):
         if style not in STYLES:

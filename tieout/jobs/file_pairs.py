@@ -43,8 +43,8 @@ def compare_file_pairs(
     loads = list(map(load, batched(listed, pairs_per_job))) or [load([])]
     # A file that pairs of different jobs share has been parsed by each of them.
     files, records = (
-        union_all([own.withColumn(FILE, F.xxhash64(FILE, F.lit(n))) for n, own in enumerate(tables)])
-        for tables in zip(*loads)
+        union_all([own.withColumn(FILE, F.xxhash64(FILE, F.lit(n))) for n, own in enumerate(kind)])
+        for kind in zip(*loads)
     )
 
     refusals = files.dropna(subset="problem").drop(FILE)

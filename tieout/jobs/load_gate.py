@@ -68,7 +68,8 @@ class LoadGate:
 
         An undecided date before the last decided one is an error, as later nights did not face it.
         """
-        spark, decided = self.store.spark, [day for day, *_ in self.store.notes().get("decisions", [])]
+        spark = self.store.spark
+        decided = [day for day, *_ in self.store.notes().get("decisions", [])]
         rows = rows.select(*columns([*self._keys, *self._values, DATE]))
         nights = Snapshots(rows, self._keys, self._values)
         pending = [day for day in nights.dates if day.isoformat() not in decided]
@@ -78,7 +79,8 @@ class LoadGate:
             if len(pending) > 2:
                 # Each night is then read alone, however the input is laid out.
                 backlog = nights.on(pending).hint("rebalance", DATE)
-                nights = replace(nights, rows=write_table(backlog, scratch_folder(spark, "nights"), DATE))
+                by_date = write_table(backlog, scratch_folder(spark, "nights"), DATE)
+                nights = replace(nights, rows=by_date)
             for day in pending:
                 with short_lived_scratch(spark):
                     self._decide(nights.on([day]), day)
@@ -97,8 +99,8 @@ class LoadGate:
 
         tables = {"quarantine": night.where(~none_null(self._keys))}
         if accepted:
-            present = pairs.where(new.isNotNull())
-            tables["published"] = present.select(*columns(self._keys), *unpack(NEW_ROW, self._values))
+            row = *columns(self._keys), *unpack(NEW_ROW, self._values)
+            tables["published"] = pairs.where(new.isNotNull()).select(*row)
         if not accepted or baseline_date is None:
             refused = pairs.where(F.lit(not accepted))
             tables["held_back"] = list_differences(refused, [DATE, *self._keys], self._values)

@@ -55,7 +55,7 @@ def reconcile_in_tiers(
     outcomes = union_all(stored)
     accounted = tuple(outcomes.agg(total("old_rows"), total("new_rows")).first())
     if accounted != (given := (old.count(), new.count())):
-        raise RuntimeError(f"accounted for {accounted} old and new rows, but the inputs have {given}")
+        raise RuntimeError(f"accounted for {accounted} old and new rows out of {given}")
     return outcomes
 
 

@@ -155,7 +155,8 @@ def _candidates(pairs: DataFrame, cells: DataFrame, width: int, fewest: float) -
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") >= fewest)
     )
-    segments = pairs.groupBy("_context").count().withColumn("condition", F.explode(_segments(width)))
+    contexts = pairs.groupBy("_context").count()
+    segments = contexts.withColumn("condition", F.explode(_segments(width)))
     candidates = (
         lookup(segments, stage(hits, "rules"), ["condition"], "inner")
         .groupBy(*_RULE, "hits")

@@ -153,10 +153,11 @@ def _nominate(blocked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _document_keys() -> Column:
-    """Aggregate: a fingerprint of a document's blocks, and MinHash bands that outlast a few edits."""
+    """Aggregate: a fingerprint of a document's blocks, and MinHash bands that outlast edits."""
     least = [F.min(F.xxhash64("block", F.lit(seed))) for seed in range(_BANDS * _HASHES_PER_BAND)]
     fingerprint = F.sum(F.col("block").cast("decimal(20,0)"))
-    return F.array(*[F.xxhash64(*key) for key in [[fingerprint], *batched(least, _HASHES_PER_BAND)]])
+    bands = [F.xxhash64(*band) for band in batched(least, _HASHES_PER_BAND)]
+    return F.array(F.xxhash64(fingerprint), *bands)
 
 
 def _steps(name: str, measure: Column, thresholds: Sequence[float]) -> dict[str, Column]:

@@ -158,37 +158,16 @@ def _settle_chains(rows: DataFrame) -> DataFrame:
     row, but prefers its partner to all that lies beyond. Then the couple is certain as soon as the
     rival's own couple, two borders away, is. A running maximum carries that along any length.
     """
-    place = [F.col("amount"), F.col("key")]
-    runs = _with_runs(rows).groupBy(*_RUN, "start", "end", "nearest_below", "nearest_above")
-    runs = runs.agg(
-        F.min(F.struct(*place)).alias("lowest"),
-        F.min_by(F.struct(*place), F.struct(-place[0], "key")).alias("highest"),
-    )
-    runs = stage(runs, "runs")
-    runs = stage(with_running_totals(runs, ["group"], [F.col("start")], {"n": F.lit(1)}), "runs")
-
-    def view(shift: int, near: str, far: str) -> Column:
-        run = F.struct(F.col(near).alias("row"), F.col(far).alias("beyond"), F.expr("end - start size"))
-        return F.struct((F.col("n") + shift).alias("border"), F.lit(shift).alias("at"), run.alias("run"))
-
-    views = {"under": 1, "low": 0, "high": -1, "over": -2}
-    sides = {True: ("highest", "nearest_below"), False: ("lowest", "nearest_above")}
-    borders = (
-        runs.select("group", F.inline(F.array(*[view(at, *sides[at >= 0]) for at in views.values()])))
-        .groupBy("group", "border")
-        .agg(*[F.max(F.when(F.col("at") == at, F.col("run"))).alias(n) for n, at in views.items()])
-        .dropna(subset=["low", "high"])
-    )
 
     def stance(own: str, partner: str, rival: str) -> Column:
         """0 if the row prefers its partner, 1 if it waits for its rival to be taken, else null."""
-        row, rivals = F.col(own)["row"], F.col(rival)
+        row, run = F.col(own)["row"], F.col(rival)
         wanted = _appeal(row, F.col(partner)["row"])
-        comes_next = (rivals["size"] == 1) & (wanted["gap"] <= _appeal(row, rivals["beyond"])["gap"])
-        return F.when(rivals.isNull() | (wanted < _appeal(row, rivals["row"])), 0).when(comes_next, 1)
+        comes_next = (run["size"] == 1) & (wanted["gap"] <= _appeal(row, run["beyond"])["gap"])
+        return F.when(run.isNull() | (wanted < _appeal(row, run["row"])), 0).when(comes_next, 1)
 
     below, above = F.col("below"), F.col("above")
-    couples = borders.select(
+    couples = _borders(rows).select(
         "group",
         "border",
         (F.col("border") % 2).alias("parity"),
@@ -207,6 +186,35 @@ def _settle_chains(rows: DataFrame) -> DataFrame:
     return _couples(rows.join(seats, "key"), ["group", "border"])
 
 
+def _borders(rows: DataFrame) -> DataFrame:
+    """Each numbered ``border`` with the runs ``under``, ``low``, ``high`` and ``over`` around it.
+
+    A run has its ``size``, its ``row`` nearest to the border, and the nearest row ``beyond`` it.
+    """
+    runs = _with_runs(rows).groupBy(*_RUN, "start", "end", "nearest_below", "nearest_above")
+    runs = stage(runs.agg(*_extremes()), "runs")
+    runs = stage(with_running_totals(runs, ["group"], [F.col("start")], {"n": F.lit(1)}), "runs")
+    from_above = "struct(highest AS row, nearest_below AS beyond, end - start AS size) AS seen"
+    from_below = "struct(lowest AS row, nearest_above AS beyond, end - start AS size) AS seen"
+    roles = {"under": 1, "low": 0, "high": -1, "over": -2}
+    views = [
+        f"struct(n + {shift} border, '{role}' role, {from_below if shift < 0 else from_above})"
+        for role, shift in roles.items()
+    ]
+    return (
+        runs.select("group", F.inline(F.array(*map(F.expr, views))))
+        .groupBy("group", "border")
+        .agg(*[F.max(F.when(F.col("role") == role, F.col("seen"))).alias(role) for role in roles])
+        .dropna(subset=["low", "high"])
+    )
+
+
+def _extremes() -> list[Column]:
+    """Aggregates: a run's ``lowest`` and ``highest`` row, the first by key of any equal ones."""
+    row, from_top = F.struct("amount", "key"), F.struct(-F.col("amount"), "key")
+    return [F.min(row).alias("lowest"), F.min_by(row, from_top).alias("highest")]
+
+
 def _appeal(row: Column, other: Column) -> Column:
     """How ``row`` ranks ``other`` as a partner; less is better."""
     return F.struct(F.abs(other["amount"] - row["amount"]).alias("gap"), other["key"].alias("key"))
@@ -253,10 +261,7 @@ def _with_runs(rows: DataFrame) -> DataFrame:
 def _runs(counted: DataFrame) -> DataFrame:
     """Each run with its two borders and the best row beyond either."""
     runs = counted.groupBy(*_RUN).agg(
-        (F.min("place") - 1).alias("start"),
-        F.max("place").alias("end"),
-        F.min(F.struct("amount", "key")).alias("lowest"),
-        F.min_by(F.struct("amount", "key"), F.struct(-F.col("amount"), "key")).alias("highest"),
+        (F.min("place") - 1).alias("start"), F.max("place").alias("end"), *_extremes()
     )
     below = runs.selectExpr("group", "end AS start", "highest AS nearest_below")
     above = runs.selectExpr("group", "start AS end", "lowest AS nearest_above")

@@ -46,8 +46,8 @@ def match_splits(
     hopeful = stage(sizes.where("old_rows * new_rows >= 2"), "documents")
     is_small = F.col("old_rows") + F.col("new_rows") <= most_lines
 
-    def in_line_order(on_side: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(on_side, F.struct("line", "amount"))))
+    def in_line_order(on_side: Column, name: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(on_side, F.struct("line", "amount")))).alias(name)
 
     def picked(role: str, if_split: str, if_merge: str) -> list[Column]:
         rows = F.when(F.col("kind") == "split", F.col(if_split)).otherwise(F.col(if_merge))
@@ -58,7 +58,7 @@ def match_splits(
     matches = (
         rows_with_keys(leftovers, hopeful.where(is_small), ["document"])
         .groupBy("document")
-        .agg(in_line_order(F.col(IS_OLD)).alias("olds"), in_line_order(~F.col(IS_OLD)).alias("news"))
+        .agg(in_line_order(F.col(IS_OLD), "olds"), in_line_order(~F.col(IS_OLD), "news"))
         .select("*", F.inline(found))
         .withColumn("part", F.explode_outer("parts"))
         .select(

@@ -148,7 +148,7 @@ def _crowd_patterns(crowd: Crowd, values: Sequence[str]) -> DataFrame:
 
     Both ways are exact, and each key takes the one that makes fewer rows.
     """
-    versions = stage(crowd.rows(values).groupBy("key", "identities").agg(*side_counts()), "versions")
+    versions = stage(crowd.rows(values).groupBy("key", "identities").agg(*side_counts()), "crowd")
     couples = F.count_if(F.col("old_rows") > 0).cast("double") * F.count_if(F.col("new_rows") > 0)
     is_varied = F.log2(couples / F.count("*")) > len(values)
     varied = stage(versions.groupBy("key").agg(is_varied.alias("varied")).where("varied"), "keys")

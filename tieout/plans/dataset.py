@@ -21,7 +21,7 @@ BASELINE_SOURCE = "ledger"
 COPY_VALUES = ("status", "quantity", "amount")
 NIGHTLY_VALUES = ("status", "amount")
 PAYMENT_KEY = ("payment_id",)
-PAYMENT_VALUES = ("amount", "fee_rate", "settled", "booked_at", "value_date", "batch_code", "approved")
+PAYMENT_VALUES = tuple("amount fee_rate settled booked_at value_date batch_code approved".split())
 
 _KEY_SCHEMA = "account_id bigint, doc_ref string, line_no int"
 _COPY_VALUES_SCHEMA = "status string, quantity int, amount decimal(18,2)"

@@ -46,7 +46,9 @@ def split_line_matching(spark: SparkSession, folder: str) -> DataFrame:
     return splits.match_splits(old, new, DOCUMENT, "line_no", "amount")
 
 
-def tiered_reconciliation(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
+def tiered_reconciliation(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """Every record of the snapshots once: matched by the strictest of five rules, or left over."""
     cleaned_ref = F.translate(F.trim("doc_ref"), ascii_lowercase, ascii_uppercase)
     tiers = [
@@ -56,7 +58,8 @@ def tiered_reconciliation(spark: SparkSession, folder: str, *, keep: str | None
         Tier("same_reference", ["doc_ref", "line_no"]),
         Tier("same_content", [ACCOUNT, "title", "amount", "due_date"]),
     ]
-    outcomes = reconcile_in_tiers(*snapshots(spark, folder), LINE, tiers, result_folder(spark, keep))
+    result_path = result_folder(spark, keep)
+    outcomes = reconcile_in_tiers(*snapshots(spark, folder), LINE, tiers, result_path)
     old, new = (
         [F.col(side)[name].alias(f"{side}_{name}") for name in (*KEY, "amount")]
         for side in ("old", "new")

@@ -60,7 +60,9 @@ def document_fingerprints(
     return fingerprints.compare_fingerprints(old, new, DOCUMENT)
 
 
-def integrity_regressions(spark: SparkSession, folder: str, *, keep: str | None = None) -> DataFrame:
+def integrity_regressions(
+    spark: SparkSession, folder: str, *, keep: str | None = None
+) -> DataFrame:
     """Each document's faults before and after the load: introduced, inherited or repaired."""
     rules = {
         "line_gap": integrity.numbering_gaps("line_no"),

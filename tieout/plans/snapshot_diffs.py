@@ -129,7 +129,7 @@ def diff_repeats_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_by_checksums(spark: SparkSession, folder: str) -> DataFrame:
-    """The diff of the notes, which are long and seldom edited, shuffling only the differing ones."""
+    """The diff of the notes, which are long and seldom edited, shuffling only edited ones."""
     noted = [side.where("note IS NOT NULL") for side in snapshots(spark, folder)]
     suspects = narrow_to_differences(*noted, KEY, ["note"])
     return variants.one_to_one_diff(*suspects, KEY, ["note"])

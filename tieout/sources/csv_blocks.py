@@ -56,7 +56,7 @@ class ParsedFiles:
 
 
 def file_lines(reader: DataFrameReader | DataStreamReader, path, only=None) -> DataFrame:
-    """The raw lines of the files at ``path``, or ``only`` those so named, for :func:`parse_lines`."""
+    """The raw lines, with their origin, of the files at ``path`` or ``only`` those so named."""
     lines, origin = reader.text(path, lineSep="\n"), F.col("_metadata")
     if only is not None:
         escaped_name = F.replace(origin["file_name"], F.lit("+"), F.lit("%2B"))
@@ -123,7 +123,7 @@ def _segments(blocks: DataFrame) -> DataFrame:
     headers = seams.where("seam = 0").select(FILE, F.col("text").alias("header"))
     # The header goes to the narrow table first, so that no file's blocks meet in one task.
     bodies = blocks.join(placed.select(_BLOCK).join(headers, FILE), _BLOCK)
-    bodies = bodies.where(last > first).withColumn("text", F.substring(data, first + 1, last - first))
+    bodies = bodies.where(last > first).withColumn("text", F.substr(data, first + 1, last - first))
     sewn = seams.withColumn("text", F.when(F.col("seam") > 0, F.col("text")).otherwise(F.lit(b"")))
     runaways = placed.where("runaway").select(FILE).distinct()
     return (
@@ -165,13 +165,13 @@ def _read_lines(
         block, serial = b"", 0
         for *_, text in runs:
             if len(block) >= block_bytes:
-                yield _block_row(schema, file, split, serial, block)
+                yield _block(schema, file, split, serial, block)
                 block, serial = b"", serial + 1
             block += text
         if whole and not serial:
             yield _parsed(schema, file, block, names)
         else:
-            yield _block_row(schema, file, split, serial, block)
+            yield _block(schema, file, split, serial, block)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple]:
@@ -207,9 +207,10 @@ def _parsed(schema: pa.Schema, file: int, text: bytes, names: Sequence[str]) ->
     return _rows(schema, file, **fields)
 
 
-def _block_row(schema: pa.Schema, file: int, split: int, serial: int, data: bytes) -> pa.RecordBatch:
+def _block(schema: pa.Schema, file: int, split: int, serial: int, data: bytes) -> pa.RecordBatch:
     cuts = {"outside": [record_cuts(data, False)], "inside": [record_cuts(data, True)]}
-    return _rows(schema, file, split=[split], serial=[serial], size=[len(data)], data=[data], **cuts)
+    place = {"split": [split], "serial": [serial], "size": [len(data)]}
+    return _rows(schema, file, data=[data], **place, **cuts)
 
 
 def _rows(schema: pa.Schema, file: int, **given) -> pa.RecordBatch:

@@ -33,7 +33,7 @@ def read_csv(spark: SparkSession, path: str, names: Sequence[str] | None = None)
 
     Each file's columns are found by its own header; ``names`` defaults to those of the first. The
     dialect is that of :mod:`tieout.functions.csv_dialect`. A file that is empty, undecodable or
-    wrongly quoted, has a record wider than its header, or lacks a column raises :class:`DamagedCsv`.
+    wrongly quoted, has too wide a record, or lacks a column raises :class:`DamagedCsv`.
     """
     lines = file_lines(spark.read, str(path))
     names = names or _first_header(lines, path)

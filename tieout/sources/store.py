@@ -84,14 +84,12 @@ class VersionedStore:
         return T.StructType.fromJson(self._table(table)["schema"])
 
     def read(self, table: str, hashes: DataFrame | None = None) -> DataFrame:
-        """The rows of ``table``; given a column of :func:`key_hash`, only those of their buckets."""
+        """The rows of ``table``; given a column of :func:`key_hash`, only those in its buckets."""
         parts = self._table(table)["parts"]
-        finest, folders = max(part["buckets"] for part in parts), []
-        wanted = range(finest)
+        finest, wanted = max(part["buckets"] for part in parts), None
         if hashes is not None and finest > 1:
             wanted = hashes.select(F.pmod(hashes[0], finest)).distinct().toArrow()[0].to_pylist()
-        for part in parts:
-            folders += _bucket_folders(self.path, part, wanted)
+        folders = _folders(self.path, parts, wanted)
         return self.spark.read.schema(self.schema(table)).parquet(*folders)
 
     def expired(self) -> list[str]:
@@ -174,14 +172,15 @@ class Step:
             return self._written
         for table in self.store.logs.keys() & self._tables.keys():
             self._merge(table)
-        limit, retired = self.manifest["number"] - self.store.keep_versions, self.manifest["retired"]
+        retired = self.manifest["retired"]
+        limit = self.manifest["number"] - self.store.keep_versions
         self.manifest["retired"] = {folder: at for folder, at in retired.items() if at > limit}
         return [folder for folder, at in retired.items() if at <= limit]
 
     def _merge(self, table: str) -> None:
         """Like the digits of a counter, eight folders of one level make one of the next."""
         parts, schema = self._tables[table]["parts"], self._tables[table]["schema"]
-        while len(parts) >= _MERGED_AT_ONCE and parts[-_MERGED_AT_ONCE]["level"] == parts[-1]["level"]:
+        while sum(part["level"] == parts[-1]["level"] for part in parts) >= _MERGED_AT_ONCE:
             merged = [parts.pop() for _ in range(_MERGED_AT_ONCE)]
             self._retire(merged)
             rows = self._scan(merged, T.StructType.fromJson(schema))
@@ -198,19 +197,17 @@ class Step:
         writer.parquet(folder)
         if part["buckets"] > 1:
             made = set(filesystem.list_names(rows.sparkSession, folder))
-            part["empty"] = [own for own in range(part["buckets"]) if f"{_BUCKET}={own}" not in made]
+            part["empty"] = [n for n in range(part["buckets"]) if f"{_BUCKET}={n}" not in made]
         return self._scan([part], rows.schema)
 
     def _scan(self, parts: Sequence[dict], schema: T.StructType) -> DataFrame:
-        path = self.store.path
-        folders = [own for part in parts for own in _bucket_folders(path, part, range(part["buckets"]))]
-        return self.store.spark.read.schema(schema).parquet(*folders)
+        return self.store.spark.read.schema(schema).parquet(*_folders(self.store.path, parts))
 
     def _add_part(self, table: str, schema: T.StructType | None, level: int = 0) -> dict:
         if table not in self.store.logs:
             self.clear(table)
         home = child(self.store.path, table)
-        name = filesystem.claim_folder(self.store.spark, home, f"{self.version:012d}").split("/")[-1]
+        *_, name = filesystem.claim_folder(self.store.spark, home, str(self.version)).split("/")
         part = {"folder": child(table, name), "level": level, "buckets": 1, "empty": []}
         entry = self._tables.setdefault(table, {"parts": []})
         entry.update(version=self.version, schema=schema and schema.jsonValue())
@@ -226,9 +223,13 @@ def _manifest_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _bucket_folders(path: str, part: dict, wanted: Sequence[int]) -> list[str]:
+def _folders(path: str, parts: Sequence[dict], wanted: list[int] | None = None) -> Iterator[str]:
     """Bucket counts are powers of two, so a bucket of a finer part lies within one of a coarser."""
-    if part["buckets"] == 1:
-        return [child(path, part["folder"])]
-    buckets = {bucket % part["buckets"] for bucket in wanted} - set(part["empty"])
-    return [child(path, part["folder"], f"{_BUCKET}={bucket}") for bucket in sorted(buckets)]
+    for part in parts:
+        size = part["buckets"]
+        if size == 1:
+            yield child(path, part["folder"])
+            continue
+        buckets = set(range(size) if wanted is None else [bucket % size for bucket in wanted])
+        for bucket in sorted(buckets.difference(part["empty"])):
+            yield child(path, part["folder"], f"{_BUCKET}={bucket}")

@@ -78,7 +78,8 @@ class ArrivingExportReport(_BaselineJob):
             raise DamagedCsv(problem, f"{path} was set aside: {problem}")
         old, arrived = self.store.read("baseline"), self.store.read("keys")
         if (version := self.store.last_version()) != self._closings.last_version():
-            pairs = pack(rows_without_keys(old, arrived, self.keys), self.keys, self.values, OLD_ROW)
+            unpaired = rows_without_keys(old, arrived, self.keys)
+            pairs = pack(unpaired, self.keys, self.values, OLD_ROW)
             pairs = pairs.withColumn(NEW_ROW, F.lit(None).cast(pairs.schema[OLD_ROW].dataType))
             with self._closings.commit(version) as step:
                 step.write("report", list_differences(pairs, self.keys, self.values, "type_first"))

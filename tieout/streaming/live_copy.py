@@ -71,7 +71,7 @@ class LiveCopy(StreamJob):
             step.write_all(updates=self._last_changes(batch.rows), quarantined_changes=rejected)
 
     def _is_due(self, batch: Batch, step: Step) -> bool:
-        """Rewriting the base waits until the updates are a share of it, so each pays a fixed cost."""
+        """The base waits until the updates are a share of it, so that each pays a fixed cost."""
         if step.version - (self.store.last_version("base") or 0) < self.compact_after:
             return False
         base, updates = (
