@@ -108,16 +108,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of three quarters of them."""
     docs = _documents(spark, folder).withColumn("held_out", _in_fold(2, of=4))
     labels = read_table(spark, folder, "labels").where(~_in_fold(2, of=4))
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled(docs, labels)))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_on_labels(docs, labels))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", "held_out", "score", predicted.alias("predicted"))
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` of the documents that have a ``toxic`` label, and that label."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-
-
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 

@@ -28,6 +28,7 @@ from tieout.llm.string_kernel import SubsequenceKernel
 from tieout.sources.scratch import short_lived_scratch, stage
 
 THRESHOLD = 0.3
+TEXTS_PER_LABEL = 2500
 _SENTENCE_WORDS = 16
 _KERNEL_BYTES = 1 << 12
 _NOMINEES_PER_TEXT = 4
@@ -61,22 +62,24 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     *,
-    texts_per_label: int = 2500,
+    texts_per_label: int = TEXTS_PER_LABEL,
     landmarks: int = 512,
     passes: int = 2,
+    toxic_share: float | None = None,
 ) -> ToxicityModel:
     """Learn from at most ``texts_per_label`` whole, distinct toxic texts and as many clean ones.
 
     Each of the ``passes`` picks the sentences that the machine so far finds most suspect, and
-    trains it anew. Rows with a null label are ignored. Without both labels, or without a word that
-    is commoner in toxic texts, the model gives every text the share of toxic rows (none: 0).
+    trains it anew. Scores are calibrated to ``toxic_share``, by default the share among all the
+    examples. Rows with a null label are ignored. Without both labels, or without a word that is
+    commoner in toxic texts, the model gives every text that share (no examples: 0).
     """
     labelled = examples.select(
         column(label_column).cast("boolean").alias("label"), text_of(text_column).alias("text")
     )
     with short_lived_scratch(examples.sparkSession):
         sample, sizes = labelled_sample(labelled, texts_per_label)
-        share = sizes.get(True, 0) / max(1, sum(sizes.values()))
+        share = toxic_share or sizes.get(True, 0) / max(1, sum(sizes.values()))
         kernel, suspicion = _landmarks(sample, landmarks) if len(sizes) == 2 else (None, None)
         if kernel is None:
             odds = max(share, 1e-300) / max(1 - share, 1e-300)
@@ -85,6 +88,34 @@ def fit_toxicity(
         return _calibrated(model, sample, share)
 
 
+def fit_on_labels(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "toxic",
+    *,
+    texts_per_label: int = TEXTS_PER_LABEL,
+    **options: int,
+) -> ToxicityModel:
+    """:func:`fit_toxicity` for labels in a table of their own, without shuffling any texts.
+
+    Twice ``texts_per_label`` ids of each label are drawn by their hash, and only those are
+    broadcast to fetch their texts. Labels of ids that ``docs`` lacks are ignored.
+    """
+    key, label = column(id_column).alias("id"), column(label_column).cast("boolean").alias("toxic")
+    texts = docs.select(key, column(text_column).alias("text"))
+    with short_lived_scratch(docs.sparkSession):
+        known = stage(labels.select(key, label).dropna().join(texts, "id", "left_semi"), "labels")
+        toxic, clean = (
+            known.where(F.col("toxic") == wanted).orderBy(F.xxhash64("id")).limit(2 * texts_per_label)
+            for wanted in (True, False)
+        )
+        examples = stage(texts.join(F.broadcast(toxic.union(clean)), "id"), "examples")
+        (share,) = known.agg(F.avg(F.col("toxic").cast("int"))).first()
+        return fit_toxicity(examples, texts_per_label=texts_per_label, toxic_share=share, **options)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """``docs`` with ``score``, the probability that the text is toxic.
 
