@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tieout.llm import language, packing, simhash, toxicity
 from tieout.llm.digest_index import DigestIndex
-from tieout.llm.plans import labelled
 from tieout.sources.scratch import rolling_stage, scratch_folder, short_lived_scratch
 from tieout.sources.tables import read_table
 
@@ -18,14 +17,14 @@ from tieout.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those in which no language is likelier than all others.
 
-    The languages are learned from ``lang``; if no row names one, no text is recognised.
+    The languages are learned from ``lang``; if no row names one, all texts with a letter stay.
     """
     return language.keep_languages(docs, language.fit_languages(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that a model of the labelled ones finds toxic; without labels, all stay."""
-    model = toxicity.fit_toxicity(labelled(docs, read_table(spark, sf_dir, "labels")))
+    model = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
