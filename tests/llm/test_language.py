@@ -64,7 +64,8 @@ def test_odd_rows_all_get_a_prediction(odd_docs, model):
     assert len(rows) == len(odd_rows())
     for text, predicted, score in rows:
         lettered = any(letter.isalpha() for letter in text or "")
-        assert 0 < score <= 1 and predicted in SYLLABLES if lettered else (predicted, score) == ("und", 0)
+        assert predicted in (SYLLABLES if lettered else ["und"])
+        assert 0 < score <= 1 if lettered else score == 0
     assert [predicted for _, predicted, _ in rows[12:18]] == ["en", "de", "de", "ru", "en", "en"]
 
 
@@ -81,5 +82,6 @@ def test_equal_languages_tie_towards_the_first(spark, vocabulary):
 
 def test_without_examples_nothing_is_recognised(no_docs, odd_docs, model, vocabulary):
     ignorant = fit_languages(no_docs, vocabulary=vocabulary)
-    assert_rows(identify(odd_docs, ignorant).select("lang_pred", "score").distinct(), [("und", 0.0)])
-    assert identify(no_docs, model).collect() == keep_languages(odd_docs, ignorant).collect() == []
+    assert set(rows_of(identify(odd_docs, ignorant).select("lang_pred", "score"))) == {("und", 0)}
+    assert_rows(keep_languages(odd_docs.where("doc_id < 4"), ignorant).select("text"), [("one",)])
+    assert identify(no_docs, model).collect() == []

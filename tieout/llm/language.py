@@ -83,7 +83,12 @@ def keep_languages(
     languages: list[str] | None = None,
     least_score: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, that :func:`identify` puts in one of ``languages`` (default: any)."""
+    """The rows, unchanged, that :func:`identify` puts in one of ``languages`` (default: any).
+
+    If any language will do and the model knows none, only the texts without a letter go.
+    """
+    if not languages and not model.languages:
+        return docs.where(text_of(text_column).rlike(r"\pL"))
     prediction = _prediction(text_of(text_column), model)
     wanted = [name for name in languages or model.languages if name != UNDETERMINED]
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= least_score))
