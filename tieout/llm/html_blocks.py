@@ -19,12 +19,14 @@ FEATURES = (
     "in_wordiest_container",
 )
 
-_PARENT_SHARE = 0.7
+# The words of a section also count for the container around it, and so does this share of those in
+# a division that serves as a paragraph.
+_DIVISION_SHARE = 0.9
 
 # Elements by their part in a page.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset(
-    "address blockquote caption dd dl dt figcaption li ol p pre summary table tbody th tr ul".split()
+    "address blockquote caption dd dl dt figcaption li ol p pre summary table th tr ul".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CONTAINERS = _FURNITURE | {*"article body center details div figure main section td".split()}
@@ -54,12 +56,15 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 
+# A container's tag, and where in the page it starts.
+_Container = tuple[str, int]
+
 
 class _Element(NamedTuple):
     """An open block element. ``mark`` is 2 within an article, and 1 within other main content."""
 
     tag: str
-    container: int
+    container: _Container
     furniture: str
     mark: int
 
@@ -77,16 +82,15 @@ def page_blocks(page: str) -> list[tuple[str, list[float]]]:
     Character references are decoded and white space is collapsed. Scripts, styles, comments and
     controls hold no text. Unclosed and stray tags are tolerated.
     """
-    parents: dict[int, int] = {}
+    parents: dict[_Container, _Container] = {}
     blocks = list(_flatten(page, parents))
     free = [block for block in blocks if not block.within.furniture]
     top_mark = max((block.within.mark for block in free), default=0)
     prose = Counter()
-    for _, words, link_density, (tag, container, _, _) in free:
-        prose[container] += words * (1 - link_density)
-        if tag == "div":
-            # Several of these side by side serve as paragraphs of the container around them.
-            prose[parents[container]] += _PARENT_SHARE * words * (1 - link_density)
+    for _, words, link_density, within in free:
+        prose[within.container] += words * (1 - link_density)
+        if share := within.container[0] == "section" or _DIVISION_SHARE * (within.tag == "div"):
+            prose[parents[within.container]] += share * words * (1 - link_density)
     wordiest = {container for container, _ in prose.most_common(1)}
     for container, parent in parents.items():
         if parent in wordiest:
@@ -103,7 +107,7 @@ def page_blocks(page: str) -> list[tuple[str, list[float]]]:
                 *shallow[place + 2],
                 (within.tag not in _CONTAINERS) + (within.tag in _HEADINGS) + (within.tag == "h1"),
                 int(bool(within.furniture)),
-                -1 if within.furniture or within.mark < top_mark else min(top_mark, 1),
+                -1 if within.furniture or within.mark < top_mark else top_mark,
                 -1 if within.furniture or within.container not in wordiest else stands_out,
             ],
         )
@@ -111,9 +115,9 @@ def page_blocks(page: str) -> list[tuple[str, list[float]]]:
     ]
 
 
-def _flatten(page: str, parents: dict[int, int]) -> Iterator[_Block]:
+def _flatten(page: str, parents: dict[_Container, _Container]) -> Iterator[_Block]:
     """The runs of text between block tags. Fills ``parents`` with each container's container."""
-    stack, depth = [_Element("body", -1, "", 0)], Counter()
+    stack, depth = [_Element("body", ("body", -1), "", 0)], Counter()
     parts, linked, in_link = [], 0, False
     for text, tag, markup in _tokens(page):
         parts.append(text := html.unescape(text))
@@ -168,7 +172,7 @@ def _opened(tag: str, markup: re.Match, outer: _Element) -> _Element:
         named = _FURNITURE_NAME.search(names) or _HIDDEN.search(attributes)
         furniture = named[0] if named else ""
     mark = 2 if tag == "article" else int(tag == "main" or bool(_CONTENT_NAME.search(names)))
-    container = markup.start() if tag in _CONTAINERS else outer.container
+    container = (tag, markup.start()) if tag in _CONTAINERS else outer.container
     return _Element(tag, container, furniture, max(mark, outer.mark))
 
 

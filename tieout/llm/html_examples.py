@@ -3,7 +3,7 @@
 The classifier sees only counts and structure, so the pages consist of numbered stand-in words.
 """
 
-from itertools import count
+from itertools import batched, count
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ _WRAPPERS = {
 _STYLES = ("elements", "classes", "mixed", "furnished", "anonymous", "flat")
 
 
-def labelled_pages(spark: SparkSession, pages: int = 360, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
     """``html`` and ``main_blocks``, the texts of the blocks that belong to the article."""
     chance = Random(seed)
     rows = [_Page(chance, _STYLES[page % len(_STYLES)]).compose() for page in range(pages)]
@@ -41,7 +41,7 @@ class _Page:
     def compose(self) -> tuple[str, list[str]]:
         above = self.some("masthead", "menu", "notice", "advert")
         middle = self.wrap("story", self.story()) + self.some("comments", "signup")
-        if self.style in ("elements", "mixed") and self.chance.random() < 0.4:
+        if self.style != "flat" and self.chance.random() < 0.35:
             middle = f"<main>{middle}</main>"
         below = self.some("sidebar", "advert", "footer")
         return f"<html><body>{above}{middle}{below}</body></html>", self.main_blocks
@@ -63,6 +63,8 @@ class _Page:
                 parts.append(self.wrap("advert", f"<p>{self.link(2, 9)}</p>"))
             elif extra == 4 and self.style in ("elements", "classes"):
                 parts.append(self.wrap("advert", self.furniture("advert")))
+        if self.style != "flat" and self.chance.random() < 0.2:
+            parts = [f"<section>{''.join(some)}</section>" for some in batched(parts, 3)]
         return "".join(parts)
 
     def content(self, tag: str, fewest: int, most: int) -> str:
@@ -81,7 +83,8 @@ class _Page:
         several = range(self.chance.randint(2, 6))
         match part:
             case "masthead":
-                tag, name = self.chance.choice(["h1", "div"]), self.chance.choice([self.link, self.words])
+                tag = self.chance.choice(["h1", "div"])
+                name = self.chance.choice([self.link, self.words])
                 return f"<{tag}>{name(1, 3)}</{tag}><p>{self.words(0, 7)}</p>"
             case "menu":
                 return f"<ul>{''.join(f'<li>{self.link(1, 2)}</li>' for _ in several)}</ul>"
