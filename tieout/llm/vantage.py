@@ -62,7 +62,8 @@ def overlapping_shards(fingerprints: DataFrame, distance: int, shard_size: int)
         F.when(away <= F.col("radius") + distance, F.xxhash64("shard", F.lit("inner"))),
         F.when(away > F.col("radius"), F.xxhash64("shard", F.lit("outer"))),
     )
-    placed = fingerprints.select(F.xxhash64(F.lit("root")).alias("shard"), "fingerprint").dropna()
+    root = F.xxhash64(F.lit("root")).alias("shard")
+    placed = next_level(fingerprints.select(root, "fingerprint").dropna())
     while True:
         rings = placed.groupBy("shard", away.alias("radius")).count()
         radii = next_radii(_balancing_radii(rings, distance, shard_size))
