@@ -20,7 +20,7 @@ SMALL = {"classes": 5, "clustered_words": 12, "pools": 7, "lexicon_words": 14}
 
 
 def tokens_of(text: str | None) -> list[str]:
-    return [*(word.decode() for word in re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())), ""]
+    return [*re.findall(r"[^ \t-\r]+", (text or "").encode().lower().decode()), ""]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def test_scores_of_any_rows_equal_a_plain_computation(spark, training, model):
     for _, text, _ in training:
         own = classes_of(model, tokens := tokens_of(text))
         steps.update(zip([0, *own], own))
-        members.update(group for word, group in dict(zip(tokens, own)).items() if word not in counts)
+        members.update(group for word, group in set(zip(tokens, own)) if word not in counts)
         counts.update(tokens)
     members[0], total = 0, counts.total()
     sizes = [sum(steps[one, other] for other in range(5)) for one in range(5)]
@@ -92,7 +92,8 @@ def test_held_out_sample_documents_score_better_than_by_unigrams(spark, data_dir
     total, expected = counts.total(), []
     for doc, own in tokens.items():
         base = sum(log10((counts[word] + 1) / (total + len(counts) + 1)) for word in own)
-        expected.append((doc, held_out[doc], len(own), sum(word in counts for word in own), total, base))
+        known = sum(word in counts for word in own)
+        expected.append((doc, held_out[doc], len(own), known, total, base))
     found = rows_of(plans.class_model_scores(spark, str(folder)))
     assert_rows([row[:6] for row in found], expected)
     assert sum(score - base for _, tested, *_, base, score, _ in found if tested) > 0

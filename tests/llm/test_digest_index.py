@@ -24,7 +24,8 @@ def test_the_sample_documents_match_sql(spark, sample_folder):
 def test_later_deliveries_yield_to_the_index_and_may_be_repeated(spark, index, tmp_path):
     first = documents(spark, [(1, "Abc", None), (2, "aBC", None), (3, "É", None)])
     second = documents(spark, [(4, "abc", None), (5, "é", None), (6, "é", None), (7, "abc ", None)])
-    assert_rows(index.add(first).select(VERDICT), [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)])
+    expected = [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)]
+    assert_rows(index.add(first).select(VERDICT), expected)
     expected = [(4, 2, 1, False), (5, 6, 2, False), (6, 6, 2, True), (7, 7, 1, True)]
     reopened = DigestIndex(spark, index.path, buckets=99)
     assert_rows(reopened.add(second).select(VERDICT), expected)

@@ -23,7 +23,7 @@ LAYOUTS = {
         </section></main><form>Sign up<button>Go</button></form><footer>{CHATTER}</footer>""",
     "classes": f"""<body class="has-sidebar"><div id="cookieBanner">{CHATTER}</div>
         <div class="page with-sidebar"><div class="post-body">{STORY}<div class="ad_slot">Buy</div>
-        </div><div class="sidebar">{CHATTER}</div><div class="comment-list">{CHATTER}</div></div>""",
+        </div><div class="sidebar">{CHATTER}</div><div class=comment-list>{CHATTER}</div></div>""",
     "anonymous": f"""<div class=a>{MENU}</div><div class=b>{STORY}</div>
         <div class=c><div>{CHATTER}</div><div>{CHATTER}</div></div><div>All rights kept</div>""",
     "in_a_form": f"<form><div>{MENU}</div><article>{STORY}</article><div>{CHATTER}</div></form>",

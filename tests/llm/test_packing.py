@@ -28,8 +28,8 @@ def plain_pieces(rows, capacity: int, name: str = BYTE_TOKENIZER) -> list[tuple]
 
 
 def assert_gapless(packed, capacity: int) -> int:
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    filled, places = defaultdict(int), rows_of(packed.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(places):
         assert offset == filled[sequence] and offset + length <= capacity
         filled[sequence] += length
     return len(filled)
@@ -85,7 +85,8 @@ def test_the_sample_documents_fill_nearly_the_fewest_sequences(spark, data_dir):
     folder = data_dir / "sf0.001"
     expected = plain_pieces(rows_of(run_sql(folder, "SELECT doc_id, text FROM documents")), 2048)
     packed = plans.packed_pieces(spark, str(folder))
-    assert_rows(packed.drop("sequence_id", "offset"), [(*own, crc32(ids)) for *own, ids in expected])
+    summed = [(*own, crc32(ids)) for *own, ids in expected]
+    assert_rows(packed.drop("sequence_id", "offset"), summed)
     assert assert_gapless(packed, 2048) <= sum(piece[3] for piece in expected) / 2048 + 2
 
 
@@ -101,7 +102,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(odd_docs):
 
 
 def test_a_length_that_most_pieces_have_is_packed_without_gaps(spark, tiny_slices):
-    pieces = spark.range(9000).selectExpr("id doc_id", "0 piece", "if(id < 6000, 3, id % 40 + 1) length")
+    length = "if(id < 6000, 3, id % 40 + 1) AS length"
+    pieces = spark.range(9000).selectExpr("id AS doc_id", "0 AS piece", length)
     assert assert_gapless(pack(pieces, 40), 40) <= 1.02 * (6000 * 3 + 3000 * 20.5) / 40
 
 

@@ -48,10 +48,8 @@ def test_the_kernel_counts_shared_subsequences_by_their_gaps():
         return sum(weight * features(other)[part] for part, weight in features(one).items())
 
     words, landmarks = ["nitwit", "nitxwit", "a", "banana", "болваан", "zzz"], [*INSULTS, "bandana"]
-    expected = [
-        [product(word, mark) / (product(word, word) * product(mark, mark)) ** 0.5 for mark in landmarks]
-        for word in words
-    ]
+    norm = {word: product(word, word) ** 0.5 for word in [*words, *landmarks]}
+    expected = [[product(a, b) / norm[a] / norm[b] for b in landmarks] for a in words]
     found = SubsequenceKernel(landmarks, degree=2)(pa.array([*words, ""]))
     assert found == pytest.approx(np.square([*expected, [0] * len(landmarks)]), abs=1e-6)
 
@@ -76,7 +74,8 @@ def test_the_machine_finds_the_widest_margin():
 )
 def test_disguised_insults_are_caught(spark, model, disguise):
     draw = random.Random(1)
-    assert min(scores(spark, model, [sentence(draw, disguise(word)) for word in INSULTS])) > THRESHOLD
+    texts = [sentence(draw, disguise(word)) for word in INSULTS]
+    assert min(scores(spark, model, texts)) > THRESHOLD
 
 
 def test_an_insult_counts_at_the_very_end_of_a_long_text(spark, model):

@@ -70,7 +70,8 @@ def test_odd_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp
 
     expected = []
     for page, _, html in rows:
-        payload, kind = (html or "").encode(), ("revisit", 5) if page in (1, 3) else ("response", None)
+        payload = (html or "").encode()
+        kind = ("revisit", 5) if page in (1, 3) else ("response", None)
         expected.append((page, len(payload), sha1(payload).hexdigest(), *kind))
     records = read_archives(spark, str(tmp_path))
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "original_page"]

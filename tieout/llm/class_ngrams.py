@@ -26,12 +26,12 @@ from tieout.sources.scratch import short_lived_scratch, stage
 _END = ""
 _ENDING_BYTES = 3
 _PARTS = ("n_tokens", "n_known", "unigram_score", "score", "rare")
-_PARTS_SCHEMA = "n_tokens long, n_known long, unigram_score double, score double, rare array<string>"
+_PART_TYPES = "n_tokens long, n_known long, unigram_score double, score double, rare array<string>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words and their counts, which every task holds, and how words are pooled."""
+    """The most frequent words and their counts, which every task holds, and the pooling."""
 
     words: pa.Array
     counts: np.ndarray
@@ -121,7 +121,8 @@ def fit_class_model(
     with short_lived_scratch(docs.sparkSession):
         neighbours = neighbour_counts(texts, clustered.sequence, lexicon.units, tokens)
         class_of, bigrams = cluster(stage(neighbours, "bigrams"), lexicon.units, classes, passes)
-    units, sizes = words.select(unit("word").alias("unit")).groupBy("unit").count().toArrow().columns
+    per_unit = words.select(unit("word").alias("unit")).groupBy("unit").count()
+    units, sizes = per_unit.toArrow().columns
     class_types = np.bincount(class_of[units.to_numpy()], sizes.to_numpy(), classes)
     return ClassModel(counts, tokens, types, lexicon, class_of, bigrams, class_types)
 
@@ -152,7 +153,7 @@ def score_texts(
         sums = [np.add.reduceat(term, starts) for term in terms]
         return pa.StructArray.from_arrays([np.diff(bounds) + 1, *sums, rare], _PARTS)
 
-    @F.arrow_udf(_PARTS_SCHEMA)
+    @F.arrow_udf(_PART_TYPES)
     def score_with_lexicon(texts: pa.Array) -> pa.Array:
         return batches.in_slices(score_slice, texts)
 

@@ -99,7 +99,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """A row per sequence: ``sequence_id``, its ``ids``, and its ``doc_ids`` with their ``lengths``."""
+    """A row per sequence: ``sequence_id``, its ``ids``, and its ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda done, more: F.concat(done, more))
     return (

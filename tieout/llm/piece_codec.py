@@ -145,9 +145,8 @@ class StreamingViterbi:
         alive = np.flatnonzero((node >= 0) & vocabulary.goes_on[node] & (stream < going_on))
         common = path[winner] | 1
         opened = self._opening(best[:going_on], common[:going_on])
-        self.window = [
-            np.concatenate([old[alive], new]) for old, new in zip((stream, node, score, path), opened)
-        ]
+        surviving = [own[alive] for own in (stream, node, score, path)]
+        self.window = list(map(np.concatenate, zip(surviving, opened)))
         np.bitwise_and.at(common, stream[alive], path[alive])
         converged = np.flatnonzero(common)
         lag = np.bitwise_count(~common[converged] & (common[converged] - 1))

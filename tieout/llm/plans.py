@@ -1,4 +1,4 @@
-"""The corpus operators, bound to a folder with ``documents``, ``labels``, ``pages``, ``embeddings``.
+"""The corpus operators, bound to the tables ``documents``, ``labels``, ``pages``, ``embeddings``.
 
 Plans that learn hold out a fold of the documents, so that their results can be judged on it.
 """

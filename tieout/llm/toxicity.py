@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import column
 from tieout.llm import batches
-from tieout.llm.linear import fit_linear, logistic, sigmoid, squared_hinge
+from tieout.llm.linear import fit_linear, logistic, squared_hinge
 from tieout.llm.rows import labelled_sample, text_of
 from tieout.llm.string_kernel import SubsequenceKernel
 from tieout.sources.scratch import short_lived_scratch, stage
@@ -108,8 +108,8 @@ def fit_on_labels(
     with short_lived_scratch(docs.sparkSession):
         known = stage(labels.select(key, label).dropna().join(texts, "id", "left_semi"), "labels")
         toxic, clean = (
-            known.where(F.col("toxic") == wanted).orderBy(F.xxhash64("id")).limit(2 * texts_per_label)
-            for wanted in (True, False)
+            known.where(wanted).orderBy(F.xxhash64("id")).limit(2 * texts_per_label)
+            for wanted in ("toxic", "NOT toxic")
         )
         examples = stage(texts.join(F.broadcast(toxic.union(clean)), "id"), "examples")
         (share,) = known.agg(F.avg(F.col("toxic").cast("int"))).first()
@@ -183,7 +183,7 @@ def _remembering(word_scores: WordScores) -> WordScores:
 
 
 def _evidence(text: Column, model: ToxicityModel) -> Column:
-    """The margins of the two most toxic sentences, levelled off so that a glaring one is no more."""
+    """The margins of the two most toxic sentences, levelled off so that none is overwhelming."""
 
     @F.arrow_udf("highest double, second double")
     def evidence(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
