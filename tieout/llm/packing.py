@@ -80,15 +80,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = plan_bins(dict(shares.groupBy("length").sum("count").head(capacity + 1)), capacity)
     slots = F.broadcast(small_table(spark, list(_slots(plan)), _SLOT_SCHEMA))
 
+    # A share covers a range of ranks, and so meets only the few slots within that range.
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("share"))
-    earlier = shares.select("length", "share", (so_far - F.col("count")).alias("earlier"))
+    own_slots = (
+        shares.withColumn("earlier", so_far - F.col("count"))
+        .join(slots, "length")
+        .where("first < earlier + count AND stop > earlier")
+    )
     within = Window.partitionBy("length", "share").orderBy("own.doc_id", "own.piece")
     ranked = rows.withColumn("place", F.row_number().over(within) - 1)
     rank = F.col("earlier") + F.col("place")
     turn = rank - F.col("first")
     return (
-        ranked.join(earlier, ["length", "share"])
-        .join(slots, "length")
+        ranked.join(own_slots, ["length", "share"])
         .where((rank >= F.col("first")) & (rank < F.col("stop")))
         .select(
             "own.*",
