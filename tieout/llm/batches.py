@@ -68,6 +68,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), bounds_of(filled)[lists.offsets.to_numpy()]
 
 
+def cut_long_words(words: pa.Array, bounds: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
+    """:func:`split_words` with any word of more than about ``size`` bytes counting as several."""
+    data, edges = flat_bytes(words)
+    parts = bounds_of(np.maximum(np.diff(edges) - 1, 0) // size + 1)
+    if parts[-1] == len(words):
+        return words, bounds
+    cuts = edges[owners(parts)] + size * places(parts)
+    while (within_character := data[cuts] >> 6 == 0b10).any():
+        cuts -= within_character
+    return from_bytes(data, np.append(cuts, len(data))).view(pa.large_string()), parts[bounds]
+
+
 def cut_before(
     data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
 ) -> tuple[pa.Array, np.ndarray]:

@@ -22,6 +22,7 @@ from tieout.sources.scratch import short_lived_scratch, stage
 
 UNDETERMINED = "und"
 _LATTICE_BYTES = 1 << 16
+_WORD_BYTES = 512
 # The probability that every language spreads evenly over the vocabulary.
 _EVEN_SHARE = 0.01
 
@@ -68,9 +69,10 @@ def fit_languages(
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """``docs`` with the likeliest language, ``lang_pred``, and its posterior, ``score``.
 
-    Whole texts are scored, whatever their length. A text that is null or has no letter, and any
-    text if the model knows no language, is ``und`` with score 0. Ties go to the language that
-    sorts first. Every row stays, and the two columns replace any of the same names.
+    Whole texts are scored, whatever their length; an unbroken run of letters counts as a word every
+    512 bytes. A text that is null or has no letter, and any text if the model knows no language, is
+    ``und`` with score 0. Ties go to the language that sorts first. Every row stays, repeated ones
+    too, and the two columns replace any of the same names.
     """
     return with_fields(docs, _prediction(text_of(text_column), model))
 
@@ -135,7 +137,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = batches.flat_bytes(texts)
     fold = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256)).lower()
     folded = batches.from_bytes(np.frombuffer(data.tobytes().translate(fold), np.uint8), bounds)
-    return batches.split_words(folded.view(pa.large_string()))
+    words, own = batches.split_words(folded.view(pa.large_string()))
+    return batches.cut_long_words(words, own, _WORD_BYTES)
 
 
 class _Lattice:

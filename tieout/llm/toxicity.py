@@ -30,6 +30,7 @@ from tieout.sources.scratch import short_lived_scratch, stage
 THRESHOLD = 0.3
 TEXTS_PER_LABEL = 2500
 _SENTENCE_WORDS = 16
+_WORD_BYTES = 64
 _KERNEL_BYTES = 1 << 12
 _NOMINEES_PER_TEXT = 4
 _SENTENCES_PER_TEXT = {False: 2, True: 4}
@@ -143,8 +144,9 @@ class _Sentences(NamedTuple):
 
 
 def _sentences(texts: pa.Array) -> _Sentences:
-    """Cut at line breaks and end marks; a long sentence counts as several of sixteen words."""
+    """Cut at line breaks and end marks; a very long sentence or word counts as several."""
     tokens, own = batches.split_words(pc.replace_substring(pc.ascii_lower(texts), "\n", ". "))
+    tokens, own = batches.cut_long_words(tokens, own, _WORD_BYTES)
     data, edges = batches.flat_bytes(tokens)
     opens = np.concatenate([[True], np.isin(data[edges[1:] - 1], list(b".!?"))])
     wordlike = np.array([code > 127 or chr(code).isalnum() for code in range(256)])[data]
@@ -308,8 +310,8 @@ def _labelled_sentences(
                 for texts in batches.slices(batch["text"].filter(pc.equal(batch["label"], toxic))):
                     split = _sentences(texts)
                     chosen, _, rank, sums = _most_suspect(split, scores_of(split.words), most)
-                    if toxic:
-                        chosen = chosen[(rank == 0) | (2 * sums > sums[np.arange(len(rank)) - rank])]
+                    worst = sums[np.arange(len(rank)) - rank]
+                    chosen = chosen[(rank == 0) | (2 * sums > worst)] if toxic else chosen
                     sentences = pa.ListArray.from_arrays(split.bounds.astype(np.int32), split.words)
                     for few in batches.slices(sentences.take(chosen), _KERNEL_BYTES // 4):
                         yield from examples(few, toxic)
