@@ -9,6 +9,7 @@ from tieout.llm import batches, rows
 
 def test_groups_beyond_the_broadcast_ones_are_attached_too(spark, monkeypatch):
     monkeypatch.setattr(rows, "_BROADCAST_GROUPS", 2)
+    monkeypatch.setattr(rows, "_LARGEST_GROUPS", 2)
     items = spark.range(100).selectExpr("nullif(bigint(sqrt(id)), 0) AS key", "id")
     groups = items.where("key <> 4").groupBy("key").count()
     assert_rows(rows.attach(items, groups, "key", "count"), items.join(groups, "key", "left"))
@@ -38,3 +39,10 @@ def test_a_full_memo_still_answers_rightly(monkeypatch):
     for letters in ("abab", "", "cdefgha", "hgab"):
         assert memo(pa.array(letters, pa.string())).to_pylist() == list(letters.upper())
     assert (asked.count("a"), asked.count("h")) == (1, 2)
+
+
+def test_long_words_are_cut_between_characters_and_lose_nothing():
+    words, bounds = batches.split_words(pa.array(["ab a日本語日本語", "", "12345678 123456789"]))
+    parts, own = batches.cut_long_words(words, bounds, 8)
+    assert parts.to_pylist() == ["ab", "a日本", "語日本", "語", "12345678", "12345678", "9"]
+    assert own.tolist() == [0, 4, 4, 7]

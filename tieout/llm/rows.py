@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import column, columns
 from tieout.sources.scratch import stage
 
-_BROADCAST_GROUPS = 1000
+_BROADCAST_GROUPS = 100_000
+_LARGEST_GROUPS = 1000
 _MOST_LABELS = 1000
 _ROWS_PER_STRATUM = 50
 
@@ -35,10 +36,12 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def attach(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Left-join ``rows`` with ``groups``, which has one row per ``key`` and its ``size`` in rows.
 
-    The thousand largest groups are broadcast, so their rows stay where they are, and no key that
-    is shuffled holds more than a thousandth of the rows. Both tables are read more than once.
+    ``groups`` is a stored table of a few short columns. If it has too many rows to broadcast, its
+    thousand largest groups still are, so no shuffled key holds over a thousandth of the rows.
     """
-    largest = F.broadcast(groups.orderBy(F.desc(size), key).limit(_BROADCAST_GROUPS))
+    if groups.count() <= _BROADCAST_GROUPS:
+        return rows.join(F.broadcast(groups), key, "left")
+    largest = F.broadcast(groups.orderBy(F.desc(size), key).limit(_LARGEST_GROUPS))
     others = rows.join(largest, key, "left_anti").join(groups, key, "left")
     return rows.join(largest, key).unionByName(others)
 
@@ -53,14 +56,15 @@ def one_per_group(
 ) -> DataFrame:
     """One row of ``docs`` for each ``group`` of ``eligible``, which names rows by ``row_key``.
 
-    Of rows with the same id and text, the one whose other columns come first as JSON stays.
+    Of rows with the same id and text, the one with the least hash of its other columns stays.
     """
     key, copy = spare_name(docs, "row_key"), spare_name(docs, "copy")
     chosen = eligible.groupBy(group).agg(F.min("row_key").alias(key)).select(key)
     others = F.to_json(F.struct(*columns(name for name in docs.columns if name != text_column)))
+    copies = Window.partitionBy(key).orderBy(F.xxhash64(others))
     return (
         docs.withColumn(key, row_key(id_column, text_column))
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+        .withColumn(copy, F.row_number().over(copies))
         .where(F.col(copy) == 1)
         .join(chosen, key, "left_semi")
         .select(*columns(docs.columns))

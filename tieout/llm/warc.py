@@ -14,6 +14,8 @@ from tieout.sources.tables import replacing
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + BLANK_LINE
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
+# A small payload is never revisited, but with this many copies it must not be shuffled to one task.
+_CROWDED = 1000
 
 
 def write_archives(
@@ -40,11 +42,11 @@ def write_archives(
         F.coalesce(column(url_column), F.lit(_NO_URL)).alias("url"),
         F.coalesce(column(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
+    original = F.max(F.when(F.octet_length("payload") >= revisit_bytes, F.col("page_id")))
     originals = stage(
-        rows.where(F.octet_length("payload") >= revisit_bytes)
-        .groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1),
+        rows.groupBy("digest")
+        .agg(original.alias("original"), F.count("*").alias("copies"))
+        .where(F.col("copies") > F.when(F.isnull("original"), _CROWDED).otherwise(1)),
         "originals",
     )
     revisit = F.coalesce(F.col("page_id") != F.col("original"), F.lit(False))
