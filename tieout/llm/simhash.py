@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from tieout.functions.columns import column
 from tieout.llm.components import component_roots
 from tieout.llm.rows import attach, one_per_group, row_key
-from tieout.llm.vantage import SHARD_SIZE, spanning_links
+from tieout.llm.vantage import spanning_links
 from tieout.sources.scratch import stage
 
 _SEED = 42
@@ -54,7 +54,7 @@ def near_duplicate_groups(
     *,
     shingle_words: int = 3,
     distance: int = 2,
-    shard_size: int = SHARD_SIZE,
+    shard_size: int | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``row_key``, ``fingerprint``, ``root`` and ``component_id``.
 

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.components import LINK_SCHEMA, contract
+from tieout.session import shuffle_partitions
 from tieout.sources.scratch import rolling_stage
 
-SHARD_SIZE = 1 << 16
+_SHARD_SIZES = 1 << 16, 1 << 22
 _LEAF_SIZE = 96
 # A split that leaves more than this share on one side only makes copies.
 _MOST_ON_A_SIDE = 0.95
 
 
-def near_pairs(fingerprints: DataFrame, distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+def near_pairs(fingerprints: DataFrame, distance: int, shard_size: int | None = None) -> DataFrame:
     """Every pair of the distinct ``fingerprint`` values within ``distance``: larger, smaller."""
 
     def search(shard: pa.Table) -> pa.Table:
@@ -34,7 +35,7 @@ def near_pairs(fingerprints: DataFrame, distance: int, shard_size: int = SHARD_S
 
 
 def spanning_links(
-    fingerprints: DataFrame, distance: int, shard_size: int = SHARD_SIZE
+    fingerprints: DataFrame, distance: int, shard_size: int | None = None
 ) -> DataFrame:
     """Links that connect just what :func:`near_pairs` connects, fewer than a shard has rows."""
 
@@ -47,12 +48,13 @@ def spanning_links(
     return shards.applyInArrow(search, LINK_SCHEMA)
 
 
-def overlapping_shards(fingerprints: DataFrame, distance: int, shard_size: int) -> DataFrame:
+def overlapping_shards(fingerprints: DataFrame, distance: int, shard_size: int | None) -> DataFrame:
     """``shard`` and ``fingerprint``, such that any two within ``distance`` share a shard.
 
     Shards above ``shard_size`` are split, level by level, at the radius that balances their sides.
     A shard's number is a hash, and serves as its vantage point. Each level copies about a tenth of
-    the rows per bit of ``distance``, so the method suits distances of up to three or four.
+    the rows per bit of ``distance``, so the method suits distances of up to three or four, and
+    shards are by default as large as the session's shuffle partitions and a task's memory allow.
     """
     spark = fingerprints.sparkSession
     next_level, next_radii = rolling_stage(spark, "shards"), rolling_stage(spark, "radii")
@@ -64,6 +66,8 @@ def overlapping_shards(fingerprints: DataFrame, distance: int, shard_size: int)
     )
     root = F.xxhash64(F.lit("root")).alias("shard")
     placed = next_level(fingerprints.select(root, "fingerprint").dropna())
+    share = placed.count() // shuffle_partitions(spark)
+    shard_size = shard_size or int(np.clip(share, *_SHARD_SIZES))
     while True:
         rings = placed.groupBy("shard", away.alias("radius")).count()
         radii = next_radii(_balancing_radii(rings, distance, shard_size))
