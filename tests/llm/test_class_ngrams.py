@@ -14,6 +14,7 @@ from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_rows, rows_of, run_sql
 from tieout.llm import exchange, plans
 from tieout.llm.class_ngrams import fit_class_model, score_texts
+from tieout.llm.saving import load_model, save_model
 
 KINDS = [["the", "a", "one"], ["cat", "dog", "owl", "fox", "hen"], ["runs", "eats", "sits", "naps"]]
 SMALL = {"classes": 5, "clustered_words": 12, "pools": 7, "lexicon_words": 14}
@@ -103,3 +104,9 @@ def test_an_empty_corpus_gives_a_usable_model(no_docs, odd_docs):
     ignorant = fit_class_model(no_docs, **SMALL)
     assert all(row.score < 0 == row.n_known for row in score_texts(odd_docs, ignorant).collect())
     assert score_texts(no_docs, ignorant).collect() == []
+
+
+def test_a_saved_model_scores_alike(spark, training, model, tmp_path):
+    save_model(spark, model, tmp_path)
+    docs = documents(spark, training[:20])
+    assert_rows(score_texts(docs, load_model(spark, tmp_path)), score_texts(docs, model))

@@ -11,6 +11,7 @@ from tieout.llm import plans
 from tieout.llm.html_blocks import FEATURES, page_blocks
 from tieout.llm.html_examples import labelled_pages
 from tieout.llm.html_text import Split, extract_text, fit_block_tree
+from tieout.llm.saving import load_model, save_model
 
 LONG = "The river rose through the night and by morning had covered both of the lower meadows. " * 3
 STORY = f"<h1>Flood</h1><p>{LONG}</p><p>No.</p><p>{LONG}See <a href=x>the map</a>.</p>"
@@ -93,3 +94,8 @@ def test_the_tree_follows_the_labels_that_it_is_given(spark):
     labelled = table(spark, [(page, ["d"]), (page, None), (None, [])], schema)
     assert fit_block_tree(labelled, leaf_blocks=1) == Split("words", 2.0, True, False)
     assert fit_block_tree(table(spark, [], schema)) is True
+
+
+def test_a_saved_tree_is_the_same(spark, tree, tmp_path):
+    save_model(spark, tree, tmp_path)
+    assert load_model(spark, tmp_path) == tree

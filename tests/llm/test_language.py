@@ -10,6 +10,7 @@ from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
 from tests.support import assert_rows, rows_of
 from tieout.llm import plans
 from tieout.llm.language import fit_languages, identify, keep_languages, log_likelihoods
+from tieout.llm.saving import load_model, save_model
 from tieout.sources.tables import read_table
 
 
@@ -85,3 +86,10 @@ def test_without_examples_nothing_is_recognised(no_docs, odd_docs, model, vocabu
     assert set(rows_of(identify(odd_docs, ignorant).select("lang_pred", "score"))) == {("und", 0)}
     assert_rows(keep_languages(odd_docs.where("doc_id < 4"), ignorant).select("text"), [("one",)])
     assert identify(no_docs, model).collect() == []
+
+
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    save_model(spark, model, tmp_path)
+    loaded, words = load_model(spark, tmp_path), pa.array(["thinking", "пронико"])
+    assert loaded.languages == model.languages
+    assert np.array_equal(log_likelihoods(words, loaded), log_likelihoods(words, model))

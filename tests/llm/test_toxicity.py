@@ -12,6 +12,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows, rows_of, table
 from tieout.llm import plans
 from tieout.llm.linear import fit_linear, squared_hinge
+from tieout.llm.saving import load_model, save_model
 from tieout.llm.string_kernel import SubsequenceKernel
 from tieout.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
 from tieout.sources.tables import read_table
@@ -108,3 +109,9 @@ def test_odd_rows_are_scored_and_clean_ones_stay_unchanged(spark, odd_docs, no_d
 def test_without_telling_examples_every_text_gets_the_share_of_toxic_ones(spark, rows, share):
     ignorant = fit_toxicity(table(spark, rows, EXAMPLE_SCHEMA))
     assert scores(spark, ignorant, ["", "nitwit"]) == pytest.approx([share] * 2)
+
+
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    save_model(spark, model, tmp_path)
+    texts = ["a nitwit", "fine words"]
+    assert scores(spark, load_model(spark, tmp_path), texts) == scores(spark, model, texts)
