@@ -5,13 +5,17 @@ columns) and ``labels`` (doc_id, toxic). Every stage but the last returns some o
 unchanged. No stage needs ids to be unique or texts to be present, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm import language, packing, simhash, toxicity
 from tieout.llm.digest_index import DigestIndex
+from tieout.session import build_session
+from tieout.sources.filesystem import check_apart
 from tieout.sources.scratch import rolling_stage, scratch_folder, short_lived_scratch
-from tieout.sources.tables import read_table
+from tieout.sources.tables import read_table, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with short_lived_scratch(spark):
             docs = next_table(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write one row for each packed sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to write the sequences; earlier ones are replaced")
+    options, spark = parser.parse_args(), build_session()
+    check_apart(spark, options.output, [options.folder])
+    write_table(packing.assemble(run(spark, options.folder)), options.output)
+
+
+if __name__ == "__main__":
+    main()
