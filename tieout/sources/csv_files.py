@@ -75,7 +75,7 @@ def write_csv_file(rows: DataFrame, path: str, position: str | None = None) -> D
     if filesystem.is_folder(spark, path):
         raise ValueError(f"{path} is a folder, but the report is a single file")
     source = path
-    with filesystem.temporary_folder(spark, filesystem.parent(spark, path), "draft") as draft:
+    with filesystem.temporary_folder(spark, filesystem.parent(spark, path), "_draft") as draft:
         whole = filesystem.can_concat(spark, draft) and _joined_in_place(rows, draft)
         if not whole:
             source = filesystem.child(scratch_folder(spark, "csv"), "pieces")
