@@ -205,7 +205,7 @@ def test_a_sample_of_other_tables_loses_no_rows(lopsided, tiny_slices):
 
 
 def test_negative_zero_prints_alike_under_a_crowded_key(spark, any_slicing):
-    old = spark.range(12).selectExpr("1 AS key", "if(id < 9, -0.0D, 0.0D) AS rate")
+    old = spark.range(12).selectExpr("1 AS key", "(id - 8.5D) * 0D AS rate")
     new = spark.range(10).selectExpr("1 AS key", "1.0D AS rate")
     printed = tieout.diff(old, new, ["key"], ["rate"]).groupBy("old_value").count()
     assert_rows(printed, [("-0.0", 90), ("0.0", 30)])
