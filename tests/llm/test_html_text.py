@@ -27,6 +27,7 @@ LAYOUTS = {
         </div><div class="sidebar">{CHATTER}</div><div class=comment-list>{CHATTER}</div></div>""",
     "anonymous": f"""<div class=a>{MENU}</div><div class=b>{STORY}</div>
         <div class=c><div>{CHATTER}</div><div>{CHATTER}</div></div><div>All rights kept</div>""",
+    "many_articles": f"<article>{STORY}</article><div><article>{CHATTER * 20}</article></div>",
     "in_a_form": f"<form><div>{MENU}</div><article>{STORY}</article><div>{CHATTER}</div></form>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights kept</table>",
 }

@@ -22,6 +22,8 @@ FEATURES = (
 # The words of a section also count for the container around it, and so does this share of those in
 # a division that serves as a paragraph.
 _DIVISION_SHARE = 0.9
+# What a container's words weigh if it is an article or holds a headline: neither, one, or both.
+_CUE_WEIGHTS = (1, 3, 100)
 
 # Elements by their part in a page.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -42,7 +44,8 @@ _FURNITURE_NAME = re.compile(
     r"|newsletter|notice|pagination|popup|promo|related|replies|reply|share|side|sidebar|social"
     r"|sponsor\w*|subscribe|toolbar|topbar|widget)\b"
 )
-_CONTENT_NAME = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
+_ARTICLE_NAME = re.compile(r"\b(?:article|entry|post|story)\b")
+_CONTENT_NAME = re.compile(r"\b(?:content|main)\b")
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _STATE_NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_][\w-]*")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*none""", re.I)
@@ -67,6 +70,7 @@ class _Element(NamedTuple):
     container: _Container
     furniture: str
     mark: int
+    article: _Container | None
 
 
 class _Block(NamedTuple):
@@ -84,20 +88,16 @@ def page_blocks(page: str) -> list[tuple[str, list[float]]]:
     """
     parents: dict[_Container, _Container] = {}
     blocks = list(_flatten(page, parents))
-    free = [block for block in blocks if not block.within.furniture]
-    top_mark = max((block.within.mark for block in free), default=0)
-    prose = Counter()
-    for _, words, link_density, within in free:
-        prose[within.container] += words * (1 - link_density)
-        if share := within.container[0] == "section" or _DIVISION_SHARE * (within.tag == "div"):
-            prose[parents[within.container]] += share * words * (1 - link_density)
-    wordiest = {container for container, _ in prose.most_common(1)}
-    for container, parent in parents.items():
-        if parent in wordiest:
-            wordiest.add(container)
+    wordiest = _wordiest(blocks, parents)
+    core = [own for *_, own in blocks if own.container in wordiest and not own.furniture]
+    top_mark, articles = max((own.mark for own in core), default=0), {own.article for own in core}
     # If it takes in the whole page, that container says nothing about a block.
     stands_out = int(any(block.within.container not in wordiest for block in blocks))
     shallow = [(0, 0), *[(block.words, block.link_density) for block in blocks], (0, 0)]
+
+    def is_marked(within: _Element) -> bool:
+        return not within.furniture and within.mark >= top_mark and within.article in articles
+
     return [
         (
             text,
@@ -107,7 +107,7 @@ def page_blocks(page: str) -> list[tuple[str, list[float]]]:
                 *shallow[place + 2],
                 (within.tag not in _CONTAINERS) + (within.tag in _HEADINGS) + (within.tag == "h1"),
                 int(bool(within.furniture)),
-                -1 if within.furniture or within.mark < top_mark else top_mark,
+                top_mark if is_marked(within) else -1,
                 -1 if within.furniture or within.container not in wordiest else stands_out,
             ],
         )
@@ -115,9 +115,34 @@ def page_blocks(page: str) -> list[tuple[str, list[float]]]:
     ]
 
 
+def _wordiest(blocks: list[_Block], parents: dict[_Container, _Container]) -> set[_Container]:
+    """The container with the most words outside links and furniture, and those within it."""
+    prose, headlined = Counter(), set()
+    for _, words, link_density, within in blocks:
+        if within.furniture:
+            continue
+        homes = [(within.article or within.container, 1)]
+        if within.tag == "div" and not within.article:
+            homes.append((parents[within.container], _DIVISION_SHARE))
+        homes += [(parents[home], share) for home, share in homes if home[0] == "section"]
+        for home, share in homes:
+            prose[home] += share * words * (1 - link_density)
+        if within.tag == "h1":
+            headlined.update(home for home, _ in homes)
+
+    def weighted(own: _Container) -> float:
+        return prose[own] * _CUE_WEIGHTS[(own in headlined) + (own[0] == "article")]
+
+    found = {max(prose, key=weighted, default=None)}
+    for container, parent in parents.items():
+        if parent in found:
+            found.add(container)
+    return found
+
+
 def _flatten(page: str, parents: dict[_Container, _Container]) -> Iterator[_Block]:
     """The runs of text between block tags. Fills ``parents`` with each container's container."""
-    stack, depth = [_Element("body", ("body", -1), "", 0)], Counter()
+    stack, depth = [_Element("body", ("body", -1), "", 0, None)], Counter()
     parts, linked, in_link = [], 0, False
     for text, tag, markup in _tokens(page):
         parts.append(text := html.unescape(text))
@@ -171,9 +196,12 @@ def _opened(tag: str, markup: re.Match, outer: _Element) -> _Element:
     elif not furniture and attributes and tag not in _HEADINGS:
         named = _FURNITURE_NAME.search(names) or _HIDDEN.search(attributes)
         furniture = named[0] if named else ""
-    mark = 2 if tag == "article" else int(tag == "main" or bool(_CONTENT_NAME.search(names)))
+    may_be_named = tag in _CONTAINERS and not outer.article
+    is_article = tag == "article" or (may_be_named and _ARTICLE_NAME.search(names))
+    mark = 2 if is_article else int(tag == "main" or bool(_CONTENT_NAME.search(names)))
     container = (tag, markup.start()) if tag in _CONTAINERS else outer.container
-    return _Element(tag, container, furniture, max(mark, outer.mark))
+    article = container if is_article else outer.article
+    return _Element(tag, container, furniture, max(mark, outer.mark), article)
 
 
 def _names(attributes: str) -> str:

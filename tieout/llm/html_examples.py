@@ -94,8 +94,10 @@ class _Page:
                 teasers = "".join(f"<li>{self.link(3, 10)}</li>" for _ in several)
                 return f"<h3>{self.words(1, 3)}</h3><ul>{teasers}</ul><p>{self.words(4, 25)}</p>"
             case "comments":
-                said = (f"<p>{self.link(1, 2)}</p><p>{self.words(2, 45)}</p>" for _ in several)
-                return f"<h3>{self.words(1, 2)}</h3>" + "".join(f"<div>{own}</div>" for own in said)
+                said = (f"<p>{self.link(1, 2)}</p><p>{self.words(2, 70)}</p>" for _ in several)
+                tag = self.chance.choice(["div", "article"]) if self.style == "mixed" else "div"
+                heading = f"<h3>{self.words(1, 2)}</h3>"
+                return heading + "".join(f"<{tag}>{own}</{tag}>" for own in said)
             case "footer":
                 return f"{self.words(2, 25)}<div>{self.link(0, 4)}</div>"
         return f"<div>{self.words(2, 30)}</div>"

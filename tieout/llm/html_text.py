@@ -45,7 +45,7 @@ def fit_block_tree(
     *,
     most_blocks: int = 50_000,
     depth: int = 8,
-    leaf_blocks: int = 8,
+    leaf_blocks: int = 20,
 ) -> Split | bool:
     """Grow a tree on pages that list the texts of their main blocks; a null list is no label.
 
