@@ -1,6 +1,7 @@
 """Reading raw CSV fields: missing values, numbers and dates. Nothing is ever trimmed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,13 +76,8 @@ def plain_number(field: Column) -> Column:
     )
 
 
-def decimal_spelling(field: Column) -> Column:
-    """:func:`plain_number` of an integer or a plain decimal; null for any other field."""
-    return F.when(is_number(field), plain_number(field))
-
-
 def number_spelling(field: Column) -> Column:
-    """The same, also for +5, .5 and 1e3; null unless it fits decimal(38,18) without rounding."""
+    """:func:`plain_number`, also of +5, .5 and 1e3; null unless decimal(38,18) holds it exactly."""
     whole, fraction, exponent = (F.regexp_extract(field, _ANY_NUMBER, part) for part in (1, 2, 3))
     significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
@@ -105,6 +101,19 @@ def instant_spelling(field: Column) -> Column:
     return F.regexp_replace(padded, r"(:[0-9]{2})\.?([0-9]{6})0*\z", "$1.$2")
 
 
+class Spelling(NamedTuple):
+    """A kind of field: whether a field ``is_one``, and its ``printed`` form, equal for equals."""
+
+    is_one: Callable[[Column], Column]
+    printed: Callable[[Column], Column]
+
+
+DECIMALS = Spelling(is_number, plain_number)
+NUMBERS = Spelling(lambda field: number_spelling(field).isNotNull(), number_spelling)
+BOOLEANS = Spelling(lambda field: boolean_spelling(field).isNotNull(), boolean_spelling)
+INSTANTS = Spelling(lambda field: instant_spelling(field).isNotNull(), instant_spelling)
+
+
 def read_field(field: Column, data_type: T.DataType) -> Column:
     """The field as ``data_type``; null if it is empty, misspelt or would have to be rounded."""
     if isinstance(data_type, T.DateType):

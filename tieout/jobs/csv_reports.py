@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.functions import fields
 from tieout.functions.columns import column
 from tieout.operators.diff import PREVIEW_ROWS, diff, sorted_diff
-from tieout.operators.exports import Spelling, shared_spellings, with_nulls
+from tieout.operators.exports import shared_spellings, with_nulls
 from tieout.session import side_by_side
 from tieout.sources import filesystem
 from tieout.sources.csv_files import read_csv, write_csv_file, write_csv_folder
@@ -19,7 +19,7 @@ from tieout.validation import check_columns
 _log = logging.getLogger(__name__)
 
 DEFAULT_RESULT_PATH = "comparison_results.csv"
-_NUMBERS = (fields.decimal_spelling, fields.number_spelling)
+_NUMBERS = (fields.DECIMALS, fields.NUMBERS)
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class ReportStyle:
     layout: str
     null_safe_keys: bool = False
     missing_tokens: Sequence[str] = ()
-    inferred: Sequence[Spelling] = ()
+    inferred: Sequence[fields.Spelling] = ()
     ordered: bool = False
     single_file: bool = False
     preview: bool = False
@@ -52,15 +52,13 @@ STYLES = {
         "type_first",
         null_safe_keys=True,
         missing_tokens=fields.MISSING_VALUE_TOKENS,
-        inferred=[fields.decimal_spelling],
+        inferred=[fields.DECIMALS],
         ordered=True,
         single_file=True,
     ),
-    "typed_cell": ReportStyle("cell", "columns", inferred=[fields.decimal_spelling]),
+    "typed_cell": ReportStyle("cell", "columns", inferred=[fields.DECIMALS]),
     "inferred_cell": ReportStyle(
-        "cell",
-        "columns",
-        inferred=[fields.number_spelling, fields.boolean_spelling, fields.instant_spelling],
+        "cell", "columns", inferred=[fields.NUMBERS, fields.BOOLEANS, fields.INSTANTS]
     ),
     "key_presence": ReportStyle("key_presence", "type_first", preview=True),
     "all_cells": ReportStyle("all_cells", "key_first", preview=True),
@@ -111,7 +109,7 @@ def _compare(
         old, new = (with_nulls(side, style.missing_tokens) for side in (old, new))
     if spellings := shared_spellings(old, new, style.inferred):
         _log.info("comparing %s by value", list(spellings))
-        respelt = {name: spell(column(name)) for name, spell in spellings.items()}
+        respelt = {name: own.printed(column(name)) for name, own in spellings.items()}
         old, new = (side.withColumns(respelt) for side in (old, new))
     options = {"rule": style.rule, "layout": style.layout, "null_safe_keys": style.null_safe_keys}
     if not style.ordered:

@@ -1,6 +1,6 @@
 """Checks of text exports: what types their fields have, and whether they match their table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import compress, product
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +9,13 @@ from pyspark.sql import types as T
 
 from tieout.functions import fields
 from tieout.functions.columns import column, columns, names_where
+from tieout.functions.fields import Spelling
 from tieout.operators.pairing import stack_sides, union_all
 from tieout.operators.rows import unkeyed_diff
 from tieout.validation import check_names
 
 _FIELD_CLASSES = ("empty", "token", "integer", "decimal", "date", "text")
 
-Spelling = Callable[[Column], Column]
-
 
 def with_nulls(export: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
     """The export with empty fields, and any of ``tokens``, turned into nulls."""
@@ -28,14 +27,11 @@ def with_nulls(export: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
 def shared_spellings(
     old: DataFrame, new: DataFrame, spellings: Sequence[Spelling]
 ) -> dict[str, Spelling]:
-    """For each text column, the first of ``spellings`` that reads all its fields on both sides.
-
-    A spelling prints equal values alike, and gives null for a field of another kind.
-    """
+    """For each text column, the first of ``spellings`` that reads all its fields on both sides."""
     trials = list(product(old.columns, reversed(spellings)))
     if not trials:
         return {}
-    reads_all = [F.count(spell(column(name))) == F.count(column(name)) for name, spell in trials]
+    reads_all = [F.every(column(name).isNull() | own.is_one(column(name))) for name, own in trials]
     return dict(compress(trials, stack_sides(old, new, old.columns).agg(*reads_all).first()))
 
 

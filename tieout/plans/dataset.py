@@ -43,8 +43,8 @@ def exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def lay_out_as_csv(export: DataFrame, path: str) -> str:
-    """Write an export's fields, unchanged, as header CSV files: at least one file per core."""
-    cores = export.sparkSession.sparkContext.defaultParallelism
+    """Write an export's fields, unchanged, as header CSV files: enough for half of the cores."""
+    cores = max(1, export.sparkSession.sparkContext.defaultParallelism // 2)
     write_csv_folder(export, path, rows_per_file=export.count() // cores + 1)
     return path
 

@@ -44,16 +44,23 @@ class ParsedFiles:
 
     Attributes:
         records: the wanted columns, and ``_file``. A damaged file may have some records here.
-        files: ``_file`` and ``path``, with the ``problem`` and its ``detail`` if it is damaged.
+        notices: the rows that name a file, or a problem with one.
         count: the number of files.
         has_damage: whether any file has a problem.
     """
 
     records: DataFrame
-    files: DataFrame
+    notices: DataFrame
     count: int
     has_damage: bool
 
+    @property
+    def files(self) -> DataFrame:
+        """``_file`` and ``path``, with the ``problem`` and its ``detail`` if it is damaged."""
+        damage = F.min(F.when(F.col("problem").isNotNull(), F.struct("problem", "detail")))
+        found = self.notices.groupBy(FILE).agg(F.max("path").alias("path"), damage.alias("damage"))
+        return found.select(FILE, "path", "damage.*")
+
 
 def file_lines(reader: DataFrameReader | DataStreamReader, path, only=None) -> DataFrame:
     """The raw lines, with their origin, of the files at ``path`` or ``only`` those so named."""
@@ -97,12 +104,10 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> ParsedFiles:
     if seen["data"]:
         rest, later = staged(_segments(parsed.where("size IS NOT NULL")), _read_segments)
         parsed, has_damage = parsed.union(rest), has_damage or later["problem"] > 0
-    about_file = F.expr("path IS NOT NULL OR problem IS NOT NULL")
-    records = parsed.where(~about_file & F.col("size").isNull()).select(*fields, FILE)
-    damage = F.min(F.when(F.col("problem").isNotNull(), F.struct("problem", "detail")))
-    files = parsed.where(about_file).groupBy(FILE).agg(F.max("path"), damage.alias("damage"))
-    files = files.toDF(FILE, "path", "damage").select(FILE, "path", "damage.*")
-    return ParsedFiles(records.toDF(*names, FILE), files, seen["path"], has_damage)
+    records = parsed.where("coalesce(path, problem) IS NULL AND size IS NULL")
+    records = records.selectExpr(*fields, FILE).toDF(*names, FILE)
+    notices = parsed.where("path IS NOT NULL OR problem IS NOT NULL")
+    return ParsedFiles(records, notices, seen["path"], has_damage)
 
 
 def _segments(blocks: DataFrame) -> DataFrame:
