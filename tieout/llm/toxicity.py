@@ -34,9 +34,10 @@ _WORD_BYTES = 64
 _KERNEL_BYTES = 1 << 12
 _NOMINEES_PER_TEXT = 4
 _SENTENCES_PER_TEXT = {False: 2, True: 4}
-# The weight of the mean loss against the width of the margin, and a disguised copy's part in it.
-_SVM_COST = 25_000
-_DISGUISED_WEIGHT = 0.1
+# The cost of a sentence on the wrong side of the margin, by the number of toxic sentences: a few
+# must be fitted more closely than many. A disguised copy costs a share of it.
+_SVM_COSTS = {200: 30.0, 800: 3.0}
+_DISGUISED_SHARE = 0.1
 _CALIBRATION_COST = 3.0
 
 WordScores = Callable[[pa.Array], np.ndarray]
@@ -274,11 +275,12 @@ def _train_machine(
     whitening = (axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])).astype(np.float32)
     hard = np.zeros((0, whitening.shape[1]), np.float32)
     for _ in range(max(1, passes)):
-        similarities, toxic, costs = _labelled_sentences(sample, kernel, word_scores)
+        similarities, toxic, disguised = _labelled_sentences(sample, kernel, word_scores)
         features = np.vstack([similarities @ whitening, hard])
         toxic = np.pad(toxic, (0, len(hard)))
-        costs = np.pad(costs, (0, len(hard)), constant_values=1)
-        weights, bias = fit_linear(features, toxic, _SVM_COST * costs / costs.sum(), squared_hinge)
+        cost = np.interp(disguised.sum(), list(_SVM_COSTS), list(_SVM_COSTS.values()))
+        costs = cost * np.where(np.pad(disguised, (0, len(hard))), _DISGUISED_SHARE, 1)
+        weights, bias = fit_linear(features, toxic, costs, squared_hinge)
         hard = features[~toxic & (features @ weights.astype(np.float32) + bias > -1)]
         model = ToxicityModel(kernel, whitening @ weights, bias)
         word_scores = model.word_scores
@@ -288,7 +290,7 @@ def _train_machine(
 def _labelled_sentences(
     sample: DataFrame, kernel: SubsequenceKernel, word_scores: WordScores
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Similarities to the landmarks, label and cost of the few most suspect sentences of each text.
+    """Similarities to the landmarks, label and disguise of each text's most suspect sentences.
 
     A toxic text gives only those at least half as suspect as its worst. Each comes as it is and
     with a stray character in every word, which teaches the machine such disguises.
@@ -297,11 +299,11 @@ def _labelled_sentences(
     def examples(sentences: pa.ListArray, toxic: bool) -> Iterator[pa.RecordBatch]:
         words = _plain(sentences.flatten())
         starts = batches.bounds_of(sentences.value_lengths().to_numpy())[:-1]
-        yield _examples(np.add.reduceat(kernel(words), starts), toxic, 1.0)
+        yield _examples(np.add.reduceat(kernel(words), starts), toxic, disguised=False)
         if toxic:
             halves = [(word, len(word) // 2) for word in words.to_pylist()]
             disguised = pa.array([f"{word[:at]}*{word[at:]}" for word, at in halves], pa.string())
-            yield _examples(np.add.reduceat(kernel(disguised), starts), toxic, _DISGUISED_WEIGHT)
+            yield _examples(np.add.reduceat(kernel(disguised), starts), toxic, disguised=True)
 
     def describe(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores_of = _remembering(word_scores)
@@ -316,17 +318,17 @@ def _labelled_sentences(
                     for few in batches.slices(sentences.take(chosen), _KERNEL_BYTES // 4):
                         yield from examples(few, toxic)
 
-    schema = "similarities binary, toxic boolean, cost double"
+    schema = "similarities binary, toxic boolean, disguised boolean"
     found = sample.mapInArrow(describe, schema).toArrow().sort_by("similarities")
     data, _ = batches.flat_bytes(found["similarities"].combine_chunks())
     similarities = data.view(np.float16).reshape(-1, len(kernel.landmarks)).astype(np.float32)
-    return similarities, found["toxic"].to_numpy(), found["cost"].to_numpy()
+    return similarities, found["toxic"].to_numpy(), found["disguised"].to_numpy()
 
 
-def _examples(similarities: np.ndarray, toxic: bool, cost: float) -> pa.RecordBatch:
+def _examples(similarities: np.ndarray, toxic: bool, disguised: bool) -> pa.RecordBatch:
     rows = pa.array([row.tobytes() for row in similarities.astype(np.float16)], pa.binary())
-    fields = [rows, np.full(len(rows), toxic), np.full(len(rows), cost)]
-    return pa.record_batch(fields, ["similarities", "toxic", "cost"])
+    fields = [rows, np.full(len(rows), toxic), np.full(len(rows), disguised)]
+    return pa.record_batch(fields, ["similarities", "toxic", "disguised"])
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame, share: float) -> ToxicityModel:
