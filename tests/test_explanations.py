@@ -79,7 +79,7 @@ def test_a_difference_is_traced_to_the_last_change_that_altered_it(spark):
 def test_checksums_leave_few_rows_of_nearly_equal_tables_to_compare(spark):
     old = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "string(id) AS value")
     new = old.where("value != '7'").replace({"0": "zero", "9": "nine"}).union(old.where("key = 5"))
-    suspects = narrow_to_differences(old, new, ["key"], ["value"], buckets=5_000)
+    suspects = narrow_to_differences(old, new, ["key"], ["value"])
     assert all(side.count() < 100 for side in suspects)
     report = one_to_one_diff(*suspects, ["key"], ["value"]).select("key", "type")
     assert_rows(report, [(None, "Changed"), (5, "New"), (7, "Missed"), (9, "Changed")])
