@@ -1,6 +1,7 @@
 """Streaming Viterbi encoding against the whole-text search, and the round trip."""
 
 import random
+from itertools import cycle, islice
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose
 from tests.support import rows_of, table
 from tieout.llm import plans
-from tieout.llm.piece_codec import StreamingViterbi, decode, encode, piece_scores
+from tieout.llm.piece_codec import StreamingViterbi, decode, encode, piece_scores, stream_ids
 from tieout.llm.vocabulary import PIECE_MODEL, tokenizer_file
 
 
@@ -35,9 +36,19 @@ def test_ids_are_those_of_a_search_over_the_whole_text(spark, vocabulary):
     texts = [prose(draw, name, 150) for name in SYLLABLES] + ODD_TEXTS[2:]
     texts += [mark * size for mark in "-= a" for size in (15, 17, 131)]
     texts += ["".join(draw.choices("the in-=\né�", k=80)) for _ in range(60)]
+    texts += ["-" * 5001, "x " + "a" * 3000 + " y", "".join(draw.choices("at", k=6000))]
     docs = table(spark, [(text,) for text in texts], "text string")
     found = [ids for (ids,) in rows_of(docs.select(encode(docs.text, vocabulary)))]
     assert found == whole_text_viterbi(texts, vocabulary)
+    scores = piece_scores(vocabulary)
+    assert found == [list(stream_ids(f" {text}".encode(), vocabulary, scores)) for text in texts]
+
+
+def test_an_endless_stream_gives_its_ids_as_it_goes(vocabulary):
+    text = prose(random.Random(2), "en", 50)
+    (once,) = whole_text_viterbi([text], vocabulary)
+    endless = stream_ids(cycle(f" {text}".encode()), vocabulary, piece_scores(vocabulary))
+    assert list(islice(endless, 3 * len(once))) == 3 * once
 
 
 def test_ids_are_committed_long_before_a_stream_ends(vocabulary):

@@ -1,6 +1,6 @@
 """SentencePiece encoding by streaming Viterbi search, and decoding."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,9 @@ from tieout.llm import batches
 from tieout.llm.vocabulary import PieceVocabulary
 
 _SEARCH_BYTES = 1 << 17
+# Runs longer than this have too few companions to repay the array operations of a step.
+_LONE_RUN_BYTES = 1 << 11
+_PATH_BITS = (1 << 64) - 1
 _DECODE_IDS = 1 << 20
 # Scores are whole multiples of 1/_SCORE_UNITS, so that sums and their ties are exact.
 _SCORE_UNITS = 1 << 20
@@ -91,12 +94,17 @@ def decode(ids: Column, vocabulary: PieceVocabulary) -> Column:
 
 
 def _search(runs: pa.Array, vocabulary: PieceVocabulary, scores: np.ndarray) -> pa.ListArray:
-    """The ids of each run, all runs being fed to the search side by side, a byte at a time."""
+    """The ids of each run. All but very long ones are searched side by side, a byte at a time."""
     data, bounds = batches.flat_bytes(runs)
-    order = np.argsort(-np.diff(bounds), kind="stable")
+    ids = np.full(len(data), -1, np.int32)
+    lone = np.flatnonzero(np.diff(bounds) > _LONE_RUN_BYTES)
+    for start, stop in zip(bounds[lone], bounds[lone + 1]):
+        pieces = np.fromiter(stream_ids(data[start:stop].tobytes(), vocabulary, scores), np.int32)
+        ids[start : start + len(pieces)] = pieces
+    order = np.argsort(-np.diff(bounds), kind="stable")[len(lone) :]
     starts, lengths = bounds[order], np.diff(bounds)[order]
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0) + 1)).tolist()
-    search, ids = StreamingViterbi(vocabulary, scores, len(runs)), np.full(len(data), -1, np.int32)
+    search = StreamingViterbi(vocabulary, scores, len(order))
     for step, (now, later) in enumerate(zip(running, running[1:])):
         for streams, offsets, pieces in search.feed(data[starts[:now] + step], later):
             ids[starts[streams] + offsets] = pieces
@@ -104,6 +112,40 @@ def _search(runs: pa.Array, vocabulary: PieceVocabulary, scores: np.ndarray) ->
     return pa.ListArray.from_arrays(own.astype(np.int32), ids[ids >= 0])
 
 
+def stream_ids(
+    data: Iterable[int], vocabulary: PieceVocabulary, scores: np.ndarray
+) -> Iterator[int]:
+    """The search of :class:`StreamingViterbi` for one stream of bytes: each id once it is final."""
+    steps, scores = vocabulary.steps, scores.tolist()
+    lengths = pc.binary_length(vocabulary.spellings).to_numpy().tolist()
+    window, backpointers = [(0, 0, 1)], []
+
+    def commit(end: int) -> list[int]:
+        pieces, at = [], end
+        while at:
+            pieces.append(backpointers[at - 1])
+            at -= lengths[pieces[-1]]
+        del backpointers[:end]
+        return pieces[::-1]
+
+    for byte in data:
+        surviving, common, best = [], _PATH_BITS, -np.inf
+        for node, score, path in window:
+            node, piece, goes_on = steps.get(node << 8 | byte, (-1, -1, False))
+            path = path << 1 & _PATH_BITS
+            if piece >= 0 and score + scores[piece] > best:
+                best, winner, best_path = score + scores[piece], piece, path | 1
+            if goes_on:
+                surviving.append((node, score, path))
+                common &= path
+        backpointers.append(winner)
+        window = [*surviving, (0, best, best_path)]
+        if common := common & best_path:
+            lag = (common & -common).bit_length() - 1
+            yield from commit(len(backpointers) - lag)
+    yield from commit(len(backpointers))
+
+
 class StreamingViterbi:
     """The best segmentations of many byte streams that advance in step.
 

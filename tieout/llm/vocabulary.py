@@ -1,6 +1,7 @@
 """The pieces of a public SentencePiece vocabulary, as a trie over UTF-8 bytes."""
 
 import os
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -71,6 +72,12 @@ class PieceVocabulary:
         """The trie nodes after one more byte each; -1 where no piece goes on that way."""
         return self._edges.get_indexer(nodes << 8 | next_bytes)
 
+    @cached_property
+    def steps(self) -> dict[int, tuple[int, int, bool]]:
+        """By ``node << 8 | byte``: the next node, the piece that ends there, and if any goes on."""
+        nodes = zip(range(len(self._edges)), self.piece_at.tolist(), self.goes_on.tolist())
+        return dict(zip(self._edges.tolist(), nodes))
+
     def matches(self, data: np.ndarray, bounds: np.ndarray) -> Matches:
         """Every occurrence of a piece within one of the words between ``bounds``."""
         stop = np.repeat(bounds[1:], np.diff(bounds))
