@@ -209,6 +209,17 @@ def test_negative_zero_prints_alike_under_a_crowded_key(spark, any_slicing):
     new = spark.range(10).selectExpr("1 AS key", "1.0D AS rate")
     printed = tieout.diff(old, new, ["key"], ["rate"]).groupBy("old_value").count()
     assert_rows(printed, [("-0.0", 90), ("0.0", 30)])
+    moves = summaries.transitions(old, new, ["key"], "rate")
+    assert_rows(moves, [("-0.0", "1.0", 90, 1.0), ("0.0", "1.0", 30, 1.0)])
+    preview = tieout.preview_diff(old, new, ["key"], ["rate"], 100).groupBy("old_value").count()
+    assert_rows(preview, [("-0.0", 90), ("0.0", 10)])
+
+
+def test_both_zeros_leave_room_in_the_preview_of_a_crowd(spark, tiny_slices):
+    old = spark.range(9).selectExpr("1 AS key", "if(id < 2, (id - 0.5D) * 0D, id) AS rate")
+    new = spark.range(9).selectExpr("1 AS key", "0D AS rate")
+    preview = tieout.preview_diff(old, new, ["key"], ["rate"], 1)
+    assert_rows(preview, [(1, "Changed", "1", "rate", "2.0", "0.0")])
 
 
 def test_the_patterns_of_many_columns_are_counted_without_listing_copies(spark):

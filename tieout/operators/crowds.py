@@ -56,22 +56,24 @@ class Crowd:
 
         return side(self.old, self.new, True).union(side(self.new, self.old, False))
 
-    def value_counts(self, values: Sequence[str]) -> DataFrame:
+    def value_counts(self, values: Sequence[str], *, by_text: bool = False) -> DataFrame:
         """``old_rows`` and ``new_rows`` per ``key``, ``column_name`` and ``value``, null too.
 
-        ``old_text`` and ``new_text`` are the value as either side prints it.
+        ``old_text`` and ``new_text`` are the value as either side prints it. ``by_text`` counts
+        equal values apart if they print differently, as 0.0 and -0.0 do.
         """
         cells = F.arrays_zip(F.lit(list(values)).alias("column_name"), "identities", "texts")
         is_old, text = F.col(IS_OLD), F.col("texts")
         return (
             self.rows(values)
             .select("key", IS_OLD, F.inline(cells))
-            .groupBy(*PLACE, F.col("identities").alias("value"))
+            .groupBy(*PLACE, F.col("identities").alias("value"), *([text] if by_text else []))
             .agg(
                 F.min(F.when(is_old, text)).alias("old_text"),
                 F.min(F.when(~is_old, text)).alias("new_text"),
                 *side_counts(),
             )
+            .drop("texts")
         )
 
 

@@ -203,12 +203,12 @@ def _lines(
 
 def _first_crowd_lines(crowd: Crowd, values: Sequence[str], size: int) -> DataFrame:
     """The lines that a crowd can have among the first ``size``, made from its smallest values."""
-    counts = stage(crowd.value_counts(values), "crowd")
+    counts = stage(crowd.value_counts(values, by_text=True), "crowd")
 
     def smallest(side: str) -> DataFrame:
-        # Null may take one place, and a value that equals its only partner another.
+        # Null may take one place, and the spellings of a value that equals its only partner two.
         present = counts.where(f"{side}_rows > 0")
-        return first_per_group(present, PLACE, [F.asc_nulls_first(f"{side}_text")], size + 2)
+        return first_per_group(present, PLACE, [F.asc_nulls_first(f"{side}_text")], size + 3)
 
     cell = Cell("", *columns(["old_value", "new_value", "old_text", "new_text"]))
     entry = cell.entry(cell.kind).withField("column_name", F.col("column_name"))

@@ -96,7 +96,7 @@ def transitions(old: DataFrame, new: DataFrame, keys: Sequence[str], name: str)
     (cell,) = cells_of(pairs, [name])
     moves = pairs.select(cell.old_shown, cell.new_shown, F.lit(1).cast("bigint"))
     if crowd:
-        counts = stage(crowd.value_counts([name]), "crowd")
+        counts = stage(crowd.value_counts([name], by_text=True), "crowd")
         combined = combine_values(counts, counts)
         moves = moves.union(combined.select("old_text", "new_text", "pairs"))
     by_move = moves.toDF("old", "new", "pairs").groupBy("old", "new")
