@@ -46,7 +46,7 @@ _WIDE_NUMBER = T.DecimalType(38, 18)
 _SIGNIFICANT_DIGITS = r"\A(-?)0*([0-9]+)(?:\.0+|(\.[0-9]*[1-9])0*)?\z"
 
 
-def missing_to_null(field: Column, tokens: Sequence[str] = ()) -> Column:
+def missing_to_null(field: Column, tokens: Sequence[str | Column] = ()) -> Column:
     """Null for an empty field or one of ``tokens``, else the field unchanged."""
     return F.when(~field.isin("", *tokens), field)
 

@@ -19,8 +19,9 @@ _FIELD_CLASSES = ("empty", "token", "integer", "decimal", "date", "text")
 
 def with_nulls(export: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
     """The export with empty fields, and any of ``tokens``, turned into nulls."""
+    literals = [F.lit(token) for token in tokens]
     return export.select(
-        *[fields.missing_to_null(column(name), tokens).alias(name) for name in export.columns]
+        *[fields.missing_to_null(column(name), literals).alias(name) for name in export.columns]
     )
 
 

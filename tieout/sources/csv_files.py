@@ -117,7 +117,7 @@ def _part_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _piece_number() -> Column:
-    digits = F.regexp_extract("_metadata.file_name", r"\Apart-(\d+)-", 1)
+    digits = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1)
     return F.coalesce(digits.try_cast("bigint"), F.lit(0))
 
 
@@ -133,12 +133,12 @@ def _read_back(rows: DataFrame, path: str, position: str | None = None) -> DataF
         return written.select(*fields)
     serial = F.monotonically_increasing_id().alias("_serial")
     written = written.select(*fields, _piece_number().alias("_piece"), serial)
-    # One row per piece, which is all that this window sees.
-    earlier = F.sum("count").over(Window.orderBy("_piece")) - F.col("count")
-    offsets = written.groupBy("_piece").count().select("_piece", earlier.alias("_earlier"))
-    place = F.row_number().over(Window.partitionBy("_piece").orderBy("_serial"))
-    numbered = written.withColumn("_place", place).join(offsets, "_piece")
-    return numbered.select(F.expr("_earlier + _place").alias(position), *columns(rows.columns))
+    # One task reads a piece from end to end, so its serial numbers have no gaps. The window and the
+    # broadcast see one row per piece, which is one per task that wrote.
+    records_so_far = F.sum(F.count("*")).over(Window.orderBy("_piece"))
+    shifts = written.groupBy("_piece").agg((records_so_far - F.max("_serial")).alias("_shift"))
+    numbered = written.join(F.broadcast(shifts), "_piece", "left")
+    return numbered.select(F.expr("_serial + _shift").alias(position), *columns(rows.columns))
 
 
 def _first_header(lines: DataFrame, path: str) -> list[str]:
