@@ -1,5 +1,6 @@
 """Learned models: accuracy on held-out data, reuse after saving, and odd input."""
 
+import random
 from collections import defaultdict
 from itertools import product
 
@@ -103,6 +104,38 @@ def test_documents_made_of_shared_catalogue_lines_find_their_partner(spark):
     assert len(found) < 216**2 / 4
 
 
+def catalogue_candidates(spark, olds, news, new_status: str = "sent") -> set[tuple]:
+    """The candidates among one account's documents, each a list of line numbers and items."""
+
+    def snapshot(side: str, contents, status: str):
+        rows = [(f"{side}{number}", *line) for number, own in enumerate(contents) for line in own]
+        fields = ["line", "item", "item * 3 AS price", f"'{status}' AS status"]
+        lines = table(spark, rows, "ref string, line int, item int")
+        return lines.selectExpr("1 AS account", "ref", *fields)
+
+    old, new = snapshot("old", olds, "sent"), snapshot("new", news, new_status)
+    candidates = Documents(old, new, "account", "ref", old.columns[2:]).candidates
+    return set(rows_of(candidates.select("old_ref", "new_ref")))
+
+
+def test_catalogue_documents_find_their_partner_after_a_line_is_added_or_removed(spark):
+    draw = random.Random(0)
+    olds = [[*enumerate(items)] for items in draw.sample([*product(range(7), repeat=4)], 1500)]
+    news = [[*own, (4, draw.randrange(7))] for own in olds[:1000]]
+    news += [draw.sample(own, 3) for own in olds[1000:]]
+    found, first = catalogue_candidates(spark, olds, news, "paid"), {}
+    partners = [first.setdefault(frozenset(own), number) for number, own in enumerate(news)]
+    lost = {(f"old{number}", f"new{partner}") for number, partner in enumerate(partners)} - found
+    assert len(lost) == 0
+    assert len(found) < 1500**2 / 10
+
+
+def test_a_crowd_of_equally_close_documents_is_kept_whole(spark):
+    shared = [(line, 0) for line in range(12)]
+    found = catalogue_candidates(spark, [shared], [[*shared, (12, item)] for item in range(1, 41)])
+    assert len(found) == 40
+
+
 def test_planted_rules_are_recovered_from_noise(spark):
     old = spark.range(3000).selectExpr(
         "id",

@@ -3,8 +3,11 @@
 Lines are blocked on many combinations of their fields, from all of them down to any three, so an
 edited line still finds its counterpart through the fields that were left alone. A block nominates
 all its new lines to all its old ones. A crowded block is first split by keys of whole documents:
-MinHash bands and a fingerprint of their lines. Equal documents stand in for each other, so the
-finest of these parts is never crowded, and no scope is ever paired in full.
+MinHash bands and a fingerprint of their lines. Parts that stay crowded are split by ever longer
+bands, and what no band splits is paired in full, so no part is dropped for its size.
+
+Bands find a similar document only with some probability. But two documents that differ by at most
+one added or removed line, and in one field of any of the others, are always paired.
 """
 
 from collections.abc import Sequence
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import column, columns, sum_of
 from tieout.learning.traits import TraitModel, report_quality, traits_of
-from tieout.operators.joins import lookup, rows_with_keys
+from tieout.operators.joins import balanced_join, lookup, rows_with_keys
 from tieout.operators.pairing import IS_OLD, count_by_side, side_counts, stack_sides
 from tieout.sources.scratch import stage
 from tieout.sources.store import VersionedStore
@@ -29,6 +32,8 @@ _FEWEST_BLOCK_FIELDS = 3
 # A block with more new lines than this is split.
 _CROWD = 6
 _BANDS, _HASHES_PER_BAND = 3, 2
+# How many further hashes lengthen the key of a part that is still crowded, step by step.
+_BAND_LENGTHS = [0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32]
 _MISSED = ["scope", "old_ref"]
 _LINK = [*_MISSED, "new_ref"]
 
@@ -122,15 +127,22 @@ class Documents:
             IS_OLD, "scope", "ref", "view", "line", F.xxhash64(*shown).alias("block")
         )
         plain, crowded = _nominate(blocked)
+        crowded = stage(crowded, "crowded")
         document = ["scope", "ref", "view"]
         marks = blocked.groupBy(*document).agg(_document_keys().alias("marks"))
         parts = (
-            lookup(stage(crowded, "crowded"), marks, document)
+            lookup(crowded, marks, document)
             .withColumn("mark", F.explode("marks"))
-            .select(IS_OLD, "scope", "line", F.xxhash64("block", "mark").alias("block"))
+            .select(IS_OLD, "scope", "ref", "line", F.xxhash64("block", "mark").alias("block"))
         )
-        finer, _ = _nominate(stage(parts, "parts"))
-        nominated = plain.union(finer).groupBy("scope", "old_line", "new_line")
+        finer, rest = _nominate(stage(parts, "parts"))
+        wide = blocked.where(F.bit_count("view") >= width - 1)
+        prints = stage(_fingerprints(rows_with_keys(wide, crowded, document)), "fingerprints")
+        member = [IS_OLD, "scope", "ref", "block"]
+        rest = rest.select(member).union(prints.select(member)).distinct()
+        pairs = _one_line_apart(prints).unionByName(_split_by_bands(rest, lines))
+        nominated = plain.union(finer).unionByName(_shared_lines(pairs, crowded))
+        nominated = nominated.groupBy("scope", "old_line", "new_line")
         nominated = nominated.agg(F.min("crowd").alias("crowd"))
         nominated = stage(nominated, "nominations")
         for side in ("new", "old"):
@@ -160,6 +172,83 @@ def _document_keys() -> Column:
     return F.array(F.xxhash64(fingerprint), *bands)
 
 
+def _fingerprints(blocked: DataFrame) -> DataFrame:
+    """As ``block``, the fingerprint of each ``whole`` document, and of it without each line."""
+    document, term = ["scope", "ref", "view"], F.col("block").cast("decimal(20,0)")
+    totals = blocked.groupBy(*document).agg(F.sum(term).alias("total"), F.count("*").alias("size"))
+    remainder = F.col("total") - F.when(F.col("whole"), 0).otherwise(term)
+    return (
+        lookup(blocked, stage(totals, "totals"), document)
+        .withColumn("whole", F.explode(F.lit([True, False])))
+        .where("whole OR size > 1")
+        .select(IS_OLD, "scope", "ref", "whole", F.xxhash64("view", remainder).alias("block"))
+        .distinct()
+    )
+
+
+def _one_line_apart(prints: DataFrame) -> DataFrame:
+    """All pairs of documents of which one is the other, or the other without one of its lines."""
+    block, is_old = ["block", "scope"], F.col(IS_OLD)
+    # Each row is keyed by which of the two is whole, so two shortened documents never meet.
+    sides = F.when(F.col("whole"), F.lit([True, False])).otherwise(F.array(~is_old))
+    keyed = prints.withColumn("old_is_whole", F.explode(sides))
+    keyed = keyed.withColumn("block", F.xxhash64("block", "old_is_whole"))
+    sizes = keyed.where(~is_old).groupBy(*block).agg(F.count("*").alias("crowd"))
+    return _pairs(lookup(keyed.where(is_old), sizes, block, "inner"), keyed.where(~is_old))
+
+
+def _split_by_bands(parts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each old document of a part, paired with the new ones under its shortest uncrowded band.
+
+    If it has no such band, it gets all those under the longest band that it shares with any.
+    """
+    block, is_old = ["block", "scope"], F.col(IS_OLD)
+    band = F.xxhash64("part", F.left("signature", "length")).alias("block")
+    banded = stage(
+        lookup(parts.withColumnRenamed("block", "part"), _signatures(lines), ["scope", "ref"])
+        .withColumn("length", F.explode(F.lit(_BAND_LENGTHS)))
+        .select(IS_OLD, "scope", "ref", "part", "length", band),
+        "bands",
+    )
+    sizes = banded.where(~is_old).groupBy(*block).agg(F.count("*").alias("crowd"))
+    choice = F.min(F.struct(F.greatest("crowd", F.lit(_CROWD)), "length", "block", "crowd"))
+    olds = (
+        lookup(banded.where(is_old), sizes, block, "inner")
+        .groupBy("scope", "ref", "part")
+        .agg(choice.alias("choice"))
+        .select("scope", "ref", "choice.block", "choice.crowd")
+    )
+    return _pairs(olds, banded.where(~is_old))
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Per document, one hexadecimal digit of each of many MinHashes of its cells and lines."""
+    cells = F.transform("hashes", lambda value, at: F.xxhash64(value, at))
+    tokens = F.explode(F.array_append(cells, F.xxhash64("hashes"))).alias("token")
+    least = [F.min(F.xxhash64("token", F.lit(seed))) for seed in range(_BAND_LENGTHS[-1])]
+    signature = F.concat(*(F.hex(F.pmod(own, 16)) for own in least)).alias("signature")
+    signed = lines.select("scope", "ref", tokens).groupBy("scope", "ref").agg(signature)
+    return stage(signed, "signatures")
+
+
+def _pairs(olds: DataFrame, news: DataFrame) -> DataFrame:
+    """Every old document, with its ``crowd``, and every new one of the same block."""
+    olds = stage(olds.selectExpr("block", "scope", "ref AS old_ref", "crowd"), "members")
+    news = news.selectExpr("block", "scope", "ref AS new_ref")
+    return balanced_join(olds, news, ["block", "scope"]).select(*_LINK, "crowd")
+
+
+def _shared_lines(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The old and new lines of paired documents that share a crowded block."""
+    pairs = stage(pairs.groupBy(*_LINK).agg(F.min("crowd").alias("crowd")), "pairs")
+    olds, news = (
+        crowded.where(own).selectExpr("scope", "block", f"ref {side}_ref", f"line {side}_line")
+        for side, own in (("old", F.col(IS_OLD)), ("new", ~F.col(IS_OLD)))
+    )
+    sought = stage(balanced_join(pairs, olds, _MISSED), "sought")
+    return balanced_join(sought, news, ["scope", "new_ref", "block"]).drop("old_ref", "new_ref")
+
+
 def _steps(name: str, measure: Column, thresholds: Sequence[float]) -> dict[str, Column]:
     """One trait per threshold reached, so that neighbouring values share what is learned."""
     return {f"{name}>={step}": F.when(measure >= step, True) for step in thresholds}
