@@ -47,6 +47,15 @@ def test_words_that_stand_in_the_same_places_share_a_class(model):
     assert all(len(own) == 1 for own in found) and len(set.union(*found)) == len(KINDS)
 
 
+def test_every_word_of_a_large_vocabulary_is_classed_by_its_contexts_not_its_ending(spark):
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(6000)] for kind in "nv")
+    texts = [f"the {noun} is {verb} now" for noun, verb in zip(nouns, verbs)] * 5
+    large = fit_class_model(documents(spark, [(0, text, None) for text in texts]), classes=8)
+    assert not set(classes_of(large, [*nouns, ""])[:-1]) & set(classes_of(large, [*verbs, ""]))
+    assert large.lexicon.clustered == 12_003
+    assert large.class_bigrams.sum() == large.tokens
+
+
 def test_scores_of_any_rows_equal_a_plain_computation(spark, training, model):
     counts, steps, members = Counter(), Counter(), Counter()
     for _, text, _ in training:

@@ -4,8 +4,8 @@ P(word | previous word) = P(class | previous class) * P(word | class). Tokens ar
 ASCII white space, with A-Z lower-cased, and then one end token.
 
 Every training word is counted, in a table that stays in Spark, and is emitted by its own count.
-The frequent words are clustered one by one. The others are too rare for that, and move between the
-classes in pools of words with the same ending, which also gives unseen words a class.
+Every word seen five times or more is clustered by its own contexts. The others are too rare for
+that, and move in pools of words with the same ending, which also gives unseen words a class.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,7 @@ from tieout.sources.scratch import short_lived_scratch, stage
 
 _END = ""
 _ENDING_BYTES = 3
+_LEAST_TIMES = 5
 _PARTS = ("n_tokens", "n_known", "unigram_score", "score", "rare")
 _PART_TYPES = "n_tokens long, n_known long, unigram_score double, score double, rare array<string>"
 
@@ -91,19 +92,19 @@ def fit_class_model(
     text_column: str = "text",
     *,
     classes: int = 48,
-    clustered_words: int = 6000,
+    clustered_words: int | None = None,
     pools: int = 2039,
     passes: int = 6,
     lexicon_words: int = 250_000,
 ) -> ClassModel:
     """Count all words and bigrams of all whole texts, and cluster the words into ``classes``.
 
-    At most ``clustered_words`` words, each seen five times or more, are clustered singly, and the
-    rest in ``pools``, which is best a prime. ``lexicon_words`` bounds the words sent to every task;
-    beyond ``clustered_words`` it changes only how much is shuffled. Null texts are empty, repeated
-    rows count again, and a table without rows gives a model to which every token is unseen.
+    All words seen five times or more are clustered singly, unless ``clustered_words`` limits them,
+    and the rest in ``pools``, which is best a prime. Every task holds the clustered words, and more
+    up to ``lexicon_words`` in all, which changes only how much is shuffled. Null texts are empty,
+    repeated rows count again, and no rows give a model to which every token is unseen.
     """
-    if classes < 2 or pools < 1 or lexicon_words < clustered_words:
+    if classes < 2 or pools < 1 or lexicon_words < (clustered_words or 0):
         raise ValueError("needs two classes, a pool, and a lexicon that holds the clustered words")
     texts = docs.select(text_of(text_column).alias("text"))
     partial = texts.mapInArrow(_count_tokens, "word string, times long")
@@ -195,13 +196,14 @@ def _count_tokens(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [_END], "times": [len(batch)]})
 
 
-def _lexicon(words: DataFrame, size: int, clustered_words: int, pools: int) -> Lexicon:
-    """The words above the lowest count that leaves at most ``size``; none is over 100 bytes."""
-    words = words.where(F.octet_length("word") <= 100)
-    levels = words.groupBy("times").count().orderBy(F.desc("times")).limit(size).toArrow()
+def _lexicon(words: DataFrame, size: int, clustered_words: int | None, pools: int) -> Lexicon:
+    """The words to cluster, and others of up to 100 bytes while that leaves at most ``size``."""
+    words = words.where((F.col("times") >= _LEAST_TIMES) | (F.octet_length("word") <= 100))
+    levels = words.groupBy("times").count().toArrow().sort_by([("times", "descending")])
     times, reached = levels["times"].to_numpy(), np.cumsum(levels["count"].to_numpy())
-    least = int(times[reached <= size].min(initial=np.iinfo(np.int64).max))
+    allowed = clustered_words is None or reached <= clustered_words
+    clustered = int(reached[allowed & (times >= _LEAST_TIMES)].max(initial=0))
+    least = int(times[reached <= max(size, clustered)].min(initial=np.iinfo(np.int64).max))
     order = [("times", "descending"), ("word", "ascending")]
     head = words.where(F.col("times") >= least).toArrow().sort_by(order)
-    clustered = int(reached[(reached <= clustered_words) & (times >= 5)].max(initial=0))
     return Lexicon(head["word"].combine_chunks(), head["times"].to_numpy(), clustered, pools)

@@ -1,8 +1,9 @@
 """Exchange clustering of words into classes (Kneser and Ney, 1993; Martin et al., 1998).
 
 Words appear here as *units*, numbered from the most frequent; unit 0 ends a text. The bigram counts
-stay in Spark, in stripes of units. Each pass has the tasks sum them by the neighbours' classes, and
-then exchanges units between classes on those sums, whose size does not depend on the corpus.
+stay in Spark, in stripes of units. Each pass has the tasks sum them by the neighbours' classes. The
+leading units shape the classes, so they are exchanged in turn, on sums whose size does not depend
+on the corpus. All other units are then exchanged by the same criterion within their stripes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from tieout.llm import batches
 
-_STRIPES = 64
-_STRIPE_SCHEMA = "stripe int, cells binary, counts binary"
+_FEWEST_STRIPES = 64
+_TOKENS_PER_STRIPE = 1 << 20
+_STRIPE_SCHEMA = "stripe int, size long, packed binary"
+_LEADING_UNITS = 8040
+_MOVES_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1 << 21
 _TOKENS_PER_MERGE = 1 << 31
 
@@ -28,14 +32,14 @@ def neighbour_counts(
     Units are dealt to the stripes in turn, and counts are summed before they are shuffled, so the
     frequent words make no stripe heavy. A large corpus is merged in two steps.
     """
-    size = -(-units // _STRIPES) * 2 * units
+    width = max(_FEWEST_STRIPES, tokens // _TOKENS_PER_STRIPE)
 
     def stripes(sequence: np.ndarray) -> Iterator[pa.RecordBatch]:
         pairs, times = np.unique(np.roll(sequence, 1) * units + sequence, return_counts=True)
         left, right = np.divmod(pairs, units)
         unit, neighbour = np.concatenate([left, right]), np.concatenate([right, left + units])
-        stripe, cells = (unit % _STRIPES).astype(np.uint8), unit // _STRIPES * 2 * units + neighbour
-        order = np.argsort(stripe, kind="stable")
+        stripe, cells = unit % width, unit * 2 * units + neighbour
+        order = np.argsort(stripe * units + unit, kind="stable")
         for own in np.split(order, batches.run_starts(stripe[order])[1:]):
             yield _stripe(int(stripe[own[0]]), cells[own], times[own % len(times)])
 
@@ -51,14 +55,16 @@ def neighbour_counts(
             yield from stripes(np.concatenate(held))
 
     def merge(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size, np.int64)
+        held, room = [], _PAIRS_AT_ONCE
         for stripe, cells, counts in _unpacked(stream):
-            sums[cells] += counts
-        yield _stripe(stripe, used := np.flatnonzero(sums), sums[used])
+            held.append((cells, counts))
+            if (room := room - len(cells)) < 0:
+                held, room = [_summed(held)], _PAIRS_AT_ONCE
+        yield _stripe(stripe, *_summed(held))
 
     counts = texts.mapInArrow(count, _STRIPE_SCHEMA)
     if (shares := -(-tokens // _TOKENS_PER_MERGE)) > 1:
-        shared = counts.withColumn("share", F.pmod(F.xxhash64("cells"), shares))
+        shared = counts.withColumn("share", F.pmod(F.xxhash64("packed"), shares))
         counts = shared.groupBy("stripe", "share").applyInArrow(merge, _STRIPE_SCHEMA)
     return counts.groupBy("stripe").applyInArrow(merge, _STRIPE_SCHEMA)
 
@@ -73,13 +79,15 @@ def cluster(
     """
     trial, best = np.minimum(np.arange(units), classes - 1), None
     for left in range(passes, -1, -1):
-        contexts = _class_contexts(neighbours, trial, classes)
-        bigrams = _by_class(contexts, trial, classes)[:, :classes]
+        contexts, table = _class_contexts(neighbours, trial, classes)
+        bigrams = table[:, :classes]
         if best is not None and log_likelihood(bigrams) <= log_likelihood(best[1]):
             break
         best = trial, bigrams
         if left:
-            trial = exchange(contexts, trial, classes)
+            leading, table = exchange(contexts, trial[: len(contexts)], table)
+            trial = _exchange_in_stripes(neighbours, trial, table, len(leading))
+            trial[: len(leading)] = leading
     return best
 
 
@@ -88,9 +96,14 @@ def log_likelihood(bigrams: np.ndarray) -> float:
     return _entropy_terms(bigrams).sum() - 2 * _entropy_terms(bigrams.sum(axis=1)).sum()
 
 
-def exchange(contexts: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """Take each unit out of its class in turn, and put it where the likelihood gains most."""
-    assigned, table = assigned.copy(), _by_class(contexts, assigned, classes)
+def exchange(
+    contexts: np.ndarray, assigned: np.ndarray, table: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take each unit out of its class in turn, and put it where the likelihood gains most.
+
+    ``table`` has the summed contexts of each class. Returns the new classes and the new table.
+    """
+    assigned, table = assigned.copy(), table.copy()
     terms, sizes = _entropy_terms(table), table.sum(axis=1) / 2
 
     def shift(group: int, context: np.ndarray) -> None:
@@ -105,29 +118,84 @@ def exchange(contexts: np.ndarray, assigned: np.ndarray, classes: int) -> np.nda
         gain -= 2 * (_entropy_terms(sizes + context.sum() / 2) - _entropy_terms(sizes))
         assigned[unit] = 1 + gain[1:].argmax()
         shift(assigned[unit], context)
-    return assigned
+    return assigned, table
 
 
-def _class_contexts(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """Per unit, how often each class follows it, and then how often each precedes it."""
-    units, height = len(assigned), -(-len(assigned) // _STRIPES)
-    column_of = np.concatenate([assigned, assigned + classes])
+def _exchange_in_stripes(
+    neighbours: DataFrame, assigned: np.ndarray, table: np.ndarray, first: int
+) -> np.ndarray:
+    """``assigned`` with every unit from ``first`` on in the class that suits its contexts best."""
+
+    def move(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for units, contexts in _unit_contexts(stream, assigned, len(table)):
+            chosen = assigned[units]
+            for start in range(np.searchsorted(units, first), len(units), _MOVES_AT_ONCE):
+                own = slice(start, start + _MOVES_AT_ONCE)
+                chosen[own] = _best_classes(contexts[own], chosen[own], table)
+            yield pa.record_batch({"unit": units, "to": chosen}).filter(chosen != assigned[units])
+
+    moved = assigned.copy()
+    if first < len(assigned):
+        units, chosen = neighbours.mapInArrow(move, "unit long, to long").toArrow().columns
+        moved[units.to_numpy()] = chosen.to_numpy()
+    return moved
 
-    def by_class(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stripe, cells, counts in _unpacked(stream):
-            row, neighbour = np.divmod(cells, 2 * units)
-            sums = np.bincount(row * 2 * classes + column_of[neighbour], counts)
-            yield _stripe(stripe, used := np.flatnonzero(sums), sums[used])
 
-    contexts = np.zeros((_STRIPES, height * 2 * classes))
-    summed = neighbours.mapInArrow(by_class, _STRIPE_SCHEMA).toArrow()
-    for stripe, cells, counts in _unpacked(summed.to_batches()):
-        contexts[stripe, cells] = counts
-    return contexts.reshape(_STRIPES, height, -1).swapaxes(0, 1).reshape(-1, 2 * classes)[:units]
+def _best_classes(contexts: np.ndarray, assigned: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Where :func:`exchange` would put each of these units if it were the only one to move."""
+
+    def gains(totals: np.ndarray, added: np.ndarray, home: np.ndarray) -> np.ndarray:
+        totals[np.arange(len(home)), home] -= added
+        return _entropy_terms(totals + added[:, None]) - _entropy_terms(totals)
+
+    unit, seen = np.nonzero(contexts)
+    gain = gains(table.T[seen], contexts[unit, seen], assigned[unit])
+    gain = np.add.reduceat(gain, batches.run_starts(unit))
+    sizes = np.tile(table.sum(axis=1) / 2, (len(contexts), 1))
+    gain -= 2 * gains(sizes, contexts.sum(axis=1) / 2, assigned)
+    return 1 + gain[:, 1:].argmax(axis=1)
+
+
+def _class_contexts(
+    neighbours: DataFrame, assigned: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of the leading units, and those of all units summed by their class."""
+    leading = min(len(assigned), _LEADING_UNITS)
+    shape = leading + classes, 2 * classes
+
+    def by_class(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for units, contexts in _unit_contexts(stream, assigned, classes):
+            sums[units[units < leading]] = contexts[units < leading]
+            np.add.at(sums, leading + assigned[units], contexts)
+        used = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": used, "times": sums.flat[used]})
+
+    summed = neighbours.mapInArrow(by_class, "cell long, times double").groupBy("cell").sum("times")
+    cells, times = summed.toArrow().columns
+    found = np.zeros(shape)
+    found.flat[cells.to_numpy()] = times.to_numpy()
+    return found[:leading], found[leading:]
+
+
+def _unit_contexts(
+    stream: Iterable[pa.RecordBatch], assigned: np.ndarray, classes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each stripe's units, with how often each class follows them and then precedes them."""
+    column_of = np.concatenate([assigned, assigned + classes])
+    for _, cells, counts in _unpacked(stream):
+        unit, neighbour = np.divmod(cells, len(column_of))
+        starts = batches.run_starts(unit)
+        places = batches.owners(np.append(starts, len(unit))) * 2 * classes + column_of[neighbour]
+        sums = np.bincount(places, counts, len(starts) * 2 * classes)
+        yield unit[starts], sums.reshape(-1, 2 * classes)
 
 
-def _by_class(contexts: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
-    return np.eye(classes)[assigned].T @ contexts
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    starts = batches.run_starts(cells[order])
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def _entropy_terms(counts: np.ndarray) -> np.ndarray:
@@ -135,12 +203,16 @@ def _entropy_terms(counts: np.ndarray) -> np.ndarray:
 
 
 def _stripe(stripe: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    packed = [cells.astype("<u4").tobytes()], [counts.astype("<i8").tobytes()]
-    return pa.record_batch([pa.array([stripe], pa.int32()), *packed], ["stripe", "cells", "counts"])
+    """Gaps between cells and counts are mostly small, so their bytes compress well by position."""
+    numbers = np.concatenate([np.diff(cells, prepend=0), counts]).astype("<i8")
+    packed = pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    number = pa.array([stripe], pa.int32())
+    return pa.record_batch({"stripe": number, "size": [numbers.nbytes], "packed": [packed]})
 
 
 def _unpacked(stream: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in stream:
-        for stripe, cells, counts in zip(batch["stripe"], batch["cells"], batch["counts"]):
-            cells, counts = cells.as_buffer(), counts.as_buffer()
-            yield stripe.as_py(), np.frombuffer(cells, "<u4"), np.frombuffer(counts, "<i8")
+        for stripe, size, packed in zip(batch["stripe"], batch["size"], batch["packed"]):
+            data = np.frombuffer(pa.decompress(packed.as_buffer(), size.as_py(), "zstd"), np.uint8)
+            gaps, counts = np.column_stack(data.reshape(8, -1)).view("<i8").reshape(2, -1)
+            yield stripe.as_py(), np.cumsum(gaps), counts
