@@ -21,6 +21,7 @@ from tieout.sources.tables import read_table, write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those in which no language is likelier than all others.
 
+    Texts that fit even their likeliest language far worse than its examples do are dropped too.
     The languages are learned from ``lang``; if no row names one, all texts with a letter stay.
     """
     return language.keep_languages(docs, language.fit_languages(docs))

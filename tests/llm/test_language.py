@@ -75,6 +75,21 @@ def test_the_filter_returns_the_wanted_rows_unchanged(odd_docs, model):
     assert_rows(keep_languages(prose_only, model, languages=["de"]), odd_docs.where("lang = 'de'"))
 
 
+def test_the_filter_drops_gibberish_and_languages_never_learned(spark, vocabulary, tmp_path):
+    draw = random.Random(2)
+    examples = [(0, prose(draw, name, 80), name) for name in [*SYLLABLES] * 30]
+    model = fit_languages(documents(spark, examples), vocabulary=vocabulary)
+    known = [prose(draw, name, words) for name in SYLLABLES for words in (1, 5, 300)]
+    known.append(f"{prose(draw, 'en', 150)} {prose(draw, 'ru', 100)}")
+    # Made up for the test: random letters, and sentences in Greek and Finnish.
+    foreign = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz   ", k=400))]
+    foreign += ["η γάτα κοιμάται στον κήπο " * 5, "kissa nukkuu koko päivän pihalla " * 5]
+    docs = documents(spark, [(0, text, None) for text in known + foreign])
+    save_model(spark, model, tmp_path)
+    for own in (model, load_model(spark, tmp_path)):
+        assert_rows(keep_languages(docs, own).select("text"), [(text,) for text in known])
+
+
 def test_equal_languages_tie_towards_the_first(spark, vocabulary):
     docs = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
     found = identify(docs, fit_languages(docs, vocabulary=vocabulary, iterations=1))

@@ -6,7 +6,7 @@ which the forward algorithm finds. The probabilities are learned by expectation
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from tieout.functions.columns import column
 from tieout.llm import batches
 from tieout.llm.rows import labelled_sample, text_of, with_fields
 from tieout.llm.vocabulary import PieceVocabulary
+from tieout.session import shuffle_partitions
 from tieout.sources.scratch import short_lived_scratch, stage
 
 UNDETERMINED = "und"
@@ -25,16 +26,24 @@ _LATTICE_BYTES = 1 << 16
 _WORD_BYTES = 512
 # The probability that every language spreads evenly over the vocabulary.
 _EVEN_SHARE = 0.01
+# A language's range leaves out this share of its examples, which may be junk or mislabelled.
+_STRAY_SHARE = 0.05
+# A text is foreign if it costs this many times the end of the range, plus a few unseen pieces.
+_FOREIGN_FACTOR, _SPARE_NATS = 1.5, 45
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row per piece and, like ``log_priors``, a column per language."""
+    """``log_probabilities`` has a row per piece and, like ``log_priors``, a column per language.
+
+    ``least_rates`` has the low end of each language's log likelihoods per byte in training.
+    """
 
     vocabulary: PieceVocabulary
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    least_rates: np.ndarray | None = None
 
 
 def fit_languages(
@@ -63,7 +72,8 @@ def fit_languages(
             words = stage(_word_counts(sample, languages), "words")
             for _ in range(iterations):
                 table = _reestimate(words, vocabulary, table)
-    return LanguageModel(vocabulary, languages, np.log(rows / rows.sum()), table)
+        model = LanguageModel(vocabulary, languages, np.log(rows / rows.sum()), table)
+        return replace(model, least_rates=_least_rates(sample, model)) if languages else model
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -87,13 +97,17 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that :func:`identify` puts in one of ``languages`` (default: any).
 
+    The posterior only compares the learned languages. So texts whose log likelihood per byte lies
+    far below their language's range in training, as that of gibberish does, go as well.
+    A language needs twenty examples to have a range.
     If any language will do and the model knows none, only the texts without a letter go.
     """
     if not languages and not model.languages:
         return docs.where(text_of(text_column).rlike(r"\pL"))
-    prediction = _prediction(text_of(text_column), model)
+    prediction = _prediction(text_of(text_column), model, familiar="boolean")
     wanted = [name for name in languages or model.languages if name != UNDETERMINED]
-    return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= least_score))
+    likely = prediction["lang_pred"].isin(wanted) & (prediction["score"] >= least_score)
+    return docs.where(likely & prediction["familiar"])
 
 
 def log_likelihoods(words: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -102,15 +116,28 @@ def log_likelihoods(words: pa.Array, model: LanguageModel) -> np.ndarray:
     return lattice.forward(model.log_probabilities[lattice.piece])[lattice.bounds[1:] - 1]
 
 
-def _prediction(text: Column, model: LanguageModel) -> Column:
+def _least_rates(sample: DataFrame, model: LanguageModel) -> np.ndarray:
+    """A language with too few examples to tell that quantile has no range, and so no low end."""
+    spread = sample.repartition(shuffle_partitions(sample.sparkSession))
+    rated = with_fields(spread, _prediction(F.col("text"), model, rate="double"))
+    low = F.expr(f"percentile_disc({_STRAY_SHARE}) WITHIN GROUP (ORDER BY rate)")
+    ranges = rated.groupBy("lang_pred").agg(low, F.count("*").alias("texts"))
+    found = dict(ranges.where(F.col("texts") * _STRAY_SHARE >= 1).drop("texts").collect())
+    return np.array([found.get(name, -np.inf) for name in model.languages])
+
+
+def _prediction(text: Column, model: LanguageModel, **extra: str) -> Column:
+    """``lang_pred`` and ``score``, with ``rate`` or ``familiar`` if ``extra`` gives its type."""
+    types = {"lang_pred": "string", "score": "double", **extra}
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     names, width = np.array([*model.languages, UNDETERMINED]), len(model.languages)
+    least_rates = np.full(width, -np.inf) if model.least_rates is None else model.least_rates
 
     def score_words(words: pa.Array) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(log_likelihoods(words, model).ravel(), width)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf(", ".join(map(" ".join, types.items())))
     def language(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores_of = batches.Memo(score_words, _LATTICE_BYTES)
 
@@ -124,7 +151,13 @@ def _prediction(text: Column, model: LanguageModel) -> Column:
             posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best = names[np.where(lettered, joint.argmax(axis=1), -1)]
-            return pa.StructArray.from_arrays([best, posterior * lettered], ["lang_pred", "score"])
+            sizes = np.diff(batches.bounds_of(pc.binary_length(words).to_numpy() + 1)[bounds])
+            sizes, chosen = np.maximum(sizes, 1), joint.argmax(axis=1)
+            # Each word counts in its own best language, so mixing learned ones is not foreign.
+            rate = np.bincount(owner, scores.max(axis=1)[used], len(texts)) / sizes
+            familiar = rate >= _FOREIGN_FACTOR * least_rates[chosen] - _SPARE_NATS / sizes
+            found = dict(lang_pred=best, score=posterior * lettered, rate=rate, familiar=familiar)
+            return pa.StructArray.from_arrays([found[name] for name in types], list(types))
 
         for texts in stream:
             yield batches.in_slices(predict, texts)

@@ -22,8 +22,9 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Store what one of the ``fit`` functions returned."""
     with VersionedStore(spark, str(path)).commit() as step:
         match model:
-            case LanguageModel(_, languages, priors, table):
+            case LanguageModel(_, languages, priors, table, rates):
                 saved = ["languages", languages, priors.tolist(), table.tolist()]
+                saved += [] if rates is None else [rates.tolist()]
             case ToxicityModel(kernel, weights, bias, slopes, intercept):
                 machine = [kernel.landmarks, kernel.degree, weights.tolist(), bias]
                 saved = ["toxicity", *machine, slopes, intercept]
