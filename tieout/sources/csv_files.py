@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tieout.functions.columns import columns
 from tieout.functions.csv_dialect import PROBLEMS, Damage, header_of, record_cuts
+from tieout.operators.pairing import union_all
 from tieout.sources import filesystem
 from tieout.sources.csv_blocks import FILE, file_lines, parse_lines
 from tieout.sources.scratch import scratch_folder
@@ -22,6 +23,7 @@ _WRITING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 _READING_BACK = {**_WRITING, "multiLine": True, "lineSep": "\n", "charToEscapeQuoteEscaping": '"'}
 _HEADER_LINES = 1000
 _DAMAGE_SHOWN = 5
+_SERIALS_PER_TASK = 1 << 33
 
 
 class DamagedCsv(InvalidComparison):
@@ -94,22 +96,26 @@ def _joined_in_place(rows: DataFrame, draft: str) -> str | None:
 
 
 def _joined_by_a_task(rows: DataFrame, pieces: str, draft: str) -> str:
-    spark, folder = rows.sparkSession, filesystem.child(draft, "whole")
+    spark, folder = _reading_files_whole(rows.sparkSession), filesystem.child(draft, "whole")
     header_lines = 1 + "".join(rows.columns).count("\n")
-    lines = spark.read.text(pieces, lineSep="\n").select(
-        "value",
-        _piece_number().alias("piece"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    in_piece = Window.partitionBy("piece").orderBy("split", "serial")
-    numbered = lines.coalesce(1).withColumn("line", F.row_number().over(in_piece))
-    wanted = numbered.where((F.col("piece") == 0) | (F.col("line") > header_lines))
-    wanted.select("value").write.options(maxRecordsPerFile=0).text(folder)
+    is_record = F.monotonically_increasing_id() % _SERIALS_PER_TASK >= header_lines
+    # One scan of the folder would take the pieces by size. A scan of each keeps them in order.
+    first, *others = (spark.read.text(own, lineSep="\n") for own in _part_files(spark, pieces))
+    # The pieces have headers since the reader would strip a byte-order mark from a first field.
+    lines = union_all([first, *(piece.where(is_record) for piece in others)])
+    lines.coalesce(1).write.options(maxRecordsPerFile=0).text(folder)
     (whole,) = _part_files(spark, folder)
     return whole
 
 
+def _reading_files_whole(spark: SparkSession) -> SparkSession:
+    """A copy of the session that never splits a file, so that its lines stay in order."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 60))
+    copy.conf.set("spark.sql.files.minPartitionNum", "1")
+    return copy
+
+
 def _part_files(spark: SparkSession, folder: str) -> list[str]:
     parts = [name for name in filesystem.list_names(spark, folder) if name.startswith("part-")]
     parts.sort(key=lambda name: int(name.split("-")[1]))
