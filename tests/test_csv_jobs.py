@@ -6,6 +6,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import tieout
 from tests.support import assert_rows, rows_of, settings, table
@@ -223,7 +224,7 @@ def test_pairs_of_files_are_compared_unless_one_is_damaged(spark, tmp_path):
     a, b, empty, wide, _ = (str(tmp_path / name) for name in files)
     pairs = [(1, a, b), (2, a, a), (3, wide, empty), (4, None, b), (5, a, f"{tmp_path}/no/f.csv")]
     pairs = table(spark, pairs, "pair_id bigint, old_path string, new_path string")
-    report = compare_file_pairs(pairs, ["id"], ["v"], str(tmp_path / "out"), pairs_per_job=4)
+    report = compare_file_pairs(pairs, ["id"], ["v"], str(tmp_path / "out"))
     compared = [(1, "Changed", "1", "v", "x", "x\r\n"), (1, "Missed", "", "v", "y", None)]
     compared += [(2, "Missed", "", "v", "y", None), (2, "New", "", "v", None, "y")]
     assert_rows(report, compared + [(pair, "Refused", *[None] * 4) for pair in (3, 4, 5)])
@@ -231,3 +232,16 @@ def test_pairs_of_files_are_compared_unless_one_is_damaged(spark, tmp_path):
     reasons = sorted(f"{pair} {side} {why}" for pair, side, _, why, _ in refusals)
     assert reasons == ["3 new no_header", "3 old too_wide", "4 old absent", "5 new absent"]
     assert compare_file_pairs(pairs.limit(0), ["id"], ["v"], str(tmp_path / "out")).isEmpty()
+
+
+@pytest.mark.parametrize("strangers", [0, 1, 3])
+def test_pairs_stay_in_spark_and_other_files_stay_unopened(spark, inputs, tmp_path, strangers):
+    for number in range(strangers):
+        # Made up: a deliberately corrupt archive, which no reader could open.
+        (tmp_path / f"other {number}+%.csv.gz").write_bytes(b"not an archive")
+    paths = {"old_path": F.lit(inputs[0]), "new_path": F.lit(inputs[1])}
+    pairs = spark.range(50).toDF("pair_id").withColumns(paths)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(pairs), "toLocalIterator", lambda _: pytest.fail("pairs were fetched"))
+        report = compare_file_pairs(pairs, KEYS, VALUES, str(tmp_path / "out"))
+    assert_rows(report.groupBy("pair_id").count(), [(pair, 6) for pair in range(50)])

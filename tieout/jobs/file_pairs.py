@@ -1,10 +1,8 @@
 """Compare many pairs of delivered CSV files in one run, refusing the pairs with a damaged file."""
 
 from collections.abc import Sequence
-from functools import cache, partial
-from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import key_text
@@ -12,7 +10,7 @@ from tieout.operators.diff import diff
 from tieout.operators.joins import lookup
 from tieout.operators.pairing import union_all
 from tieout.sources import filesystem
-from tieout.sources.csv_blocks import FILE, file_lines, parse_lines, plain_path
+from tieout.sources.csv_blocks import FILE, file_lines, parse_lines
 from tieout.sources.csv_files import write_csv_folder
 from tieout.sources.scratch import stage
 from tieout.sources.tables import small_table
@@ -26,26 +24,17 @@ def compare_file_pairs(
     keys: Sequence[str],
     values: Sequence[str],
     result_path: str,
-    pairs_per_job: int = 20_000,
 ) -> DataFrame:
     """The cell report of every ``pair_id``'s ``old_path`` against its ``new_path``.
 
     A pair with an absent or damaged file gets one line of type Refused, since comparing it would
     invent or hide differences; the other pairs are not affected. The report goes to
     ``<result_path>/report``, and each such file, with its reason, to ``<result_path>/refusals``.
-    Both replace earlier output. Files are listed and parsed ``pairs_per_job`` pairs at a time,
-    large ones by many tasks, and then all pairs are compared in one join.
+    Both replace earlier output. The pairs stay in Spark, where they are joined to the files of
+    their folders. Each file is parsed once, a large one by many tasks, and one join compares all.
     """
-    spark = pairs.sparkSession
     check_columns(["pair_id", *keys] if keys else keys, values)
-    listed = pairs.select("pair_id", "old_path", "new_path").toLocalIterator()
-    load = partial(_load, spark, [*keys, *values], result_path)
-    loads = list(map(load, batched(listed, pairs_per_job))) or [load([])]
-    # A file that pairs of different jobs share has been parsed by each of them.
-    files, records = (
-        union_all([own.withColumn(FILE, F.xxhash64(FILE, F.lit(n))) for n, own in enumerate(kind)])
-        for kind in zip(*loads)
-    )
+    files, records = _load(pairs, [*keys, *values], result_path)
 
     refusals = files.dropna(subset="problem").drop(FILE)
     refused = refusals.select("pair_id", F.lit(REFUSED).alias("type")).distinct()
@@ -64,34 +53,66 @@ def compare_file_pairs(
     return report.withColumns({"pair_id": F.col("pair_id").cast("bigint"), "key": key})
 
 
-def _load(
-    spark: SparkSession, names: Sequence[str], result_path: str, pairs: Sequence[Row]
-) -> tuple[DataFrame, DataFrame]:
-    """The files of some pairs, each with its problem if it has one, and their records."""
-
-    @cache
-    def existing(folder: str) -> str | None:
-        return filesystem.qualified(spark, folder) if filesystem.is_folder(spark, folder) else None
-
-    wanted, folders, file_names = [], set(), set()
-    for pair, *paths in pairs:
-        for side, path in zip(("old", "new"), paths):
-            folder, slash, name = (path or "").rpartition("/")
-            if path and (folder := existing(folder + slash or ".")):
-                folders.add(folder)
-                file_names.add(name)
-                path = filesystem.child(folder, name)
-            wanted.append((pair, side, path))
+def _load(pairs: DataFrame, names: Sequence[str], result_path: str) -> tuple[DataFrame, DataFrame]:
+    """The files of the pairs, each with its problem if it has one, and their records."""
+    spark = pairs.sparkSession
+    wanted, folders = _wanted_files(pairs)
     for output in ("report", "refusals"):
         if filesystem.qualified(spark, filesystem.child(result_path, output)) in folders:
             raise ValueError(f"result path {result_path} holds some of the inputs")
 
-    lines = file_lines(spark.read, sorted(folders), only=file_names)
-    parsed, present = parse_lines(lines, names), set(map(plain_path, lines.inputFiles()))
-    unread = [(*file, "no_header" if file[2] in present else "absent") for file in wanted]
-    files = small_table(spark, unread, "pair_id bigint, side string, path string, unread string")
-    problem = F.when(F.col(FILE).isNull(), F.col("unread")).otherwise(F.col("problem"))
-    files = files.join(parsed.files, "path", "left").select(
-        "pair_id", "side", "path", problem.alias("problem"), "detail", FILE
-    )
+    lines = file_lines(spark.read, folders)
+    named = wanted.select("path", F.lit(True).alias("named")).distinct()
+    present = stage(_listing(lines).join(named, "path", "left").fillna(False), "listing")
+    if (only := _named_files(present)) is not None:
+        lines = file_lines(spark.read, folders, only)
+    parsed = parse_lines(lines, names)
+    unread = F.when(F.col("named"), "no_header").otherwise("absent")
+    problem = F.when(F.col(FILE).isNull(), unread).otherwise(F.col("problem"))
+    files = wanted.join(present, "path", "left").join(parsed.files, "path", "left")
+    files = files.select("pair_id", "side", "path", problem.alias("problem"), "detail", FILE)
     return stage(files, "files"), parsed.records
+
+
+def _wanted_files(pairs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The full ``path`` of each ``pair_id`` and ``side``, and those of their folders that exist."""
+    spark = pairs.sparkSession
+    sides = "stack(2, 'old', string(old_path), 'new', string(new_path)) AS (side, path)"
+    files = pairs.selectExpr("bigint(pair_id) AS pair_id", sides)
+    files = files.withColumn("name", F.substring_index("path", "/", -1))
+    folder = F.expr("left(nullif(path, ''), length(path) - length(name))")
+    files = stage(files.withColumn("folder", folder), "files")
+    homes = {
+        own: filesystem.qualified(spark, own or ".")
+        for (own,) in files.select("folder").dropna().distinct().collect()
+        if filesystem.is_folder(spark, own or ".")
+    }
+    prefixes = [(own, filesystem.child(home, "")) for own, home in homes.items()]
+    files = files.join(small_table(spark, prefixes, "folder string, home string"), "folder", "left")
+    path = F.coalesce(F.concat("home", "name"), "path").alias("path")
+    return files.select("pair_id", "side", path), sorted(set(homes.values()))
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan, even of those without bytes."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark)
+    return listed.select(_plain_path("value").alias("path"))
+
+
+def _named_files(present: DataFrame) -> Column | None:
+    """A filter that leaves the files of no pair unopened, by the shorter of the two lists."""
+    sizes = dict(present.groupBy("named").count().collect())
+    if False not in sizes:
+        return None
+    named = sizes.get(True, 0) < sizes[False]
+    paths = [path for (path,) in present.where(F.col("named") == named).select("path").collect()]
+    return _plain_path("_metadata.file_path").isin(paths) == named
+
+
+def _plain_path(uri: str) -> Column:
+    """A file's URI as Hadoop prints its path."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^([^/]*):///", "$1:/")

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, Observation, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -62,12 +62,13 @@ class ParsedFiles:
         return found.select(FILE, "path", "damage.*")
 
 
-def file_lines(reader: DataFrameReader | DataStreamReader, path, only=None) -> DataFrame:
-    """The raw lines, with their origin, of the files at ``path`` or ``only`` those so named."""
+def file_lines(
+    reader: DataFrameReader | DataStreamReader, path, only: Column | None = None
+) -> DataFrame:
+    """The raw lines, with their origin, of the files at ``path`` that meet ``only``, if given."""
     lines, origin = reader.text(path, lineSep="\n"), F.col("_metadata")
     if only is not None:
-        escaped_name = F.replace(origin["file_name"], F.lit("+"), F.lit("%2B"))
-        lines = lines.where(F.url_decode(escaped_name).isin(list(only)))
+        lines = lines.where(only)
     return lines.select(
         origin["file_path"].alias("path"),
         origin["file_block_start"].alias("split"),
