@@ -1,8 +1,10 @@
 """Joining the pieces of a report into one file."""
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import settings
+from tieout.sources import stretches
 from tieout.sources.csv_files import write_csv_file
 
 
@@ -22,3 +24,29 @@ def test_pieces_of_any_size_are_appended_in_order_without_a_sort(spark, tmp_path
     assert (tmp_path / "report.csv").read_text().splitlines() == expected
     (plan,) = plans
     assert not any(step in plan for step in ("Sort", "Window", "Exchange"))
+
+
+@pytest.mark.parametrize("stretch", [1024, 7001])
+def test_a_large_file_is_filled_by_many_tasks(spark, tmp_path, monkeypatch, stretch):
+    rows = spark.range(0, 1400, 1, 7).where("id % 200 < (id div 200) % 4 * 60")
+    rows = rows.selectExpr("'\ufeff' || id AS `two\nlinés`", "'a\r\n\"📎' AS v")
+    write_csv_file(rows, str(tmp_path / "small.csv"))
+
+    monkeypatch.setattr(stretches, "STRETCH_BYTES", stretch)
+    monkeypatch.setattr(DataFrameWriter, "text", lambda *_: pytest.fail("one task copied it all"))
+    report = tmp_path / "a b+%" / "report.csv"
+    report.parent.mkdir()
+    report.write_text("earlier\n" * 5000)
+    write_csv_file(rows, str(report))
+    assert report.read_bytes() == (tmp_path / "small.csv").read_bytes()
+    assert list(report.parent.iterdir()) == [report]
+
+
+@pytest.mark.parametrize("seems_written", [False, True])
+def test_refused_or_lost_writes_still_give_a_whole_file(
+    spark, tmp_path, monkeypatch, seems_written
+):
+    monkeypatch.setattr(stretches, "STRETCH_BYTES", 1024)
+    monkeypatch.setattr(stretches, "_fill", lambda *_: seems_written)
+    write_csv_file(spark.range(0, 900, 1, 3), str(tmp_path / "report.csv"))
+    assert (tmp_path / "report.csv").read_text().splitlines() == ["id", *map(str, range(900))]

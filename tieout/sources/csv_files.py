@@ -2,6 +2,8 @@
 
 import csv
 import io
+import logging
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,12 +13,14 @@ from pyspark.sql import types as T
 from tieout.functions.columns import columns
 from tieout.functions.csv_dialect import PROBLEMS, Damage, header_of, record_cuts
 from tieout.operators.pairing import union_all
-from tieout.sources import filesystem
+from tieout.sources import filesystem, stretches
 from tieout.sources.csv_blocks import FILE, file_lines, parse_lines
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import replacing
 from tieout.validation import InvalidComparison, check_names
 
+_log = logging.getLogger(__name__)
+
 # Quotes are doubled, a backslash is ordinary text and white space is part of the field.
 _WRITING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Left unset, the last of these is the NUL character, which then vanishes from quoted fields.
@@ -70,8 +74,9 @@ def write_csv_file(rows: DataFrame, path: str, position: str | None = None) -> D
     """Write one header CSV file in place of an earlier one and return a scan of its records.
 
     All tasks write pieces in parallel, which are then joined in the order of ``rows``: in place if
-    the file system can do so, and else by one task that only copies lines. No byte passes through
-    the process that runs this. With ``position``, the scan has the records' numbers by that name.
+    the file system can do so, by a task per stretch of the file if it is mounted, and else by one
+    task that only copies lines. No record passes through the process that runs this. With
+    ``position``, the scan has the records' numbers by that name.
     """
     spark = rows.sparkSession
     if filesystem.is_folder(spark, path):
@@ -82,7 +87,7 @@ def write_csv_file(rows: DataFrame, path: str, position: str | None = None) -> D
         if not whole:
             source = filesystem.child(scratch_folder(spark, "csv"), "pieces")
             write_csv_folder(rows, source, rows_per_file=0)
-            whole = _joined_by_a_task(rows, source, draft)
+            whole = _joined_by_tasks(rows, source, draft) or _joined_by_a_task(rows, source, draft)
         filesystem.move(spark, whole, path)
     return _read_back(rows, source, position)
 
@@ -95,10 +100,28 @@ def _joined_in_place(rows: DataFrame, draft: str) -> str | None:
     return whole if filesystem.concat(spark, whole, _part_files(spark, folder)) else None
 
 
+def _joined_by_tasks(rows: DataFrame, pieces: str, draft: str) -> str | None:
+    """None if the pieces are just one task's share, or tasks cannot write to the same file."""
+    spark = rows.sparkSession
+    source, folder = (filesystem.mounted_path(spark, own) for own in (pieces, draft))
+    if not (source and folder):
+        return None
+    paths = [os.path.join(source, os.path.basename(own)) for own in _part_files(spark, pieces)]
+    are_compressed = not paths[0].endswith(".csv")
+    if are_compressed or sum(map(os.path.getsize, paths)) <= stretches.STRETCH_BYTES:
+        return None
+    with open(paths[0], "rb") as first:
+        header_bytes = sum(len(first.readline()) for _ in range(_header_lines(rows)))
+    taken = [(paths[0], 0), *((path, header_bytes) for path in paths[1:])]
+    if stretches.join_files(spark, taken, os.path.join(folder, "filled")):
+        return filesystem.child(draft, "filled")
+    _log.warning("tasks could not share a file in %s, so one task writes it", draft)
+    return None
+
+
 def _joined_by_a_task(rows: DataFrame, pieces: str, draft: str) -> str:
     spark, folder = _reading_files_whole(rows.sparkSession), filesystem.child(draft, "whole")
-    header_lines = 1 + "".join(rows.columns).count("\n")
-    is_record = F.monotonically_increasing_id() % _SERIALS_PER_TASK >= header_lines
+    is_record = F.monotonically_increasing_id() % _SERIALS_PER_TASK >= _header_lines(rows)
     # One scan of the folder would take the pieces by size. A scan of each keeps them in order.
     first, *others = (spark.read.text(own, lineSep="\n") for own in _part_files(spark, pieces))
     # The pieces have headers since the reader would strip a byte-order mark from a first field.
@@ -108,6 +131,10 @@ def _joined_by_a_task(rows: DataFrame, pieces: str, draft: str) -> str:
     return whole
 
 
+def _header_lines(rows: DataFrame) -> int:
+    return 1 + "".join(rows.columns).count("\n")
+
+
 def _reading_files_whole(spark: SparkSession) -> SparkSession:
     """A copy of the session that never splits a file, so that its lines stay in order."""
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

@@ -37,6 +37,13 @@ def parent(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].getParent().toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """What the operating system calls the existing ``path``; none if only Spark can reach it."""
+    system, location = _locate(spark, path)
+    uri = system.resolvePath(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing file rather than a folder."""
     system, location = _locate(spark, path)
