@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import settings
-from tieout.sources import stretches
+from tests.support import assert_rows, settings
+from tieout.sources import csv_files, stretches
 from tieout.sources.csv_files import write_csv_file
 
 
@@ -50,3 +50,13 @@ def test_refused_or_lost_writes_still_give_a_whole_file(
     monkeypatch.setattr(stretches, "_fill", lambda *_: seems_written)
     write_csv_file(spark.range(0, 900, 1, 3), str(tmp_path / "report.csv"))
     assert (tmp_path / "report.csv").read_text().splitlines() == ["id", *map(str, range(900))]
+
+
+@pytest.mark.parametrize("stretch", [1024, stretches.STRETCH_BYTES])
+def test_an_ordered_report_is_numbered_in_bounded_pieces(spark, tmp_path, monkeypatch, stretch):
+    monkeypatch.setattr(stretches, "STRETCH_BYTES", stretch)
+    monkeypatch.setattr(csv_files, "_ROWS_PER_PIECE", 40)
+    numbered = write_csv_file(spark.range(1, 901, 1, 2), str(tmp_path / "report.csv"), "position")
+    assert len(numbered.inputFiles()) == 24
+    assert (tmp_path / "report.csv").read_text().splitlines() == ["id", *map(str, range(1, 901))]
+    assert_rows(numbered, [(position, str(position)) for position in range(1, 901)])

@@ -28,6 +28,9 @@ _READING_BACK = {**_WRITING, "multiLine": True, "lineSep": "\n", "charToEscapeQu
 _HEADER_LINES = 1000
 _DAMAGE_SHOWN = 5
 _SERIALS_PER_TASK = 1 << 33
+# Fields may hold line breaks, so a piece cannot be split among the tasks that read it back.
+_ROWS_PER_PIECE = 1_000_000
+_PIECES_PER_TASK = 1 << 31
 
 
 class DamagedCsv(InvalidComparison):
@@ -86,7 +89,7 @@ def write_csv_file(rows: DataFrame, path: str, position: str | None = None) -> D
         whole = filesystem.can_concat(spark, draft) and _joined_in_place(rows, draft)
         if not whole:
             source = filesystem.child(scratch_folder(spark, "csv"), "pieces")
-            write_csv_folder(rows, source, rows_per_file=0)
+            write_csv_folder(rows, source, rows_per_file=_ROWS_PER_PIECE)
             whole = _joined_by_tasks(rows, source, draft) or _joined_by_a_task(rows, source, draft)
         filesystem.move(spark, whole, path)
     return _read_back(rows, source, position)
@@ -145,13 +148,17 @@ def _reading_files_whole(spark: SparkSession) -> SparkSession:
 
 def _part_files(spark: SparkSession, folder: str) -> list[str]:
     parts = [name for name in filesystem.list_names(spark, folder) if name.startswith("part-")]
-    parts.sort(key=lambda name: int(name.split("-")[1]))
+    # The names of one task's pieces differ only in a counter, which may outgrow its padding.
+    parts.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
     return [filesystem.child(folder, name) for name in parts]
 
 
 def _piece_number() -> Column:
-    digits = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1)
-    return F.coalesce(digits.try_cast("bigint"), F.lit(0))
+    """The number of the task that wrote a piece, and then the piece's among that task's own."""
+    name = F.substring_index("_metadata.file_name", ".", 1)
+    task = F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("int")
+    own = F.substring_index(name, "-c", -1).try_cast("int")
+    return F.coalesce(task * _PIECES_PER_TASK + own, F.lit(0))
 
 
 def _read_back(rows: DataFrame, path: str, position: str | None = None) -> DataFrame:
@@ -167,7 +174,7 @@ def _read_back(rows: DataFrame, path: str, position: str | None = None) -> DataF
     serial = F.monotonically_increasing_id().alias("_serial")
     written = written.select(*fields, _piece_number().alias("_piece"), serial)
     # One task reads a piece from end to end, so its serial numbers have no gaps. The window and the
-    # broadcast see one row per piece, which is one per task that wrote.
+    # broadcast see one row per piece.
     records_so_far = F.sum(F.count("*")).over(Window.orderBy("_piece"))
     shifts = written.groupBy("_piece").agg((records_so_far - F.max("_serial")).alias("_shift"))
     numbered = written.join(F.broadcast(shifts), "_piece", "left")
