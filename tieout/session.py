@@ -1,7 +1,9 @@
 """The Spark session: suitable defaults, what its settings allow, and actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,12 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 _CONCURRENT_ACTIONS = 4
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 1 << 20
+
+# Per session, how many threads want small batches, and the setting that the first of them found.
+_small_batches: dict[SparkSession, tuple[int, str | None]] = {}
+_small_batches_lock = Lock()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -56,6 +64,30 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a batch that is sent to Python ends with the row that fills a megabyte.
+
+    The last thread to leave restores the session's setting. A copy of the session would spare that,
+    but would start Python workers of its own beside the idle ones.
+    """
+    with _small_batches_lock:
+        users, before = _small_batches.get(spark, (0, spark.conf.get(_BATCH_BYTES_SETTING, None)))
+        spark.conf.set(_BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+        _small_batches[spark] = users + 1, before
+    try:
+        yield
+    finally:
+        with _small_batches_lock:
+            users, before = _small_batches.pop(spark)
+            if users > 1:
+                _small_batches[spark] = users - 1, before
+            elif before is None:
+                spark.conf.unset(_BATCH_BYTES_SETTING)
+            else:
+                spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

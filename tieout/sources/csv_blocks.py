@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from tieout.functions.csv_dialect import Damage, parse, record_cuts
+from tieout.session import small_arrow_batches
 from tieout.sources.scratch import stage
 
 # Ship this module's functions with their tasks, so that executors need not have it installed.
@@ -98,7 +99,8 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> ParsedFiles:
         seen = Observation()
         counts = [F.count(name).alias(name) for name in ("path", "problem", "data")]
         found = rows.mapInArrow(lambda part: task(part, names, schema), from_arrow_schema(schema))
-        return stage(found.observe(seen, *counts), "records"), seen.get
+        with small_arrow_batches(rows.sparkSession):
+            return stage(found.observe(seen, *counts), "records"), seen.get
 
     parsed, seen = staged(lines, partial(_read_lines, block_bytes=BLOCK_BYTES))
     has_damage = seen["problem"] > 0
@@ -198,7 +200,8 @@ def _read_segments(
     batches: Iterator[pa.RecordBatch], names: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file, header, text in zip(*batch.to_pydict().values()):
+        for row in zip(*batch.columns):
+            file, header, text = (value.as_py() for value in row)
             if header is None:
                 yield _rows(schema, file, problem=["bad_quoting"], detail=["a quote stays open"])
             else:
