@@ -15,6 +15,7 @@ from tieout.learning.triage import score_report, triage_queue
 from tieout.plans import learned
 from tieout.plans.common_sql import LATEST_PAIRS, differences
 from tieout.plans.dataset import ACCOUNT, VALUES, snapshots
+from tieout.sources import scratch
 from tieout.sources.store import VersionedStore
 from tieout.sources.tables import read_table
 
@@ -136,6 +137,21 @@ def test_a_crowd_of_equally_close_documents_is_kept_whole(spark):
     assert len(found) == 40
 
 
+def test_crowded_documents_are_not_stored_once_per_band(spark, monkeypatch):
+    stored, store = [], scratch._store
+
+    def store_and_note(*arguments):
+        stored.append(store(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(scratch, "_store", store_and_note)
+    shared = [(line, 0) for line in range(9)]
+    found = catalogue_candidates(spark, [shared], [[*shared, (9, item)] for item in range(1, 31)])
+    assert len(found) == 30
+    lines = 9 + 30 * 10
+    assert max(rows.count() for rows in stored) < 30 * lines
+
+
 def test_planted_rules_are_recovered_from_noise(spark):
     old = spark.range(3000).selectExpr(
         "id",

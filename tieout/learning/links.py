@@ -18,10 +18,12 @@ from itertools import batched, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import column, columns, sum_of
+from tieout.functions.columns import all_of, column, columns, sum_of
 from tieout.learning.traits import TraitModel, report_quality, traits_of
+from tieout.operators.groups import Attach, within_groups
+from tieout.operators.hot_keys import find_hot_keys
 from tieout.operators.joins import balanced_join, lookup, rows_with_keys
-from tieout.operators.pairing import IS_OLD, count_by_side, side_counts, stack_sides
+from tieout.operators.pairing import IS_OLD, count_by_side, stack_sides
 from tieout.sources.scratch import stage
 from tieout.sources.store import VersionedStore
 from tieout.validation import check_columns
@@ -34,6 +36,8 @@ _CROWD = 6
 _BANDS, _HASHES_PER_BAND = 3, 2
 # How many further hashes lengthen the key of a part that is still crowded, step by step.
 _BAND_LENGTHS = [0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32]
+# The 64-bit words of the Bloom filter over a document's crowded blocks.
+_FILTER_WORDS = 3
 _MISSED = ["scope", "old_ref"]
 _LINK = [*_MISSED, "new_ref"]
 
@@ -121,13 +125,14 @@ class Documents:
         sizes = sorted({width, max(width - 1, 1), min(width, _FEWEST_BLOCK_FIELDS)})
         bits = [1 << at for at in range(width)]
         views = [sum(view) for size in sizes for view in combinations(bits, size)]
-        shown = [F.expr(f"if(getbit(view, {at}) = 1, hashes[{at}], 0)") for at in range(width)]
         # Only these few numbers are multiplied by the blocks. The lines are attached afterwards.
-        blocked = lines.withColumn("view", F.explode(F.lit(views))).select(
-            IS_OLD, "scope", "ref", "view", "line", F.xxhash64(*shown).alias("block")
-        )
-        plain, crowded = _nominate(blocked)
+        plain, crowded = _nominate(_blocks(lines, F.lit(views), width).drop("ref"))
+        crowded = lookup(crowded, lines.select("scope", "line", "ref"), ["scope", "line"])
         crowded = stage(crowded, "crowded")
+        # A document needs keys only in the views in which one of its lines is crowded.
+        needed = crowded.groupBy("scope", "ref").agg(F.collect_set("view").alias("views"))
+        involved = stage(lookup(lines, needed, ["scope", "ref"], "inner"), "lines")
+        blocked = _blocks(involved, F.col("views"), width)
         document = ["scope", "ref", "view"]
         marks = blocked.groupBy(*document).agg(_document_keys().alias("marks"))
         parts = (
@@ -137,31 +142,47 @@ class Documents:
         )
         finer, rest = _nominate(stage(parts, "parts"))
         wide = blocked.where(F.bit_count("view") >= width - 1)
-        prints = stage(_fingerprints(rows_with_keys(wide, crowded, document)), "fingerprints")
+        prints = stage(_fingerprints(wide), "fingerprints")
         member = [IS_OLD, "scope", "ref", "block"]
-        rest = rest.select(member).union(prints.select(member)).distinct()
-        pairs = _one_line_apart(prints).unionByName(_split_by_bands(rest, lines))
+        rest = rest.select(member).union(prints.select(member))
+        pairs = _one_line_apart(prints).unionByName(_split_by_bands(rest, involved))
         nominated = plain.union(finer).unionByName(_shared_lines(pairs, crowded))
         nominated = nominated.groupBy("scope", "old_line", "new_line")
         nominated = nominated.agg(F.min("crowd").alias("crowd"))
-        nominated = stage(nominated, "nominations")
+        detailed = nominated = stage(nominated, "nominations")
         for side in ("new", "old"):
             details = lines.select("scope", "line", F.struct("ref", "lines", "hashes"))
             on = ["scope", f"{side}_line"]
-            nominated = lookup(nominated, details.toDF(*on, side), on)
-        return nominated
+            hot = find_hot_keys(nominated, None, on).current()
+            detailed = balanced_join(detailed, details.toDF(*on, side), on, "left", hot_keys=hot)
+        return detailed
+
+
+def _blocks(lines: DataFrame, views: Column, width: int) -> DataFrame:
+    """Each line with its ``block`` in each of the ``views``, whose bits stand for fields."""
+    shown = [F.expr(f"if(getbit(view, {at}) = 1, hashes[{at}], 0)") for at in range(width)]
+    return lines.withColumn("view", F.explode(views)).select(
+        IS_OLD, "scope", "ref", "view", "line", F.xxhash64(*shown).alias("block")
+    )
 
 
 def _nominate(blocked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The old and new lines that share an uncrowded block, and the rows of the crowded blocks."""
-    block, is_old = ["block", "scope"], F.col(IS_OLD)
-    sizes = blocked.groupBy(*block).agg(*side_counts()).where("old_rows > 0 AND new_rows > 0")
-    sizes = stage(sizes.select(*block, F.col("new_rows").alias("crowd")), "blocks")
-    sized = stage(lookup(blocked, sizes, block, "inner"), "blocks")
-    few = sized.where(F.col("crowd") <= _CROWD)
-    olds = few.where(is_old).select(*block, "crowd", F.col("line").alias("old_line"))
-    news = few.where(~is_old).select(*block, F.col("line").alias("new_line"))
-    return lookup(olds, news, block, "inner"), sized.where(F.col("crowd") > _CROWD)
+    block, is_old, is_crowded = ["block", "scope"], F.col(IS_OLD), F.col("crowd") > _CROWD
+    sizes = {"is_sought": F.max(is_old), "crowd": F.count_if(~is_old)}
+    nominees = {"nominees": F.collect_list(F.when(~is_old & ~is_crowded, F.col("line")))}
+    details = [name for name in blocked.columns if name not in (IS_OLD, "scope", "line")]
+
+    def sift(rows: DataFrame, attach: Attach) -> DataFrame:
+        shared = attach(rows, block, sizes).where("is_sought AND crowd > 0")
+        kept = attach(shared, block, nominees).where(is_old | is_crowded)
+        return kept.withColumns({name: F.when(is_crowded, F.col(name)) for name in details})
+
+    sized = stage(within_groups(blocked, block, sift), "blocks")
+    few = sized.where(~is_crowded).selectExpr(
+        "scope", "crowd", "line AS old_line", "explode(nominees) AS new_line"
+    )
+    return few, sized.where(is_crowded).select(blocked.columns)
 
 
 def _document_keys() -> Column:
@@ -194,7 +215,8 @@ def _one_line_apart(prints: DataFrame) -> DataFrame:
     keyed = prints.withColumn("old_is_whole", F.explode(sides))
     keyed = keyed.withColumn("block", F.xxhash64("block", "old_is_whole"))
     sizes = keyed.where(~is_old).groupBy(*block).agg(F.count("*").alias("crowd"))
-    return _pairs(lookup(keyed.where(is_old), sizes, block, "inner"), keyed.where(~is_old))
+    olds = stage(lookup(keyed.where(is_old), sizes, block, "inner"), "members")
+    return _pairs(olds, keyed.where(~is_old))
 
 
 def _split_by_bands(parts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -202,23 +224,24 @@ def _split_by_bands(parts: DataFrame, lines: DataFrame) -> DataFrame:
 
     If it has no such band, it gets all those under the longest band that it shares with any.
     """
-    block, is_old = ["block", "scope"], F.col(IS_OLD)
-    band = F.xxhash64("part", F.left("signature", "length")).alias("block")
-    banded = stage(
-        lookup(parts.withColumnRenamed("block", "part"), _signatures(lines), ["scope", "ref"])
-        .withColumn("length", F.explode(F.lit(_BAND_LENGTHS)))
-        .select(IS_OLD, "scope", "ref", "part", "length", band),
-        "bands",
-    )
-    sizes = banded.where(~is_old).groupBy(*block).agg(F.count("*").alias("crowd"))
-    choice = F.min(F.struct(F.greatest("crowd", F.lit(_CROWD)), "length", "block", "crowd"))
-    olds = (
-        lookup(banded.where(is_old), sizes, block, "inner")
-        .groupBy("scope", "ref", "part")
-        .agg(choice.alias("choice"))
-        .select("scope", "ref", "choice.block", "choice.crowd")
-    )
-    return _pairs(olds, banded.where(~is_old))
+    part, is_old = ["part", "scope"], F.col(IS_OLD)
+    block, band = ["block", *part], F.xxhash64("part", F.left("signature", "length")).alias("block")
+    choice = F.min(F.struct(F.greatest("crowd", F.lit(_CROWD)), "length"))
+    is_chosen = is_old & (F.col("length") == F.col("choice.length"))
+
+    def choose(rows: DataFrame, attach: Attach) -> DataFrame:
+        banded = rows.distinct().withColumn("length", F.explode(F.lit(_BAND_LENGTHS)))
+        banded = banded.select(IS_OLD, "ref", *part, "length", band)
+        sized = attach(banded, block, {"crowd": F.count_if(~is_old), "is_sought": F.max(is_old)})
+        shared = sized.where("is_sought AND crowd > 0")
+        kept = attach(shared, [*part, "ref"], {"choice": choice}).where(is_chosen | ~is_old)
+        kept = attach(kept, block, {"is_chosen": F.max(is_old)}).where("is_chosen")
+        return kept.select(IS_OLD, "scope", "ref", "block", "crowd")
+
+    members = lookup(parts.withColumnRenamed("block", "part"), _signatures(lines), ["scope", "ref"])
+    chosen = within_groups(stage(members, "members"), part, choose, growth=len(_BAND_LENGTHS))
+    chosen = stage(chosen, "bands")
+    return _pairs(chosen.where(is_old), chosen.where(~is_old))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
@@ -233,20 +256,26 @@ def _signatures(lines: DataFrame) -> DataFrame:
 
 def _pairs(olds: DataFrame, news: DataFrame) -> DataFrame:
     """Every old document, with its ``crowd``, and every new one of the same block."""
-    olds = stage(olds.selectExpr("block", "scope", "ref AS old_ref", "crowd"), "members")
+    olds = olds.selectExpr("block", "scope", "ref AS old_ref", "crowd")
     news = news.selectExpr("block", "scope", "ref AS new_ref")
     return balanced_join(olds, news, ["block", "scope"]).select(*_LINK, "crowd")
 
 
 def _shared_lines(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """The old and new lines of paired documents that share a crowded block."""
-    pairs = stage(pairs.groupBy(*_LINK).agg(F.min("crowd").alias("crowd")), "pairs")
     olds, news = (
         crowded.where(own).selectExpr("scope", "block", f"ref {side}_ref", f"line {side}_line")
         for side, own in (("old", F.col(IS_OLD)), ("new", ~F.col(IS_OLD)))
     )
-    sought = stage(balanced_join(pairs, olds, _MISSED), "sought")
-    return balanced_join(sought, news, ["scope", "new_ref", "block"]).drop("old_ref", "new_ref")
+    # A filter of the new document's blocks spares sending it most of the blocks that it lacks.
+    bits = [F.expr(f"shiftleft(1L, int((block >> {6 * at}) & 63))") for at in range(_FILTER_WORDS)]
+    filters = news.groupBy("scope", "new_ref").agg(F.array(*map(F.bit_or, bits)).alias("words"))
+    may_share = all_of(F.col("words")[at].bitwiseAND(bit) != 0 for at, bit in enumerate(bits))
+    pairs = stage(pairs.groupBy(*_LINK).agg(F.min("crowd").alias("crowd")), "pairs")
+    pairs = stage(lookup(pairs, filters, ["scope", "new_ref"], "inner"), "pairs")
+    sought = stage(balanced_join(pairs, olds, _MISSED).where(may_share).drop("words"), "sought")
+    shared = balanced_join(sought, news, ["scope", "new_ref", "block"])
+    return shared.drop("old_ref", "new_ref", "block")
 
 
 def _steps(name: str, measure: Column, thresholds: Sequence[float]) -> dict[str, Column]:
