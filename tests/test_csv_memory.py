@@ -35,3 +35,15 @@ def test_blocks_reach_python_a_few_at_a_time(spark, long_file, monkeypatch, own_
         sides = side_by_side(spark, lambda path: read_csv(spark, path, ["a"]), [long_file] * 2)
         assert spark.conf.get(BATCH_BYTES, None) == own_setting.get(BATCH_BYTES)
     assert [side.distinct().count() for side in sides] == [RECORDS] * 2
+
+
+def test_a_long_file_is_parsed_a_little_at_a_time(spark, long_file, monkeypatch):
+    parse = csv_blocks.parse
+
+    def parse_short_text(text, names):
+        if len(text) > 3 << 20:
+            raise MemoryError(f"a text of {len(text)} bytes")
+        return parse(text, names)
+
+    monkeypatch.setattr(csv_blocks, "parse", parse_short_text)
+    assert read_csv(spark, long_file, ["a"]).distinct().count() == RECORDS

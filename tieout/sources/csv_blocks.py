@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
-from itertools import groupby
+from itertools import chain, groupby
 from urllib.parse import unquote
 
 import numpy as np
@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE = "_file"
 BLOCK_BYTES = 8 << 20
+# Parsing takes many times the bytes parsed, so a file that is cut anyway is cut this much finer.
+_FINER = 4
 # A record longer than this is taken for a quote that was never closed.
 _LONGEST_RECORD = 512 << 20
 _BLOCK = [FILE, "split", "serial"]
@@ -166,20 +168,31 @@ def _placed(blocks: DataFrame) -> DataFrame:
 def _read_lines(
     batches: Iterator[pa.RecordBatch], names: Sequence[str], schema: pa.Schema, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    for (path, split, whole), runs in groupby(_runs(batches, block_bytes), lambda run: run[:3]):
+    cut_bytes = max(1, block_bytes // _FINER)
+    for (path, split, whole), runs in groupby(_runs(batches, cut_bytes), lambda run: run[:3]):
         file = int.from_bytes(blake2b(path.encode(), digest_size=8).digest(), signed=True)
         if split == 0:
             yield _rows(schema, file, path=[plain_path(path)])
-        block, serial = b"", 0
-        for *_, text in runs:
-            if len(block) >= block_bytes:
-                yield _block(schema, file, split, serial, block)
-                block, serial = b"", serial + 1
-            block += text
-        if whole and not serial:
-            yield _parsed(schema, file, block, names)
+        blocks, held = _gathered((text for *_, text in runs), cut_bytes), []
+        while whole and (block := next(blocks, None)):
+            held.append(block)
+            whole = len(held) == 1 or sum(map(len, held)) <= block_bytes
+        if whole:
+            yield _parsed(schema, file, b"".join(held), names)
         else:
-            yield _block(schema, file, split, serial, block)
+            for serial, block in enumerate(chain(held, blocks)):
+                yield _block(schema, file, split, serial, block)
+
+
+def _gathered(texts: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """Consecutive texts, joined for as long as they fit ``size`` together."""
+    block = b""
+    for text in texts:
+        if block and len(block) + len(text) > size:
+            yield block
+            block = b""
+        block += text
+    yield block
 
 
 def _runs(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple]:
